@@ -1,0 +1,45 @@
+"""Raw inputs: Parquet tables in a data folder, and folders of files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.operators.execution import spread
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` of a data folder, be it one file or a folder of them."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``(file_id, content)`` of a table of files, spread over the cores for decoding."""
+    return spread(read_table(spark, data_dir, name).select("file_id", "content"), "file_id")
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """A table as a stream of the Parquet files that it has now and gains later."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    # A file stream takes a folder or a pattern; the braces make a single file acceptable too.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def read_folder(
+    spark: SparkSession, path: str, pattern: str = "*", encoding: str | None = "UTF-8"
+) -> DataFrame:
+    """A folder as a table of files: ``(file_id, file_name, content)``.
+
+    ``file_id`` is a hash of the file's path. With ``encoding=None`` the content stays binary.
+    A file becomes one value and so must be under 2 GB; see :mod:`starloom.sources.bulk` for
+    larger ones.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    content = F.decode("content", encoding) if encoding else F.col("content")
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        content.alias("content"),
+    )
