@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.jdbc import Connection, equals_exactly, read_jdbc
+from starloom.sources.jdbc import Connection, read_jdbc, where_exactly
 
 COLUMNS = ("numero_cliente", "nome", "cognome", "data_nascita", "regione_residenza")
 
@@ -17,4 +17,4 @@ def extract_region_customers(
     customers = read_jdbc(
         spark, connection, table, split_by="numero_cliente", parse_dates=["data_nascita"]
     )
-    return customers.where(equals_exactly("regione_residenza", region)).select(*COLUMNS)
+    return where_exactly(customers, "regione_residenza", region).select(*COLUMNS)
