@@ -33,6 +33,18 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()])
 
 
+def rare_label(conditions: Mapping[str, Column]) -> Column:
+    """As :func:`first_label`, for dozens of conditions that almost never hold.
+
+    Fused with a scan, so many branches make one generated method of over 8,000 bytes, which the
+    JVM refuses to compile. The list function used here keeps the projection out of that fusion,
+    and runs only for the rows that have a label.
+    """
+    labels = F.array(*[F.when(condition, label) for label, condition in conditions.items()])
+    any_holds = F.array_contains(F.array(*conditions.values()), True)
+    return F.when(any_holds, F.get(F.array_compact(labels), 0))
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
     return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import Parsers, any_of, first_label
+from starloom.functions.columns import Parsers, any_of, rare_label
 from starloom.functions.text import has_non_ascii, is_longer_than
 from starloom.operators.reshape import one_row_each, union_all
 
@@ -36,7 +36,7 @@ def broken_row_rule(constraints: Constraints) -> Column:
         for name in constraints.limited
     }
     rules = missing | too_long
-    return first_label(rules) if rules else F.lit(None).cast("string")
+    return rare_label(rules) if rules else F.lit(None).cast("string")
 
 
 def count_rule(rows: DataFrame, rule: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -75,7 +75,9 @@ def minimal_determinants(
 
 
 def _varies(column: str) -> Column:
-    return F.coalesce(F.min(column) != F.max(column), F.lit(False))
+    """Aggregate: whether there are two values. Extremes of 64-bit hashes need no sort; texts do."""
+    code = F.when(F.isnotnull(column), F.xxhash64(column))
+    return ~F.equal_null(F.min(code), F.max(code))
 
 
 def _names_where(conditions: dict[str, Column]) -> Column:

@@ -10,8 +10,8 @@ from starloom.plans.warehouse.model import read_orders
 from starloom.storage import stage
 
 _WORD_BUCKETS = 2**16
-# Most buckets stay empty, so ordinary add-one smoothing would drown the counts.
-_SMOOTHING = 0.05
+# Add-one smoothing keeps rare words, mostly brands, from outvoting the telling ones.
+_SMOOTHING = 1.0
 
 
 def current_products(orders: DataFrame) -> DataFrame:

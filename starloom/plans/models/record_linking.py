@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import try_day_first, try_iso_date, try_month_first
-from starloom.functions.numbers import try_int
+from starloom.functions.numbers import ratio, try_int
 from starloom.operators.reshape import union_all
 from starloom.plans.imports.customer_csv import HEADERS, customer_records
 from starloom.plans.imports.customer_json import read_json_customers
@@ -22,6 +22,7 @@ from starloom.storage import stage
 
 PERSON = ("nome", "cognome", "data_nascita", "regione")
 
+_RECORD_KEY = ("source", "file_id", "record_no")
 _MATCH_KEYS = (
     ("given", "family", "born", "region"),
     ("given", "family", "born"),
@@ -107,7 +108,28 @@ def customer_record_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the CSV and JSON customer records that lack a usable number to registry customers."""
     records = read_customer_records(spark, data_dir)
     unnumbered = records.where("stated_number IS NULL").drop("stated_number")
-    return link_records(unnumbered, read_registry(spark, data_dir), ["source", "file_id", "record_no"])
+    return link_records(unnumbered, read_registry(spark, data_dir), _RECORD_KEY)
+
+
+def customer_link_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the linking per source on the records that do have a number, by hiding it.
+
+    ``precision`` is the share of links that find the stated customer, and ``recall`` the share
+    of the records of registered customers that get that link.
+    """
+    registry = read_registry(spark, data_dir)
+    numbered = read_customer_records(spark, data_dir).where("stated_number IS NOT NULL")
+    registered = registry.selectExpr("numero_cliente AS stated_number", "true AS in_registry")
+    links = link_records(numbered, registry, _RECORD_KEY).join(registered, "stated_number", "left")
+    counts = links.groupBy("source").agg(
+        F.count("*").alias("records"),
+        F.count("in_registry").alias("registered"),
+        F.count("numero_cliente").alias("linked"),
+        F.expr("count_if(numero_cliente = stated_number) AS correct"),
+    )
+    return counts.withColumns(
+        {"precision": ratio("correct", "linked"), "recall": ratio("correct", "registered")}
+    )
 
 
 def _profile() -> Column:

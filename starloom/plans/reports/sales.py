@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.functions.numbers import TOTAL, ratio, total
+from starloom.operators.calendar import dim_date
+from starloom.plans.warehouse.model import CALENDAR_END, CALENDAR_START
 from starloom.plans.warehouse.sales_lines import read_sales_lines
 from starloom.storage import stage
 
@@ -61,6 +63,22 @@ def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines ordered and the lines shipped on every calendar day that sales span."""
+    lines = read_sales_lines(spark, data_dir, "order_date", "ship_date")
+    events = lines.selectExpr("stack(2, order_date, 1, ship_date, 0) AS (date, is_order)")
+    daily = stage(
+        events.groupBy("date").agg(
+            F.sum("is_order").alias("lines_ordered"),
+            F.expr("sum(1 - is_order) AS lines_shipped"),
+        )
+    )
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    calendar = dim_date(spark, first or CALENDAR_END, last or CALENDAR_START)
+    days = calendar.join(daily, "date", "left").fillna(0)
+    return days.select(*calendar.columns, "lines_ordered", "lines_shipped")
+
+
 def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the days from order to shipment per month and ship mode.
 

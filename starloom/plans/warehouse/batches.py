@@ -75,6 +75,14 @@ def in_groups(batch_ids: Iterable[int], size: int) -> list[list[int]]:
     return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
 
+def all_at_once(batch_ids: Iterable[int]) -> list[list[int]]:
+    return [sorted(batch_ids)]
+
+
+def one_by_one(batch_ids: Iterable[int]) -> list[list[int]]:
+    return in_groups(batch_ids, 1)
+
+
 def first_then_rest(batch_ids: Iterable[int]) -> list[list[int]]:
     """The oldest batch alone, so that a table is usable early, and then the whole backlog."""
     ordered = sorted(batch_ids)

@@ -17,6 +17,7 @@ from starloom.operators.execution import concurrently, spread, with_pinned
 from starloom.operators.reshape import union_all
 from starloom.plans.warehouse.batches import LoadResult, not_rejected, of_batches, rejections_from
 from starloom.plans.warehouse.model import FIELDS_BY_KIND, text_columns
+from starloom.sources.bulk import decode_quoted_csv
 from starloom.sources.decoded import Decoded, log_refusals
 from starloom.sources.delimited import by_position, records_after, split_csv, split_plain
 from starloom.sources.tables import read_table
@@ -77,19 +78,30 @@ def draft_accepted_files(table: Table, decoded: Decoded) -> tuple[Draft, DataFra
     return draft.only([0]), draft.only([1]).read()
 
 
+def decode_by_kind(files: DataFrame) -> dict[str, Decoded]:
+    return {kind: decode_deliveries(files, kind) for kind in FIELDS_BY_KIND}
+
+
+def decode_large_files(
+    spark: SparkSession, batch_id: int, kind: str, path: str | None, multiline: bool = False
+) -> Decoded:
+    """One batch's bronze rows from CSV files of any size, or no rows without a ``path``."""
+    decoded = decode_quoted_csv(spark, path or [], FIELDS_BY_KIND[kind], TEXT_LIMIT, multiline)
+    return Decoded(decoded.frame.withColumn("batch_id", F.lit(batch_id)), _ORIGIN)
+
+
 def load_bronze(
-    tables: Mapping[str, Table], files: DataFrame, batch_ids: Sequence[int]
+    tables: Mapping[str, Table], deliveries: Mapping[str, Decoded], batch_ids: Sequence[int]
 ) -> LoadResult:
-    """Replace both bronze tables with each batch in turn. One refused file rejects its batch."""
-    files = of_batches(files, batch_ids)
+    """Replace both bronze tables with each batch in turn. One refusal rejects its batch."""
 
     def draft(kind: str) -> Draft:
-        return tables[kind].draft(decode_deliveries(files, kind).frame, "batch_id", ["refusal"])
+        rows = of_batches(deliveries[kind].frame, batch_ids)
+        return tables[kind].draft(rows, by="batch_id", notes=["refusal"])
 
-    drafts = concurrently(files.sparkSession, [partial(draft, kind) for kind in tables])
+    drafts = concurrently(tables["orders"].spark, [partial(draft, kind) for kind in tables])
     refusals = union_all(each.read().select("batch_id", "refusal") for each in drafts)
-    rule = F.concat(F.lit("refused file: "), "refusal")
-    rejections = rejections_from(count_rule(refusals, rule, ["batch_id"]), "bronze")
+    rejections = rejections_from(count_rule(refusals, F.col("refusal"), ["batch_id"]), "bronze")
     for batch_id in not_rejected(batch_ids, rejections):
         for each in drafts:
             each.table.replace(each.only([batch_id]), load_id=batch_id)

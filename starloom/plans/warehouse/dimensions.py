@@ -12,11 +12,13 @@ from starloom.operators.dimensions import (
     Dimension,
     batch_members,
     changed_attributes,
+    latest_members,
     member_changes,
     scd1_upsert,
     scd2_history,
 )
 from starloom.operators.execution import concurrently
+from starloom.operators.matching import changed_members, new_members
 from starloom.operators.reshape import union_all
 from starloom.plans.warehouse.batches import (
     LoadResult,
@@ -142,6 +144,24 @@ def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the newest accepted batch does to the customers, with old and new values."""
+    silver = clean_history(*read_bronze(spark, data_dir), CUSTOMER.columns)
+    members = check_members(CUSTOMER, silver.rows, silver.batch_ids)
+    stored = latest_members(of_batches(members.rows, members.batch_ids[:-1]), CUSTOMER)
+    incoming = of_batches(members.rows, members.batch_ids[-1:])
+    key, attributes = CUSTOMER.natural_key, CUSTOMER.attributes
+    inserts = new_members(incoming, stored, key)
+    updates = changed_members(stored, incoming, key, attributes)
+    old_values = [f"stored.{name} AS old_{name}" for name in attributes]
+    return union_all(
+        [
+            inserts.selectExpr(*key, "'insert' AS change_kind", *attributes),
+            updates.selectExpr(*key, "'update' AS change_kind", "incoming.*", *old_values),
+        ]
+    )
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the customer versions that the dimension overwrites, with their ranges of batches."""
     silver = clean_history(*read_bronze(spark, data_dir), CUSTOMER.columns)

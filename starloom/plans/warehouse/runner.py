@@ -1,6 +1,7 @@
 """The whole warehouse, from delivered files to the star schema, resumable at every stage."""
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,18 @@ from starloom.operators.reshape import union_all
 from starloom.plans.warehouse.batches import (
     LoadResult,
     Rejection,
+    all_at_once,
     batch_ids_of,
-    in_groups,
+    first_then_rest,
     log_rejections,
 )
-from starloom.plans.warehouse.bronze import bronze_table, load_bronze, read_deliveries
+from starloom.plans.warehouse.bronze import (
+    bronze_table,
+    decode_by_kind,
+    decode_large_files,
+    load_bronze,
+    read_deliveries,
+)
 from starloom.plans.warehouse.dimensions import load_dimension
 from starloom.plans.warehouse.facts import load_fact
 from starloom.plans.warehouse.gold import Gold
@@ -30,7 +38,12 @@ from starloom.plans.warehouse.model import (
     PRODUCT,
 )
 from starloom.plans.warehouse.silver import load_silver, silver_table
-from starloom.storage import Journal, Table, job_root
+from starloom.sources.decoded import Decoded
+from starloom.storage import Folder, Journal, Table, job_root
+
+log = logging.getLogger(__name__)
+
+Passes = Callable[[Sequence[int]], list[list[int]]]
 
 STAGES = ("bronze", "silver", *(dimension.name for dimension in DIMENSIONS), "fact")
 
@@ -85,25 +98,38 @@ class Warehouse:
             for kind, files in {"orders": orders, "returns": returns}.items()
             if files is not None
         )
-        for _ in self.steps(deliveries, [batch_id]):
-            pass
+        self._run(decode_by_kind(deliveries), [[batch_id]])
         return self.rejections(batch_id)
 
-    def load(self, deliveries: DataFrame, batches_per_pass: int = 1) -> None:
+    def load_large_batch(
+        self, batch_id: int, orders: str, returns: str | None = None, multiline: bool = False
+    ) -> list[Rejection]:
+        """As :meth:`load_batch`, from the paths of CSV files too large to be one value each.
+
+        Each file is split among tasks, unless quoted line breaks call for ``multiline``. Broken
+        quoting is noticed only where it changes a record's number of fields.
+        """
+        deliveries = {
+            kind: decode_large_files(self.spark, batch_id, kind, path, multiline)
+            for kind, path in {"orders": orders, "returns": returns}.items()
+        }
+        self._run(deliveries, [[batch_id]])
+        return self.rejections(batch_id)
+
+    def load(self, files: DataFrame, passes: Passes = first_then_rest) -> None:
         """Load every batch of a table of delivered files that has not ended yet.
 
-        A greater ``batches_per_pass`` gives the same tables and log with fewer Spark jobs and
-        fewer rewrites of the dimensions, which suits a backlog.
+        ``passes`` groups the batch ids. The batches of one pass share their Spark jobs and one
+        rewrite of each dimension; the tables and the log are the same for every grouping.
         """
-        for _ in self.steps(deliveries, batch_ids_of(deliveries), batches_per_pass):
-            pass
+        self._run(decode_by_kind(files), passes(batch_ids_of(files)))
 
     def steps(
-        self, deliveries: DataFrame, batch_ids: Sequence[int], batches_per_pass: int = 1
+        self, deliveries: Mapping[str, Decoded], groups: Iterable[Sequence[int]]
     ) -> Iterator[tuple[str, list[int]]]:
         """Load step by step, yielding each stage and its batches once that is on storage."""
         self.create_layers()
-        for group in in_groups(self._not_ended(batch_ids), batches_per_pass):
+        for group in map(self._not_ended, groups):
             progress = {batch_id: self._progress(batch_id) for batch_id in group}
             for stage in STAGES:
                 due = [batch_id for batch_id in group if _next_stage(progress[batch_id]) == stage]
@@ -131,7 +157,13 @@ class Warehouse:
         members = [*CUSTOMER.columns, *CITY.columns, *PRODUCT.attributes]
         return star.select(*LINE_KEY, "batch_id", *DATES, "ship_mode", *members, *MEASURES)
 
-    def _run_stage(self, stage: str, deliveries: DataFrame, batch_ids: list[int]) -> LoadResult:
+    def _run(self, deliveries: Mapping[str, Decoded], groups: Iterable[Sequence[int]]) -> None:
+        for stage, batch_ids in self.steps(deliveries, groups):
+            log.info("%s done for batches %s", stage, batch_ids)
+
+    def _run_stage(
+        self, stage: str, deliveries: Mapping[str, Decoded], batch_ids: list[int]
+    ) -> LoadResult:
         if stage == "bronze":
             return load_bronze(self.bronze, deliveries, batch_ids)
         if stage == "silver":
@@ -146,11 +178,17 @@ class Warehouse:
     def _progress(self, batch_id: int) -> Journal:
         return Journal(self.spark, f"{self.root}/progress/{batch_id}")
 
-    def _not_ended(self, batch_ids: Sequence[int]) -> set[int]:
+    def _not_ended(self, batch_ids: Sequence[int]) -> list[int]:
+        """Those of the batches that still need work, provided that they keep the order."""
         ended = {entry["batch_id"] for entry in self._run_log.records()}
-        pending = set(batch_ids) - ended
-        if pending and ended and min(pending) < max(ended):
-            raise ValueError(f"batch {min(pending)} cannot be loaded after batch {max(ended)}")
+        started = {int(name) for name in Folder(self.spark, f"{self.root}/progress").names("*")}
+        pending = sorted(set(batch_ids) - ended)
+        for batch_id in pending:
+            if batch_id not in started and batch_id < max(started, default=batch_id):
+                raise ValueError(f"batch {batch_id} cannot be loaded after batch {max(started)}")
+        for batch_id in started - ended - set(pending):
+            if pending and batch_id < pending[-1]:
+                raise ValueError(f"batch {batch_id} was interrupted and must be resumed first")
         return pending
 
     def _end_batch(self, batch_id: int, records: list[dict]) -> None:
@@ -162,29 +200,30 @@ class Warehouse:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run all deliveries through the warehouse, batch after batch, and return the star's sales."""
+    """Run all deliveries through the warehouse in batch order, and return the star's sales."""
     warehouse = Warehouse(spark, job_root(spark, "warehouse", root))
     warehouse.load(read_deliveries(spark, data_dir))
     return warehouse.sales()
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Catch up on a backlog of deliveries with many batches per pass, and return the sales."""
+    """Catch up on a backlog of deliveries in a single pass, and return the star's sales."""
     warehouse = Warehouse(spark, job_root(spark, "warehouse", root))
-    warehouse.load(read_deliveries(spark, data_dir), batches_per_pass=64)
+    warehouse.load(read_deliveries(spark, data_dir), all_at_once)
     return warehouse.sales()
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rehearse a recovery: stop a run within a batch, resume it from storage and return its log.
+    """Rehearse a recovery: stop a run within its batches, resume it, and return the run log.
 
-    The run stops after its first stage, and again between two dimensions of a batch.
+    The run stops after bronze, and again between two dimensions. Each time a new
+    :class:`Warehouse` takes over, which knows only what is on storage.
     """
     root = job_root(spark, "warehouse", root)
-    deliveries = read_deliveries(spark, data_dir)
-    batch_ids = batch_ids_of(deliveries)
+    files = read_deliveries(spark, data_dir)
+    deliveries, groups = decode_by_kind(files), all_at_once(batch_ids_of(files))
     for stop_after in ("bronze", "customer", None):
-        for stage, _ in Warehouse(spark, root).steps(deliveries, batch_ids):
+        for stage, _ in Warehouse(spark, root).steps(deliveries, groups):
             if stage == stop_after:
                 break
     return Warehouse(spark, root).run_log()

@@ -102,7 +102,7 @@ def unreadable_fields(records: ColumnOrName, parsers: Parsers) -> dict[str, Colu
 
 
 def _text() -> Column:
-    has_mark = F.startswith("content", F.lit("﻿"))
+    has_mark = F.startswith("content", F.lit("\ufeff"))
     return F.when(has_mark, F.substr("content", F.lit(2))).otherwise(F.col("content"))
 
 

@@ -1,7 +1,8 @@
 """Parquet tables that change all at once, and working space on shared storage."""
 
+from starloom.storage.folder import Folder
 from starloom.storage.journal import Journal
 from starloom.storage.scratch import job_root, stage
 from starloom.storage.table import Draft, Table
 
-__all__ = ["Draft", "Journal", "Table", "job_root", "stage"]
+__all__ = ["Draft", "Folder", "Journal", "Table", "job_root", "stage"]

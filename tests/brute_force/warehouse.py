@@ -210,6 +210,25 @@ def dimension_change_log(tables):
     return _gold(tables).changes
 
 
+def customer_upsert_preview(tables):
+    gold, before = Gold(), {}
+    customers = gold.members["customer"]
+    for batch_id, orders, returns in _batches(tables):
+        rows, state = _silver(orders, returns), dict(customers)
+        if rows and gold.upsert("customer", batch_id, rows):
+            before = state
+    for key, new in customers.items():
+        old = before.get(key, {})
+        if new != old:
+            yield {
+                "customer_id": key[0],
+                "change_kind": "update" if old else "insert",
+                **pick(new, "customer_name", "segment"),
+                "old_customer_name": old.get("customer_name"),
+                "old_segment": old.get("segment"),
+            }
+
+
 def fact_sales_load(tables):
     for fact in _gold(tables).facts.values():
         keys = pick(fact, "batch_id", *LINE, "customer_id", "city", "postal_code")

@@ -1,0 +1,175 @@
+"""Sketches against exact counts, and models against held-out rows, on the largest sample."""
+
+import numpy as np
+import pytest
+
+from starloom.plans.models.customer_clusters import customer_value_clusters
+from starloom.plans.models.product_category import product_category_model, propose_sub_categories
+from starloom.plans.models.record_linking import PERSON, customer_link_accuracy, link_records
+from starloom.plans.models.return_risk import return_risk_model, score_orders
+from starloom.plans.models.sales_forecast import category_sales_forecast, forecast_sales
+from starloom.plans.quality import sketches
+from starloom.sql_models import model_sql
+from tests import made_up
+from tests.helpers import frame, run_sql, tuples
+
+
+@pytest.fixture(scope="module")
+def data(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def orders(data):
+    return run_sql(model_sql("converted_orders"), data).to_pandas()
+
+
+@pytest.fixture(scope="module")
+def lines(data):
+    return run_sql(model_sql("sales_lines"), data).to_pandas()
+
+
+def close_to(true_count):
+    return pytest.approx(true_count, rel=0.05, abs=2)
+
+
+def test_distinct_counts(spark, data, orders):
+    rows = sketches.approx_column_cardinality(spark, data).collect()
+    assert len(rows) == 21
+    for name, filled, estimate in rows:
+        assert (filled, estimate) == (orders[name].count(), close_to(orders[name].nunique()))
+
+
+def test_quantiles(spark, data, orders):
+    rows = sketches.approx_measure_quantiles(spark, data).collect()
+    assert len(rows) == orders.batch_id.nunique() * 4 * 5
+    for batch_id, name, point, count, estimate in rows:
+        values = orders[f"{name}_value"][orders.batch_id == batch_id].dropna()
+        assert count == len(values) and (values == estimate).any()
+        assert (values < estimate).mean() * 100 <= point + 0.5
+        assert (values <= estimate).mean() * 100 >= point - 0.5
+
+
+def test_dominant_keys(spark, data, orders):
+    found = sketches.approx_dominant_keys(spark, data).collect()
+    for name in ("customer_id", "product_id", "city"):
+        counts, filled = orders[name].value_counts(), orders[name].count()
+        rows = [row for row in found if row.column_name == name]
+        assert {row.key_value for row in rows} >= set(counts[counts >= 0.01 * filled].index)
+        for row in rows:
+            assert row.filled == filled and counts[row.key_value] >= 0.005 * filled
+            assert abs(row.row_estimate - counts[row.key_value]) <= 0.005 * filled
+
+
+def test_customer_reach_grows_from_stored_summaries(spark, data, orders, root):
+    rows = spark.read.parquet(f"{data}/order_rows.parquet")
+    for batches in ("batch_id <= 6", "batch_id >= 6"):
+        sketches.CustomerReach(spark, root).add(rows.where(batches))
+    known = orders[["batch_id", "region", "customer_id"]].fillna({"region": "-"}).dropna()
+    found = sketches.approx_customer_reach(spark, data, root).fillna("-").collect()
+    assert len(found) == known.groupby(["batch_id", "region"]).ngroups
+    for batch_id, region, row_count, in_batch, so_far in found:
+        earlier = known[(known.region == region) & (known.batch_id <= batch_id)]
+        own = earlier[earlier.batch_id == batch_id].customer_id
+        assert (row_count, in_batch) == (len(own), close_to(own.nunique()))
+        assert so_far == close_to(earlier.customer_id.nunique())
+
+
+def test_risk_ranks_held_out_returns_higher(spark, data, orders):
+    scored = return_risk_model(spark, data).toArrow().to_pandas().set_index("order_id").sort_index()
+    is_new = orders.groupby("order_id").batch_id.min() == orders.batch_id.max()
+    assert scored.is_test.to_dict() == is_new.to_dict() and scored.risk.between(0, 1).all()
+    test = scored[scored.is_test]
+    returned, kept = test.was_returned.sum(), (~test.was_returned).sum()
+    wins = test.risk.rank()[test.was_returned].sum() - returned * (returned + 1) / 2
+    assert wins / (returned * kept) >= 0.66
+
+
+def test_held_out_returns_do_not_affect_any_risk(spark):
+    tables = made_up.odd_tables(seed=8)
+    orders, known = frame(spark, "order_rows", tables["order_rows"]), tables["return_rows"]
+    more = known + [made_up.return_row(1, f"O{2**40}-{number}") for number in range(5)]
+    before, after = (score_orders(orders, frame(spark, "return_rows", r)) for r in (known, more))
+    assert tuples(before, "order_id", "was_returned") != tuples(after, "order_id", "was_returned")
+    assert tuples(before, "order_id", "risk") == tuples(after, "order_id", "risk")
+
+
+def test_sub_categories_of_held_out_products(spark, data):
+    products = product_category_model(spark, data).toArrow().to_pandas()
+    test = products[products.is_test].dropna(subset="sub_category")
+    assert (test.predicted == test.sub_category).mean() >= 0.7
+    assert set(products.predicted) <= set(products[~products.is_test].sub_category.dropna())
+
+
+@pytest.mark.parametrize("known", [None, "Desks"])
+def test_sub_categories_with_little_to_learn_from(spark, known):
+    rows = [("Oak desk", known, False), ("", "Lamps", True)]
+    products = spark.createDataFrame(rows, "product_name string, sub_category string, is_test boolean")
+    assert tuples(propose_sub_categories(products), "predicted") == [(known,), (known,)]
+
+
+def test_clusters_are_tight_and_settled(spark, data, lines):
+    customers = customer_value_clusters(spark, data).toArrow().to_pandas()
+    figures = customers.set_index("customer_id")[["recency_days", "order_count", "sales"]]
+    per_customer, last_day = lines.groupby("customer_id"), lines.order_date.max()
+    assert figures.to_dict() == {
+        "recency_days": {c: (last_day - d).days for c, d in per_customer.order_date.max().items()},
+        "order_count": per_customer.order_id.nunique().to_dict(),
+        "sales": per_customer.sales.sum().to_dict(),
+    }
+    points = np.log1p(figures.astype(float).clip(lower=0).to_numpy())
+    points, own = (points - points.mean(0)) / points.std(0), customers.cluster_no.to_numpy()
+    assert set(own) == set(range(5))
+    means = np.array([points[own == cluster].mean(0) for cluster in range(5)])
+    distances = ((points[:, None] - means) ** 2).sum(2)
+    assert (distances.argmin(1) == own).mean() >= 0.95
+    assert ((points - means[own]) ** 2).sum() <= 0.4 * (points**2).sum()
+
+
+def test_forecast_error(spark, data, lines):
+    rows = category_sales_forecast(spark, data).collect()
+    months = lines.order_date.map(lambda day: day.replace(day=1))
+    actual = lines.groupby(["category", months]).sales.sum().to_dict()
+    assert len(rows) == 3 * lines.category.nunique()
+    assert all(row.actual == actual.get((row.category, row.order_month), 0) for row in rows)
+    errors = sum(abs(float(row.actual) - row.forecast) for row in rows)
+    assert errors <= 0.2 * float(sum(row.actual for row in rows))
+
+
+def test_forecast_continues_a_trend_and_ignores_the_test_months(spark):
+    lines = spark.range(33).selectExpr(
+        "'Office' AS category",
+        "add_months(DATE '2020-01-15', int(id)) AS order_date",
+        "CAST(if(id < 30, 100 + id, 9999) AS decimal(18,4)) AS sales",
+    )
+    assert tuples(forecast_sales(lines), "forecast") == [(130.0,), (131.0,), (132.0,)]
+
+
+def test_links_find_the_hidden_numbers(spark, data):
+    rows = customer_link_accuracy(spark, data).collect()
+    assert len(rows) == 2
+    assert all(row.precision >= 0.99 and row.recall >= 0.95 for row in rows), rows
+
+
+def test_links_forgive_slips_but_do_not_guess(spark):
+    # All people are made up for the test.
+    customers = [
+        (1, "Veska", "Vonzač", "1962-04-07", "Veneto"),
+        (2, "Lino", "Rossi", "1970-01-01", "Lazio"),
+        (3, "Lino", "Rossi", "1985-05-05", "Lazio"),
+    ]
+    records = {
+        ("VESK ", "Vonzač", "04/07/1962", None): 1,
+        (None, "Vonzač", "07/04/1962", "veneto"): 1,
+        ("Lino; Maria", "Rossi", "1985-05-05 00:00:00", "Lazio"): 3,
+        ("Lino", "Rossi", None, "Lazio"): None,
+        ("Veska", "Vonzač", "1999-09-09", "Veneto"): None,
+        (None, None, None, None): None,
+    }
+    schema = ", ".join(f"{name} string" for name in PERSON)
+    links = link_records(
+        spark.createDataFrame([(n, *each) for n, each in enumerate(records)], f"id int, {schema}"),
+        spark.createDataFrame(customers, f"numero_cliente bigint, {schema}"),
+        ["id"],
+    )
+    assert tuples(links, "id", "numero_cliente") == list(enumerate(records.values()))

@@ -32,8 +32,8 @@ BRUTE_FORCE = {
     for name in JOBS
     if hasattr(module, name)
 }
-# Their results are estimates or judgements, which have tests of their own.
-INEXACT = sorted(set(JOBS) - set(SQL_MODELS) - set(BRUTE_FORCE))
+# Estimates, models and worded reasons have tests of their own.
+OTHERS = sorted(set(JOBS) - set(SQL_MODELS) - set(BRUTE_FORCE))
 
 NATURAL_KEYS = {
     "sales_key": ("order_id", "product_id"),
@@ -104,6 +104,6 @@ def test_job_equals_brute_force(results, folders, job, dataset):
         assert in_order == list(range(1, len(in_order) + 1))
 
 
-@pytest.mark.parametrize("job", INEXACT)
-def test_inexact_job_copes_with_the_tables(results, job, dataset):
+@pytest.mark.parametrize("job", OTHERS)
+def test_other_job_copes_with_the_tables(results, job, dataset):
     assert results[job, dataset].result().num_rows > 0 or dataset == "empty"
