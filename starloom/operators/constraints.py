@@ -48,7 +48,11 @@ def count_rule(rows: DataFrame, rule: Column, by: Sequence[str] = ()) -> DataFra
 def repeated_keys(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(*by, rule, violations)``: how many values of a unique key are held by several rows."""
     repeated = duplicate_keys(rows.dropna(subset=list(key)), [*by, *key])
-    return count_rule(repeated, F.lit(f"repeated ({', '.join(key)})"), by)
+    return count_rule(repeated, F.lit(repeated_rule(key)), by)
+
+
+def repeated_rule(key: Sequence[str]) -> str:
+    return f"repeated ({', '.join(key)})"
 
 
 def audit(rows: DataFrame, constraints: Constraints, by: Sequence[str] = ()) -> DataFrame:

@@ -71,9 +71,7 @@ def member_changes(members: DataFrame, dimension: Dimension) -> DataFrame:
 
     ``previous`` is a struct of the attributes before, and null for a new member.
     """
-    attributes = F.struct(*dimension.attributes)
-    compared = members.withColumn("previous", F.lag(attributes).over(member_timeline(dimension)))
-    return compared.where(~F.equal_null("previous", attributes))
+    return _compared(members, dimension).where("is_change").drop("is_change")
 
 
 def changed_attributes(dimension: Dimension) -> Column:
@@ -87,9 +85,10 @@ def changed_attributes(dimension: Dimension) -> Column:
 
 def latest_members(members: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per member: its latest attributes, ``first_batch_id`` and ``changed_batch_id``."""
-    latest = F.max(F.struct(F.col("batch_id").alias("changed_batch_id"), *dimension.attributes))
+    change = F.struct(F.expr("batch_id AS changed_batch_id"), *dimension.attributes)
+    latest = F.max(F.when(F.col("is_change"), change))
     return (
-        member_changes(members, dimension)
+        _compared(members, dimension)
         .groupBy(*dimension.natural_key)
         .agg(F.min("batch_id").alias("first_batch_id"), latest.alias("latest"))
         .select(*dimension.natural_key, "first_batch_id", "latest.*")
@@ -153,3 +152,9 @@ def star_join(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> Da
         added = [name for name in dimension.columns if name not in facts.columns]
         facts = facts.join(members.select(dimension.key, *added), dimension.key, "left")
     return facts
+
+
+def _compared(members: DataFrame, dimension: Dimension) -> DataFrame:
+    attributes = F.struct(*dimension.attributes)
+    members = members.withColumn("previous", F.lag(attributes).over(member_timeline(dimension)))
+    return members.withColumn("is_change", ~F.equal_null("previous", attributes))

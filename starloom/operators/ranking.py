@@ -28,6 +28,21 @@ def keep_top_ranked(rows: DataFrame, keys: Sequence[str], order_by: Column) -> D
     return rows.join(contested, same_key & ~F.equal_null(order_by, "_best"), "left_anti")
 
 
+def keep_winner(rows: DataFrame, keys: Sequence[str], order_by: str, identity: str) -> DataFrame:
+    """One row per key, with the greatest ``order_by``, and whether it is ``tied``.
+
+    A row is tied if another with the same ``order_by`` differs in the integer ``identity``. One
+    aggregate finds both: among the top rows, it takes the greatest and the least identity.
+    """
+    others = [name for name in rows.columns if name not in (*keys, order_by, identity)]
+    extremes = rows.groupBy(*keys).agg(
+        F.max(F.struct(order_by, identity, *others)).alias("_top"),
+        F.max(F.struct(order_by, F.bitwise_not(identity).alias("flipped"))).alias("_rival"),
+    )
+    tied = f"_top.{identity} != ~_rival.flipped AS tied"
+    return extremes.selectExpr(*keys, "_top.*", tied).drop(identity)
+
+
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Exactly one row per key: the greatest by ``order_by``, then by the remaining columns."""
     others = [name for name in rows.columns if name not in (*keys, *order_by)]

@@ -38,6 +38,7 @@ RETURN_FIELDS = ("returned", "order_id")
 FIELDS_BY_KIND = {"orders": ORDER_FIELDS, "returns": RETURN_FIELDS}
 
 LINE_KEY = ("order_id", "product_id")
+DELIVERED_LINE = (*LINE_KEY, "batch_id")
 DATES = ("order_date", "ship_date")
 MEASURES = ("sales", "quantity", "discount", "profit")
 

@@ -20,6 +20,7 @@ from starloom.plans.warehouse.model import (
     CALENDAR_END,
     CALENDAR_START,
     DATES,
+    DELIVERED_LINE,
     GOLD_REQUIRED,
     LINE_KEY,
     ORDER_FIELDS,
@@ -30,7 +31,8 @@ from starloom.plans.warehouse.model import (
 from starloom.plans.warehouse.silver import convert, exclude_returns
 from starloom.storage import Table, job_root, stage
 
-_DELIVERED_LINE = (*LINE_KEY, "batch_id")
+# What it takes to find a bad winner's bronze rows again, and to say why they are set aside.
+_VERDICT = ("row_text", "reason")
 
 
 def clean_lines(
@@ -42,18 +44,12 @@ def clean_lines(
     """
     carried = [name for name in fields if name not in LINE_KEY]
     good = _winners(orders, returns, carried).where("reason IS NULL")
-    earliest = good.groupBy(*LINE_KEY).agg(F.min(F.struct("batch_id", *carried)).alias("line"))
-    return earliest.select(*LINE_KEY, "line.*").select("batch_id", *fields)
+    return _earliest(good, LINE_KEY, carried).select("batch_id", *fields)
 
 
 def quarantined_rows(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """The distinct bronze rows that win their line but cannot be loaded, with the ``reason``."""
-    identity = [*_DELIVERED_LINE, "row_text"]
-    bad = _winners(orders, returns, []).where("reason IS NOT NULL")
-    bad = stage(bad.selectExpr("reason", *[f"{name} AS bad_{name}" for name in identity]))
-    same_row = [F.equal_null(name, f"bad_{name}") for name in identity]
-    rows = orders.withColumn("row_text", F.col("row_id")).join(bad, same_row)
-    return rows.select("batch_id", *ORDER_FIELDS, "reason").distinct()
+    return _as_delivered(stage(_winners(orders, returns, []).where("reason IS NOT NULL")), orders)
 
 
 class SalesLines:
@@ -65,17 +61,23 @@ class SalesLines:
         self.quarantine = Table(spark, f"{root}/quarantine", quarantine_schema)
 
     def load(self, orders: DataFrame, returns: DataFrame) -> None:
-        """Append what whole batches add to either table. Loading them again adds nothing."""
-
-        def append_lines() -> None:
-            stored = from_least_key(self.lines.read(), orders, "order_id")
-            self.lines.append(new_members(clean_lines(orders, returns), stored, LINE_KEY))
-
-        def append_quarantine() -> None:
-            rows = quarantined_rows(orders, returns)
+        """Append what whole batches add to either table. Loading them again adds nothing.
+
+        One pass finds both the new lines and the bad winners; each of those keeps a group of
+        its own where the good ones compete for the earliest batch.
+        """
+        carried = [name for name in ORDER_FIELDS if name not in LINE_KEY]
+        stored = from_least_key(self.lines.read(), orders, "order_id")
+        winners = _winners(orders, returns, carried).selectExpr(
+            "*", "int(reason IS NOT NULL) AS is_bad", "nvl2(reason, batch_id, NULL) AS bad_batch"
+        )
+        lines = _earliest(winners, [*LINE_KEY, "is_bad", "bad_batch"], [*carried, *_VERDICT])
+        new = new_members(lines, stored.withColumn("is_bad", F.lit(0)), [*LINE_KEY, "is_bad"])
+        draft = self.lines.draft(new, by="is_bad", notes=_VERDICT)
+        if 1 in draft.parts():
+            rows = _as_delivered(draft.only([1]).read(), orders)
             self.quarantine.append(rows.subtract(self.quarantine.read()))
-
-        concurrently(orders.sparkSession, [append_lines, append_quarantine])
+        self.lines.append(draft.only([0]))
 
 
 def read_sales_lines(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -98,10 +100,10 @@ def row_fates(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """
     distinct_rows = (
         _judged(orders)
-        .groupBy(*_DELIVERED_LINE, "row_text", "fingerprint", F.isnull("fault").alias("valid"))
+        .groupBy(*DELIVERED_LINE, "row_text", "fingerprint", F.isnull("fault").alias("valid"))
         .agg(F.count("*").alias("rows"), total("sales").alias("sales"), F.max("sales").alias("once"))
     )
-    row_ids = distinct_rows.groupBy(*_DELIVERED_LINE, "row_text").agg(
+    row_ids = distinct_rows.groupBy(*DELIVERED_LINE, "row_text").agg(
         F.sum("rows").alias("rows"),
         total("sales").alias("sales"),
         F.count("*").alias("distinct_rows"),
@@ -109,7 +111,7 @@ def row_fates(orders: DataFrame, returns: DataFrame) -> DataFrame:
         F.bool_and("valid").alias("valid"),
     )
     winner = F.struct("row_text", "rows", "sales", "distinct_rows", "distinct_sales", "valid")
-    lines = row_ids.groupBy(*_DELIVERED_LINE).agg(
+    lines = row_ids.groupBy(*DELIVERED_LINE).agg(
         F.sum("rows").alias("rows"), total("sales").alias("sales"), F.max(winner).alias("top")
     )
     returned = returns.selectExpr("batch_id", "order_id", "true AS returned").distinct()
@@ -145,16 +147,24 @@ def order_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _winners(orders: DataFrame, returns: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The top row of each unreturned line of each batch, with a ``reason`` if it is no good.
+    """The top row of each unreturned line of each batch, with a ``reason`` if it is no good."""
+    rows = _judged(orders).select(*DELIVERED_LINE, "row_text", "fingerprint", "fault", *carried)
+    winners = exclude_returns(keep_winner(rows, DELIVERED_LINE, "row_text", "fingerprint"), returns)
+    return winners.selectExpr("*", "if(tied, 'tied with a different row', fault) AS reason")
 
-    Among the rows with the greatest row id, the two maxima find the greatest and the least
-    fingerprint. If those differ, different rows tie.
-    """
-    top = F.max(F.struct("row_text", "fingerprint", "fault", *carried))
-    rival = F.max(F.struct("row_text", F.bitwise_not("fingerprint").alias("flipped")))
-    lines = _judged(orders).groupBy(*_DELIVERED_LINE).agg(top.alias("top"), rival.alias("rival"))
-    reason = "if(top.fingerprint = ~rival.flipped, top.fault, 'tied with a different row')"
-    return exclude_returns(lines, returns).selectExpr(*_DELIVERED_LINE, "top.*", f"{reason} AS reason")
+
+def _earliest(rows: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    first = rows.groupBy(*keys).agg(F.min(F.struct("batch_id", *carried)).alias("first"))
+    return first.select(*keys, "first.*")
+
+
+def _as_delivered(bad_winners: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct bronze rows behind some winners, those that tie with them included."""
+    identity = [*DELIVERED_LINE, "row_text"]
+    bad = bad_winners.selectExpr("reason", *[f"{name} AS bad_{name}" for name in identity])
+    same_row = [F.equal_null(name, f"bad_{name}") for name in identity]
+    rows = orders.withColumn("row_text", F.col("row_id")).join(bad, same_row)
+    return rows.select("batch_id", *ORDER_FIELDS, "reason").distinct()
 
 
 def _judged(orders: DataFrame) -> DataFrame:

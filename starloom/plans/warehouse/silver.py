@@ -5,7 +5,7 @@ Silver is strict: one bad surviving row rejects its whole batch. For the toleran
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
 from starloom.functions.numbers import try_int
-from starloom.operators.constraints import broken_row_rule, count_rule, repeated_keys
-from starloom.operators.ranking import keep_top_ranked
-from starloom.operators.reshape import union_all
+from starloom.operators.constraints import broken_row_rule, count_rule, repeated_keys, repeated_rule
+from starloom.operators.execution import concurrently
+from starloom.operators.ranking import keep_top_ranked, keep_winner
 from starloom.plans.warehouse.batches import (
     LoadResult,
     Rejection,
@@ -27,6 +27,7 @@ from starloom.plans.warehouse.batches import (
     report_rejections,
 )
 from starloom.plans.warehouse.model import (
+    DELIVERED_LINE,
     LINE_KEY,
     ORDER_FIELDS,
     PARSERS,
@@ -57,14 +58,9 @@ def exclude_returns(orders: DataFrame, returns: DataFrame) -> DataFrame:
     return orders.join(returned, ["batch_id", "order_id"], "left_anti")
 
 
-def survivors(orders: DataFrame, returns: DataFrame, row_order: RowOrder = "text") -> DataFrame:
-    """The unreturned rows with the greatest ``row_id`` per batch, order and product, as text.
-
-    Row ids rank as text, so ``9`` beats ``10``, unless ``row_order`` is ``numeric``. Ties all
-    survive.
-    """
-    rank = {"text": F.col, "numeric": try_int}[row_order]("row_id")
-    return exclude_returns(keep_top_ranked(orders, ["batch_id", *LINE_KEY], rank), returns)
+def survivors(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """The unreturned bronze rows with the greatest ``row_id`` text of their line, ties included."""
+    return exclude_returns(keep_top_ranked(orders, DELIVERED_LINE, F.col("row_id")), returns)
 
 
 def convert(rows: DataFrame) -> DataFrame:
@@ -74,11 +70,31 @@ def convert(rows: DataFrame) -> DataFrame:
     return checked.withColumns(conversions).withColumn("fault", F.coalesce("fault", unreadable))
 
 
-def audit_silver(converted: DataFrame) -> list[Rejection]:
-    """The batches with a faulty row or a repeated key."""
-    findings = [count_rule(converted, F.col("fault"), ["batch_id"])]
-    findings += [repeated_keys(converted, key, ["batch_id"]) for key in SILVER_CONSTRAINTS.unique]
-    return rejections_from(union_all(findings), "silver")
+def candidates(
+    orders: DataFrame,
+    returns: DataFrame,
+    fields: Sequence[str] = ORDER_FIELDS,
+    row_order: RowOrder = "text",
+) -> DataFrame:
+    """``batch_id``, ``row_id``, ``fields`` and ``fault`` of the winner of each unreturned line.
+
+    Row ids rank as text, so ``9`` beats ``10``, unless ``row_order`` is ``numeric``. Any tie is a
+    fault, even between identical rows. The serial number that tells those apart only has to be
+    unique: it decides neither where a row goes nor which batches pass, so tasks can be rerun.
+    """
+    rank = {"text": F.col, "numeric": try_int}[row_order]("row_id")
+    rows = convert(orders.withColumn("rank", rank))
+    wanted = list(dict.fromkeys(["batch_id", "row_id", *fields]))
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = rows.select(*dict.fromkeys([*DELIVERED_LINE, *wanted]), "rank", "fault", serial)
+    winners = exclude_returns(keep_winner(rows, DELIVERED_LINE, "rank", "serial"), returns)
+    return winners.selectExpr(*wanted, f"if(tied, '{repeated_rule(LINE_KEY)}', fault) AS fault")
+
+
+def audit_silver(rows: DataFrame) -> list[Rejection]:
+    """The batches whose :func:`candidates` have a fault or share a row id."""
+    faults = count_rule(rows, F.col("fault"), ["batch_id"])
+    return rejections_from(faults.union(repeated_keys(rows, ["row_id"], ["batch_id"])), "silver")
 
 
 def load_silver(
@@ -89,8 +105,8 @@ def load_silver(
     row_order: RowOrder = "text",
 ) -> LoadResult:
     """Replace the table with each accepted batch in turn. All are cleaned in one pass."""
-    rows = survivors(orders, returns, row_order)
-    draft = table.draft(convert(rows), by="batch_id", notes=["fault"])
+    rows = candidates(orders, returns, row_order=row_order)
+    draft = table.draft(rows, by="batch_id", notes=["fault"])
     rejections = audit_silver(draft.read())
     for batch_id in not_rejected(batch_ids, rejections):
         table.replace(draft.only([batch_id]), load_id=batch_id)
@@ -101,11 +117,11 @@ def clean_history(
     orders: DataFrame, returns: DataFrame, fields: Sequence[str] = ORDER_FIELDS
 ) -> Silver:
     """What silver accepts of a whole bronze history, for jobs that need only some ``fields``."""
-    columns = dict.fromkeys(["batch_id", "row_id", *LINE_KEY, *fields, "fault"])
-    converted = stage(convert(survivors(orders, returns)).select(*columns))
-    rejections = audit_silver(converted)
-    batch_ids = not_rejected(batch_ids_of(converted), rejections)
-    return Silver(of_batches(converted, batch_ids).drop("fault"), batch_ids, rejections)
+    rows = stage(candidates(orders, returns, fields))
+    checks = [partial(batch_ids_of, rows), partial(audit_silver, rows)]
+    batch_ids, rejections = concurrently(rows.sparkSession, checks)
+    accepted = not_rejected(batch_ids, rejections)
+    return Silver(of_batches(rows, accepted).drop("fault"), accepted, rejections)
 
 
 def silver_orders_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
