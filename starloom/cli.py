@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from starloom.catalog import all_jobs, summary
 from starloom.plans.warehouse.runner import Warehouse
 from starloom.session import build_session
-from starloom.sources.tables import read_folder
+from starloom.sources.folders import read_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -22,15 +22,16 @@ def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work when the scan has fewer splits than that.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Use every core for costly per-row work when a scan has too few splits for that.
 
-    A large table already has enough splits and is left alone, as is a stream.
+    Only a table of a few megabytes per core has so few, and shuffling it costs next to nothing.
+    A larger one is left alone, as is a stream.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, key)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.select().rdd.getNumPartitions() * 2 > cores:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

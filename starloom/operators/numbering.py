@@ -16,9 +16,10 @@ from starloom.storage import stage
 
 
 class Keyed(NamedTuple):
+    """Rows with their surrogate keys, and the greatest key handed out so far."""
+
     rows: DataFrame
     last_key: int
-    rows_per_group: dict[int, int]
 
 
 def assign_keys(
@@ -49,12 +50,7 @@ def assign_keys(
     group_no = F.array_position(_constants(groups, "bigint"), F.col("_group")) - 1
     offset = _constants(offsets, "bigint")[group_no * buckets + F.col("_bucket")]
     place = F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy(*natural_key))
-    starts = offsets[::buckets]
-    return Keyed(
-        blocks.select((offset + place).alias(key), *rows.columns),
-        offsets[-1],
-        {group: end - start for group, start, end in zip(groups, starts, starts[1:])},
-    )
+    return Keyed(blocks.withColumn(key, offset + place).drop("_group", "_bucket"), offsets[-1])
 
 
 def running_total(rows: DataFrame, order_by: Sequence[Column], amount: str) -> DataFrame:

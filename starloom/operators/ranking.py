@@ -1,7 +1,8 @@
 """Picking the best rows of each key.
 
-A window would send all rows of a key to one task. These operators aggregate instead, so a key
-that holds a third of the table is reduced in each input partition before anything is shuffled.
+A plain window would send all rows of a key to one task. These operators aggregate, or limit the
+window's row number, so a key that holds a third of the table is reduced in each input partition
+before anything is shuffled.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,17 @@ def keep_top_ranked(rows: DataFrame, keys: Sequence[str], order_by: Column) -> D
     return rows.join(contested, same_key & ~F.equal_null(order_by, "_best"), "left_anti")
 
 
+def keep_top_and_rival(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """The row with the greatest ``order_by`` of each key, and one more if any ties with it.
+
+    That one is marked ``is_rival``. It proves the tie, however many rows take part in it.
+    """
+    ranking = Window.partitionBy(*keys).orderBy(F.desc(order_by))
+    places = {"_place": F.row_number().over(ranking), "_rank": F.rank().over(ranking)}
+    top = rows.withColumns(places).where("_place <= 2 AND _rank = 1")
+    return top.withColumn("is_rival", F.expr("_place = 2")).drop(*places)
+
+
 def keep_winner(rows: DataFrame, keys: Sequence[str], order_by: str, identity: str) -> DataFrame:
     """One row per key, with the greatest ``order_by``, and whether it is ``tied``.
 

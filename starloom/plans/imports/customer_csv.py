@@ -9,7 +9,7 @@ from starloom.functions.numbers import try_int
 from starloom.operators.profiling import NUMBER_TYPES, inferred_type
 from starloom.sources.decoded import Decoded
 from starloom.sources.delimited import by_header, split_csv, unreadable_fields
-from starloom.sources.tables import read_files
+from starloom.plans.inputs import read_files
 from starloom.storage import job_root
 
 # The imported columns and the headers under which the files hold them.

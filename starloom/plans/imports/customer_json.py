@@ -8,7 +8,7 @@ from starloom.functions.variants import json_fields
 from starloom.operators.reshape import flatten_structs
 from starloom.sources.decoded import Decoded
 from starloom.sources.json_text import count_leaves, read_json_records
-from starloom.sources.tables import read_files
+from starloom.plans.inputs import read_files
 from starloom.storage import job_root
 
 # A customer as the files spell it, and the same fields under their column names.

@@ -15,7 +15,7 @@ from starloom.sources.documents import (
     latest_versions,
     read_documents,
 )
-from starloom.sources.tables import read_table
+from starloom.plans.inputs import read_table
 from starloom.storage import job_root, stage
 
 CUSTOMERS, INVOICES, EXPENSES = "clienti", "fatture", "spese"

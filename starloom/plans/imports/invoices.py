@@ -10,7 +10,7 @@ from starloom.functions.text import restore_nulls, to_text
 from starloom.operators.execution import with_pinned
 from starloom.sources.decoded import Decoded, log_refusals
 from starloom.sources.delimited import by_position, split_csv, unreadable_fields
-from starloom.sources.tables import read_files
+from starloom.plans.inputs import read_files
 from starloom.storage import Table, job_root
 
 # The fields of an invoice file, in file order.

@@ -9,7 +9,7 @@ from starloom.operators.matching import new_members
 from starloom.operators.reshape import explode_list
 from starloom.sources.api import parse_api_responses
 from starloom.sources.decoded import Decoded
-from starloom.sources.tables import read_table
+from starloom.plans.inputs import read_table
 from starloom.storage import Table, job_root
 
 _BODY_SCHEMA = "name string, owner struct<html_url: string>, description string, topics array<string>"

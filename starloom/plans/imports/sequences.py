@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import ratio
 from starloom.sources.sequences import read_fasta, read_genbank
-from starloom.sources.tables import read_files
+from starloom.plans.inputs import read_files
 
 _PREVIEW_LENGTH = 300
 

@@ -11,7 +11,7 @@ from starloom.functions.numbers import try_exact_int
 from starloom.operators.execution import concurrently
 from starloom.operators.reshape import union_all
 from starloom.sources.decoded import Decoded
-from starloom.sources.tables import read_files
+from starloom.plans.inputs import read_files
 from starloom.sources.workbooks import (
     read_excel_sheet,
     read_excel_sheets,

@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans.warehouse.model import read_orders
+from starloom.plans.inputs import read_orders
 from starloom.storage import stage
 
 _WORD_BUCKETS = 2**16

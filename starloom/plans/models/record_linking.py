@@ -17,7 +17,7 @@ from starloom.functions.numbers import ratio, try_int
 from starloom.operators.reshape import union_all
 from starloom.plans.imports.customer_csv import HEADERS, customer_records
 from starloom.plans.imports.customer_json import read_json_customers
-from starloom.sources.tables import read_files, read_table
+from starloom.plans.inputs import read_files, read_table
 from starloom.storage import stage
 
 PERSON = ("nome", "cognome", "data_nascita", "regione")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import try_day_first
 from starloom.functions.numbers import try_decimal_comma
 from starloom.operators.profiling import value_counts
-from starloom.plans.warehouse.model import read_bronze
+from starloom.plans.inputs import read_bronze
 from starloom.storage import stage
 
 _CATEGORICAL = ("category", "ship_mode")

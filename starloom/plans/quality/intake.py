@@ -9,10 +9,9 @@ from starloom.plans.imports.customer_csv import decode_customer_files
 from starloom.plans.imports.documents import decode_collections
 from starloom.plans.imports.invoices import decode_invoice_files
 from starloom.plans.imports.repositories import decode_repositories
-from starloom.plans.warehouse.model import read_bronze
+from starloom.plans.inputs import read_bronze, read_files, read_table
 from starloom.plans.warehouse.sales_lines import quarantined_rows
 from starloom.sources.json_text import read_json_records
-from starloom.sources.tables import read_files, read_table
 from starloom.sources.workbooks import read_excel_sheets
 
 _ROW_TABLES = ("order_rows", "return_rows", "customer_registry", "api_responses", "collection_docs")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators import dependencies
 from starloom.operators.reshape import one_row_each, union_all
-from starloom.plans.warehouse.model import DIMENSIONS, read_bronze, read_orders
+from starloom.plans.inputs import read_bronze, read_orders
+from starloom.plans.warehouse.model import DIMENSIONS
 from starloom.plans.warehouse.silver import survivors
 from starloom.storage import stage
 

@@ -13,7 +13,8 @@ from starloom.operators.constraints import (
 )
 from starloom.operators.dimensions import latest_members
 from starloom.operators.reshape import one_row_each, union_all
-from starloom.plans.warehouse.dimensions import DIMENSION_FIELDS, accepted_members, check_members
+from starloom.plans.inputs import read_bronze
+from starloom.plans.warehouse.dimensions import DIMENSION_FIELDS, check_dimensions, check_members
 from starloom.plans.warehouse.facts import missing_references
 from starloom.plans.warehouse.model import (
     CALENDAR_END,
@@ -23,7 +24,6 @@ from starloom.plans.warehouse.model import (
     GOLD_REQUIRED,
     LINE_KEY,
     SILVER_CONSTRAINTS,
-    read_bronze,
 )
 from starloom.plans.warehouse.silver import clean_history, survivors
 from starloom.storage import stage
@@ -60,8 +60,8 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = clean_history(*read_bronze(spark, data_dir), [*DIMENSION_FIELDS, *DATES])
     first_seen = F.min("batch_id").alias("first_batch_id")
     members = {
-        dimension: rows.groupBy(*dimension.natural_key).agg(first_seen)
-        for dimension, rows in accepted_members(silver).items()
+        dimension: checked.rows.groupBy(*dimension.natural_key).agg(first_seen)
+        for dimension, checked in check_dimensions(silver.rows).items()
     }
     return missing_references(silver.rows, members, dim_date(spark, CALENDAR_START, CALENDAR_END))
 
@@ -69,7 +69,7 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare customer names between silver and the dimension, flagging special characters."""
     silver = clean_history(*read_bronze(spark, data_dir), CUSTOMER.columns)
-    members = check_members(CUSTOMER, silver.rows, silver.batch_ids).rows
+    members = check_members(CUSTOMER, silver.rows).rows
     gold = latest_members(members, CUSTOMER).selectExpr("customer_id", "customer_name AS gold_name")
     names = silver.rows.groupBy("customer_id", F.col("customer_name").alias("silver_name")).agg(
         F.count("*").alias("row_count"), F.max("batch_id").alias("last_batch_id")

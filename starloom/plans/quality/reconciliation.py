@@ -11,7 +11,7 @@ from starloom.plans.imports.customer_json import read_json_customers
 from starloom.plans.imports.documents import CUSTOMERS, read_collection
 from starloom.plans.imports.invoices import read_invoices
 from starloom.plans.imports.workbooks import decode_invoice_lines
-from starloom.sources.tables import read_files, read_table
+from starloom.plans.inputs import read_files, read_table
 
 
 def invoice_detail_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import AMOUNT, try_decimal_comma
 from starloom.operators.reshape import one_row_each
+from starloom.plans.inputs import ORDER_FIELDS, read_orders
 from starloom.plans.warehouse.batches import after_batch
-from starloom.plans.warehouse.model import MEASURES, ORDER_FIELDS, read_orders
+from starloom.plans.warehouse.model import MEASURES
 from starloom.storage import Table, job_root
 
 # 2**14 registers: a standard error of 0.8% in at most 16 kB.

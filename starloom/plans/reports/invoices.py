@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import TOTAL, total
 from starloom.plans.imports.invoices import read_invoices
-from starloom.sources.tables import read_table
+from starloom.plans.inputs import read_table
 
 
 def invoice_totals_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from starloom.functions.numbers import ratio, total
 from starloom.operators.components import connected_components
 from starloom.operators.itemsets import frequent_itemsets
 from starloom.operators.ranking import top_rows
-from starloom.plans.warehouse.model import LINE_KEY, PRODUCT, read_orders
+from starloom.plans.inputs import read_orders
+from starloom.plans.warehouse.model import LINE_KEY, PRODUCT
 from starloom.plans.warehouse.rebuild import current_members
 from starloom.plans.warehouse.sales_lines import read_sales_lines
 from starloom.storage import stage

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import ratio, total
-from starloom.plans.warehouse.model import read_bronze, read_returns
+from starloom.plans.inputs import read_orders, read_returns
 from starloom.plans.warehouse.sales_lines import read_sales_lines
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of returned orders per product group, from the rows that silver discards."""
-    orders, returns = read_bronze(spark, data_dir)
+    orders, returns = read_orders(spark, data_dir), read_returns(spark, data_dir)
     group = ["category", "sub_category"]
     in_group = orders.where("order_id IS NOT NULL").select(*group, "order_id").distinct()
     returned = returns.selectExpr("order_id", "true AS returned").distinct()

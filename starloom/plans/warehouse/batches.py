@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.constraints import repeated_keys
 from starloom.storage import Journal
 
 log = logging.getLogger(__name__)
@@ -22,12 +24,28 @@ class Rejection:
     violations: int
 
 
-@dataclass
-class LoadResult:
-    """What a stage rejected, and how many rows each batch added to a gold table."""
+class Checked(NamedTuple):
+    """The rows and ids of the batches that a stage accepts, and why it rejects the others."""
 
-    rejections: list[Rejection] = field(default_factory=list)
-    added: dict[int, int] = field(default_factory=dict)
+    rows: DataFrame
+    batch_ids: list[int]
+    rejections: list[Rejection]
+
+    def within(self, batch_ids: Collection[int]) -> "Checked":
+        """The outcome if only these batches had been offered."""
+        accepted = [each for each in self.batch_ids if each in batch_ids]
+        rows = self.rows if accepted == self.batch_ids else of_batches(self.rows, accepted)
+        return Checked(rows, accepted, [r for r in self.rejections if r.batch_id in batch_ids])
+
+
+def judge_batches(
+    rows: DataFrame, unique: Sequence[str], stage: str
+) -> tuple[list[int], list[Rejection]]:
+    """The batches in which no row has a ``fault`` or shares its key, and the others' rejections."""
+    faults = rows.groupBy("batch_id", "fault").count()
+    counts = faults.union(repeated_keys(rows, unique, ["batch_id"])).collect()
+    rejections = sorted(Rejection(batch_id, stage, rule, n) for batch_id, rule, n in counts if rule)
+    return not_rejected((row.batch_id for row in counts), rejections), rejections
 
 
 def rejections_from(findings: DataFrame, stage: str) -> list[Rejection]:
@@ -62,7 +80,8 @@ def batch_ids_of(rows: DataFrame) -> list[int]:
 
 
 def of_batches(rows: DataFrame, batch_ids: Collection[int]) -> DataFrame:
-    return rows.where(F.col("batch_id").isin(list(batch_ids)))
+    listed = ", ".join(f"{batch_id:d}" for batch_id in batch_ids)
+    return rows.where(f"batch_id IN ({listed})" if listed else "false")
 
 
 def after_batch(rows: DataFrame, batch_id: int | None) -> DataFrame:

@@ -15,12 +15,12 @@ from starloom.functions.text import is_longer_than
 from starloom.operators.constraints import TEXT_LIMIT, count_rule
 from starloom.operators.execution import concurrently, spread, with_pinned
 from starloom.operators.reshape import union_all
-from starloom.plans.warehouse.batches import LoadResult, not_rejected, of_batches, rejections_from
-from starloom.plans.warehouse.model import FIELDS_BY_KIND, text_columns
+from starloom.plans.inputs import read_deliveries, text_columns
+from starloom.plans.warehouse.batches import Rejection, not_rejected, of_batches, rejections_from
+from starloom.plans.warehouse.model import FIELDS_BY_KIND
 from starloom.sources.bulk import decode_quoted_csv
 from starloom.sources.decoded import Decoded, log_refusals
 from starloom.sources.delimited import by_position, records_after, split_csv, split_plain
-from starloom.sources.tables import read_table
 from starloom.storage import Draft, Table, job_root
 
 Splitter = Callable[[DataFrame], DataFrame]
@@ -71,13 +71,6 @@ def decode_deliveries(files: DataFrame, kind: str, split: Splitter = split_csv)
     return records.select(**by_position("record", FIELDS_BY_KIND[kind]))
 
 
-def draft_accepted_files(table: Table, decoded: Decoded) -> tuple[Draft, DataFrame]:
-    """In one pass over the files, a draft of the accepted ones' rows, and the refusals."""
-    is_refused = F.isnotnull("refusal").cast("int")
-    draft = table.draft(decoded.frame, by=is_refused, notes=["refusal"])
-    return draft.only([0]), draft.only([1]).read()
-
-
 def decode_by_kind(files: DataFrame) -> dict[str, Decoded]:
     return {kind: decode_deliveries(files, kind) for kind in FIELDS_BY_KIND}
 
@@ -92,7 +85,7 @@ def decode_large_files(
 
 def load_bronze(
     tables: Mapping[str, Table], deliveries: Mapping[str, Decoded], batch_ids: Sequence[int]
-) -> LoadResult:
+) -> list[Rejection]:
     """Replace both bronze tables with each batch in turn. One refusal rejects its batch."""
 
     def draft(kind: str) -> Draft:
@@ -105,14 +98,14 @@ def load_bronze(
     for batch_id in not_rejected(batch_ids, rejections):
         for each in drafts:
             each.table.replace(each.only([batch_id]), load_id=batch_id)
-    return LoadResult(rejections)
+    return rejections
 
 
 def reload_bronze(files: DataFrame, kind: str, root: str) -> DataFrame:
     """Replace one bronze table with all accepted files, and list the refused ones beside it."""
     table = bronze_table(files.sparkSession, root, kind)
-    accepted, refusals = draft_accepted_files(table, decode_deliveries(files, kind))
-    _report(refusals, root, kind)
+    accepted, refused = table.sift(decode_deliveries(files, kind).frame, "refusal")
+    _report(refused.read(), root, kind)
     table.replace(accepted)
     return table.read()
 
@@ -134,8 +127,8 @@ def bronze_plain_load(spark: SparkSession, data_dir: str, root: str | None = Non
     root = job_root(spark, "bronze", root)
     table = bronze_table(spark, root, "orders")
     decoded = decode_deliveries(read_deliveries(spark, data_dir), "orders", split_plain)
-    accepted, refusals = draft_accepted_files(table, decoded)
-    _report(refusals, root, "orders")
+    accepted, refused = table.sift(decoded.frame, "refusal")
+    _report(refused.read(), root, "orders")
     table.append(accepted)
     return table.read()
 
@@ -152,10 +145,6 @@ def delivery_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "delivery_files")
-
-
 def _report(refusals: DataFrame, root: str, kind: str) -> None:
     refused = refused_files_table(refusals.sparkSession, root, kind)
     refused.replace(refusals)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.execution import concurrently
 from starloom.operators.matching import from_least_key
 from starloom.operators.ranking import keep_greatest
+from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.batches import (
     after_batch,
     batch_ids_of,
@@ -15,7 +16,7 @@ from starloom.plans.warehouse.batches import (
     of_batches,
     report_rejections,
 )
-from starloom.plans.warehouse.model import LINE_KEY, MEASURES, read_bronze, typed_columns
+from starloom.plans.warehouse.model import LINE_KEY, MEASURES, typed_columns
 from starloom.plans.warehouse.silver import clean_history
 from starloom.storage import Table, job_root
 
@@ -59,10 +60,10 @@ def sales_corrections_merge(
     root = job_root(spark, "current-sales", root)
     table = current_sales_table(spark, root)
     orders, returns = (after_batch(r, table.version.load_id) for r in read_bronze(spark, data_dir))
-    silver, return_batches = concurrently(
-        spark, [partial(clean_history, orders, returns, _VALUES), partial(batch_ids_of, returns)]
-    )
+    clean = partial(clean_history, orders, returns, [*LINE_KEY, *_VALUES])
+    silver, return_batches = concurrently(spark, [clean, partial(batch_ids_of, returns)])
     report_rejections(spark, root, silver.rejections)
     for group in first_then_rest({*silver.batch_ids, *return_batches}):
-        merge_corrections(table, of_batches(silver.rows, group), of_batches(returns, group), group[-1])
+        lines, returned = of_batches(silver.rows, group), of_batches(returns, group)
+        merge_corrections(table, lines, returned, load_id=group[-1])
     return table.read()

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.constraints import audit
+from starloom.operators.constraints import broken_row_rule
 from starloom.operators.dimensions import (
     Dimension,
     batch_members,
@@ -20,79 +19,66 @@ from starloom.operators.dimensions import (
 from starloom.operators.execution import concurrently
 from starloom.operators.matching import changed_members, new_members
 from starloom.operators.reshape import union_all
+from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.batches import (
-    LoadResult,
+    Checked,
     Rejection,
     after_batch,
     first_then_rest,
+    judge_batches,
     not_rejected,
     of_batches,
-    rejections_from,
     report_rejections,
 )
-from starloom.plans.warehouse.gold import dimension_table
-from starloom.plans.warehouse.model import CITY, CUSTOMER, DIMENSIONS, PRODUCT, read_bronze
-from starloom.plans.warehouse.silver import Silver, clean_history
+from starloom.plans.warehouse.gold import Gold, dimension_table
+from starloom.plans.warehouse.model import CITY, CUSTOMER, DIMENSIONS, PRODUCT
+from starloom.plans.warehouse.silver import clean_history
 from starloom.storage import Table, job_root, stage
 
 DIMENSION_FIELDS = tuple(name for dimension in DIMENSIONS for name in dimension.columns)
 
 
-class Members(NamedTuple):
-    """The members and ids of the batches that a dimension accepts, and its rejections."""
-
-    rows: DataFrame
-    batch_ids: list[int]
-    rejections: list[Rejection]
-
-
-def check_members(dimension: Dimension, silver: DataFrame, batch_ids: Sequence[int]) -> Members:
+def check_members(dimension: Dimension, silver: DataFrame) -> Checked:
     """Reduce silver rows to members once, and reject the batches that break a constraint.
 
     A batch is rejected if a member lacks a required value or comes in two versions.
     """
     members = stage(batch_members(silver, dimension))
-    findings = audit(members, dimension.constraints, by=["batch_id"])
-    rejections = rejections_from(findings, dimension.name)
-    accepted = not_rejected(batch_ids, rejections)
-    return Members(of_batches(members, accepted) if rejections else members, accepted, rejections)
+    labelled = members.withColumn("fault", broken_row_rule(dimension.constraints))
+    accepted, rejections = judge_batches(labelled, dimension.natural_key, dimension.name)
+    return Checked(of_batches(members, accepted), accepted, rejections)
+
+
+def check_dimensions(silver: DataFrame) -> dict[Dimension, Checked]:
+    """What each of the three dimensions accepts of some silver rows, judging on its own."""
+    checks = [partial(check_members, dimension, silver) for dimension in DIMENSIONS]
+    return dict(zip(DIMENSIONS, concurrently(silver.sparkSession, checks)))
 
 
-def accepted_members(silver: Silver) -> dict[Dimension, DataFrame]:
-    """For each of the three dimensions, the members of the batches that it accepts."""
-    checks = [partial(check_members, each, silver.rows, silver.batch_ids) for each in DIMENSIONS]
-    checked = concurrently(silver.rows.sparkSession, checks)
-    return {dimension: members.rows for dimension, members in zip(DIMENSIONS, checked)}
+def upsert_members(table: Table, dimension: Dimension, members: Checked) -> None:
+    """Apply the accepted batches to the stored dimension, except those that it already has."""
+    pending = members.within([each for each in members.batch_ids if not table.has_applied(each)])
+    if pending.batch_ids:
+        upserted = scd1_upsert(table.read(), pending.rows, dimension, table.version.last_key)
+        table.replace(upserted.rows, load_id=pending.batch_ids[-1], last_key=upserted.last_key)
 
 
-def upsert_members(
-    table: Table, dimension: Dimension, members: DataFrame, batch_ids: Sequence[int]
-) -> dict[int, int]:
-    """Apply checked batches to the stored dimension, and tell how many members each inserted.
+def load_dimensions(
+    gold: Gold, silver: DataFrame, batch_ids: Sequence[int], stop_at_rejection: bool = False
+) -> list[Rejection]:
+    """Check the silver rows of some batches, and upsert what each dimension accepts.
 
-    Batches that the table already has are not applied again.
+    With ``stop_at_rejection``, a batch that one dimension rejects is not offered to the later
+    ones. No verdict depends on a stored table, so the three can still be worked on side by side.
     """
-    stored = table.read()
-    applied = [batch_id for batch_id in batch_ids if table.has_applied(batch_id)]
-    inserted = {}
-    if applied:
-        earlier = stored.where(F.col("first_batch_id").isin(applied))
-        inserted.update(earlier.groupBy("first_batch_id").count().collect())
-        members = after_batch(members, max(applied))
-    if len(applied) < len(batch_ids):
-        upserted = scd1_upsert(stored, members, dimension, table.version.last_key)
-        table.replace(upserted.rows, load_id=max(batch_ids), last_key=upserted.last_key)
-        inserted.update(upserted.rows_per_group)
-    return inserted
-
-
-def load_dimension(
-    table: Table, dimension: Dimension, silver: DataFrame, batch_ids: Sequence[int]
-) -> LoadResult:
-    """Check the silver rows of some batches and upsert the accepted ones."""
-    members = check_members(dimension, silver, batch_ids)
-    inserted = upsert_members(table, dimension, members.rows, members.batch_ids)
-    return LoadResult(members.rejections, inserted)
+    rejections, upserts = [], []
+    for dimension, checked in check_dimensions(silver).items():
+        offered = not_rejected(batch_ids, rejections) if stop_at_rejection else batch_ids
+        members = checked.within(offered)
+        rejections += members.rejections
+        upserts.append(partial(upsert_members, gold.dimensions[dimension], dimension, members))
+    concurrently(gold.spark, upserts)
+    return rejections
 
 
 def maintain_dimension(
@@ -103,10 +89,10 @@ def maintain_dimension(
     root = job_root(spark, dimension.name, root)
     table = dimension_table(spark, root, dimension)
     silver = clean_history(after_batch(orders, table.version.load_id), returns, dimension.columns)
-    members = check_members(dimension, silver.rows, silver.batch_ids)
+    members = check_members(dimension, silver.rows)
     report_rejections(spark, root, silver.rejections + members.rejections)
     for batch_ids in first_then_rest(members.batch_ids):
-        upsert_members(table, dimension, of_batches(members.rows, batch_ids), batch_ids)
+        upsert_members(table, dimension, members.within(batch_ids))
     return table.read()
 
 
@@ -129,7 +115,7 @@ def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members that each batch inserts or updates, and which attributes it changes."""
     silver = clean_history(*read_bronze(spark, data_dir), DIMENSION_FIELDS)
     changes = union_all(
-        member_changes(members, dimension).select(
+        member_changes(members.rows, dimension).select(
             F.lit(dimension.name).alias("dimension"),
             "batch_id",
             F.col(dimension.natural_key[0]).alias("natural_key"),
@@ -137,7 +123,7 @@ def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("nvl2(previous, 'update', 'insert') AS change_kind"),
             F.array_join(changed_attributes(dimension), ",").alias("changed_columns"),
         )
-        for dimension, members in accepted_members(silver).items()
+        for dimension, members in check_dimensions(silver.rows).items()
     )
     return changes.select(
         "dimension", "batch_id", "natural_key", "postal_code", "change_kind", "changed_columns"
@@ -147,7 +133,7 @@ def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the newest accepted batch does to the customers, with old and new values."""
     silver = clean_history(*read_bronze(spark, data_dir), CUSTOMER.columns)
-    members = check_members(CUSTOMER, silver.rows, silver.batch_ids)
+    members = check_members(CUSTOMER, silver.rows)
     stored = latest_members(of_batches(members.rows, members.batch_ids[:-1]), CUSTOMER)
     incoming = of_batches(members.rows, members.batch_ids[-1:])
     key, attributes = CUSTOMER.natural_key, CUSTOMER.attributes
@@ -165,4 +151,4 @@ def customer_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the customer versions that the dimension overwrites, with their ranges of batches."""
     silver = clean_history(*read_bronze(spark, data_dir), CUSTOMER.columns)
-    return scd2_history(check_members(CUSTOMER, silver.rows, silver.batch_ids).rows, CUSTOMER)
+    return scd2_history(check_members(CUSTOMER, silver.rows).rows, CUSTOMER)

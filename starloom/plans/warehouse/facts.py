@@ -1,6 +1,5 @@
 """Appending silver batches to the sales fact, each one whole or not at all."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Literal
@@ -15,8 +14,8 @@ from starloom.operators.execution import concurrently
 from starloom.operators.matching import from_least_key, new_members
 from starloom.operators.numbering import Keyed, assign_keys
 from starloom.operators.reshape import union_all
+from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.batches import (
-    LoadResult,
     Rejection,
     after_batch,
     in_groups,
@@ -25,7 +24,7 @@ from starloom.plans.warehouse.batches import (
     rejections_from,
     report_rejections,
 )
-from starloom.plans.warehouse.dimensions import load_dimension
+from starloom.plans.warehouse.dimensions import load_dimensions
 from starloom.plans.warehouse.gold import Gold
 from starloom.plans.warehouse.model import (
     CITY,
@@ -35,11 +34,13 @@ from starloom.plans.warehouse.model import (
     FOREIGN_KEYS,
     LINE_KEY,
     MEASURES,
-    read_bronze,
 )
 from starloom.plans.warehouse.silver import clean_history
 from starloom.storage import job_root
 
+# How many lines each set of holders has in common. A holder is a batch id, or the stored facts.
+SharedLines = dict[frozenset[int | str], int]
+_STORED = "stored"
 # Replays are settled from the distinct sets of batches that share a line. This many batches per
 # append keeps those sets below 2**17, however many lines there are.
 _BATCHES_PER_APPEND = 16
@@ -53,19 +54,21 @@ def missing_references(
 
     A member counts only from its ``first_batch_id`` on. Keys with a null are left out.
     """
-    known_by_then = F.expr("parent.first_batch_id <= child.batch_id")
-    parents = {d.name: (rows, {n: n for n in d.natural_key}, known_by_then) for d, rows in members.items()}
-    parents |= {role: (calendar, {role: "date"}, None) for role in DATES}
-    missing = []
-    for name, (parent, on, only_if) in parents.items():
+
+    def missing(name: str, parent: DataFrame, on: dict[str, str], only_if: str) -> DataFrame:
         value, *rest = on
-        violations = foreign_key_violations(silver, parent, on, ["batch_id"], only_if)
-        missing.append(
-            violations.selectExpr(
-                "batch_id", f"'{name}' AS foreign_key", f"string({value}) AS key_value", *rest, "row_count"
-            )
-        )
-    return union_all(missing).select("batch_id", "foreign_key", "key_value", "postal_code", "row_count")
+        found = foreign_key_violations(silver, parent, on, ["batch_id"], F.expr(only_if))
+        label = f"'{name}' AS foreign_key", f"string({value}) AS key_value"
+        return found.selectExpr("batch_id", *label, *rest, "row_count")
+
+    known_by_then = "parent.first_batch_id <= child.batch_id"
+    of_members = [
+        missing(dimension.name, rows, {name: name for name in dimension.natural_key}, known_by_then)
+        for dimension, rows in members.items()
+    ]
+    of_dates = [missing(role, calendar, {role: "date"}, "true") for role in DATES]
+    found = union_all([*of_members, *of_dates])
+    return found.select("batch_id", "foreign_key", "key_value", "postal_code", "row_count")
 
 
 def resolve_keys(
@@ -84,29 +87,27 @@ def load_fact(
     silver: DataFrame,
     batch_ids: Sequence[int],
     on_existing: Literal["reject", "skip"] = "reject",
-) -> LoadResult:
+) -> list[Rejection]:
     """Append the silver rows of some batches, in ascending order, after their dimensions.
 
     A batch is rejected if a lookup fails or, unless ``on_existing`` is ``skip``, if it repeats a
     stored line. Batches that the table already has are not appended again.
     """
-    result = LoadResult()
-    groups = in_groups(batch_ids, 1 if on_existing == "skip" else _BATCHES_PER_APPEND)
-    for group in groups:
-        lines = silver if len(groups) == 1 else of_batches(silver, group)
-        stored = from_least_key(gold.facts.read(), lines, "order_id")
-        if gold.facts.has_applied(group[0]):
-            stored = stored.where(F.col("batch_id") < group[0])
+    rejections = []
+    for group in in_groups(batch_ids, 1 if on_existing == "skip" else _BATCHES_PER_APPEND):
+        lines = of_batches(silver, group)
+        # What an interrupted attempt stored of these batches must not make them replays.
+        earlier = gold.facts.read_parts([part for part in gold.facts.parts() if part < group[0]])
+        stored = from_least_key(earlier, lines, "order_id")
         if on_existing == "skip":
             lines = new_members(lines, stored, LINE_KEY)
-        rejections, shared = concurrently(
+        failed, shared = concurrently(
             gold.spark,
             [partial(_failed_lookups, gold, lines), partial(_shared_lines, lines, stored, group)],
         )
-        rejections += _replays(not_rejected(group, rejections), shared)
-        result.rejections += sorted(rejections)
-        result.added |= _append(gold, lines, group, not_rejected(group, rejections))
-    return result
+        rejections += failed + _replays(not_rejected(group, failed), shared)
+        _append(gold, lines, not_rejected(group, rejections))
+    return sorted(rejections)
 
 
 def maintain_star(orders: DataFrame, returns: DataFrame, root: str | None = None) -> Gold:
@@ -120,21 +121,17 @@ def maintain_star(orders: DataFrame, returns: DataFrame, root: str | None = None
     gold = Gold(spark, root)
     orders = after_batch(orders, gold.facts.version.load_id)
     silver, _ = concurrently(spark, [partial(clean_history, orders, returns), gold.create])
-    upserts = [
-        partial(load_dimension, table, dimension, silver.rows, silver.batch_ids)
-        for dimension, table in gold.dimensions.items()
-    ]
-    results = [silver, *concurrently(spark, upserts)]
-    results.append(load_fact(gold, silver.rows, silver.batch_ids))
-    report_rejections(spark, root, [each for result in results for each in result.rejections])
+    rejections = silver.rejections + load_dimensions(gold, silver.rows, silver.batch_ids)
+    rejections += load_fact(gold, silver.rows, silver.batch_ids)
+    report_rejections(spark, root, rejections)
     return gold
 
 
 def fact_sales_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the dimensions and the sales fact, and return each fact with its keys of both kinds."""
     star = maintain_star(*read_bronze(spark, data_dir), root).star(CUSTOMER, CITY)
-    natural_keys = [*LINE_KEY, *CUSTOMER.natural_key, *CITY.natural_key]
-    return star.select("sales_key", "batch_id", *natural_keys, *FOREIGN_KEYS, "ship_mode", *MEASURES)
+    keys = [*LINE_KEY, *CUSTOMER.natural_key, *CITY.natural_key, *FOREIGN_KEYS]
+    return star.select("sales_key", "batch_id", *keys, "ship_mode", *MEASURES)
 
 
 def sales_with_customer(
@@ -157,27 +154,27 @@ def _failed_lookups(gold: Gold, lines: DataFrame) -> list[Rejection]:
     return rejections_from(unknown.union(audit(lines, _LOOKUP_COLUMNS, ["batch_id"])), "fact")
 
 
-def _shared_lines(
-    lines: DataFrame, stored: DataFrame, batch_ids: Sequence[int]
-) -> Counter[frozenset[int | None]]:
-    """How many lines each set of holders has in common. ``None`` stands for the stored facts."""
-    holders = [None, *batch_ids]
+def _shared_lines(lines: DataFrame, stored: DataFrame, batch_ids: Sequence[int]) -> SharedLines:
+    """Count the lines that several batches hold, giving each holder one bit of a number."""
+    holders = [_STORED, *batch_ids]
     place = F.array_position(F.lit(list(batch_ids)), F.col("batch_id")).cast("int")
     incoming = lines.select(*LINE_KEY, place.alias("place"))
     already = stored.join(lines, list(LINE_KEY), "left_semi").selectExpr(*LINE_KEY, "0 AS place")
-    sets = incoming.union(already).groupBy(*LINE_KEY).agg(F.expr("bit_or(shiftleft(1L, place)) AS bits"))
-    counts = sets.where("bit_count(bits) > 1").groupBy("bits").count().collect()
-    return Counter(
-        {frozenset(h for i, h in enumerate(holders) if bits >> i & 1): n for bits, n in counts}
-    )
+    held_by = F.expr("bit_or(shiftleft(1L, place)) AS bits")
+    shared = incoming.union(already).groupBy(*LINE_KEY).agg(held_by).where("bit_count(bits) > 1")
+    return {
+        frozenset(holder for place, holder in enumerate(holders) if bits >> place & 1): count
+        for bits, count in shared.groupBy("bits").count().collect()
+    }
 
 
-def _replays(batch_ids: Sequence[int], shared: Counter[frozenset[int | None]]) -> list[Rejection]:
+def _replays(batch_ids: Sequence[int], shared: SharedLines) -> list[Rejection]:
     """Reject each batch that shares a line with the stored facts or an earlier accepted batch."""
-    accepted: set[int | None] = {None}
-    rejections = []
+    accepted, rejections = {_STORED}, []
     for batch_id in batch_ids:
-        replayed = sum(n for holders, n in shared.items() if batch_id in holders and holders & accepted)
+        replayed = sum(
+            count for holders, count in shared.items() if batch_id in holders and holders & accepted
+        )
         if replayed:
             rule = f"({', '.join(LINE_KEY)}) already stored"
             rejections.append(Rejection(batch_id, "fact", rule, replayed))
@@ -186,19 +183,11 @@ def _replays(batch_ids: Sequence[int], shared: Counter[frozenset[int | None]]) -
     return rejections
 
 
-def _append(
-    gold: Gold, lines: DataFrame, offered: Sequence[int], accepted: Sequence[int]
-) -> dict[int, int]:
-    """Append the accepted batches that are not stored yet, and count the facts of all of them."""
+def _append(gold: Gold, lines: DataFrame, accepted: Sequence[int]) -> None:
+    """Append the accepted batches that are not stored yet, each as a part of the table."""
     facts = gold.facts
-    pending = [batch_id for batch_id in accepted if not facts.has_applied(batch_id)]
-    added = {}
-    if pending != accepted:
-        added.update(facts.read_parts(accepted).groupBy("batch_id").count().collect())
-    if pending:
-        lines = lines if pending == offered else of_batches(lines, pending)
+    if pending := [batch_id for batch_id in accepted if not facts.has_applied(batch_id)]:
+        lines = of_batches(lines, pending)
         keyed = resolve_keys(lines, gold.members(), gold.calendar.read(), facts.version.last_key)
         draft = facts.draft(keyed.rows, by="batch_id")
         facts.append(draft, load_id=pending[-1], last_key=keyed.last_key)
-        added.update(keyed.rows_per_group)
-    return added

@@ -1,9 +1,14 @@
 """The stored star schema: three dimensions, the calendar and the sales fact."""
 
+from collections import Counter
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.calendar import CALENDAR_SCHEMA, dim_date
 from starloom.operators.dimensions import Dimension, star_join
+from starloom.operators.reshape import union_all
+from starloom.plans.warehouse.batches import of_batches
 from starloom.plans.warehouse.model import CALENDAR_END, CALENDAR_START, DIMENSIONS, FACT_SCHEMA
 from starloom.storage import Table
 
@@ -36,6 +41,15 @@ class Gold:
         """The current rows of the given dimensions, or of all three."""
         return {each: self.dimensions[each].read() for each in dimensions or DIMENSIONS}
 
+    def growth(self, batch_ids: Collection[int]) -> Counter[tuple[int, str]]:
+        """How many rows some batches added, by batch and by ``fact`` or the dimension's name."""
+        added = [self.facts.read_parts(batch_ids).selectExpr("batch_id", "'fact' AS name")]
+        for dimension, rows in self.members().items():
+            inserts = rows.selectExpr("first_batch_id AS batch_id", f"'{dimension.name}' AS name")
+            added.append(of_batches(inserts, batch_ids))
+        counts = union_all(added).groupBy("batch_id", "name").count().collect()
+        return Counter({(batch_id, name): count for batch_id, name, count in counts})
+
     def star(self, *dimensions: Dimension) -> DataFrame:
         """Every fact with its members' natural keys and current attributes."""
         return star_join(self.facts.read(), self.members(*dimensions))

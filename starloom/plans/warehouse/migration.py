@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from starloom.operators.constraints import Constraints, audit, count_rule, enforce, key_counts
 from starloom.operators.dimensions import batch_members
 from starloom.operators.numbering import assign_keys
+from starloom.plans.inputs import read_orders, text_columns
 from starloom.plans.warehouse.batches import batch_ids_of
-from starloom.plans.warehouse.model import CITY, read_orders, text_columns
+from starloom.plans.warehouse.model import CITY
 from starloom.storage import Table, job_root
 
 _CITY_SCHEMA = f"batch_id bigint, city_key bigint, {text_columns(*CITY.columns)}"

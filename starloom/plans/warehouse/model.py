@@ -2,39 +2,12 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
 from starloom.functions.dates import try_day_first
 from starloom.functions.numbers import AMOUNT, try_decimal_comma, try_int
 from starloom.operators.constraints import Constraints
 from starloom.operators.dimensions import Dimension
-from starloom.sources.tables import read_table
+from starloom.plans.inputs import ORDER_FIELDS, RETURN_FIELDS
 
-# The fields of the two kinds of delivered file, in file order.
-ORDER_FIELDS = (
-    "row_id",
-    "order_id",
-    "order_date",
-    "ship_date",
-    "ship_mode",
-    "customer_id",
-    "customer_name",
-    "segment",
-    "country",
-    "city",
-    "state",
-    "postal_code",
-    "region",
-    "product_id",
-    "category",
-    "sub_category",
-    "product_name",
-    "sales",
-    "quantity",
-    "discount",
-    "profit",
-)
-RETURN_FIELDS = ("returned", "order_id")
 FIELDS_BY_KIND = {"orders": ORDER_FIELDS, "returns": RETURN_FIELDS}
 
 LINE_KEY = ("order_id", "product_id")
@@ -54,17 +27,13 @@ CALENDAR_START = datetime.date(2000, 1, 1)
 CALENDAR_END = datetime.date(2050, 12, 31)
 
 
-def text_columns(*fields: str) -> str:
-    return ", ".join(f"{name} string" for name in fields)
-
-
 def typed_columns(*fields: str) -> str:
     return ", ".join(f"{name} {TYPES.get(name, 'string')}" for name in fields)
 
 
 SILVER_SCHEMA = f"batch_id bigint, {typed_columns(*ORDER_FIELDS)}"
 SILVER_CONSTRAINTS = Constraints(
-    required=("row_id", "order_id", *DATES, "customer_id", "customer_name", "product_id", *MEASURES),
+    required=("row_id", *LINE_KEY, *DATES, "customer_id", "customer_name", *MEASURES),
     unique=(("row_id",), LINE_KEY),
     limited=ORDER_FIELDS,
 )
@@ -105,17 +74,3 @@ FACT_SCHEMA = f"""
     {typed_columns("ship_mode", *MEASURES)}
 """
 FACT_CONSTRAINTS = Constraints(required=("order_id", *FOREIGN_KEYS), unique=(LINE_KEY,))
-
-
-def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze history of order lines: ``batch_id`` and the 21 text fields."""
-    return read_table(spark, data_dir, "order_rows").drop("received_at")
-
-
-def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze history of returns: ``batch_id``, ``returned`` and ``order_id``."""
-    return read_table(spark, data_dir, "return_rows").drop("received_at")
-
-
-def read_bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_orders(spark, data_dir), read_returns(spark, data_dir)

@@ -10,6 +10,7 @@ from starloom.operators.dimensions import Dimension
 from starloom.operators.execution import concurrently
 from starloom.operators.numbering import assign_keys
 from starloom.operators.reshape import union_all
+from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.facts import resolve_keys
 from starloom.plans.warehouse.gold import Gold
 from starloom.plans.warehouse.model import (
@@ -21,7 +22,6 @@ from starloom.plans.warehouse.model import (
     LINE_KEY,
     MEASURES,
     PRODUCT,
-    read_bronze,
 )
 from starloom.plans.warehouse.sales_lines import clean_lines
 from starloom.storage import Draft, job_root, stage
@@ -63,7 +63,7 @@ def rebuild_gold(gold: Gold, lines: DataFrame) -> None:
 
     audits = [audit(rows, dimension.constraints) for dimension, rows in members.items()]
     enforce(union_all([*audits, audit(facts.read(), FACT_CONSTRAINTS)]), "gold")
-    last_batch = max(keyed.rows_per_group, default=None)
+    last_batch = max(facts.parts(), default=None)
     # Facts are emptied first, so that a stop in between never leaves them pointing at other keys.
     gold.facts.truncate()
     for draft, last_key in [*drafts, (facts, keyed.last_key)]:

@@ -2,15 +2,14 @@
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.calendar import resolve_date_roles
 from starloom.operators.reshape import union_all
+from starloom.plans.inputs import read_deliveries
 from starloom.plans.warehouse.batches import (
-    LoadResult,
     Rejection,
     all_at_once,
     batch_ids_of,
@@ -22,45 +21,38 @@ from starloom.plans.warehouse.bronze import (
     decode_by_kind,
     decode_large_files,
     load_bronze,
-    read_deliveries,
 )
-from starloom.plans.warehouse.dimensions import load_dimension
+from starloom.plans.warehouse.dimensions import load_dimensions
 from starloom.plans.warehouse.facts import load_fact
 from starloom.plans.warehouse.gold import Gold
 from starloom.plans.warehouse.model import (
     CITY,
     CUSTOMER,
     DATES,
-    DIMENSIONS,
     FIELDS_BY_KIND,
     LINE_KEY,
     MEASURES,
     PRODUCT,
 )
+from starloom.plans.warehouse.progress import STEPS, Progress
 from starloom.plans.warehouse.silver import load_silver, silver_table
 from starloom.sources.decoded import Decoded
-from starloom.storage import Folder, Journal, Table, job_root
+from starloom.storage import Table, job_root
 
 log = logging.getLogger(__name__)
 
 Passes = Callable[[Sequence[int]], list[list[int]]]
 
-STAGES = ("bronze", "silver", *(dimension.name for dimension in DIMENSIONS), "fact")
-
-# The column of the run log that counts the rows of each gold stage's table.
-_SIZE_COLUMNS = {"city": "cities", "customer": "customers", "product": "products", "fact": "facts"}
-_RUN_LOG_SCHEMA = """
-    batch_id bigint, outcome string, cities bigint, customers bigint, products bigint, facts bigint
-"""
-
 
 class Warehouse:
     """The eight tables under ``root``, with the progress of every batch and the run log.
 
-    Batches go through :data:`STAGES` in ascending order. A batch stops at the first stage that
-    rejects it; earlier stages stay applied. An instance keeps nothing but paths, so a new one
-    carries on wherever another stopped. A stage that published its table but could not record
-    that is simply run again, because each table knows the last batch it took.
+    Batches go in ascending order through six stages: bronze, silver, city, customer, product and
+    fact. A batch stops at the first stage that rejects it; earlier stages stay applied.
+
+    An instance keeps nothing but paths, so a new one carries on wherever another stopped. A step
+    that published a table but could not record that is simply run again, because each table
+    knows the last batch it took.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,7 +61,6 @@ class Warehouse:
         self.bronze = {kind: bronze_table(spark, root, kind) for kind in FIELDS_BY_KIND}
         self.silver = silver_table(spark, root)
         self.gold = Gold(spark, root)
-        self._run_log = Journal(spark, f"{root}/run_log")
 
     @property
     def tables(self) -> list[Table]:
@@ -127,29 +118,25 @@ class Warehouse:
     def steps(
         self, deliveries: Mapping[str, Decoded], groups: Iterable[Sequence[int]]
     ) -> Iterator[tuple[str, list[int]]]:
-        """Load step by step, yielding each stage and its batches once that is on storage."""
+        """Load step by step, yielding each step and its batches once that is on storage."""
         self.create_layers()
-        for group in map(self._not_ended, groups):
-            progress = {batch_id: self._progress(batch_id) for batch_id in group}
-            for stage in STAGES:
-                due = [batch_id for batch_id in group if _next_stage(progress[batch_id]) == stage]
-                if not due:
-                    continue
-                result = self._run_stage(stage, deliveries, due)
-                log_rejections(result.rejections)
-                for batch_id in due:
-                    progress[batch_id].append(_stage_record(stage, result, batch_id))
-                yield stage, due
-            for batch_id in group:
-                self._end_batch(batch_id, progress[batch_id].records())
+        progress = Progress(self.spark, self.root)
+        for group in filter(None, map(progress.not_ended, groups)):
+            for step in STEPS:
+                if due := progress.waiting_for(step, group):
+                    rejections = self._run_step(step, deliveries, due)
+                    log_rejections(rejections)
+                    progress.record_step(due, rejections)
+                    yield step, due
+            progress.end(group, self.gold.growth(group))
 
     def rejections(self, batch_id: int) -> list[Rejection]:
-        records = self._progress(batch_id).records()
-        return [Rejection(**each) for record in records for each in record["rejections"]]
+        """The rules that an ended batch broke, each with its stage."""
+        return Progress(self.spark, self.root).rejections(batch_id)
 
     def run_log(self) -> DataFrame:
-        """Per ended batch, ``loaded`` or the rejecting stage, and the gold tables' sizes after it."""
-        return self._run_log.read(_RUN_LOG_SCHEMA)
+        """Per ended batch, ``loaded`` or the rejecting stage, and the gold tables' sizes then."""
+        return Progress(self.spark, self.root).run_log()
 
     def sales(self) -> DataFrame:
         """Every fact with its dates and its members as the dimensions hold them now."""
@@ -158,45 +145,21 @@ class Warehouse:
         return star.select(*LINE_KEY, "batch_id", *DATES, "ship_mode", *members, *MEASURES)
 
     def _run(self, deliveries: Mapping[str, Decoded], groups: Iterable[Sequence[int]]) -> None:
-        for stage, batch_ids in self.steps(deliveries, groups):
-            log.info("%s done for batches %s", stage, batch_ids)
+        for step, batch_ids in self.steps(deliveries, groups):
+            log.info("%s done for batches %s", step, batch_ids)
 
-    def _run_stage(
-        self, stage: str, deliveries: Mapping[str, Decoded], batch_ids: list[int]
-    ) -> LoadResult:
-        if stage == "bronze":
+    def _run_step(
+        self, step: str, deliveries: Mapping[str, Decoded], batch_ids: list[int]
+    ) -> list[Rejection]:
+        if step == "bronze":
             return load_bronze(self.bronze, deliveries, batch_ids)
-        if stage == "silver":
+        if step == "silver":
             orders, returns = (table.read_loads(batch_ids) for table in self.bronze.values())
             return load_silver(self.silver, orders, returns, batch_ids)
         silver = self.silver.read_loads(batch_ids)
-        if stage == "fact":
-            return load_fact(self.gold, silver, batch_ids)
-        dimension = next(each for each in DIMENSIONS if each.name == stage)
-        return load_dimension(self.gold.dimensions[dimension], dimension, silver, batch_ids)
-
-    def _progress(self, batch_id: int) -> Journal:
-        return Journal(self.spark, f"{self.root}/progress/{batch_id}")
-
-    def _not_ended(self, batch_ids: Sequence[int]) -> list[int]:
-        """Those of the batches that still need work, provided that they keep the order."""
-        ended = {entry["batch_id"] for entry in self._run_log.records()}
-        started = {int(name) for name in Folder(self.spark, f"{self.root}/progress").names("*")}
-        pending = sorted(set(batch_ids) - ended)
-        for batch_id in pending:
-            if batch_id not in started and batch_id < max(started, default=batch_id):
-                raise ValueError(f"batch {batch_id} cannot be loaded after batch {max(started)}")
-        for batch_id in started - ended - set(pending):
-            if pending and batch_id < pending[-1]:
-                raise ValueError(f"batch {batch_id} was interrupted and must be resumed first")
-        return pending
-
-    def _end_batch(self, batch_id: int, records: list[dict]) -> None:
-        before = self._run_log.last() or dict.fromkeys(_SIZE_COLUMNS.values(), 0)
-        added = {record["stage"]: record["added"] for record in records}
-        sizes = {name: before[name] + added.get(stage, 0) for stage, name in _SIZE_COLUMNS.items()}
-        outcome = records[-1]["stage"] if records[-1]["rejections"] else "loaded"
-        self._run_log.append({"batch_id": batch_id, "outcome": outcome, **sizes})
+        if step == "dimensions":
+            return load_dimensions(self.gold, silver, batch_ids, stop_at_rejection=True)
+        return load_fact(self.gold, silver, batch_ids)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -216,28 +179,14 @@ def warehouse_backfill(spark: SparkSession, data_dir: str, root: str | None = No
 def warehouse_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop a run within its batches, resume it, and return the run log.
 
-    The run stops after bronze, and again between two dimensions. Each time a new
+    The run stops after bronze, and again between the dimensions and the fact. Each time a new
     :class:`Warehouse` takes over, which knows only what is on storage.
     """
     root = job_root(spark, "warehouse", root)
     files = read_deliveries(spark, data_dir)
     deliveries, groups = decode_by_kind(files), all_at_once(batch_ids_of(files))
-    for stop_after in ("bronze", "customer", None):
-        for stage, _ in Warehouse(spark, root).steps(deliveries, groups):
-            if stage == stop_after:
+    for stop_after in ("bronze", "dimensions", None):
+        for step, _ in Warehouse(spark, root).steps(deliveries, groups):
+            if step == stop_after:
                 break
     return Warehouse(spark, root).run_log()
-
-
-def _next_stage(progress: Journal) -> str | None:
-    """The stage that a batch is waiting for, or ``None`` once it is rejected or loaded."""
-    last = progress.last()
-    if last is None:
-        return STAGES[0]
-    remaining = () if last["rejections"] else STAGES[STAGES.index(last["stage"]) + 1 :]
-    return next(iter(remaining), None)
-
-
-def _stage_record(stage: str, result: LoadResult, batch_id: int) -> dict:
-    rejections = [asdict(each) for each in result.rejections if each.batch_id == batch_id]
-    return {"stage": stage, "rejections": rejections, "added": result.added.get(batch_id, 0)}

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import fingerprint, first_label
 from starloom.functions.numbers import total
-from starloom.operators.execution import concurrently
-from starloom.operators.matching import from_least_key, new_members
+from starloom.operators.matching import from_least_key
+from starloom.operators.ranking import keep_winner
 from starloom.operators.reshape import one_row_each
+from starloom.plans.inputs import ORDER_FIELDS, read_bronze, text_columns
 from starloom.plans.warehouse.model import (
     CALENDAR_END,
     CALENDAR_START,
@@ -23,17 +24,11 @@ from starloom.plans.warehouse.model import (
     DELIVERED_LINE,
     GOLD_REQUIRED,
     LINE_KEY,
-    ORDER_FIELDS,
     SILVER_SCHEMA,
-    read_bronze,
-    text_columns,
 )
 from starloom.plans.warehouse.silver import convert, exclude_returns
 from starloom.storage import Table, job_root, stage
 
-# What it takes to find a bad winner's bronze rows again, and to say why they are set aside.
-_VERDICT = ("row_text", "reason")
-
 
 def clean_lines(
     orders: DataFrame, returns: DataFrame, fields: Sequence[str] = ORDER_FIELDS
@@ -42,9 +37,8 @@ def clean_lines(
 
     All fields are checked as they are scanned, but only the wanted ones are shuffled.
     """
-    carried = [name for name in fields if name not in LINE_KEY]
-    good = _winners(orders, returns, carried).where("reason IS NULL")
-    return _earliest(good, LINE_KEY, carried).select("batch_id", *fields)
+    good = _winners(orders, returns, fields).where("reason IS NULL")
+    return _without_replays(good).selectExpr("batch_id", *fields)
 
 
 def quarantined_rows(orders: DataFrame, returns: DataFrame) -> DataFrame:
@@ -61,23 +55,16 @@ class SalesLines:
         self.quarantine = Table(spark, f"{root}/quarantine", quarantine_schema)
 
     def load(self, orders: DataFrame, returns: DataFrame) -> None:
-        """Append what whole batches add to either table. Loading them again adds nothing.
-
-        One pass finds both the new lines and the bad winners; each of those keeps a group of
-        its own where the good ones compete for the earliest batch.
-        """
-        carried = [name for name in ORDER_FIELDS if name not in LINE_KEY]
+        """Append what whole batches add to either table. Loading them again adds nothing."""
+        winners = _without_replays(_winners(orders, returns, ORDER_FIELDS))
         stored = from_least_key(self.lines.read(), orders, "order_id")
-        winners = _winners(orders, returns, carried).selectExpr(
-            "*", "int(reason IS NOT NULL) AS is_bad", "nvl2(reason, batch_id, NULL) AS bad_batch"
-        )
-        lines = _earliest(winners, [*LINE_KEY, "is_bad", "bad_batch"], [*carried, *_VERDICT])
-        new = new_members(lines, stored.withColumn("is_bad", F.lit(0)), [*LINE_KEY, "is_bad"])
-        draft = self.lines.draft(new, by="is_bad", notes=_VERDICT)
-        if 1 in draft.parts():
-            rows = _as_delivered(draft.only([1]).read(), orders)
+        is_stored = [F.isnull("reason"), *[winners[name] == stored[name] for name in LINE_KEY]]
+        new = winners.join(stored, is_stored, "left_anti")
+        good, bad = self.lines.sift(new, fault="reason", notes=["row_text"])
+        if bad.folders:
+            rows = _as_delivered(bad.read(), orders)
             self.quarantine.append(rows.subtract(self.quarantine.read()))
-        self.lines.append(draft.only([0]))
+        self.lines.append(good)
 
 
 def read_sales_lines(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -146,16 +133,19 @@ def order_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_fates(*read_bronze(spark, data_dir))
 
 
-def _winners(orders: DataFrame, returns: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _winners(orders: DataFrame, returns: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The top row of each unreturned line of each batch, with a ``reason`` if it is no good."""
-    rows = _judged(orders).select(*DELIVERED_LINE, "row_text", "fingerprint", "fault", *carried)
+    carried = dict.fromkeys([*DELIVERED_LINE, "row_text", "fingerprint", "fault", *fields])
+    rows = _judged(orders).selectExpr(*carried)
     winners = exclude_returns(keep_winner(rows, DELIVERED_LINE, "row_text", "fingerprint"), returns)
     return winners.selectExpr("*", "if(tied, 'tied with a different row', fault) AS reason")
 
 
-def _earliest(rows: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    first = rows.groupBy(*keys).agg(F.min(F.struct("batch_id", *carried)).alias("first"))
-    return first.select(*keys, "first.*")
+def _without_replays(winners: DataFrame) -> DataFrame:
+    """Drop a line's good winners after its first. With one per batch, the window is small."""
+    first = F.expr("min(if(reason IS NULL, batch_id, NULL))").over(Window.partitionBy(*LINE_KEY))
+    compared = winners.withColumn("first_batch_id", first)
+    return compared.where("reason IS NOT NULL OR batch_id = first_batch_id")
 
 
 def _as_delivered(bad_winners: DataFrame, orders: DataFrame) -> DataFrame:

@@ -5,49 +5,39 @@ Silver is strict: one bad surviving row rejects its whole batch. For the toleran
 """
 
 from collections.abc import Sequence
-from functools import cache, partial
-from typing import Literal, NamedTuple
+from functools import cache
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
 from starloom.functions.numbers import try_int
-from starloom.operators.constraints import broken_row_rule, count_rule, repeated_keys, repeated_rule
-from starloom.operators.execution import concurrently
-from starloom.operators.ranking import keep_top_ranked, keep_winner
+from starloom.operators.constraints import broken_row_rule, repeated_rule
+from starloom.operators.ranking import keep_top_and_rival, keep_top_ranked
+from starloom.plans.inputs import ORDER_FIELDS, read_bronze
 from starloom.plans.warehouse.batches import (
-    LoadResult,
+    Checked,
     Rejection,
     after_batch,
     batch_ids_of,
+    judge_batches,
     not_rejected,
     of_batches,
-    rejections_from,
     report_rejections,
 )
 from starloom.plans.warehouse.model import (
     DELIVERED_LINE,
     LINE_KEY,
-    ORDER_FIELDS,
     PARSERS,
     SILVER_CONSTRAINTS,
     SILVER_SCHEMA,
-    read_bronze,
 )
 from starloom.storage import Table, job_root, stage
 
 RowOrder = Literal["text", "numeric"]
 
 
-class Silver(NamedTuple):
-    """The rows and ids of the accepted batches, and why the others were rejected."""
-
-    rows: DataFrame
-    batch_ids: list[int]
-    rejections: list[Rejection]
-
-
 def silver_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/silver/orders", SILVER_SCHEMA)
 
@@ -78,23 +68,15 @@ def candidates(
 ) -> DataFrame:
     """``batch_id``, ``row_id``, ``fields`` and ``fault`` of the winner of each unreturned line.
 
-    Row ids rank as text, so ``9`` beats ``10``, unless ``row_order`` is ``numeric``. Any tie is a
-    fault, even between identical rows. The serial number that tells those apart only has to be
-    unique: it decides neither where a row goes nor which batches pass, so tasks can be rerun.
+    Row ids rank as text, so ``9`` beats ``10``, unless ``row_order`` is ``numeric``. A line with
+    a tie, even between identical rows, has a second row that carries the tie as its fault.
     """
     rank = {"text": F.col, "numeric": try_int}[row_order]("row_id")
-    rows = convert(orders.withColumn("rank", rank))
-    wanted = list(dict.fromkeys(["batch_id", "row_id", *fields]))
-    serial = F.monotonically_increasing_id().alias("serial")
-    rows = rows.select(*dict.fromkeys([*DELIVERED_LINE, *wanted]), "rank", "fault", serial)
-    winners = exclude_returns(keep_winner(rows, DELIVERED_LINE, "rank", "serial"), returns)
-    return winners.selectExpr(*wanted, f"if(tied, '{repeated_rule(LINE_KEY)}', fault) AS fault")
-
-
-def audit_silver(rows: DataFrame) -> list[Rejection]:
-    """The batches whose :func:`candidates` have a fault or share a row id."""
-    faults = count_rule(rows, F.col("fault"), ["batch_id"])
-    return rejections_from(faults.union(repeated_keys(rows, ["row_id"], ["batch_id"])), "silver")
+    winners = keep_top_and_rival(convert(orders.withColumn("rank", rank)), DELIVERED_LINE, "rank")
+    return exclude_returns(winners, returns).selectExpr(
+        *dict.fromkeys(["batch_id", "row_id", *fields]),
+        f"if(is_rival, '{repeated_rule(LINE_KEY)}', fault) AS fault",
+    )
 
 
 def load_silver(
@@ -103,25 +85,23 @@ def load_silver(
     returns: DataFrame,
     batch_ids: Sequence[int],
     row_order: RowOrder = "text",
-) -> LoadResult:
+) -> list[Rejection]:
     """Replace the table with each accepted batch in turn. All are cleaned in one pass."""
     rows = candidates(orders, returns, row_order=row_order)
     draft = table.draft(rows, by="batch_id", notes=["fault"])
-    rejections = audit_silver(draft.read())
+    _, rejections = judge_batches(draft.read(), ["row_id"], "silver")
     for batch_id in not_rejected(batch_ids, rejections):
         table.replace(draft.only([batch_id]), load_id=batch_id)
-    return LoadResult(rejections)
+    return rejections
 
 
 def clean_history(
     orders: DataFrame, returns: DataFrame, fields: Sequence[str] = ORDER_FIELDS
-) -> Silver:
+) -> Checked:
     """What silver accepts of a whole bronze history, for jobs that need only some ``fields``."""
     rows = stage(candidates(orders, returns, fields))
-    checks = [partial(batch_ids_of, rows), partial(audit_silver, rows)]
-    batch_ids, rejections = concurrently(rows.sparkSession, checks)
-    accepted = not_rejected(batch_ids, rejections)
-    return Silver(of_batches(rows, accepted).drop("fault"), accepted, rejections)
+    accepted, rejections = judge_batches(rows, ["row_id"], "silver")
+    return Checked(of_batches(rows, accepted).drop("fault"), accepted, rejections)
 
 
 def silver_orders_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -129,8 +109,7 @@ def silver_orders_load(spark: SparkSession, data_dir: str, root: str | None = No
     root = job_root(spark, "silver", root)
     table = silver_table(spark, root)
     orders, returns = (after_batch(r, table.version.load_id) for r in read_bronze(spark, data_dir))
-    result = load_silver(table, orders, returns, batch_ids_of(orders))
-    report_rejections(spark, root, result.rejections)
+    report_rejections(spark, root, load_silver(table, orders, returns, batch_ids_of(orders)))
     return table.read_loads()
 
 

@@ -1,6 +1,6 @@
 """Readers for the formats that feed the warehouse and the back office.
 
 Most take a *table of files*: one row per file, with the whole file in ``content`` and any other
-columns to identify it. :func:`starloom.sources.tables.read_folder` makes one from a folder.
+columns to identify it. :func:`starloom.sources.folders.read_folder` makes one from a folder.
 Files are decoded and judged where they are scanned, without a shuffle.
 """

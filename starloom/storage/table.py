@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import ColumnOrName, as_column, quoted
@@ -48,7 +49,7 @@ class Draft:
         return self.table.read_folders(self.folders, self.schema)
 
     def parts(self) -> list[int]:
-        return sorted(_part_of(folder) for folder in self.folders)
+        return _parts_of(self.folders)
 
     def only(self, parts: Collection[int]) -> Draft:
         return replace(self, folders=[name for name in self.folders if _part_of(name) in parts])
@@ -79,6 +80,9 @@ class Table:
         last = self.version.load_id
         return last is not None and load_id <= last
 
+    def parts(self) -> list[int]:
+        return _parts_of(self.version.folders)
+
     def read(self) -> DataFrame:
         return self.read_folders(self.version.folders, self.schema)
 
@@ -113,6 +117,11 @@ class Table:
         """
         return self._write(rows.selectExpr(*_casts(self.schema), *notes), by)
 
+    def sift(self, rows: DataFrame, fault: str, notes: Collection[str] = ()) -> tuple[Draft, Draft]:
+        """In one pass, a draft of the rows whose ``fault`` is null, and a draft of the others."""
+        draft = self.draft(rows, by=F.isnotnull(fault).cast("int"), notes=[fault, *notes])
+        return draft.only([0]), draft.only([1])
+
     def create(self) -> None:
         """Publish the empty table, unless it exists."""
         if not self.exists():
@@ -170,3 +179,7 @@ def _casts(schema: T.StructType) -> list[str]:
 def _part_of(folder: str) -> int | None:
     _, found, value = folder.partition(f"/{_PART}=")
     return int(value) if found else None
+
+
+def _parts_of(folders: Iterable[str]) -> list[int]:
+    return sorted({_part_of(folder) for folder in folders} - {None})

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.execution import concurrently
 from starloom.operators.reshape import union_all
-from starloom.plans.warehouse.bronze import bronze_table, decode_deliveries, draft_accepted_files
-from starloom.plans.warehouse.model import FIELDS_BY_KIND, read_returns
+from starloom.plans.inputs import read_returns, stream_table
+from starloom.plans.warehouse.bronze import bronze_table, decode_deliveries
+from starloom.plans.warehouse.model import FIELDS_BY_KIND
 from starloom.plans.warehouse.sales_lines import SalesLines
-from starloom.sources.tables import stream_table
 from starloom.storage import Table, job_root
 from starloom.streaming.run import Sink, drain
 
@@ -30,10 +30,10 @@ def ingest_files(root: str, files: DataFrame, micro_batch: int) -> None:
 
     def append(kind: str) -> DataFrame:
         table = bronze_table(spark, root, kind)
-        accepted, refusals = draft_accepted_files(table, decode_deliveries(files, kind))
+        accepted, refused = table.sift(decode_deliveries(files, kind).frame, "refusal")
         if not table.has_applied(micro_batch):
             table.append(accepted, load_id=micro_batch)
-        return refusals.select("file_id", "refusal")
+        return refused.read().select("file_id", "refusal")
 
     refusals = union_all(concurrently(spark, [partial(append, kind) for kind in FIELDS_BY_KIND]))
     arrived = files.where(F.col("kind").isin(*FIELDS_BY_KIND))

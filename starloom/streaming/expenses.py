@@ -8,7 +8,7 @@ from starloom.functions.numbers import TOTAL, total
 from starloom.operators.matching import from_least_key
 from starloom.plans.imports.documents import EXPENSES, SCHEMAS
 from starloom.sources.documents import decode_documents
-from starloom.sources.tables import stream_table
+from starloom.plans.inputs import stream_table
 from starloom.storage import Table, job_root
 from starloom.streaming.run import drain
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.ranking import keep_greatest
-from starloom.plans.warehouse.model import PRODUCT, text_columns
-from starloom.sources.tables import stream_table
+from starloom.plans.inputs import stream_table, text_columns
+from starloom.plans.warehouse.model import PRODUCT
 from starloom.storage import Table, job_root
 from starloom.streaming.run import drain
 

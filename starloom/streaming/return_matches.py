@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
 from starloom.operators.matching import from_least_key, new_members
-from starloom.sources.tables import stream_table
+from starloom.plans.inputs import stream_table
 from starloom.storage import Table, job_root
 from starloom.streaming.run import drain
 

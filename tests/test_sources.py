@@ -10,7 +10,7 @@ from starloom.plans.imports.workbooks import workbook_detail_import, workbook_sh
 from starloom.sources import bulk
 from starloom.sources.delimited import split_csv
 from starloom.sources.sequences import read_fasta
-from starloom.sources.tables import read_folder
+from starloom.sources.folders import read_folder
 from starloom.sources.workbooks import column_numbers, read_excel_sheets, sheet_cells, typed_tables
 from tests import made_up
 from tests.brute_force.formats import csv_records

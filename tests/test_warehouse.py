@@ -8,8 +8,9 @@ from starloom.cli import main
 from starloom.operators.constraints import ConstraintError
 from starloom.plans.warehouse import bronze, corrections, dimensions, facts, migration, silver
 from starloom.plans.warehouse.batches import Rejection, all_at_once, one_by_one
-from starloom.plans.warehouse.gold import Gold, dimension_table
+from starloom.plans.warehouse.gold import Gold
 from starloom.plans.warehouse.model import CUSTOMER
+from starloom.plans.warehouse.progress import STEPS
 from starloom.plans.warehouse.rebuild import rebuild_gold
 from starloom.plans.warehouse.runner import Warehouse
 from starloom.plans.warehouse.sales_lines import SalesLines, clean_lines, quarantined_rows
@@ -85,35 +86,40 @@ def test_batch_after_batch(spark, root):
     versions = [table.version for table in warehouse.tables]
     Warehouse(spark, root).load(files)
     assert [table.version for table in warehouse.tables] == versions and len(versions) == 8
-    with pytest.raises(ValueError, match="batch 0 cannot be loaded after batch 4"):
+    with pytest.raises(ValueError, match="batch 0 cannot be loaded after a later batch"):
         warehouse.load_batch(0, files)
 
 
 def test_a_run_survives_a_stop_between_publishing_and_recording(spark, root, monkeypatch):
     files, append, stops = frame(spark, "delivery_files", DELIVERIES), Journal.append, []
 
-    def stop_once_per_stage(journal, record):
-        point = record.get("stage") or record.get("outcome") and record["batch_id"]
+    def stop_once_at_each_record(journal, record):
+        point = record.get("batch_id")
+        if "open" in record:
+            point = STEPS[record["open"][0]["steps_done"] - 1]
+        elif record.get("folders") and record["schema"]["fields"][0]["name"] == "product_key":
+            point = "two of three dimensions"
         if point and point not in stops:
             stops.append(point)
             raise PowerCut
         append(journal, record)
 
-    monkeypatch.setattr(Journal, "append", stop_once_per_stage)
-    for _ in range(10):
+    monkeypatch.setattr(Journal, "append", stop_once_at_each_record)
+    expected = ["bronze", "silver", "two of three dimensions", "dimensions", "fact", 1, 2, 3, 4]
+    for _ in expected:
         with pytest.raises(PowerCut):
             Warehouse(spark, root).load(files, all_at_once)
     with pytest.raises(ValueError, match="batch 4 was interrupted"):
         Warehouse(spark, root).load_batch(5, files)
     Warehouse(spark, root).load(files, all_at_once)
-    assert stops == ["bronze", "silver", "city", "customer", "product", "fact", 1, 2, 3, 4]
+    assert stops == expected
     assert_complete(Warehouse(spark, root))
 
 
 def test_a_stopped_pass_can_be_resumed_batch_by_batch(spark, root):
     files = frame(spark, "delivery_files", DELIVERIES)
-    for stage, _ in Warehouse(spark, root).steps(bronze.decode_by_kind(files), [[1, 2, 3, 4]]):
-        if stage == "customer":
+    for step, _ in Warehouse(spark, root).steps(bronze.decode_by_kind(files), [[1, 2, 3, 4]]):
+        if step == "dimensions":
             break
     Warehouse(spark, root).load(files, one_by_one)
     assert_complete(Warehouse(spark, root))
@@ -150,19 +156,19 @@ def test_silver_names_the_broken_rule_and_keeps_its_rows(spark, root):
     table = silver.silver_table(spark, root)
     orders = FIRST + [row for rows in defects.values() for row in rows]
     orders += [order_row(6, 1, "O1")] * 2
-    result = silver.load_silver(table, *bronze_of(spark, orders), range(1, 7), row_order="numeric")
+    rejections = silver.load_silver(table, *bronze_of(spark, orders), range(1, 7), "numeric")
     copies = ["repeated (order_id, product_id)", "repeated (row_id)"]
-    assert [each.rule for each in result.rejections] == [*defects, *copies]
+    assert [each.rule for each in rejections] == [*defects, *copies]
     assert tuples(table.read(), "batch_id", "row_id") == [(1, 10), (1, 11)]
 
 
-def test_applying_a_batch_twice_leaves_a_dimension_as_it_is(spark, root):
-    table = dimension_table(spark, root, CUSTOMER)
-    rows = silver.clean_history(*bronze_of(spark, FIRST)).rows
-    first = dimensions.load_dimension(table, CUSTOMER, rows, [1])
-    version = table.version
-    assert dimensions.load_dimension(table, CUSTOMER, rows, [1]) == first
-    assert table.version == version and first.added == {1: 2}
+def test_applying_a_batch_twice_leaves_the_dimensions_as_they_are(spark, root):
+    gold, rows = Gold(spark, root), silver.clean_history(*bronze_of(spark, FIRST)).rows
+    assert dimensions.load_dimensions(gold, rows, [1]) == []
+    versions = [table.version for table in gold.tables]
+    assert dimensions.load_dimensions(gold, rows, [1]) == []
+    assert [table.version for table in gold.tables] == versions
+    assert gold.growth([1]) == {(1, "customer"): 2, (1, "city"): 1, (1, "product"): 1}
 
 
 def test_a_rejected_batch_does_not_make_a_later_one_a_replay(spark, root):
@@ -180,7 +186,8 @@ def test_a_rejected_batch_does_not_make_a_later_one_a_replay(spark, root):
     assert reported[1]["rule"] == "unknown ship_date"
 
     last = silver.clean_history(*bronze_of(spark, orders[-2:])).rows
-    assert facts.load_fact(gold, last, [5], on_existing="skip").added == {5: 1}
+    assert facts.load_fact(gold, last, [5], on_existing="skip") == []
+    assert gold.growth([5]) == {(5, "fact"): 1}
     assert tuples(gold.facts.read().where("batch_id = 5"), "sales_key", "order_id") == [(4, "D")]
 
 
