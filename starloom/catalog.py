@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,14 +18,19 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                is_own = function.__module__ == found.name and not name.startswith(("_", "read_"))
-                if takes_data and is_own:
-                    jobs[name] = function
+            jobs |= _jobs_of(importlib.import_module(found.name))
     return jobs
 
 
 def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
+
+
+def _jobs_of(module: ModuleType) -> dict[str, Job]:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith(("_", "read_"))
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

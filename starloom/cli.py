@@ -1,12 +1,17 @@
-"""The command line: list the jobs, run one, or load a batch of CSV files into the warehouse."""
+"""Run the jobs, load deliveries into the warehouse and query it."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from typing import get_args
+
+from pyspark.sql import DataFrame
 
 from starloom.catalog import all_jobs, summary
+from starloom.plans.warehouse.facts import OnExisting
 from starloom.plans.warehouse.runner import Warehouse
+from starloom.plans.warehouse.silver import RowOrder
 from starloom.session import build_session
 from starloom.sources.folders import read_folder
 
@@ -31,17 +36,13 @@ def _run_job(options: argparse.Namespace) -> int:
     if options.root and "root" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} keeps no tables, so --root does not apply")
     stored = {"root": options.root} if options.root else {}
-    result = job(build_session(options.master), options.data_dir, **stored)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(job(build_session(options.master), options.data_dir, **stored), options.output)
     return 0
 
 
 def _load_batch(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
-    warehouse = Warehouse(spark, options.root)
+    warehouse = Warehouse(spark, options.root, options.row_order, options.on_existing)
     paths = [path for path in (options.orders, options.returns) if path]
     if options.large_files:
         rejections = warehouse.load_large_batch(options.batch_id, *paths)
@@ -52,10 +53,28 @@ def _load_batch(options: argparse.Namespace) -> int:
     return 1 if rejections else 0
 
 
+def _query(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    warehouse = Warehouse(spark, options.root)
+    if not warehouse.gold.facts.exists():
+        raise SystemExit(f"there is no warehouse in {options.root}")
+    warehouse.register_views()
+    _deliver(spark.sql(options.query), options.output)
+    return 0
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default Spark's own configuration")
     commands = parser.add_subparsers(required=True, metavar="command")
+    output_help = "new folder for the result; else its first rows are shown"
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
@@ -63,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir", help="folder with the raw tables")
     run.add_argument("--root", help="folder in which the job keeps its tables between runs")
-    run.add_argument("--output", help="new folder for the result; else its first rows are shown")
+    run.add_argument("--output", help=output_help)
     run.set_defaults(command=_run_job)
 
     load = commands.add_parser("load-batch", help="load one delivery into the warehouse")
@@ -72,5 +91,23 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("orders", help="orders CSV file, or a folder of them")
     load.add_argument("returns", nargs="?", help="returns CSV file, or a folder of them")
     load.add_argument("--large-files", action="store_true", help="split each file among tasks")
+    load.add_argument(
+        "--row-order",
+        choices=get_args(RowOrder),
+        default="text",
+        help="how the row ids of a re-sent line rank; as text, 9 beats 10",
+    )
+    load.add_argument(
+        "--on-existing",
+        choices=get_args(OnExisting),
+        default="reject",
+        help="whether a line that is already stored rejects the batch or is skipped",
+    )
     load.set_defaults(command=_load_batch)
+
+    sql = commands.add_parser("sql", help="query the warehouse tables and the run log")
+    sql.add_argument("root", help="folder of the warehouse")
+    sql.add_argument("query", help="Spark SQL over views such as gold_fact_sales and run_log")
+    sql.add_argument("--output", help=output_help)
+    sql.set_defaults(command=_query)
     return parser

@@ -33,26 +33,26 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()])
 
 
-def rare_label(conditions: Mapping[str, Column]) -> Column:
-    """As :func:`first_label`, for dozens of conditions that almost never hold.
+def rare_label(conditions: Mapping[str, Column], only_if: Column) -> Column:
+    """As :func:`first_label`, for dozens of conditions that few rows need to be tested against.
 
-    Fused with a scan, so many branches make one generated method of over 8,000 bytes, which the
-    JVM refuses to compile. The list function used here keeps the projection out of that fusion,
-    and runs only for the rows that have a label.
+    Fused with a scan, so many branches make one generated method that is too large for the JVM
+    to compile well. The list function used here keeps them out of the generated code.
     """
     labels = F.array(*[F.when(condition, label) for label, condition in conditions.items()])
-    any_holds = F.array_contains(F.array(*conditions.values()), True)
-    return F.when(any_holds, F.get(F.array_compact(labels), 0))
+    return F.when(only_if, F.get(F.array_compact(labels), 0))
 
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
+    parts = [part for name, value in fields.items() for part in (F.lit(name), value)]
+    return F.named_struct(*parts)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row's values. Spark's hashes skip nulls, so their places are added."""
-    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({values})")
 
 
 def or_fail(text: ColumnOrName, converted: Column, expected: str) -> Column:

@@ -1,5 +1,7 @@
 """Whole numbers, decimals written with a comma, and integer conversions that mind nulls."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,8 +41,9 @@ def parse_decimal_comma(text: ColumnOrName, data_type: str = AMOUNT) -> Column:
 def try_exact_int(number: ColumnOrName) -> Column:
     """The number as a bigint if that loses nothing, else null."""
     number = as_column(number)
-    whole = number.try_cast("decimal(19,0)")
-    return F.when(whole == number, whole.try_cast("bigint"))
+    whole = number.try_cast("bigint")
+    # The cast alone would let the double 2**63 pass as the greatest bigint.
+    return F.when((whole == number) & (number < Decimal(2**63)), whole)
 
 
 def to_int_nullable(number: ColumnOrName) -> Column:

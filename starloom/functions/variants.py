@@ -4,68 +4,70 @@
 a number field. Here a value of another kind than declared is null, and only that value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.columns import ColumnOrName, as_column, record
+from starloom.functions.columns import ColumnOrName, record
 from starloom.functions.dates import try_instant
 
-_SCALAR_TYPE_NAMES = {T.StringType(): "STRING", T.LongType(): "BIGINT", T.BooleanType(): "BOOLEAN"}
-
-
-def json_member(value: ColumnOrName, *keys: str) -> Column:
-    """The value under a path of exact keys, or null if the path leads nowhere."""
-    path = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in keys)
-    return F.try_variant_get(value, f"${path}", "variant")
-
 
-def is_json_object(value: ColumnOrName) -> Column:
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
+def is_json_object(value: ColumnOrName, *keys: str) -> Column:
+    return F.isnotnull(_get(value, keys, "struct<>"))
 
 
 def json_kind(value: ColumnOrName) -> Column:
     """``object``, ``list``, ``text``, ``number``, ``boolean`` or ``null``."""
-    type_name = F.schema_of_variant(value)
     return (
         F.when(F.isnull(value) | F.is_variant_null(value), "null")
+        .when(F.isnotnull(json_value(value, T.StringType())), "text")
         .when(is_json_object(value), "object")
-        .when(F.isnotnull(_elements(value)), "list")
-        .when(type_name == "STRING", "text")
-        .when(type_name == "BOOLEAN", "boolean")
+        .when(F.isnotnull(_get(value, (), "array<variant>")), "list")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
         .otherwise("number")
     )
 
 
-def json_value(value: ColumnOrName, data_type: T.DataType) -> Column:
-    """The value as ``data_type``, with null wherever it or a part of it is of another kind.
+def json_value(value: ColumnOrName, data_type: T.DataType, *keys: str) -> Column:
+    """The value under a path of exact keys, with null wherever it or a part is of another kind.
 
     A bigint takes only numbers written without fraction or exponent, a double takes any number,
     and a timestamp takes the ``{"$date": text}`` form of document database exports.
     """
-    if data_type in _SCALAR_TYPE_NAMES:
-        fits = F.schema_of_variant(value) == _SCALAR_TYPE_NAMES[data_type]
-        return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
-    if isinstance(data_type, T.DoubleType):
-        fits = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-        return F.when(fits, F.try_variant_get(value, "$", "double"))
-    if isinstance(data_type, T.TimestampType):
-        return try_instant(json_value(json_member(value, "$date"), T.StringType()))
-    if isinstance(data_type, T.ArrayType):
-        return F.transform(_elements(value), lambda item: json_value(item, data_type.elementType))
-    if isinstance(data_type, T.StructType):
-        return F.when(is_json_object(value), record(**json_fields(value, data_type)))
-    if isinstance(data_type, T.VariantType):
-        return as_column(value)
+    match data_type:
+        case T.StringType():
+            # Every kind can be read as a string, but only text as binary.
+            return _get(value, keys, "binary").cast("string")
+        case T.LongType() | T.BooleanType():
+            name = data_type.simpleString()
+            return F.when(_type_name(value, keys) == name.upper(), _get(value, keys, name))
+        case T.DoubleType():
+            is_no_number = _type_name(value, keys).isin("STRING", "BOOLEAN")
+            return F.when(~is_no_number, _get(value, keys, "double"))
+        case T.TimestampType():
+            return try_instant(json_value(value, T.StringType(), *keys, "$date"))
+        case T.ArrayType(elementType=element_type):
+            items = _get(value, keys, "array<variant>")
+            return F.transform(items, lambda item: json_value(item, element_type))
+        case T.StructType():
+            fields = json_fields(value, data_type, *keys)
+            return F.when(is_json_object(value, *keys), record(**fields))
+        case T.VariantType():
+            return _get(value, keys, "variant")
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
 
 
-def json_fields(value: ColumnOrName, schema: T.StructType) -> dict[str, Column]:
+def json_fields(value: ColumnOrName, schema: T.StructType, *keys: str) -> dict[str, Column]:
     """One typed column per field of ``schema``, read from the object's key of the same name."""
-    return {
-        field.name: json_value(json_member(value, field.name), field.dataType) for field in schema
-    }
+    return {field.name: json_value(value, field.dataType, *keys, field.name) for field in schema}
+
+
+def _get(value: ColumnOrName, keys: Sequence[str], type_name: str) -> Column:
+    path = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in keys)
+    return F.try_variant_get(value, f"${path}", type_name)
 
 
-def _elements(value: ColumnOrName) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+def _type_name(value: ColumnOrName, keys: Sequence[str]) -> Column:
+    return F.schema_of_variant(_get(value, keys, "variant"))

@@ -8,6 +8,7 @@ and a join, so a node with very many neighbours is never gathered into one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.execution import for_skewed_join
 from starloom.storage import stage
 
 
@@ -16,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by its least node, and that node itself has no row.
     """
-    first, second = edges.columns
-    links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = stage(links.where("node != parent").distinct())
     while not _only_stars(links):
         links = stage(_small_star(_large_star(links)))
@@ -28,21 +29,22 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Move every link's lesser end on to that node's least parent."""
     least = _least_parents(links).withColumnRenamed("node", "parent")
     moved = links.join(least, "parent", "left")
-    return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+    return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its least parent, and hand its other parents to that one."""
     paired = links.join(_least_parents(links), "node")
-    return paired.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
+    handed_on = paired.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    return handed_on.distinct()
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+    return for_skewed_join(links.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (end, is_child)")
-    nodes = ends.groupBy("end").agg(F.count("*").alias("links"), F.max("is_child").alias("is_child"))
-    return nodes.where("links > 1 AND is_child = 1").isEmpty()
+    nodes = ends.groupBy("end").agg(F.expr("count(*) > 1 AND max(is_child) = 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

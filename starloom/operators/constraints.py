@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import Parsers, any_of, rare_label
+from starloom.functions.columns import Parsers, any_of, first_label, quoted
 from starloom.functions.text import has_non_ascii, is_longer_than
 from starloom.operators.reshape import one_row_each, union_all
 
@@ -27,16 +26,20 @@ class ConstraintError(ValueError):
     """Rows broke a constraint, so their table was left as it was."""
 
 
-@cache
-def broken_row_rule(constraints: Constraints) -> Column:
-    """The first required or limited column at fault in a row, or null."""
-    missing = {f"missing {name}": F.isnull(name) for name in constraints.required}
+def row_rules(constraints: Constraints) -> dict[str, Column]:
+    """The name of each rule that a single row can break, and whether it does."""
+    missing = {f"missing {name}": f"{quoted(name)} IS NULL" for name in constraints.required}
     too_long = {
-        f"{name} over {TEXT_LIMIT} characters": is_longer_than(name, TEXT_LIMIT)
+        f"{name} over {TEXT_LIMIT} characters": f"length({quoted(name)}) > {TEXT_LIMIT}"
         for name in constraints.limited
     }
-    rules = missing | too_long
-    return rare_label(rules) if rules else F.lit(None).cast("string")
+    return {rule: F.expr(is_broken) for rule, is_broken in (missing | too_long).items()}
+
+
+def broken_row_rule(constraints: Constraints) -> Column:
+    """The first of the :func:`row_rules` that a row breaks, or null."""
+    rules = row_rules(constraints)
+    return first_label(rules) if rules else F.lit(None).cast("string")
 
 
 def count_rule(rows: DataFrame, rule: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -93,18 +96,17 @@ def foreign_key_violations(
     parent: DataFrame,
     on: Mapping[str, str],
     by: Sequence[str] = (),
-    only_if: Column | None = None,
+    only_if: str = "true",
 ) -> DataFrame:
     """``(*by, *on, row_count)`` of the values that have no parent row. Nulls are not checked.
 
-    ``on`` maps columns of ``rows`` to the parent's. ``only_if`` restricts which parent rows
-    count, and may name the two sides ``child`` and ``parent``. Values are counted before the
-    join, so a dominant one is looked up once.
+    ``on`` maps columns of ``rows`` to the parent's. The SQL condition ``only_if`` restricts which
+    parent rows count, and may name the two sides ``child`` and ``parent``. Values are counted
+    before the join, so a dominant one is looked up once.
     """
     values = key_counts(rows.dropna(subset=list(on)), [*by, *on])
-    matches = [F.expr(f"child.{column} = parent.{target}") for column, target in on.items()]
-    if only_if is not None:
-        matches.append(only_if)
+    equal = [f"child.{column} = parent.{target}" for column, target in on.items()]
+    matches = [F.expr(condition) for condition in (*equal, only_if)]
     return values.alias("child").join(parent.alias("parent"), matches, "left_anti")
 
 

@@ -45,7 +45,8 @@ def minimal_determinants(
     subsets = [part for size in range(1, len(columns)) for part in combinations(columns, size)]
     variants = rows.select(*by, *columns).distinct()
     groups = variants.groupingSets([[*by, *subset] for subset in subsets], *by, *columns).agg(
-        F.grouping_id().alias("subset"), *[_varies(name).alias(f"varies_{name}") for name in columns]
+        F.grouping_id().alias("subset"),
+        *[_varies(name).alias(f"varies_{name}") for name in columns],
     )
     per_subset = groups.groupBy(*by, "subset").agg(
         F.count("*").alias("key_count"),

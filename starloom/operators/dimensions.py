@@ -137,13 +137,15 @@ def scd2_history(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def lookup_keys(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add the surrogate key of each row's member, or null if it has none.
+    """Add the surrogate key of each row's member, or null if its batch did not have one yet.
 
     There is no join hint: Spark broadcasts the dimension while its measured size allows, and
     otherwise shuffles and splits the partitions of dominant members.
     """
-    keys = members.select(dimension.key, *dimension.natural_key)
-    return rows.join(keys, list(dimension.natural_key), "left")
+    keys = members.selectExpr(dimension.key, "first_batch_id", *dimension.natural_key)
+    known_by_then = F.expr(f"if(first_batch_id <= batch_id, {dimension.key}, NULL)")
+    found = rows.join(keys, list(dimension.natural_key), "left")
+    return found.withColumn(dimension.key, known_by_then).drop("first_batch_id")
 
 
 def star_join(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -12,6 +12,8 @@ from starloom.functions.columns import record
 
 Result = TypeVar("Result")
 
+_SPREAD_TASKS = 8
+
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
@@ -22,16 +24,26 @@ def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
+def for_skewed_join(lookup: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key with rows in which one key may dominate.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
+    Such an aggregate is partitioned already and would not be shuffled; a generator hides that.
+    """
+    return lookup.selectExpr("inline(array(struct(*)))")
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for costly per-row work when a scan has too few splits for that.
+    """Use more cores for costly per-row work on a table that has only a few splits.
 
-    Only a table of a few megabytes per core has so few, and shuffling it costs next to nothing.
-    A larger one is left alone, as is a stream.
+    Such a table is so small that neither the shuffle nor a dominant key matters. A larger one is
+    left alone, as is a stream.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.select().rdd.getNumPartitions() * 2 > cores:
+    if scan.isStreaming:
         return scan
-    return scan.repartition(cores, *keys)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS)
+    has_few_splits = scan.select().rdd.getNumPartitions() * 2 <= tasks
+    return scan.repartition(tasks, *keys) if has_few_splits else scan
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,27 @@ def assign_keys(
     return Keyed(blocks.withColumn(key, offset + place).drop("_group", "_bucket"), offsets[-1])
 
 
+def number_staged_rows(rows: DataFrame, key: str, after: int, ascending_in: str) -> Keyed:
+    """As :func:`assign_keys`, without a shuffle, for rows staged by ``ascending_in``.
+
+    Each file is a block, and Parquet knows every row's place in it. Written files never change,
+    so a task that is run again hands out the same keys.
+    """
+    placed = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
+    block = [ascending_in, "_file"]
+    sizes = placed.groupBy(*block).agg(F.expr("count(*) AS rows"), F.expr("max(_place) AS last"))
+    files = sizes.toArrow().sort_by([(name, "ascending") for name in block])
+    if not files["rows"].equals(pc.add(files["last"], 1)):
+        raise ValueError("only whole files can be numbered; stage the rows after filtering them")
+    last_keys = pc.cumulative_sum(files["rows"], start=after)
+    firsts = files.select(block).append_column("_first", pc.subtract(last_keys, files["last"]))
+    numbered = placed.join(rows.sparkSession.createDataFrame(firsts), block)
+    return Keyed(
+        numbered.selectExpr(f"_first + _place AS {key}", *rows.columns),
+        last_keys[-1].as_py() if len(files) else after,
+    )
+
+
 def running_total(rows: DataFrame, order_by: Sequence[Column], amount: str) -> DataFrame:
     """Add each row's ``rank`` in a total order, the ``running`` sum of a decimal column up to
     it, and that column's ``overall`` sum.

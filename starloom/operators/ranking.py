@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_of
+from starloom.storage import stage
 
 
-def keep_top_ranked(rows: DataFrame, keys: Sequence[str], order_by: Column) -> DataFrame:
+def keep_top_ranked(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """The rows with the greatest ``order_by`` of their key. Ties all stay.
 
     Null is the least value, and null keys group together. Only keys with several rows take part
-    in the join, so its other side is usually small.
+    in the join. They are staged, so that Spark knows their size and, while that is small, leaves
+    the rows themselves unshuffled.
     """
-    contested = (
+    contested = stage(
         rows.groupBy(*keys)
         .agg(F.max(order_by).alias("_best"), F.count("*").alias("_rows"))
         .where("_rows > 1")

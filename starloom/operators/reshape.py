@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import ColumnOrName, quoted, record
+from starloom.operators.execution import for_skewed_join
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,7 +68,9 @@ def project_nested(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def lookup_nested(left: DataFrame, right: DataFrame, local: str, foreign: str, as_: str) -> DataFrame:
+def lookup_nested(
+    left: DataFrame, right: DataFrame, local: str, foreign: str, as_: str
+) -> DataFrame:
     """Give each left row the sorted list of the right rows whose ``foreign`` equals its ``local``.
 
     Null matches null, and no match gives an empty list. The elements hold the other columns of
@@ -77,12 +80,12 @@ def lookup_nested(left: DataFrame, right: DataFrame, local: str, foreign: str, a
     """
     element = F.struct(*[quoted(name) for name in right.columns if name != foreign])
     runs = right.groupBy(F.col(foreign).alias("_key"), element.alias("element")).count()
-    wanted = left.select(F.col(local).alias("_wanted"))
+    wanted = left.select(F.col(local).alias("_wanted")).distinct()
     runs = runs.join(wanted, F.equal_null("_key", "_wanted"), "left_semi")
     sorted_runs = F.sort_array(F.collect_list(F.struct("element", "count")))
     repeated = F.transform(
         sorted_runs, lambda run: F.array_repeat(run["element"], run["count"].cast("int"))
     )
     lists = runs.groupBy("_key").agg(F.flatten(repeated).alias("_list"))
-    joined = left.join(lists, F.equal_null(local, "_key"), "left")
+    joined = left.join(for_skewed_join(lists), F.equal_null(local, "_key"), "left")
     return joined.withColumn(as_, F.coalesce("_list", F.array())).drop("_key", "_list")

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.execution import spread
 from starloom.operators.reshape import lookup_nested, project_nested
+from starloom.plans.inputs import read_document_lines
 from starloom.sources.decoded import Decoded
 from starloom.sources.documents import (
     decode_documents,
@@ -15,7 +15,6 @@ from starloom.sources.documents import (
     latest_versions,
     read_documents,
 )
-from starloom.plans.inputs import read_table
 from starloom.storage import job_root, stage
 
 CUSTOMERS, INVOICES, EXPENSES = "clienti", "fatture", "spese"
@@ -40,7 +39,7 @@ def read_collection(
     spark: SparkSession, data_dir: str, collection: str, schema: str | None = None
 ) -> DataFrame:
     """The current documents of a collection, with its usual fields or those of ``schema``."""
-    lines = read_table(spark, data_dir, "collection_docs")
+    lines = read_document_lines(spark, data_dir)
     return read_documents(lines, collection, schema or SCHEMAS[collection])
 
 
@@ -50,7 +49,7 @@ def decode_collections(lines: DataFrame) -> Decoded:
     occurred_at = F.when(collection == INVOICES, F.col("data_fattura")).when(
         collection == EXPENSES, F.col("data_spesa")
     )
-    lines = spread(lines.where(collection.isin(*SCHEMAS)), "line_id")
+    lines = lines.where(collection.isin(*SCHEMAS))
     fields = ["object_id", "id_cliente", "id_fattura", "nome", "categoria", "importo"]
     return decode_documents(lines, _ALL_FIELDS).select(*fields, occurred_at=occurred_at)
 
@@ -59,7 +58,7 @@ def document_collections_import(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Load the export as typed rows, one per document, with object ids and dates unwrapped."""
-    decoded = decode_collections(read_table(spark, data_dir, "collection_docs"))
+    decoded = decode_collections(read_document_lines(spark, data_dir))
     lines = decoded.store(f"{job_root(spark, 'import', root)}/document_lines").rows
     leading = ["collection_name", "object_id"]
     return latest_versions(lines).select(*leading, *lines.drop(*leading).columns)

@@ -8,9 +8,9 @@ from starloom.functions.dates import try_day_first, try_default_date
 from starloom.functions.numbers import fill_null_int, to_int_strict, try_decimal_comma, try_int
 from starloom.functions.text import restore_nulls, to_text
 from starloom.operators.execution import with_pinned
+from starloom.plans.inputs import read_files
 from starloom.sources.decoded import Decoded, log_refusals
 from starloom.sources.delimited import by_position, split_csv, unreadable_fields
-from starloom.plans.inputs import read_files
 from starloom.storage import Table, job_root
 
 # The fields of an invoice file, in file order.
@@ -68,7 +68,7 @@ def invoice_csv_import(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def invoice_date_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the invoice dates that a reading without a format gets wrong, and how often they occur."""
+    """Find and count the invoice dates that a reading without a format gets wrong."""
     files = split_csv(read_files(spark, data_dir, "invoice_files"))
     date_text = by_position("fields", FIELDS)["data_fattura"].alias("date_text")
     texts = files.select(F.explode("records").alias("fields")).groupBy(date_text).count()

@@ -7,12 +7,14 @@ from pyspark.sql import types as T
 from starloom.functions.variants import json_fields
 from starloom.operators.matching import new_members
 from starloom.operators.reshape import explode_list
+from starloom.plans.inputs import read_table
 from starloom.sources.api import parse_api_responses
 from starloom.sources.decoded import Decoded
-from starloom.plans.inputs import read_table
 from starloom.storage import Table, job_root
 
-_BODY_SCHEMA = "name string, owner struct<html_url: string>, description string, topics array<string>"
+_BODY_SCHEMA = """
+    name string, owner struct<html_url: string>, description string, topics array<string>
+"""
 _IDENTITY = ("owner_url", "name")
 # Of two sightings of a repository, the later one is the greater by these columns.
 _RECENCY = ("last_fetched_at", "response_id", "item_no")
@@ -57,7 +59,10 @@ class RepositorySnapshot:
 
         sightings = decode_repositories(new).rows.dropna(subset=list(_IDENTITY))
         sightings = sightings.selectExpr(
-            "*", "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at", "1L AS sightings"
+            "*",
+            "fetched_at AS first_fetched_at",
+            "fetched_at AS last_fetched_at",
+            "1L AS sightings",
         )
         merged = (
             self.table.read()

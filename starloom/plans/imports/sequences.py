@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import ratio
-from starloom.sources.sequences import read_fasta, read_genbank
+from starloom.operators.execution import for_skewed_join
 from starloom.plans.inputs import read_files
+from starloom.sources.sequences import read_fasta, read_genbank
 
 _PREVIEW_LENGTH = 300
 
@@ -44,7 +45,7 @@ def sequence_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.struct("file_id", "record_no", "description")).alias("latest"),
         )
     )
-    return sequences.join(annotations, "accession", "left").selectExpr(
+    return sequences.join(for_skewed_join(annotations), "accession", "left").selectExpr(
         *sequences.columns, "coalesce(records, 0) AS genbank_records", "latest.description"
     )
 

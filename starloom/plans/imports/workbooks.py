@@ -10,8 +10,8 @@ from starloom.functions.columns import quoted
 from starloom.functions.numbers import try_exact_int
 from starloom.operators.execution import concurrently
 from starloom.operators.reshape import union_all
-from starloom.sources.decoded import Decoded
 from starloom.plans.inputs import read_files
+from starloom.sources.decoded import Decoded
 from starloom.sources.workbooks import (
     read_excel_sheet,
     read_excel_sheets,
@@ -21,7 +21,9 @@ from starloom.sources.workbooks import (
 )
 from starloom.storage import Table, job_root
 
-_LISTING_SCHEMA = "sheet_name string, file_id bigint, row_no int, table_columns string, record string"
+_LISTING_SCHEMA = """
+    sheet_name string, file_id bigint, row_no int, table_columns string, record string
+"""
 
 
 def decode_invoice_lines(

@@ -55,6 +55,8 @@ RAW_SCHEMAS = {
     """,
     "collection_docs": "line_id bigint, collection_name string, body string",
 }
+# Enough to keep a thousand executors busy, and all that a stopped stream has to do again.
+_MICRO_BATCH_BYTES = 2**39
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,17 +68,25 @@ def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name).select("file_id", "content"), "file_id")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int | None = None
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = _MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """A table as a stream of the Parquet files that it has now and gains later."""
+    """A table as a stream of the Parquet files that it has now and gains later.
+
+    A backlog is cut into micro-batches of ``max_bytes``; with ``None`` it comes all at once.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # A file stream takes a folder or a pattern; the braces make a single file acceptable too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def read_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export of the document database, spread over the cores for parsing."""
+    return spread(read_table(spark, data_dir, "collection_docs"), "line_id")
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files, each with its ``batch_id`` and its ``kind``."""
     return read_table(spark, data_dir, "delivery_files")

@@ -24,13 +24,14 @@ def current_products(orders: DataFrame) -> DataFrame:
 
 
 def propose_sub_categories(products: DataFrame) -> DataFrame:
-    """Add ``predicted``, learned from the products that have a sub-category and are not ``is_test``."""
+    """Add ``predicted``, learned from the products with a sub-category and without ``is_test``."""
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"\p{L}++"), 0)
     worded = products.withColumn("words", F.array_distinct(words))
     training = worded.where("NOT is_test AND sub_category IS NOT NULL")
     labels = StringIndexer(inputCol="sub_category", outputCol="label").fit(training)
     if len(labels.labels) < 2:
-        return products.withColumn("predicted", F.lit(next(iter(labels.labels), None)).cast("string"))
+        only_label = next(iter(labels.labels), None)
+        return products.withColumn("predicted", F.lit(only_label).cast("string"))
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
         NaiveBayes(smoothing=_SMOOTHING, probabilityCol=""),

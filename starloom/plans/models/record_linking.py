@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import try_day_first, try_iso_date, try_month_first
 from starloom.functions.numbers import ratio, try_int
+from starloom.operators.execution import for_skewed_join
 from starloom.operators.reshape import union_all
 from starloom.plans.imports.customer_csv import HEADERS, customer_records
 from starloom.plans.imports.customer_json import read_json_customers
@@ -38,7 +39,12 @@ _MATCH_KEYS = (
     ("family", "born"),
 )
 # What each field adds to the score when it agrees, and takes away when it contradicts.
-_WEIGHTS = {"given": (0.25, 0.15), "family": (0.3, 0.25), "born": (0.35, 0.35), "region": (0.1, 0.1)}
+_WEIGHTS = {
+    "given": (0.25, 0.15),
+    "family": (0.3, 0.25),
+    "born": (0.35, 0.35),
+    "region": (0.1, 0.1),
+}
 _SIMILAR_NAME = 0.6
 _LINK_SCORE = 0.55
 
@@ -59,7 +65,7 @@ def link_records(records: DataFrame, registry: DataFrame, identity: Sequence[str
     )
     candidates = (
         people.select(*identity, "person", _match_keys("person"))
-        .join(identifying, "match_key")
+        .join(for_skewed_join(identifying), "match_key")
         .dropDuplicates([*identity, "numero_cliente"])
         .join(customers, "numero_cliente")
         .select(*identity, F.struct(_score().alias("score"), "numero_cliente").alias("candidate"))
@@ -83,7 +89,7 @@ def link_records(records: DataFrame, registry: DataFrame, identity: Sequence[str
 
 
 def read_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer records of the CSV and JSON files, with ``stated_number`` where it is readable."""
+    """The customer records of the CSV and JSON files, with their readable ``stated_number``."""
     files = read_files(spark, data_dir, "customer_files")
     sources = {
         "csv": customer_records(files, {**HEADERS, "cognome": "Cognome"}).withColumn(
@@ -139,7 +145,8 @@ def _profile() -> Column:
         return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", ""), F.lit(""))
 
     first_given_name = F.regexp_substr("nome", F.lit(r"[^\s;,]++"))
-    readings = [read(F.trim("data_nascita")) for read in (try_iso_date, try_day_first, try_month_first)]
+    born = F.trim("data_nascita")
+    readings = [try_iso_date(born), try_day_first(born), try_month_first(born)]
     return F.struct(
         letters(first_given_name).alias("given"),
         letters(F.col("cognome")).alias("family"),

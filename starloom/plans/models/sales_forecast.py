@@ -14,7 +14,7 @@ _MONTHS_FOR_PATTERN = 2 * _YEAR
 
 
 def forecast_sales(lines: DataFrame, test_months: int = 3) -> DataFrame:
-    """``(category, order_month, actual, forecast)`` for the last months, learned from those before."""
+    """``(category, order_month, actual, forecast)`` of the last months, from those before."""
     monthly = stage(
         lines.groupBy("category", month_number("order_date").alias("month")).agg(
             total("sales").alias("sales")

@@ -49,7 +49,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_order_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lines where ranking row ids as text keeps another row than ranking them as numbers."""
+    """Find the lines whose winner depends on whether row ids rank as text or as numbers."""
     orders, returns = read_bronze(spark, data_dir)
     numbered = orders.withColumn("number", try_int("row_id")).where("number IS NOT NULL")
     lines = numbered.groupBy("batch_id", *LINE_KEY).agg(

@@ -9,7 +9,7 @@ from starloom.plans.imports.customer_csv import decode_customer_files
 from starloom.plans.imports.documents import decode_collections
 from starloom.plans.imports.invoices import decode_invoice_files
 from starloom.plans.imports.repositories import decode_repositories
-from starloom.plans.inputs import read_bronze, read_files, read_table
+from starloom.plans.inputs import read_bronze, read_document_lines, read_files, read_table
 from starloom.plans.warehouse.sales_lines import quarantined_rows
 from starloom.sources.json_text import read_json_records
 from starloom.sources.workbooks import read_excel_sheets
@@ -43,7 +43,7 @@ def import_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, decode in file_decoders.items()
     }
     responses = decode_repositories(read_table(spark, data_dir, "api_responses"))
-    lines = decode_collections(read_table(spark, data_dir, "collection_docs"))
+    lines = decode_collections(read_document_lines(spark, data_dir))
     refusals["api_responses"] = responses.refusals.select("response_id", "refusal")
     refusals["collection_docs"] = lines.refusals.select("line_id", "refusal")
     return union_all(

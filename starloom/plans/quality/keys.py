@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators import dependencies
 from starloom.operators.reshape import one_row_each, union_all
-from starloom.plans.inputs import read_bronze, read_orders
+from starloom.plans.inputs import read_orders
 from starloom.plans.warehouse.model import DIMENSIONS
-from starloom.plans.warehouse.silver import survivors
+from starloom.plans.warehouse.silver import read_survivors
 from starloom.storage import stage
 
 # Candidate keys that the star does not use, each with the column that it fails to determine.
@@ -26,14 +26,15 @@ def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         rule: dict(zip(["key_1", "key_2"], [*keys, no_key]), value=column)
         for rule, (keys, column) in _CANDIDATE_RULES.items()
     }
-    tests = survivors(*read_bronze(spark, data_dir)).select("batch_id", one_row_each("rule", cases))
-    return dependencies.dependency_violations(tests, ["batch_id", "rule", "key_1", "key_2"], "value")
+    tests = read_survivors(spark, data_dir).select("batch_id", one_row_each("rule", cases))
+    keys = ["batch_id", "rule", "key_1", "key_2"]
+    return dependencies.dependency_violations(tests, keys, "value")
 
 
 def natural_key_proof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove or refute, per batch, that each dimension's natural key determines its attributes."""
-    columns = [name for dimension in DIMENSIONS for name in dimension.natural_key + dimension.agreed]
-    rows = stage(survivors(*read_bronze(spark, data_dir)).select("batch_id", *columns))
+    columns = [name for each in DIMENSIONS for name in (*each.natural_key, *each.agreed)]
+    rows = stage(read_survivors(spark, data_dir).select("batch_id", *columns))
     return union_all(
         dependencies.verify_natural_key(rows, dimension.natural_key, dimension.agreed, ["batch_id"])
         for dimension in DIMENSIONS

@@ -1,9 +1,12 @@
 """Everything that would make silver or gold reject a batch, in full rather than counted."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import try_int
+from starloom.operators import constraints
 from starloom.operators.calendar import dim_date
 from starloom.operators.constraints import (
     duplicate_keys,
@@ -11,11 +14,10 @@ from starloom.operators.constraints import (
     null_violations,
     text_mismatches,
 )
-from starloom.operators.dimensions import latest_members
+from starloom.operators.dimensions import Dimension, latest_members
 from starloom.operators.reshape import one_row_each, union_all
 from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.dimensions import DIMENSION_FIELDS, check_dimensions, check_members
-from starloom.plans.warehouse.facts import missing_references
 from starloom.plans.warehouse.model import (
     CALENDAR_END,
     CALENDAR_START,
@@ -25,21 +27,21 @@ from starloom.plans.warehouse.model import (
     LINE_KEY,
     SILVER_CONSTRAINTS,
 )
-from starloom.plans.warehouse.silver import clean_history, survivors
+from starloom.plans.warehouse.silver import clean_history, read_survivors
 from starloom.storage import stage
 
 
 def required_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per batch, the nulls of surviving rows in the columns that silver or gold requires."""
     required = [*SILVER_CONSTRAINTS.required, *GOLD_REQUIRED]
-    counts = null_violations(survivors(*read_bronze(spark, data_dir)), required, by=["batch_id"])
+    counts = null_violations(read_survivors(spark, data_dir), required, by=["batch_id"])
     layer = F.when(F.col("column_name").isin(*GOLD_REQUIRED), "gold").otherwise("silver")
     return counts.select("batch_id", "column_name", layer.alias("layer"), "row_count", "null_count")
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that break silver's two unique keys, or repeat a line of an earlier batch."""
-    rows = survivors(*read_bronze(spark, data_dir))
+    rows = read_survivors(spark, data_dir)
     keys = stage(rows.select("batch_id", try_int("row_id").alias("row_id"), *LINE_KEY))
     row_ids = duplicate_keys(keys.dropna(subset=["row_id"]), ["batch_id", "row_id"])
 
@@ -55,6 +57,30 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.select("batch_id", "rule", "row_id", *LINE_KEY, "row_count")
 
 
+def missing_references(
+    silver: DataFrame, members: Mapping[Dimension, DataFrame], calendar: DataFrame
+) -> DataFrame:
+    """``(batch_id, foreign_key, key_value, postal_code, row_count)`` of values without a member.
+
+    A member counts only from its ``first_batch_id`` on. Keys with a null are left out.
+    """
+
+    def missing(name: str, parent: DataFrame, on: dict[str, str], only_if: str) -> DataFrame:
+        value, *rest = on
+        found = constraints.foreign_key_violations(silver, parent, on, ["batch_id"], only_if)
+        label = f"'{name}' AS foreign_key", f"string({value}) AS key_value"
+        return found.selectExpr("batch_id", *label, *rest, "row_count")
+
+    known_by_then = "parent.first_batch_id <= child.batch_id"
+    of_members = [
+        missing(dimension.name, rows, {name: name for name in dimension.natural_key}, known_by_then)
+        for dimension, rows in members.items()
+    ]
+    of_dates = [missing(role, calendar, {role: "date"}, "true") for role in DATES]
+    found = union_all([*of_members, *of_dates])
+    return found.select("batch_id", "foreign_key", "key_value", "postal_code", "row_count")
+
+
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the silver values that have no member, for each of the fact's five foreign keys."""
     silver = clean_history(*read_bronze(spark, data_dir), [*DIMENSION_FIELDS, *DATES])

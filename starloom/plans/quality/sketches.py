@@ -30,6 +30,12 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_BITS)
 
 
+def amount_sketch(column: str) -> Column:
+    """Aggregate: a KLL quantile sketch of the readable decimals of a text column."""
+    units = (try_decimal_comma(column) * _UNITS_PER_AMOUNT).cast("bigint")
+    return F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE)
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every bronze column, to size dimensions and spot keys."""
     measures = {
@@ -46,13 +52,12 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of the four measures per batch, to notice amounts that drift."""
-    units = {name: (try_decimal_comma(name) * _UNITS_PER_AMOUNT).cast("bigint") for name in MEASURES}
+    per_measure = one_row_each("column_name", {name: {"sketch": name} for name in MEASURES})
     sketches = (
         read_orders(spark, data_dir)
-        .withColumns(units)
         .groupBy("batch_id")
-        .agg(*[F.kll_sketch_agg_bigint(name, _QUANTILE_SKETCH_SIZE).alias(name) for name in MEASURES])
-        .select("batch_id", one_row_each("column_name", {name: {"sketch": name} for name in MEASURES}))
+        .agg(*[amount_sketch(name).alias(name) for name in MEASURES])
+        .select("batch_id", per_measure)
         .withColumn("value_count", F.kll_sketch_get_n_bigint("sketch"))
         .where("value_count > 0")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import ratio, total
 from starloom.operators.components import connected_components
+from starloom.operators.execution import for_skewed_join
 from starloom.operators.itemsets import frequent_itemsets
 from starloom.operators.ranking import top_rows
 from starloom.plans.inputs import read_orders
@@ -57,7 +58,7 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_orders(spark, data_dir).where("product_id IS NOT NULL")
     named = stage(rows.select("product_id", "product_name").distinct())
     names = named.dropna().groupBy("product_name").agg(F.min("product_id").alias("least_id"))
-    links = named.join(names, "product_name").select("product_id", "least_id")
+    links = named.join(for_skewed_join(names), "product_name").select("product_id", "least_id")
     groups = connected_components(links).toDF("product_id", "group_id")
 
     # A name lies in exactly one group, so it is counted with its least id.

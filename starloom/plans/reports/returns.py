@@ -28,7 +28,8 @@ def late_return_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_sales_lines(spark, data_dir, "order_id", "sales", "profit")
     orders = lines.groupBy("order_id", "batch_id").agg(F.count("*").alias("lines"), *amounts)
     # A set holds a batch once, however often an order is returned in it.
-    returned = read_returns(spark, data_dir).groupBy("order_id").agg(F.collect_set("batch_id").alias("batches"))
+    batches = F.collect_set("batch_id").alias("batches")
+    returned = read_returns(spark, data_dir).groupBy("order_id").agg(batches)
     first_later = F.expr("array_min(filter(batches, batch -> batch > batch_id))")
     return (
         orders.join(returned, "order_id")

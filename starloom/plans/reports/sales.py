@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.functions.numbers import TOTAL, ratio, total
 from starloom.operators.calendar import dim_date
+from starloom.operators.rollups import rollup_with_distinct
 from starloom.plans.warehouse.model import CALENDAR_END, CALENDAR_START
 from starloom.plans.warehouse.sales_lines import read_sales_lines
 from starloom.storage import stage
@@ -16,28 +17,23 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``depth`` counts the columns that a row is grouped by, which tells a null region from a total.
     """
-    lines = read_sales_lines(
-        spark, data_dir, "order_id", "order_date", "customer_id", "region", "category", "sales", "profit"
-    )
+    fields = ["order_id", "order_date", "customer_id", "region", "category", "sales", "profit"]
+    lines = read_sales_lines(spark, data_dir, *fields)
     levels = ["order_year", "region", "category"]
-    groups = (
-        lines.withColumn("order_year", F.year("order_date"))
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            total("sales").alias("sales"),
-            total("profit").alias("profit"),
-        )
+    groups = rollup_with_distinct(
+        lines.selectExpr("*", "year(order_date) AS order_year", "1L AS line_count"),
+        levels,
+        sums=["line_count", "sales", "profit"],
+        distinct={"customer_count": "customer_id", "order_count": "order_id"},
     )
-    figures = groups.drop("depth").columns
-    return groups.select("depth", *figures, ratio("profit", "sales").alias("margin"))
+    counts = ["line_count", "order_count", "customer_count"]
+    amounts = [F.col(name).cast(TOTAL) for name in ("sales", "profit")]
+    margin = ratio("profit", "sales").alias("margin")
+    return groups.select("depth", *levels, *counts, *amounts, margin)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay each category's sales on the calendar, with empty days, a 7-day sum and the year to date."""
+    """Lay each category's sales on every calendar day, with a 7-day sum and the year to date."""
     lines = read_sales_lines(spark, data_dir, "category", "order_date", "sales")
     daily = stage(
         lines.groupBy("category", "order_date").agg(

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.execution import concurrently
+from starloom.operators.execution import concurrently, for_skewed_join
 from starloom.operators.matching import from_least_key
 from starloom.operators.ranking import keep_greatest
 from starloom.plans.inputs import read_bronze
@@ -37,16 +37,17 @@ def merge_corrections(table: Table, silver: DataFrame, returns: DataFrame, load_
     """
     if table.has_applied(load_id):
         return
-    last_return = returns.groupBy(F.col("order_id").alias("returned_order")).agg(
-        F.max("batch_id").alias("return_batch_id")
-    )
     affected = silver.select("order_id").union(returns.select("order_id")).distinct()
     stored = from_least_key(table.read(), affected, "order_id")
-    touched = batch_ids_of(stored.join(affected, "order_id", "left_semi"))
+    touched = batch_ids_of(stored.join(for_skewed_join(affected), "order_id", "left_semi"))
 
     writes = table.read_parts(touched).unionByName(silver.select(*stored.columns))
+    last_writes = keep_greatest(writes, LINE_KEY, ["batch_id"])
+    last_returns = returns.groupBy(F.col("order_id").alias("returned_order")).agg(
+        F.max("batch_id").alias("return_batch_id")
+    )
     deleted = F.expr("order_id = returned_order AND batch_id <= return_batch_id")
-    rows = keep_greatest(writes, LINE_KEY, ["batch_id"]).join(last_return, deleted, "left_anti")
+    rows = last_writes.join(for_skewed_join(last_returns), deleted, "left_anti")
     table.replace_parts(touched, table.draft(rows, by="batch_id"), load_id=load_id)
 
 

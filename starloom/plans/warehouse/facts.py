@@ -7,13 +7,13 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import any_of, first_label
 from starloom.operators.calendar import lookup_date_roles
-from starloom.operators.constraints import Constraints, audit, foreign_key_violations
+from starloom.operators.constraints import count_rule
 from starloom.operators.dimensions import Dimension, lookup_keys
 from starloom.operators.execution import concurrently
 from starloom.operators.matching import from_least_key, new_members
-from starloom.operators.numbering import Keyed, assign_keys
-from starloom.operators.reshape import union_all
+from starloom.operators.numbering import number_staged_rows
 from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.batches import (
     Rejection,
@@ -26,67 +26,32 @@ from starloom.plans.warehouse.batches import (
 )
 from starloom.plans.warehouse.dimensions import load_dimensions
 from starloom.plans.warehouse.gold import Gold
-from starloom.plans.warehouse.model import (
-    CITY,
-    CUSTOMER,
-    DATES,
-    DIMENSIONS,
-    FOREIGN_KEYS,
-    LINE_KEY,
-    MEASURES,
-)
+from starloom.plans.warehouse.model import CITY, CUSTOMER, DATES, FOREIGN_KEYS, LINE_KEY, MEASURES
 from starloom.plans.warehouse.silver import clean_history
-from starloom.storage import job_root
+from starloom.storage import Table, job_root, stage
 
+OnExisting = Literal["reject", "skip"]
 # How many lines each set of holders has in common. A holder is a batch id, or the stored facts.
 SharedLines = dict[frozenset[int | str], int]
 _STORED = "stored"
+
 # Replays are settled from the distinct sets of batches that share a line. This many batches per
 # append keeps those sets below 2**17, however many lines there are.
 _BATCHES_PER_APPEND = 16
-_LOOKUP_COLUMNS = Constraints(required=tuple(name for d in DIMENSIONS for name in d.natural_key))
-
-
-def missing_references(
-    silver: DataFrame, members: Mapping[Dimension, DataFrame], calendar: DataFrame
-) -> DataFrame:
-    """``(batch_id, foreign_key, key_value, postal_code, row_count)`` of values without a member.
-
-    A member counts only from its ``first_batch_id`` on. Keys with a null are left out.
-    """
-
-    def missing(name: str, parent: DataFrame, on: dict[str, str], only_if: str) -> DataFrame:
-        value, *rest = on
-        found = foreign_key_violations(silver, parent, on, ["batch_id"], F.expr(only_if))
-        label = f"'{name}' AS foreign_key", f"string({value}) AS key_value"
-        return found.selectExpr("batch_id", *label, *rest, "row_count")
-
-    known_by_then = "parent.first_batch_id <= child.batch_id"
-    of_members = [
-        missing(dimension.name, rows, {name: name for name in dimension.natural_key}, known_by_then)
-        for dimension, rows in members.items()
-    ]
-    of_dates = [missing(role, calendar, {role: "date"}, "true") for role in DATES]
-    found = union_all([*of_members, *of_dates])
-    return found.select("batch_id", "foreign_key", "key_value", "postal_code", "row_count")
 
 
 def resolve_keys(
-    lines: DataFrame, members: Mapping[Dimension, DataFrame], calendar: DataFrame, last_key: int
-) -> Keyed:
-    """Give each line its ``sales_key`` and its five foreign keys, null where a lookup fails."""
-    numbered = assign_keys(lines, "sales_key", LINE_KEY, last_key, ascending_in="batch_id")
-    facts = lookup_date_roles(numbered.rows, calendar, DATES)
+    lines: DataFrame, members: Mapping[Dimension, DataFrame], calendar: DataFrame
+) -> DataFrame:
+    """Give each line its five foreign keys, null where a lookup fails."""
+    facts = lookup_date_roles(lines, calendar, DATES)
     for dimension, rows in members.items():
         facts = lookup_keys(facts, rows, dimension)
-    return numbered._replace(rows=facts)
+    return facts
 
 
 def load_fact(
-    gold: Gold,
-    silver: DataFrame,
-    batch_ids: Sequence[int],
-    on_existing: Literal["reject", "skip"] = "reject",
+    gold: Gold, silver: DataFrame, batch_ids: Sequence[int], on_existing: OnExisting = "reject"
 ) -> list[Rejection]:
     """Append the silver rows of some batches, in ascending order, after their dimensions.
 
@@ -101,12 +66,12 @@ def load_fact(
         stored = from_least_key(earlier, lines, "order_id")
         if on_existing == "skip":
             lines = new_members(lines, stored, LINE_KEY)
-        failed, shared = concurrently(
-            gold.spark,
-            [partial(_failed_lookups, gold, lines), partial(_shared_lines, lines, stored, group)],
-        )
-        rejections += failed + _replays(not_rejected(group, failed), shared)
-        _append(gold, lines, not_rejected(group, rejections))
+        resolve = partial(_stage_facts, gold, lines)
+        compare = partial(_shared_lines, lines, stored, group)
+        facts, shared = concurrently(gold.spark, [resolve, compare])
+        rejections += _failed_lookups(facts)
+        rejections += _replays(not_rejected(group, rejections), shared)
+        _append(gold.facts, facts, not_rejected(group, rejections))
     return sorted(rejections)
 
 
@@ -147,11 +112,18 @@ def sales_with_customer(
     return sales.limit(10) if preview else sales
 
 
-def _failed_lookups(gold: Gold, lines: DataFrame) -> list[Rejection]:
-    missing = missing_references(lines, gold.members(), gold.calendar.read())
-    rule = F.concat(F.lit("unknown "), "foreign_key").alias("rule")
-    unknown = missing.groupBy("batch_id", rule).agg(F.sum("row_count").alias("violations"))
-    return rejections_from(unknown.union(audit(lines, _LOOKUP_COLUMNS, ["batch_id"])), "fact")
+def _stage_facts(gold: Gold, lines: DataFrame) -> DataFrame:
+    """Do the joins once. Numbering must wait until it is known which batches are accepted."""
+    facts = resolve_keys(lines, gold.members(), gold.calendar.read())
+    columns = [name for name in gold.facts.schema.names if name != "sales_key"]
+    return stage(facts.selectExpr(*columns), by="batch_id")
+
+
+def _failed_lookups(facts: DataFrame) -> list[Rejection]:
+    rules = {f"unknown {key.removesuffix('_key')}": F.isnull(key) for key in FOREIGN_KEYS}
+    # As a filter of its own, this lets Parquet statistics skip every file without a null.
+    failed = facts.where(any_of(rules.values()))
+    return rejections_from(count_rule(failed, first_label(rules), ["batch_id"]), "fact")
 
 
 def _shared_lines(lines: DataFrame, stored: DataFrame, batch_ids: Sequence[int]) -> SharedLines:
@@ -183,11 +155,10 @@ def _replays(batch_ids: Sequence[int], shared: SharedLines) -> list[Rejection]:
     return rejections
 
 
-def _append(gold: Gold, lines: DataFrame, accepted: Sequence[int]) -> None:
+def _append(table: Table, facts: DataFrame, accepted: Sequence[int]) -> None:
     """Append the accepted batches that are not stored yet, each as a part of the table."""
-    facts = gold.facts
-    if pending := [batch_id for batch_id in accepted if not facts.has_applied(batch_id)]:
-        lines = of_batches(lines, pending)
-        keyed = resolve_keys(lines, gold.members(), gold.calendar.read(), facts.version.last_key)
-        draft = facts.draft(keyed.rows, by="batch_id")
-        facts.append(draft, load_id=pending[-1], last_key=keyed.last_key)
+    if pending := [batch_id for batch_id in accepted if not table.has_applied(batch_id)]:
+        new = of_batches(facts, pending)
+        keyed = number_staged_rows(new, "sales_key", table.version.last_key, "batch_id")
+        draft = table.draft(keyed.rows, by="batch_id")
+        table.append(draft, load_id=pending[-1], last_key=keyed.last_key)

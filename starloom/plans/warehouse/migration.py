@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from starloom.operators.constraints import Constraints, audit, count_rule, enforce, key_counts
 from starloom.operators.dimensions import batch_members
+from starloom.operators.execution import with_pinned
 from starloom.operators.numbering import assign_keys
 from starloom.plans.inputs import read_orders, text_columns
 from starloom.plans.warehouse.batches import batch_ids_of
@@ -30,8 +31,9 @@ def alter_column(
     The stored rows are checked first; if they do not allow it, this raises and nothing changes.
     Pass ``by`` for a table that is kept in parts.
     """
-    rows = table.read()
-    converted = F.col(name).try_cast(data_type)
+    # Unpinned, the optimizer would assume that a cast between numbers never gives null.
+    rows = with_pinned(table.read(), _converted=F.col(name).try_cast(data_type))
+    converted = F.col("_converted")
     lost = F.when(F.isnotnull(name) & F.isnull(converted), f"{name} is no {data_type}")
     constraints = Constraints(
         required=() if nullable else (name,), unique=(tuple(unique),) if unique else ()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.constraints import audit, enforce
 from starloom.operators.dimensions import Dimension
 from starloom.operators.execution import concurrently
-from starloom.operators.numbering import assign_keys
+from starloom.operators.numbering import assign_keys, number_staged_rows
 from starloom.operators.reshape import union_all
 from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.facts import resolve_keys
@@ -43,13 +43,13 @@ def current_members(lines: DataFrame, dimension: Dimension) -> DataFrame:
         F.max(F.struct(*_RECENCY, *dimension.agreed)).alias("latest"),
         *settled,
     )
-    latest = {name: F.col(f"latest.{name}") for name in dimension.agreed}
-    return members.withColumns({**latest, "changed_batch_id": F.col("latest.batch_id")}).drop("latest")
+    latest = [f"latest.{name}" for name in dimension.agreed]
+    return members.selectExpr("*", *latest, "latest.batch_id AS changed_batch_id").drop("latest")
 
 
 def rebuild_gold(gold: Gold, lines: DataFrame) -> None:
     """Replace the dimensions and the fact. Nothing is published unless all four pass the audit."""
-    lines, _ = concurrently(gold.spark, [partial(stage, lines), gold.create])
+    lines, _ = concurrently(gold.spark, [partial(stage, lines, by="batch_id"), gold.create])
 
     def draft_dimension(dimension: Dimension) -> tuple[Draft, int]:
         members = current_members(lines, dimension)
@@ -58,8 +58,8 @@ def rebuild_gold(gold: Gold, lines: DataFrame) -> None:
 
     drafts = concurrently(gold.spark, [partial(draft_dimension, each) for each in DIMENSIONS])
     members = {dimension: draft.read() for dimension, (draft, _) in zip(DIMENSIONS, drafts)}
-    keyed = resolve_keys(lines, members, gold.calendar.read(), last_key=0)
-    facts = gold.facts.draft(keyed.rows, by="batch_id")
+    keyed = number_staged_rows(lines, "sales_key", after=0, ascending_in="batch_id")
+    facts = gold.facts.draft(resolve_keys(keyed.rows, members, gold.calendar.read()), by="batch_id")
 
     audits = [audit(rows, dimension.constraints) for dimension, rows in members.items()]
     enforce(union_all([*audits, audit(facts.read(), FACT_CONSTRAINTS)]), "gold")

@@ -23,7 +23,7 @@ from starloom.plans.warehouse.bronze import (
     load_bronze,
 )
 from starloom.plans.warehouse.dimensions import load_dimensions
-from starloom.plans.warehouse.facts import load_fact
+from starloom.plans.warehouse.facts import OnExisting, load_fact
 from starloom.plans.warehouse.gold import Gold
 from starloom.plans.warehouse.model import (
     CITY,
@@ -35,7 +35,7 @@ from starloom.plans.warehouse.model import (
     PRODUCT,
 )
 from starloom.plans.warehouse.progress import STEPS, Progress
-from starloom.plans.warehouse.silver import load_silver, silver_table
+from starloom.plans.warehouse.silver import RowOrder, load_silver, silver_table
 from starloom.sources.decoded import Decoded
 from starloom.storage import Table, job_root
 
@@ -50,14 +50,25 @@ class Warehouse:
     Batches go in ascending order through six stages: bronze, silver, city, customer, product and
     fact. A batch stops at the first stage that rejects it; earlier stages stay applied.
 
-    An instance keeps nothing but paths, so a new one carries on wherever another stopped. A step
-    that published a table but could not record that is simply run again, because each table
+    An instance keeps no state of its own, so a new one carries on wherever another stopped. A
+    step that published a table but could not record that is simply run again, because each table
     knows the last batch it took.
+
+    ``row_order`` says how the row ids of a re-sent line rank, and ``on_existing`` whether a line
+    that the fact already has rejects its batch or is skipped.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        row_order: RowOrder = "text",
+        on_existing: OnExisting = "reject",
+    ):
         self.spark = spark
         self.root = root
+        self.row_order = row_order
+        self.on_existing = on_existing
         self.bronze = {kind: bronze_table(spark, root, kind) for kind in FIELDS_BY_KIND}
         self.silver = silver_table(spark, root)
         self.gold = Gold(spark, root)
@@ -73,9 +84,11 @@ class Warehouse:
             table.create()
 
     def register_views(self) -> None:
-        """Offer the tables as they are now to SQL: ``bronze_orders`` to ``gold_fact_sales``."""
+        """Offer the present state to SQL: ``bronze_orders`` to ``gold_fact_sales``, ``run_log``."""
         for table in self.tables:
-            table.read().createOrReplaceTempView("_".join(table.path.split("/")[-2:]))
+            layer, name = table.path.split("/")[-2:]
+            table.read().createOrReplaceTempView(f"{layer}_{name}")
+        self.run_log().createOrReplaceTempView("run_log")
 
     def load_batch(
         self, batch_id: int, orders: DataFrame, returns: DataFrame | None = None
@@ -155,11 +168,11 @@ class Warehouse:
             return load_bronze(self.bronze, deliveries, batch_ids)
         if step == "silver":
             orders, returns = (table.read_loads(batch_ids) for table in self.bronze.values())
-            return load_silver(self.silver, orders, returns, batch_ids)
+            return load_silver(self.silver, orders, returns, batch_ids, self.row_order)
         silver = self.silver.read_loads(batch_ids)
         if step == "dimensions":
             return load_dimensions(self.gold, silver, batch_ids, stop_at_rejection=True)
-        return load_fact(self.gold, silver, batch_ids)
+        return load_fact(self.gold, silver, batch_ids, self.on_existing)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

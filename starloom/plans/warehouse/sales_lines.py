@@ -6,30 +6,25 @@ if it could not enter the star. Of the remaining rows of a line, the earliest ba
 """
 
 from collections.abc import Sequence
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import fingerprint, first_label
-from starloom.functions.numbers import total
+from starloom.functions.columns import fingerprint
 from starloom.operators.matching import from_least_key
 from starloom.operators.ranking import keep_winner
-from starloom.operators.reshape import one_row_each
 from starloom.plans.inputs import ORDER_FIELDS, read_bronze, text_columns
-from starloom.plans.warehouse.model import (
-    CALENDAR_END,
-    CALENDAR_START,
-    DATES,
-    DELIVERED_LINE,
-    GOLD_REQUIRED,
-    LINE_KEY,
-    SILVER_SCHEMA,
-)
-from starloom.plans.warehouse.silver import convert, exclude_returns
+from starloom.plans.warehouse.conversion import convert
+from starloom.plans.warehouse.model import DELIVERED_LINE, LINE_KEY, SILVER_SCHEMA
+from starloom.plans.warehouse.silver import exclude_returns
 from starloom.storage import Table, job_root, stage
 
 
+def judged_rows(orders: DataFrame) -> DataFrame:
+    """Converted rows with a ``fingerprint`` of their raw fields, which identical rows share."""
+    return convert(orders.withColumn("fingerprint", fingerprint(ORDER_FIELDS)), "gold")
+
+
 def clean_lines(
     orders: DataFrame, returns: DataFrame, fields: Sequence[str] = ORDER_FIELDS
 ) -> DataFrame:
@@ -79,64 +74,10 @@ def sales_lines_load(spark: SparkSession, data_dir: str, root: str | None = None
     return store.lines.read()
 
 
-def row_fates(orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """``(batch_id, fate, row_count, sales)``: what the tolerant load does with every row.
-
-    Rows are folded into distinct rows, those into row ids and those into lines. Each fold keeps
-    the count and the sales of what it took in, and a fate is the difference between two folds.
-    """
-    distinct_rows = (
-        _judged(orders)
-        .groupBy(*DELIVERED_LINE, "row_text", "fingerprint", F.isnull("fault").alias("valid"))
-        .agg(F.count("*").alias("rows"), total("sales").alias("sales"), F.max("sales").alias("once"))
-    )
-    row_ids = distinct_rows.groupBy(*DELIVERED_LINE, "row_text").agg(
-        F.sum("rows").alias("rows"),
-        total("sales").alias("sales"),
-        F.count("*").alias("distinct_rows"),
-        total("once").alias("distinct_sales"),
-        F.bool_and("valid").alias("valid"),
-    )
-    winner = F.struct("row_text", "rows", "sales", "distinct_rows", "distinct_sales", "valid")
-    lines = row_ids.groupBy(*DELIVERED_LINE).agg(
-        F.sum("rows").alias("rows"), total("sales").alias("sales"), F.max(winner).alias("top")
-    )
-    returned = returns.selectExpr("batch_id", "order_id", "true AS returned").distinct()
-    lines = lines.join(returned, ["batch_id", "order_id"], "left")
-
-    # A line has one row per batch by now, so this window is small.
-    loadable = F.expr("if(returned IS NULL AND top.distinct_rows = 1 AND top.valid, batch_id, NULL)")
-    outcomes = {
-        "tied": F.expr("top.distinct_rows > 1"),
-        "invalid": F.expr("NOT top.valid"),
-        "replayed": F.col("batch_id") > F.min(loadable).over(Window.partitionBy(*LINE_KEY)),
-        "loaded": F.lit(True),
-    }
-    shares = {
-        "superseded": ("rows - top.rows", "sales - top.sales"),
-        "repeated": ("top.rows - top.distinct_rows", "top.sales - top.distinct_sales"),
-        "kept": ("top.distinct_rows", "top.distinct_sales"),
-    }
-    cases = {name: {"rows": F.expr(n), "sales": F.expr(s)} for name, (n, s) in shares.items()}
-    lines = lines.withColumn("outcome", first_label(outcomes))
-    parts = lines.select("batch_id", "returned", "outcome", one_row_each("share", cases))
-    fate = F.expr("CASE WHEN returned THEN 'returned' WHEN share = 'kept' THEN outcome ELSE share END")
-    return (
-        parts.where("rows > 0")
-        .groupBy("batch_id", fate.alias("fate"))
-        .agg(F.sum("rows").alias("row_count"), total("sales").alias("sales"))
-    )
-
-
-def order_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivered row and its sales amount: loaded, or lost to which rule."""
-    return row_fates(*read_bronze(spark, data_dir))
-
-
 def _winners(orders: DataFrame, returns: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The top row of each unreturned line of each batch, with a ``reason`` if it is no good."""
     carried = dict.fromkeys([*DELIVERED_LINE, "row_text", "fingerprint", "fault", *fields])
-    rows = _judged(orders).selectExpr(*carried)
+    rows = judged_rows(orders).selectExpr(*carried)
     winners = exclude_returns(keep_winner(rows, DELIVERED_LINE, "row_text", "fingerprint"), returns)
     return winners.selectExpr("*", "if(tied, 'tied with a different row', fault) AS reason")
 
@@ -155,19 +96,3 @@ def _as_delivered(bad_winners: DataFrame, orders: DataFrame) -> DataFrame:
     same_row = [F.equal_null(name, f"bad_{name}") for name in identity]
     rows = orders.withColumn("row_text", F.col("row_id")).join(bad, same_row)
     return rows.select("batch_id", *ORDER_FIELDS, "reason").distinct()
-
-
-def _judged(orders: DataFrame) -> DataFrame:
-    """Typed rows with their row id as text, a fingerprint of the raw fields and their fault."""
-    marks, fault = _marks_and_fault()
-    return convert(orders.withColumns(marks)).withColumn("fault", fault)
-
-
-@cache
-def _marks_and_fault() -> tuple[dict[str, Column], Column]:
-    marks = {"row_text": F.col("row_id"), "fingerprint": fingerprint(ORDER_FIELDS)}
-    gold_rules = {f"missing {name}": F.isnull(name) for name in GOLD_REQUIRED}
-    for name in DATES:
-        in_calendar = F.col(name).between(CALENDAR_START, CALENDAR_END)
-        gold_rules[f"{name} outside the calendar"] = ~in_calendar
-    return marks, F.coalesce("fault", first_label(gold_rules))

@@ -5,17 +5,14 @@ Silver is strict: one bad surviving row rejects its whole batch. For the toleran
 """
 
 from collections.abc import Sequence
-from functools import cache
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.columns import first_label
-from starloom.functions.numbers import try_int
-from starloom.operators.constraints import broken_row_rule, repeated_rule
+from starloom.operators.constraints import repeated_rule
+from starloom.operators.execution import for_skewed_join
 from starloom.operators.ranking import keep_top_and_rival, keep_top_ranked
-from starloom.plans.inputs import ORDER_FIELDS, read_bronze
+from starloom.plans.inputs import ORDER_FIELDS, read_bronze, read_orders, read_returns
 from starloom.plans.warehouse.batches import (
     Checked,
     Rejection,
@@ -26,13 +23,8 @@ from starloom.plans.warehouse.batches import (
     of_batches,
     report_rejections,
 )
-from starloom.plans.warehouse.model import (
-    DELIVERED_LINE,
-    LINE_KEY,
-    PARSERS,
-    SILVER_CONSTRAINTS,
-    SILVER_SCHEMA,
-)
+from starloom.plans.warehouse.conversion import convert
+from starloom.plans.warehouse.model import DELIVERED_LINE, LINE_KEY, SILVER_SCHEMA
 from starloom.storage import Table, job_root, stage
 
 RowOrder = Literal["text", "numeric"]
@@ -42,22 +34,23 @@ def silver_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/silver/orders", SILVER_SCHEMA)
 
 
+def returned_orders(returns: DataFrame) -> DataFrame:
+    """Each ``batch_id`` and ``order_id`` that is listed as returned, whatever the flag."""
+    return for_skewed_join(returns.select("batch_id", "order_id").distinct())
+
+
 def exclude_returns(orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """Drop every line of an order that its own batch lists as returned, whatever the flag."""
-    returned = returns.select("batch_id", "order_id").distinct()
-    return orders.join(returned, ["batch_id", "order_id"], "left_anti")
+    """Drop every line of an order that its own batch lists as returned."""
+    return orders.join(returned_orders(returns), ["batch_id", "order_id"], "left_anti")
 
 
 def survivors(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """The unreturned bronze rows with the greatest ``row_id`` text of their line, ties included."""
-    return exclude_returns(keep_top_ranked(orders, DELIVERED_LINE, F.col("row_id")), returns)
+    return exclude_returns(keep_top_ranked(orders, DELIVERED_LINE, "row_id"), returns)
 
 
-def convert(rows: DataFrame) -> DataFrame:
-    """Type the fields of bronze rows and add ``fault``, the first silver rule that a row breaks."""
-    conversions, unreadable = _conversions()
-    checked = rows.withColumn("fault", broken_row_rule(SILVER_CONSTRAINTS))
-    return checked.withColumns(conversions).withColumn("fault", F.coalesce("fault", unreadable))
+def read_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survivors(read_orders(spark, data_dir), read_returns(spark, data_dir))
 
 
 def candidates(
@@ -71,8 +64,8 @@ def candidates(
     Row ids rank as text, so ``9`` beats ``10``, unless ``row_order`` is ``numeric``. A line with
     a tie, even between identical rows, has a second row that carries the tie as its fault.
     """
-    rank = {"text": F.col, "numeric": try_int}[row_order]("row_id")
-    winners = keep_top_and_rival(convert(orders.withColumn("rank", rank)), DELIVERED_LINE, "rank")
+    rank = {"text": "row_text", "numeric": "row_id"}[row_order]
+    winners = keep_top_and_rival(convert(orders, "silver"), DELIVERED_LINE, rank)
     return exclude_returns(winners, returns).selectExpr(
         *dict.fromkeys(["batch_id", "row_id", *fields]),
         f"if(is_rival, '{repeated_rule(LINE_KEY)}', fault) AS fault",
@@ -111,10 +104,3 @@ def silver_orders_load(spark: SparkSession, data_dir: str, root: str | None = No
     orders, returns = (after_batch(r, table.version.load_id) for r in read_bronze(spark, data_dir))
     report_rejections(spark, root, load_silver(table, orders, returns, batch_ids_of(orders)))
     return table.read_loads()
-
-
-@cache
-def _conversions() -> tuple[dict[str, Column], Column]:
-    """Every converted field is required, so one that is null afterwards was unreadable."""
-    conversions = {name: parse(name) for name, parse in PARSERS.items()}
-    return conversions, first_label({f"unreadable {name}": F.isnull(name) for name in PARSERS})

@@ -21,7 +21,8 @@ def parse_api_responses(responses: DataFrame) -> Decoded:
     status = F.col("status_code")
     is_array = F.regexp_like("body", F.lit(r"\A[ \t\r\n]*+\["))
     as_array = F.when(is_array, F.col("body")).otherwise(in_brackets("body"))
-    responses = responses.withColumns({"is_array": is_array, "text": F.when(status == _OK, as_array)})
+    text = F.when(status == _OK, as_array)
+    responses = responses.withColumns({"is_array": is_array, "text": text})
     parsed = with_json_array(responses, "items", "text")
     decodable = F.isnotnull("items") & (F.col("is_array") | (F.array_size("items") == 1))
     refusal = (

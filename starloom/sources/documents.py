@@ -7,24 +7,33 @@ exported later. A *document* is a body that is a JSON object with text at ``_id.
 import datetime
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import ColumnOrName
-from starloom.functions.variants import json_fields, json_member, json_value
-from starloom.operators.execution import spread
+from starloom.functions.variants import json_fields, json_value
 from starloom.operators.ranking import keep_greatest
 from starloom.sources.decoded import Decoded
+from starloom.sources.folders import read_pieces
 from starloom.sources.json_text import with_json_value
 
 _EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
 
 
+def read_export(spark: SparkSession, path: str, collection: str) -> DataFrame:
+    """The JSON-lines files of one collection as an export. Later file names hold later lines."""
+    return read_pieces(spark, path).select(
+        F.struct("file_name", "piece_no").alias("line_id"),
+        F.lit(collection).alias("collection_name"),
+        F.col("content").alias("body"),
+    )
+
+
 def decode_documents(lines: DataFrame, schema: str) -> Decoded:
     """Every exported line as its ``object_id`` and the fields that ``schema`` declares."""
     parsed = with_json_value(lines, "document", "body")
-    object_id = json_value(json_member("document", "_id", "$oid"), T.StringType())
+    object_id = json_value("document", T.StringType(), "_id", "$oid")
     refusal = F.when(F.isnull("document"), "not JSON").when(F.isnull(object_id), "no object id")
     decoded = Decoded(parsed.withColumn("refusal", refusal), ("collection_name", "line_id"))
     fields = json_fields("document", T.StructType.fromDDL(schema))
@@ -38,7 +47,7 @@ def latest_versions(documents: DataFrame) -> DataFrame:
 
 def read_documents(lines: DataFrame, collection: str, schema: str) -> DataFrame:
     """The current documents of one collection."""
-    lines = spread(lines.where(F.col("collection_name") == collection), "line_id")
+    lines = lines.where(F.col("collection_name") == collection)
     return latest_versions(decode_documents(lines, schema).rows)
 
 

@@ -1,8 +1,10 @@
-"""Folders of files as tables with one row per file."""
+"""Folders of files as tables: a row per file, or for files of any size a row per piece."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.storage import stage
+
 
 def read_folder(
     spark: SparkSession, path: str, pattern: str = "*", encoding: str | None = "UTF-8"
@@ -10,8 +12,8 @@ def read_folder(
     """A folder as a table of files: ``(file_id, file_name, content)``.
 
     ``file_id`` is a hash of the file's path. With ``encoding=None`` the content stays binary.
-    A file becomes one value and so must be under 2 GB; see :mod:`starloom.sources.bulk` for
-    larger ones.
+    A file becomes one value and so must be under 2 GB; for larger ones see :func:`read_pieces`
+    and :mod:`starloom.sources.bulk`.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     content = F.decode("content", encoding) if encoding else F.col("content")
@@ -20,3 +22,28 @@ def read_folder(
         F.col("path").alias("file_name"),
         content.alias("content"),
     )
+
+
+def read_pieces(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """``(file_name, piece_no, content)``: UTF-8 files cut at a separator, by default into lines.
+
+    A file is split among tasks, so it may have any size. ``piece_no`` counts from 0 in each file:
+    a task numbers its own pieces, and the splits before it add their sizes. The pieces are staged
+    first, which fixes those numbers.
+    """
+    pieces = stage(
+        spark.read.text(path, lineSep=separator).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
+            "value AS content",
+        )
+    )
+    splits = pieces.groupBy("file_name", "split").agg(
+        F.count("*").alias("pieces"), F.max("serial").alias("last_serial")
+    )
+    last_piece_no = F.sum("pieces").over(Window.partitionBy("file_name").orderBy("split")) - 1
+    shifts = stage(splits.withColumn("shift", last_piece_no - F.col("last_serial")))
+    return pieces.join(shifts, ["file_name", "split"]).selectExpr(
+        "file_name", "serial + shift AS piece_no", "content"
+    )

@@ -65,7 +65,7 @@ def count_leaves(records: DataFrame, by: str) -> DataFrame:
     few levels down and counts what it finds; passes follow until no object is left. A leaf's
     count may be split over several rows.
     """
-    level = records.selectExpr(by, "CAST(NULL AS string) AS path", "record AS value", "1L AS copies")
+    level = records.selectExpr(by, "string(NULL) AS path", "record AS value", "1L AS copies")
     passes = []
     while True:
         for _ in range(_LEVELS_PER_PASS):

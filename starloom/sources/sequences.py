@@ -1,12 +1,13 @@
 """Multi-line records of nucleotide sequences: FASTA and GenBank."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName
 from starloom.functions.text import split_element, text_after
 from starloom.operators.execution import with_pinned
 from starloom.operators.reshape import explode_list
+from starloom.sources.folders import read_pieces
 
 # Makes ^ and $ match at every line, and only a line feed end one.
 _BY_LINE = "(?dm)"
@@ -60,6 +61,27 @@ def read_genbank(files: DataFrame) -> DataFrame:
     )
 
 
+def read_large_fasta(spark: SparkSession, path: str, full_sequence: bool = False) -> DataFrame:
+    """As :func:`read_fasta`, from files of any size. Only one record has to fit in memory."""
+    records = read_fasta(_cut_before(spark, path, ">"), full_sequence)
+    return records.withColumn("record_no", F.col("piece_no")).drop("piece_no")
+
+
+def read_large_genbank(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_genbank`, from files of any size, whose records ascend in ``piece_no``.
+
+    Every ``LOCUS`` line starts a record here, so one that lacks its ``//`` is dropped instead of
+    running on into the next.
+    """
+    return read_genbank(_cut_before(spark, path, "\nLOCUS")).drop("record_no")
+
+
+def _cut_before(spark: SparkSession, path: str, opening: str) -> DataFrame:
+    """The files in pieces that keep their ``opening``, so that each reads as a small file."""
+    lost = F.when(F.col("piece_no") > 0, opening)
+    return read_pieces(spark, path, opening).withColumn("content", F.concat_ws("", lost, "content"))
+
+
 def _find(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_substr(text, F.lit(_BY_LINE + pattern))
 

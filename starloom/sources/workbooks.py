@@ -19,6 +19,7 @@ from starloom.functions.columns import first_label
 from starloom.functions.numbers import try_exact_int
 from starloom.sources import xlsx
 from starloom.sources.decoded import Decoded
+from starloom.storage import stage
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -125,8 +126,9 @@ def typed_tables(cells: DataFrame) -> dict[str, DataFrame]:
     """One table per sheet name: ``file_id``, ``row_no`` and a typed column per header.
 
     Columns are matched across files by name. A column of mixed kinds becomes text, so no cell is
-    lost. Only the schemas are collected.
+    lost. Only the schemas are collected, and each table reads just its own sheet's cells.
     """
+    cells = stage(cells.withColumn("sheet_key", F.xxhash64("sheet_name")), by="sheet_key")
     schemas = defaultdict(list)
     for column in sorted(column_types(cells).collect(), key=lambda c: (c.column_no, c.name)):
         schemas[column.sheet_name].append(column)
@@ -144,7 +146,8 @@ def typed_tables(cells: DataFrame) -> dict[str, DataFrame]:
             F.max(F.when(F.col("name") == column.name, value_as[column.data_type])).alias(name)
             for column, name in zip(columns, names)
         ]
-        of_sheet = cells.where(F.col("sheet_name") == sheet_name)
+        in_folder = F.col("sheet_key") == F.xxhash64(F.lit(sheet_name))
+        of_sheet = cells.where(in_folder & (F.col("sheet_name") == sheet_name))
         tables[sheet_name] = of_sheet.groupBy("file_id", "row_no").agg(*values)
     return tables
 

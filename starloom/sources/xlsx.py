@@ -102,7 +102,8 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths of the parts that ``part`` refers to, by the link's id and by its kind."""
     folder, name = posixpath.split(part)
     links = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    listing = archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
+    for link in ElementTree.fromstring(listing):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
     return links

@@ -1,7 +1,6 @@
 """Working space under ``spark.checkpoint.dir``, which every executor can reach."""
 
 import tempfile
-import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +19,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def job_root(spark: SparkSession, job: str, root: str | None = None) -> str:
-    """Where a job keeps its tables: ``root`` if the caller has one, else a new folder."""
-    return root or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """Where a job keeps its tables: ``root``, or else a folder that ends with the application."""
+    return root or Folder(spark, shared_folder(spark)).temporary_child(job)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute ``rows`` once for several readers, for as long as the application runs.
 
     Unlike a cache, the written table outlives lost executors, cuts the lineage, is read by
-    column, and has a true size from which Spark decides whether it may be broadcast.
+    column, and has a true size from which Spark decides whether it may be broadcast. No file
+    holds more than one value of the column ``by``.
     """
-    spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).temporary_child("stage")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = job_root(rows.sparkSession, "stage")
+    rows.write.parquet(path, mode="append", partitionBy=by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache

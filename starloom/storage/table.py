@@ -9,7 +9,7 @@ overwritten or deleted, and a table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +140,15 @@ class Table:
         kept = [name for name in self.version.folders if _part_of(name) not in parts]
         self._publish(kept + rows.folders, **progress)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], by: str, **progress: int | None) -> None:
+        """Insert or overwrite rows by a key that includes ``by``, rewriting only their parts."""
+        incoming = self.draft(rows, by)
+        touched = set(incoming.parts()) & set(self.parts())
+        if touched:
+            kept = self.read_parts(touched).join(incoming.read(), list(key), "left_anti")
+            incoming = replace(incoming, folders=incoming.folders + self.draft(kept, by).folders)
+        self.replace_parts(touched, incoming, **progress)
+
     def truncate(self) -> None:
         """Empty the table and forget its loads and keys."""
         self._publish([], load_id=None, last_key=0)

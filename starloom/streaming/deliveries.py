@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.execution import concurrently
+from starloom.operators.execution import concurrently, spread
 from starloom.operators.reshape import union_all
-from starloom.plans.inputs import read_returns, stream_table
+from starloom.plans.inputs import read_returns, read_stream
 from starloom.plans.warehouse.bronze import bronze_table, decode_deliveries
-from starloom.plans.warehouse.model import FIELDS_BY_KIND
+from starloom.plans.warehouse.model import FIELDS_BY_KIND, LINE_KEY
 from starloom.plans.warehouse.sales_lines import SalesLines
 from starloom.storage import Table, job_root
 from starloom.streaming.run import Sink, drain
@@ -43,14 +43,13 @@ def ingest_files(root: str, files: DataFrame, micro_batch: int) -> None:
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and kind, the loaded and refused files and the records and orders in bronze."""
     delivery = ["batch_id", "kind"]
-    files = (
-        arrivals_table(spark, root)
-        .read()
-        .groupBy(*delivery)
-        .agg(F.count_if(F.isnull("refusal")).alias("files_loaded"), F.count("refusal").alias("files_refused"))
+    arrivals = arrivals_table(spark, root).read()
+    files = arrivals.groupBy(*delivery).agg(
+        F.count_if(F.isnull("refusal")).alias("files_loaded"),
+        F.count("refusal").alias("files_refused"),
     )
     stored = union_all(
-        bronze_table(spark, root, kind).read().select("batch_id", F.lit(kind).alias("kind"), "order_id")
+        bronze_table(spark, root, kind).read().withColumn("kind", F.lit(kind))
         for kind in FIELDS_BY_KIND
     )
     records = stored.groupBy(*delivery).agg(
@@ -62,7 +61,7 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the delivered files into bronze as they arrive, each exactly once, and sum them up."""
     root = job_root(spark, "bronze-stream", root)
-    drain(stream_table(spark, data_dir, "delivery_files"), ingest_files, root)
+    drain(read_stream(spark, data_dir, "delivery_files"), ingest_files, root)
     return ingest_summary(spark, root)
 
 
@@ -70,7 +69,7 @@ def sales_lines_sink(returns: DataFrame) -> Sink:
     """A sink for whole batches of order rows that arrive in ascending ``batch_id``."""
 
     def append_sales_lines(root: str, orders: DataFrame, _: int) -> None:
-        SalesLines(orders.sparkSession, root).load(orders, returns)
+        SalesLines(orders.sparkSession, root).load(spread(orders, *LINE_KEY), returns)
 
     return append_sales_lines
 
@@ -79,5 +78,7 @@ def stream_sales_lines(spark: SparkSession, data_dir: str, root: str | None = No
     """Clean batches as they arrive, append their new lines, and return the stored sales lines."""
     root = job_root(spark, "sales-lines-stream", root)
     sink = sales_lines_sink(read_returns(spark, data_dir))
-    drain(stream_table(spark, data_dir, "order_rows").drop("received_at"), sink, root)
+    # A size limit could cut a batch in two, and a line's winner must be chosen from all its rows.
+    orders = read_stream(spark, data_dir, "order_rows", max_bytes=None)
+    drain(orders.drop("received_at"), sink, root)
     return SalesLines(spark, root).lines.read()

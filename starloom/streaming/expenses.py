@@ -7,8 +7,8 @@ from starloom.functions.dates import utc_date
 from starloom.functions.numbers import TOTAL, total
 from starloom.operators.matching import from_least_key
 from starloom.plans.imports.documents import EXPENSES, SCHEMAS
+from starloom.plans.inputs import read_stream
 from starloom.sources.documents import decode_documents
-from starloom.plans.inputs import stream_table
 from starloom.storage import Table, job_root
 from starloom.streaming.run import drain
 
@@ -20,7 +20,8 @@ def daily_expenses_table(spark: SparkSession, root: str) -> Table:
 
 def dated_expenses(lines: DataFrame) -> DataFrame:
     """The expense documents that have an instant, without the export's line numbers."""
-    expenses = decode_documents(lines.where(F.col("collection_name") == EXPENSES), SCHEMAS[EXPENSES])
+    lines = lines.where(F.col("collection_name") == EXPENSES)
+    expenses = decode_documents(lines, SCHEMAS[EXPENSES])
     return expenses.rows.where("data_spesa IS NOT NULL").drop(*expenses.origin)
 
 
@@ -51,5 +52,5 @@ def add_expenses(root: str, expenses: DataFrame, micro_batch: int) -> None:
 def stream_daily_expenses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Total a stream of expenses per UTC day and category, counting equal lines once."""
     root = job_root(spark, "expense-stream", root)
-    drain(dated_expenses(stream_table(spark, data_dir, "collection_docs")), add_expenses, root)
+    drain(dated_expenses(read_stream(spark, data_dir, "collection_docs")), add_expenses, root)
     return daily_expenses_table(spark, root).read()

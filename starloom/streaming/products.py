@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.ranking import keep_greatest
-from starloom.plans.inputs import stream_table, text_columns
+from starloom.plans.inputs import read_stream, text_columns
 from starloom.plans.warehouse.model import PRODUCT
 from starloom.storage import Table, job_root
 from starloom.streaming.run import drain
@@ -32,5 +32,5 @@ def upsert_products(root: str, sightings: DataFrame, micro_batch: int) -> None:
 def stream_product_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the product table current; a row of an older batch never overwrites a newer one."""
     root = job_root(spark, "product-stream", root)
-    drain(product_sightings(stream_table(spark, data_dir, "order_rows")), upsert_products, root)
+    drain(product_sightings(read_stream(spark, data_dir, "order_rows")), upsert_products, root)
     return products_table(spark, root).read()

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
-from starloom.operators.matching import from_least_key, new_members
-from starloom.plans.inputs import stream_table
-from starloom.storage import Table, job_root
+from starloom.operators.execution import for_skewed_join
+from starloom.operators.matching import from_least_key
+from starloom.plans.inputs import read_stream
+from starloom.storage import Table, job_root, stage
 from starloom.streaming.run import drain
 
 _EVENT_SCHEMA = "order_id string, batch_id bigint, product_id string, is_return boolean"
+_MATCH_KEY = ("return_batch_id", "order_id")
 _MATCH_SCHEMA = """
     return_batch_id bigint, order_id string, order_batch_id bigint, product_count bigint,
     timing string
@@ -27,16 +29,14 @@ def order_events(orders: DataFrame, returns: DataFrame) -> DataFrame:
     return ordered.union(returned).where("order_id IS NOT NULL")
 
 
-def match_returns(events: DataFrame) -> DataFrame:
-    """One row per order and batch that returns it, from all events of those orders."""
-    returns = events.where("is_return").selectExpr("batch_id AS return_batch_id", "order_id")
-    orders = (
-        events.where("NOT is_return")
-        .groupBy("order_id")
-        .agg(
-            F.min("batch_id").alias("order_batch_id"),
-            F.count_distinct("product_id").alias("product_count"),
-        )
+def match_returns(returns: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """One row per order and batch that returns it, with what is known about the order."""
+    returns = stage(returns.selectExpr("batch_id AS return_batch_id", "order_id").distinct())
+    # Staged, so that the join is free to split a dominant order instead of feeding the aggregate.
+    returned_lines = stage(order_lines.join(returns, "order_id", "left_semi"))
+    orders = returned_lines.groupBy("order_id").agg(
+        F.min("batch_id").alias("order_batch_id"),
+        F.count_distinct("product_id").alias("product_count"),
     )
     timing = first_label(
         {
@@ -46,27 +46,33 @@ def match_returns(events: DataFrame) -> DataFrame:
             "late": F.expr("return_batch_id > order_batch_id"),
         }
     )
-    matches = returns.distinct().join(orders, "order_id", "left")
+    matches = returns.join(orders, "order_id", "left")
     return matches.fillna(0, ["product_count"]).withColumn("timing", timing)
 
 
 def update_matches(root: str, events: DataFrame, micro_batch: int) -> None:
-    """Remember the events, and match again only the orders that they mention."""
+    """Remember the events. Match the new returns, and again the old ones whose order has news."""
     spark = events.sparkSession
-    history, matches = Table(spark, f"{root}/order_events", _EVENT_SCHEMA), matches_table(spark, root)
+    history = Table(spark, f"{root}/order_events", _EVENT_SCHEMA)
     if not history.has_applied(micro_batch):
-        history.append(history.draft(events.distinct(), by=F.lit(micro_batch)), load_id=micro_batch)
-    if not matches.has_applied(micro_batch):
-        touched = history.read_parts([micro_batch]).select("order_id").distinct()
-        relevant = from_least_key(history.read(), touched, "order_id")
-        renewed = match_returns(relevant.join(touched, "order_id", "left_semi"))
-        untouched = new_members(matches.read(), touched, ["order_id"])
-        matches.replace(untouched.unionByName(renewed), load_id=micro_batch)
+        history.append(history.draft(events, by=F.lit(micro_batch)), load_id=micro_batch)
+    matches = matches_table(spark, root)
+    if matches.has_applied(micro_batch):
+        return
+    arrived = history.read_parts([micro_batch])
+    earlier = from_least_key(history.read_parts(range(micro_batch)), arrived, "order_id")
+    ordered = arrived.where("NOT is_return").select("order_id").distinct()
+    reopened = earlier.where("is_return").join(for_skewed_join(ordered), "order_id", "left_semi")
+    renewed = match_returns(
+        arrived.where("is_return").unionByName(reopened),
+        arrived.unionByName(earlier).where("NOT is_return"),
+    )
+    matches.upsert(renewed, _MATCH_KEY, by="return_batch_id", load_id=micro_batch)
 
 
 def stream_return_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Match a stream of returns with a stream of orders, and expose returns without an order."""
     root = job_root(spark, "return-stream", root)
-    streams = [stream_table(spark, data_dir, name) for name in ("order_rows", "return_rows")]
+    streams = [read_stream(spark, data_dir, name) for name in ("order_rows", "return_rows")]
     drain(order_events(*streams), update_matches, root)
     return matches_table(spark, root).read()

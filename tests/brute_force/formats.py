@@ -43,7 +43,8 @@ def month_first(text):
 
 
 def iso_date(text):
-    found = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)(?:[ T](\d\d):(\d\d):(\d\d))?", text or "", re.ASCII)
+    pattern = r"(\d{4})-(\d\d)-(\d\d)(?:[ T](\d\d):(\d\d):(\d\d))?"
+    found = re.fullmatch(pattern, text or "", re.ASCII)
     if not found or (found[4] and (found[4] > "23" or found[5] > "59" or found[6] > "59")):
         return None
     return _date(*found.groups()[:3])

@@ -48,7 +48,11 @@ def _converted(rows, readers):
         row | {name: read(row[name]) for name, read in readers.items() if row[name] is not None}
         for row in rows
     ]
-    lost = any(new[n] is None and old[n] is not None for old, new in zip(rows, typed) for n in readers)
+    lost = any(
+        new[name] is None and old[name] is not None
+        for old, new in zip(rows, typed)
+        for name in readers
+    )
     return [] if lost else typed
 
 
@@ -102,7 +106,8 @@ def invoice_csv_import(tables):
     for file in tables["invoice_files"]:
         records = csv_records(file["content"]) or []
         if all(len(record) <= 8 for record in records):
-            padded = [[None if f == "<NA>" else f for f in record] + [None] * 8 for record in records]
+            restored = [[None if text == "<NA>" else text for text in record] for record in records]
+            padded = [record + [None] * 8 for record in restored]
             for row in _converted([dict(zip(INVOICE_READERS, r)) for r in padded], INVOICE_READERS):
                 yield {"file_id": file["file_id"], **row, "iva": int(row["iva"] or 0)}
 
@@ -129,7 +134,8 @@ def invoice_null_conversions(tables):
 
 
 def invoice_totals_by_region(tables):
-    regions = {row["numero_cliente"]: row["regione_residenza"] for row in tables["customer_registry"]}
+    registry = tables["customer_registry"]
+    regions = {row["numero_cliente"]: row["regione_residenza"] for row in registry}
     groups = defaultdict(list)
     for row in invoice_csv_import(tables):
         year = row["data_fattura"] and row["data_fattura"].year
@@ -196,7 +202,8 @@ def json_path_profile(tables):
     for place, record in _json_records(tables):
         visit(record, [], place["file_id"])
     for (path, kind), ids in files.items():
-        yield {"path": path, "value_kind": kind, "value_count": len(ids), "file_count": len(set(ids))}
+        counts = {"value_count": len(ids), "file_count": len(set(ids))}
+        yield {"path": path, "value_kind": kind, **counts}
 
 
 def _sheets(content):
@@ -212,7 +219,8 @@ def _sheets(content):
         return html.unescape("".join(re.findall("<t(?: [^>]*)?>([^<]*)</t>", markup)))
 
     shared = [text(item) for item in parts["xl/sharedStrings.xml"].split("<si>")[1:]]
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"]))
+    links = parts["xl/_rels/workbook.xml.rels"]
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', links))
     sheets = {}
     for name, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', book):
         cells = sheets[html.unescape(name)] = {}
@@ -254,7 +262,11 @@ def workbook_sheet_counts(tables):
     for file in tables["workbook_files"]:
         for number, (name, cells) in enumerate(_sheets(file["content"]).items(), start=1):
             rows = len({row_no for row_no, _ in cells} - {1})
-            yield {"file_id": file["file_id"], "sheet_no": number, "sheet_name": name, "data_rows": rows}
+            yield pick(file, "file_id") | {
+                "sheet_no": number,
+                "sheet_name": name,
+                "data_rows": rows,
+            }
 
 
 def workbook_detail_import(tables):
@@ -280,7 +292,11 @@ def invoice_detail_reconciliation(tables):
         detail = sum(four_places(line["importo"] or 0) for line in lines)
         amounts = {row["importo"] for row in invoices[key]} - {None}
         amount = min(amounts) if len(amounts) == 1 else None
-        cases = {"no_invoice": not invoices[key], "no_amount": amount is None, "equal": detail == amount}
+        cases = {
+            "no_invoice": not invoices[key],
+            "no_amount": amount is None,
+            "equal": detail == amount,
+        }
         if key != (None,):
             yield {
                 "numero_fattura": key[0],
@@ -293,7 +309,8 @@ def invoice_detail_reconciliation(tables):
 
 def _fasta(tables):
     for file in tables["fasta_files"]:
-        for number, record in enumerate(re.findall(">([^>]*)", file["content"].replace("\r", "")), 1):
+        records = re.findall(">([^>]*)", file["content"].replace("\r", ""))
+        for number, record in enumerate(records, start=1):
             first, *lines = record.split("\n")
             accessid, space, title = first.partition(" ")
             place = {"file_id": file["file_id"], "record_no": number, "accessid": accessid}
@@ -413,7 +430,8 @@ def _documents(tables, collection):
 def document_invoices_over_amount(tables):
     for row in _documents(tables, "fatture"):
         if (row["importo"] or 0) > 65:
-            yield pick(row, "id_fattura") | {"data_fattura": row["occurred_at"]} | pick(row, "importo")
+            invoice = row | {"data_fattura": row["occurred_at"]}
+            yield pick(invoice, "id_fattura", "data_fattura", "importo")
 
 
 def document_customer_invoices(tables):
@@ -444,7 +462,8 @@ def stream_daily_expenses(tables):
 
 
 def customer_source_reconciliation(tables):
-    documents = [row | {"numero_cliente": row["id_cliente"]} for row in _documents(tables, "clienti")]
+    customers = _documents(tables, "clienti")
+    documents = [row | {"numero_cliente": row["id_cliente"]} for row in customers]
     sources = {
         "csv_rows": grouped(customer_csv_import(tables), "numero_cliente"),
         "json_rows": grouped(json_customers_import(tables), "numero_cliente"),

@@ -39,6 +39,10 @@ def _key(row, names):
     return tuple(row[name] for name in names)
 
 
+def _values(rows, name):
+    return {row[name] for row in rows} - {None}
+
+
 def _date_keys(row):
     return {f"{name}_key": int(row[name].strftime("%Y%m%d")) for name in DATES}
 
@@ -47,7 +51,8 @@ def _inspect(file, split=csv_records):
     """A delivered file's audit and its bronze rows."""
     audit, records = pick(file, "file_id", "batch_id", "kind"), split(file["content"])
     if records is None:
-        return {**audit, "verdict": "malformed", "records": None, "wrong_width": None, "too_long": None}, []
+        no_counts = dict.fromkeys(["records", "wrong_width", "too_long"])
+        return {**audit, "verdict": "malformed", **no_counts}, []
     names, data = FIELDS[file["kind"]], records[1:]
     counts = {
         "wrong_width": sum(len(record) != len(names) for record in data),
@@ -138,7 +143,7 @@ class Gold:
         natural_key, attributes = DIMENSIONS[name]
         if name == "product":
             rows = [
-                same[0] | {"product_name": max({r["product_name"] for r in same} - {None}, default=None)}
+                same[0] | {"product_name": max(_values(same, "product_name"), default=None)}
                 for same in grouped(rows, "product_id", "category", "sub_category").values()
             ]
         offered = {(_key(row, natural_key), _key(row, attributes)) for row in rows}
@@ -309,7 +314,9 @@ def sales_lines(tables):
 
 def star_rebuild(tables):
     lines = sorted(sales_lines(tables), key=lambda line: _key(line, ("batch_id", "row_id", *LINE)))
-    latest = {(name, _key(line, key)): line for line in lines for name, (key, _) in DIMENSIONS.items()}
+    latest = {
+        (name, _key(line, key)): line for line in lines for name, (key, _) in DIMENSIONS.items()
+    }
     by_name = sorted(lines, key=lambda line: _key(line, ("batch_id", "product_name")))
     names = {line["product_id"]: line["product_name"] for line in by_name}
     for line in lines:
@@ -359,7 +366,8 @@ def text_variant_groups(tables):
 
 def product_identity_groups(tables):
     rows = [row for row in tables["order_rows"] if row["product_id"] is not None]
-    names = {key: {r["product_name"] for r in same} - {None} for (key,), same in grouped(rows, "product_id").items()}
+    by_product = grouped(rows, "product_id")
+    names = {key: _values(same, "product_name") for (key,), same in by_product.items()}
     groups = {product: {product} for product in names}
     for (name,), same in grouped(rows, "product_name").items():
         if name is not None:
@@ -390,7 +398,8 @@ def itemsets(holders, needed):
 def frequent_product_sets(tables):
     lines = sales_lines(tables)
     baskets = len({line["order_id"] for line in lines})
-    holders = {key: {r["order_id"] for r in same} for (key,), same in grouped(lines, "product_id").items()}
+    by_product = grouped(lines, "product_id")
+    holders = {key: _values(same, "order_id") for (key,), same in by_product.items()}
     for items, count in itemsets(holders, max(3, baskets / 2000)):
         yield {
             "product_ids": ",".join(items),

@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All people, addresses and damaged files are made up for the tests."""
+"""Small tables full of odd rows. All people, addresses and damaged files in them are made up."""
 
 import datetime
 import io
@@ -41,11 +41,14 @@ SCHEMAS = {
     "collection_docs": {"line_id": _ID, "collection_name": _TEXT, "body": _TEXT},
 }
 
-NAMES = ["Zoë", "Zoe\u0308", "ZOË", "Zoë ", " Zoë", "Lee", 'a;"b"', "two\r\nlines", "\uffee", "🌱" * 255]
-AMOUNTS = ["10,5", "-3.2", " +7 ", "1,23455", "-0,00005", ",5", "5.", "0", "007", "99999999999999,9999"]
+SPELLINGS = ["Zoë", "Zoe\u0308", "ZOË", "Zoë ", " Zoë"]
+NAMES = [*SPELLINGS, "Lee", 'a;"b"', "two\r\nlines", "\uffee", "🌱" * 255]
+GREATEST_AMOUNT = "99999999999999,9999"
+AMOUNTS = ["10,5", "-3.2", " +7 ", "1,23455", "-0,00005", ",5", "5.", "0", "007", GREATEST_AMOUNT]
 BAD_AMOUNTS = ["1.234,56", "1e3", " ", "n/a", "١٢", "5\n", "\t5", "-", ",", "99999999999999,99995"]
 DAYS = ["1/3/2021", "01/03/2021", "29/02/2020", "31/12/2021", "13/1/2022", "2/1/2022", "30/06/2022"]
-BAD_DAYS = ["31/02/2022", "2021-03-01", "1/1/21", " 1/1/2021", "1/1/0000", "03/25/2022", "1/1/2021\n"]
+BAD_DAYS = ["31/02/2022", "2021-03-01", "1/1/21", " 1/1/2021", "1/1/0000"]
+BAD_DAYS += ["03/25/2022", "1/1/2021\n"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -105,7 +108,8 @@ def csv_text(records, line_end="\n", quote_all=False) -> str:
 
 
 def orders_csv(rows: list[dict], **style) -> str:
-    return csv_text([ORDER_FIELDS, *[[row[name] for name in ORDER_FIELDS] for row in rows]], **style)
+    records = [[row[name] for name in ORDER_FIELDS] for row in rows]
+    return csv_text([ORDER_FIELDS, *records], **style)
 
 
 def files(contents) -> list[dict]:
@@ -125,7 +129,8 @@ def workbook(sheets: dict[str, list[list]], parts: dict[str, str] | None = None)
         if isinstance(value, str) and row_no % 2:
             value = ' t="inlineStr"', f'<is><t xml:space="preserve">{escape(value)}</t></is>'
         elif isinstance(value, str):
-            shared.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+            runs = "".join(f"<r><t>{escape(run)}</t></r>" for run in (value[:1], value[1:]))
+            shared.append(f"<si>{runs}</si>")
             value = ' t="s"', f"<v>{len(shared) - 1}</v>"
         elif isinstance(value, datetime.date):
             value = ' s="1"', f"<v>{(value - datetime.date(1899, 12, 30)).days}.75</v>"
@@ -158,11 +163,12 @@ def workbook(sheets: dict[str, list[list]], parts: dict[str, str] | None = None)
     )
     others = [("sharedStrings", "sharedStrings.xml"), ("styles", "styles.xml")]
     styles = '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs>'
+    book = f'<workbook {main} xmlns:r="{kinds}"><sheets>{entries}</sheets></workbook>'
     contents = {
         **{f"xl/{path}": sheet(rows) for path, rows in zip(paths, sheets.values())},
         "_rels/.rels": links([("officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": links([("worksheet", path) for path in paths] + others),
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets>{entries}</sheets></workbook>',
+        "xl/workbook.xml": book,
         "xl/sharedStrings.xml": f"<sst {main}>{''.join(shared)}</sst>",
         "xl/styles.xml": f"<styleSheet {main}>{styles}</styleSheet>",
         **(parts or {}),
@@ -245,14 +251,15 @@ def _clean_batch(chance: random.Random, batch_id: int) -> list[dict]:
     pick = chance.choice
     numbers = range(6 + min(batch_id, 30) // 2)
     customers = [
-        {"customer_id": f"C{n}", "customer_name": pick(NAMES[: 2 + n]), "segment": pick(["A", None])}
+        dict(customer_id=f"C{n}", customer_name=pick(NAMES[: 2 + n]), segment=pick(["A", None]))
         for n in numbers
     ]
     cities = [
-        {"city": ["Salem", "salem"][n % 2], "postal_code": f"0{n // 2}", "region": pick(["Coast", None])}
+        dict(city=["Salem", "salem"][n % 2], postal_code=f"0{n // 2}", region=pick(["Coast", None]))
         for n in numbers
     ]
-    products = [{"product_id": f"P{n}", "category": pick(["Office", "Office", "Home"])} for n in numbers]
+    categories = ["Office", "Office", "Home"]
+    products = [dict(product_id=f"P{n}", category=pick(categories)) for n in numbers]
     rows = []
     for order in range(5):
         for product in chance.sample(products, chance.randint(1, 4)):
@@ -277,27 +284,38 @@ def _deliveries(chance: random.Random, orders: list[dict], returns: list[dict])
     for batch_id in sorted({row["batch_id"] for row in returns}):
         rows = [row | {"city": row["city"][:255]} for row in orders if row["batch_id"] == batch_id]
         for part in (rows[::2], rows[1::2], []):
-            style = {"line_end": chance.choice(["\n", "\r\n", "\n\r\n"]), "quote_all": chance.random() < 0.3}
-            contents.append((batch_id, "orders", chance.choice(["", "\ufeff"]) + orders_csv(part, **style)))
-        listed = [[row["returned"], row["order_id"]] for row in returns if row["batch_id"] == batch_id]
-        contents += [(batch_id, "returns", csv_text([["header"], *listed])), (batch_id, "notes", '"')]
+            line_end = chance.choice(["\n", "\r\n", "\n\r\n"])
+            text = orders_csv(part, line_end=line_end, quote_all=chance.random() < 0.3)
+            contents.append((batch_id, "orders", chance.choice(["", "\ufeff"]) + text))
+        listed = [[r["returned"], r["order_id"]] for r in returns if r["batch_id"] == batch_id]
+        contents.append((batch_id, "returns", csv_text([["header"], *listed])))
+        contents.append((batch_id, "notes", '"'))
     contents += [(100, "returns", _noise(chance, _CSV_PIECES, 9)) for _ in range(300)]
     contents += [(101, "orders", ""), (102, "notes", "x")]
     return [
-        {"file_id": number, "batch_id": batch_id, "kind": kind, "file_name": "file", "content": text}
+        dict(file_id=number, batch_id=batch_id, kind=kind, file_name="file", content=text)
         for number, (batch_id, kind, text) in enumerate(contents)
     ]
 
 
-_CSV_PIECES = ["a", "é", ";", ";", '"', '""', '"a;\n"', "\n", "\n", "\r\n", "\r", " ", "\ufeff", "\u2028"]
-_FASTA_PIECES = [">", ">A1.2", ">A2", ".", "1", " ", "\t", "\n", "\n", "\r\n", "ACGT", "gcn", "é", "\x85"]
+_CSV_PIECES = [
+    *["a", "é", ";", ";", '"', '""', '"a;\n"'],
+    *["\n", "\n", "\r\n", "\r", " ", "\ufeff", "\u2028"],
+]
+_FASTA_PIECES = [
+    *[">", ">A1.2", ">A2", ".", "1", " ", "\t"],
+    *["\n", "\n", "\r\n", "ACGT", "gcn", "é", "\x85"],
+]
 _GENBANK_PIECES = [
     *["\nLOCUS x", "LOCUS", "\n//\n", "\n//\r\n", "\n//", "\nACCESSION", "\nACCESSION  A1 A9"],
-    *["\nDEFINITION", "\nDEFINITION  a b..", "\n   wrapped. ", "\n ", "\n", " A2", "\t", "\u2028", "é" * 90],
+    *["\nDEFINITION", "\nDEFINITION  a b..", "\n   wrapped. ", "\n ", "\n"],
+    *[" A2", "\t", "\u2028", "é" * 90],
 ]
 _JSON_VALUES = [
-    *["1", "2", "-0", "66", "65", "65.5", "2.0", "1e2", "0.00005", "9223372036854775808", "true", "null"],
-    *['"1"', '"Zoë"', '"\\ud83c\\udf31\\n"', '""', "[]", '["a", 1, null, ["b"], "a"]', "{}", '{"a": 1, "a": {}}'],
+    *["1", "2", "-0", "66", "65", "65.5", "2.0", "1e2", "0.00005", "9223372036854775808"],
+    *["true", "null"],
+    *['"1"', '"Zoë"', '"\\ud83c\\udf31\\n"', '""'],
+    *["[]", '["a", 1, null, ["b"], "a"]', "{}", '{"a": 1, "a": {}}'],
 ]
 _INSTANTS = [
     *["2020-03-01T08:00:00Z", "2020-03-01T09:00:00.1+01:00", "2020-03-01T08:00:00.100999Z"],
@@ -322,7 +340,8 @@ def _customer_file(chance: random.Random) -> str:
         "Credito": (AMOUNTS, BAD_AMOUNTS),
         "Note": ([None], ["x"]),
     }
-    names = ["NumeroCliente", "Nome", "Nome", "Cognome", "DataNascita", "Regione", "Credito", "Note", None]
+    names = ["NumeroCliente", "Nome", "Nome", "Cognome", "DataNascita", "Regione"]
+    names += ["Credito", "Note", None]
     header = chance.sample(names, chance.choice([9, 9, 8]))
     records = [
         [_mostly(chance, *values.get(name, (NAMES, [None]))) for name in [*header, "surplus"]]
@@ -345,7 +364,8 @@ def _invoice_file(chance: random.Random) -> str:
         (["5"] * 9 + ["-07", "<NA>"], [None]),
         (["surplus"], [None]),
     ]
-    records = [[_mostly(chance, *column) for column in columns] for _ in range(chance.randint(0, 6))]
+    count = chance.randint(0, 6)
+    records = [[_mostly(chance, *column) for column in columns] for _ in range(count)]
     text = csv_text(record[: _mostly(chance, [8] * 9 + [3], [9])] for record in records)
     return text + _mostly(chance, ["", f"{chance.randint(20, 40)};A;10,5"], ['"a"b'])
 
@@ -356,7 +376,8 @@ def _json_object(chance: random.Random, usual: dict) -> str:
     def value(choices):
         if chance.random() < 0.15:
             return chance.choice(_JSON_VALUES)
-        return _json_object(chance, choices) if isinstance(choices, dict) else chance.choice(choices)
+        is_nested = isinstance(choices, dict)
+        return _json_object(chance, choices) if is_nested else chance.choice(choices)
 
     keys = [key for key in usual for _ in range(chance.choice([1] * 10 + [0, 2]))]
     chance.shuffle(keys)
@@ -364,8 +385,11 @@ def _json_object(chance: random.Random, usual: dict) -> str:
 
 
 def _damaged(chance: random.Random, text: str) -> str:
-    faults = [text[:-1], text + " x", text + "]", f"{text},{text}", text.replace('"', "'"), "", "[NaN]", "5"]
-    return chance.choice(faults) if chance.random() < 0.2 else chance.choice(["", "\n "]) + text + " "
+    faults = [text[:-1], text + " x", text + "]", f"{text},{text}", text.replace('"', "'")]
+    faults += ["", "[NaN]", "5"]
+    if chance.random() < 0.2:
+        return chance.choice(faults)
+    return chance.choice(["", "\n "]) + text + " "
 
 
 def _json_array(chance: random.Random, usual: dict) -> str:
@@ -447,7 +471,9 @@ def _workbook_file(chance: random.Random) -> bytes:
     names = chance.sample(["Tabelle1", "tabelle1 ", "Note & varie", "a.b"], chance.randint(1, 4))
     content = workbook(
         {
-            name: [chance.choices(cells, k=chance.randint(0, 8)) for _ in range(chance.randint(0, 7))]
+            name: [
+                chance.choices(cells, k=chance.randint(0, 8)) for _ in range(chance.randint(0, 7))
+            ]
             for name in names
         }
     )

@@ -104,7 +104,8 @@ def test_sub_categories_of_held_out_products(spark, data):
 @pytest.mark.parametrize("known", [None, "Desks"])
 def test_sub_categories_with_little_to_learn_from(spark, known):
     rows = [("Oak desk", known, False), ("", "Lamps", True)]
-    products = spark.createDataFrame(rows, "product_name string, sub_category string, is_test boolean")
+    schema = "product_name string, sub_category string, is_test boolean"
+    products = spark.createDataFrame(rows, schema)
     assert tuples(propose_sub_categories(products), "predicted") == [(known,), (known,)]
 
 

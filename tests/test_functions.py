@@ -1,4 +1,4 @@
-import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -44,9 +44,9 @@ def test_lenient_parsers_follow_their_formats(spark, function, by_hand):
     [
         (numbers.parse_int, " -07 ", -7, "7,0"),
         (numbers.parse_decimal_comma, "-1,23455", Decimal("-1.2346"), "1e3"),
-        (dates.parse_day_first, "1/3/2017", datetime.date(2017, 3, 1), "31/02/2017"),
-        (dates.parse_default_datetime, "01/03/2017", datetime.datetime(2017, 1, 3), "yesterday"),
-        (dates.parse_default_datetime, "2017-03-01T08:00:00", datetime.datetime(2017, 3, 1, 8), "8"),
+        (dates.parse_day_first, "1/3/2017", date(2017, 3, 1), "31/02/2017"),
+        (dates.parse_default_datetime, "01/03/2017", datetime(2017, 1, 3), "yesterday"),
+        (dates.parse_default_datetime, "2017-03-01T08:00:00", datetime(2017, 3, 1, 8), "8"),
     ],
 )
 def test_strict_parsers_keep_null_and_quote_bad_text(spark, function, good, value, bad):
@@ -60,6 +60,7 @@ def test_integer_conversions_differ_in_what_they_tolerate(spark):
     assert apply(spark, numbers.fill_null_int, [22.9, -22.9, *missing], "double") == [22, -22, 0, 0]
     assert apply(spark, numbers.to_int_nullable, [22.0, *missing], "double") == [22, None, None]
     assert apply(spark, numbers.to_int_strict, [2**63 - 1], "bigint") == [2**63 - 1]
+    assert apply(spark, numbers.try_exact_int, [2.0**62, 2.0**63], "double") == [2**62, None]
     with pytest.raises(PySparkException, match="not an integer: 22.9"):
         apply(spark, numbers.to_int_nullable, [22.9], "double")
     with pytest.raises(PySparkException, match="missing value"):
@@ -81,8 +82,8 @@ def test_fingerprint_sees_where_nulls_and_boundaries_are(spark):
     assert rows.select(columns.fingerprint(["x", "y"])).distinct().count() == 4
 
 
-@pytest.mark.parametrize("label", [columns.first_label, columns.rare_label])
-def test_labels_name_the_first_condition_that_holds(spark, label):
+def test_labels_name_the_first_condition_that_holds(spark):
     conditions = {"big": F.col("value") > 9, "positive": F.col("value") > 0}
-    labels = apply(spark, lambda _: label(conditions), [10, 1, 0, None], "int")
-    assert labels == ["big", "positive", None, None]
+    for label in (columns.first_label(conditions), columns.rare_label(conditions, F.lit(True))):
+        labels = apply(spark, lambda _, label=label: label, [10, 1, 0, None], "int")
+        assert labels == ["big", "positive", None, None]

@@ -6,6 +6,7 @@ name others, separated by commas: a folder under ``TEST_DATA_DIR``, or ``made-up
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -69,13 +70,14 @@ def folders(data_root, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """Runs the selected jobs a few at a time, since on small tables one job leaves cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(itemgetter("job", "dataset")(test.callspec.params) for test in tests)
 
     def run(job, dataset):
         return JOBS[job](spark, folders[dataset]).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {(each["job"], each["dataset"]): pool.submit(run, **each) for each in selected}
+    yield {each: pool.submit(run, *each) for each in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -10,22 +10,49 @@ from starloom.operators.calendar import dim_date
 from starloom.operators.components import connected_components
 from starloom.operators.itemsets import frequent_itemsets
 from starloom.operators.matching import changed_members, matched_members, new_members
-from starloom.operators.numbering import assign_keys, running_total
+from starloom.operators.numbering import assign_keys, number_staged_rows, running_total
 from starloom.operators.profiling import profile
 from starloom.operators.reshape import flatten_structs, project_nested
+from starloom.operators.rollups import rollup_with_distinct
+from starloom.storage import stage
 from tests.brute_force.warehouse import itemsets
-from tests.helpers import dicts, tuples
+from tests.helpers import dicts, physical_plan, tuples
 
 
 def test_keys_are_gapless_ascend_by_group_and_ignore_partitioning(spark):
     rows = spark.range(500).selectExpr("id", "id % 3 - 1 AS batch")
     keyed = assign_keys(rows, "key", ["id"], after=40, ascending_in="batch")
     assert [key for _, key in tuples(keyed.rows, "batch", "key")] == list(range(41, 541))
-    assert (keyed.last_key, keyed.rows_per_group) == (540, {-1: 167, 0: 167, 1: 166})
+    assert keyed.last_key == 540
     shuffled = assign_keys(rows.repartition(5), "key", ["id"], after=40, ascending_in="batch")
     assert tuples(shuffled.rows) == tuples(keyed.rows)
 
 
+def test_staged_rows_are_numbered_without_a_shuffle(spark):
+    rows = stage(spark.range(500, numPartitions=4).selectExpr("id", "id % 3 AS batch"), by="batch")
+    keyed = number_staged_rows(rows.where("batch != 1"), "key", after=40, ascending_in="batch")
+    assert [key for _, key in tuples(keyed.rows, "batch", "key")] == list(range(41, 374))
+    assert keyed.last_key == 373 and "hashpartitioning" not in physical_plan(keyed.rows)
+    assert number_staged_rows(rows.where("batch = 9"), "key", 40, "batch").last_key == 40
+    with pytest.raises(ValueError, match="only whole files"):
+        number_staged_rows(rows.where("id != 3"), "key", 40, "batch")
+
+
+def test_the_rollup_equals_sparks_own(spark):
+    rows = spark.range(2000).selectExpr(
+        *[f"nullif(hash(id, {size}) % {size}, 0) AS c{size}" for size in (2, 3, 4, 40, 900)], "id"
+    )
+    levels = ["c2", "c3", "c4"]
+    expected = rows.rollup(*levels).agg(
+        3 - F.bit_count(F.grouping_id()),
+        F.sum("id"),
+        F.count_distinct("c40"),
+        F.count_distinct("c900"),
+    )
+    found = rollup_with_distinct(rows, levels, ["id"], {"few": "c40", "many": "c900"})
+    assert tuples(found) == tuples(expected)
+
+
 def test_running_total_carries_over_between_blocks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -73,7 +100,8 @@ def test_components_follow_long_chains_and_hubs_across_partitions(spark):
     chain = random.Random(1).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *[(2000, spoke) for spoke in range(1000, 1500)], (5000, 5000)]
     found = dict(tuples(connected_components(session.createDataFrame(edges, ["a", "b"]))))
-    assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1500), 2000], 1000)
+    spokes = [*range(1001, 1500), 2000]
+    assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys(spokes, 1000)
 
 
 @pytest.mark.parametrize(("long_baskets", "length"), [(2, 3000), (3, 12)])

@@ -1,6 +1,7 @@
 """Readers on literal files. The damaged ones are made up for the tests."""
 
 import datetime
+import json
 import random
 
 import pytest
@@ -9,12 +10,14 @@ from starloom.plans.imports.customer_csv import customer_file_preview
 from starloom.plans.imports.workbooks import workbook_detail_import, workbook_sheets_import
 from starloom.sources import bulk
 from starloom.sources.delimited import split_csv
-from starloom.sources.sequences import read_fasta
+from starloom.sources.documents import read_documents, read_export
 from starloom.sources.folders import read_folder
+from starloom.sources.sequences import read_fasta, read_large_fasta, read_large_genbank
 from starloom.sources.workbooks import column_numbers, read_excel_sheets, sheet_cells, typed_tables
 from tests import made_up
-from tests.brute_force.formats import csv_records
-from tests.helpers import dicts, frame, tuples
+from tests.brute_force import imports
+from tests.brute_force.formats import csv_records, pick
+from tests.helpers import assert_same_rows, dicts, frame, tuples
 
 DAY = datetime.date(2021, 3, 1)
 
@@ -29,9 +32,18 @@ def folder(tmp_path):
     return write
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    """A session that divides even a small file among several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    return session
+
+
 def test_csv_splitting_equals_a_reader_that_goes_character_by_character(spark):
     chance = random.Random(3)
-    texts = ["".join(chance.choices('a;;""\n\r \ufeff', k=chance.randint(0, 9))) for _ in range(5000)]
+    letters = 'a;;""\n\r \ufeff'
+    texts = ["".join(chance.choices(letters, k=chance.randint(0, 9))) for _ in range(5000)]
     files = frame(spark, "invoice_files", made_up.files(texts))
     found = tuples(split_csv(files), "file_id", "records")
     assert [records for _, records in found] == [csv_records(text) for text in texts]
@@ -50,8 +62,32 @@ def test_a_folder_becomes_a_table_of_files(spark, folder):
     assert tuples(records, "accessid", "sequenza") == [("A1", "ACGT"), ("B2", None)]
 
 
+def test_large_fasta_files_are_numbered_across_their_splits(tiny_splits, folder):
+    contents = [file["content"] for file in made_up.odd_tables(seed=2)["fasta_files"]]
+    contents = ["".join(contents), ">first", "no record"]
+    records = read_large_fasta(tiny_splits, folder(*contents), full_sequence=True)
+    columns = ["record_no", "accessid", "title", "sequenza"]
+    expected = imports.fasta_full_sequences({"fasta_files": made_up.files(contents)})
+    assert_same_rows(dicts(records.select(columns)), [pick(row, *columns) for row in expected])
+
+
+def test_large_genbank_files_lose_only_unfinished_records(tiny_splits, folder):
+    records = [f"LOCUS\r\nDEFINITION  a\r\n  b.\r\nACCESSION A{n}\r\n//\r\n" for n in range(9)]
+    path = folder("notes\n".join(records) + "LOCUS\nACCESSION cut", "x LOCUS\n//\nLOCUS\n//")
+    found = tuples(read_large_genbank(tiny_splits, path), "piece_no", "accession", "description")
+    assert set(found) == {(n, f"A{n}", "a b") for n in range(9)} | {(1, None, None)}
+
+
+def test_the_last_exported_line_of_a_document_counts(tiny_splits, folder):
+    lines = [json.dumps({"_id": {"$oid": str(n % 3)}, "n": n}) + "\n" for n in range(40)]
+    export = read_export(tiny_splits, folder("".join(lines), lines[0] + '{"_id'), "numbers")
+    documents = read_documents(export, "numbers", "n bigint")
+    assert tuples(documents, "object_id", "n") == [("0", 0), ("1", 37), ("2", 38)]
+
+
 def test_quotes_are_data_or_syntax_depending_on_the_reader(spark, folder):
-    assert tuples(bulk.read_delimited(spark, folder('h\r\n"é";\r\n'), ["a", "b"])) == [('"é"', None)]
+    plain = bulk.read_delimited(spark, folder('h\r\n"é";\r\n'), ["a", "b"])
+    assert tuples(plain) == [('"é"', None)]
     path = folder('h;h\n"x;""y""\nz";""\n')
     rows = bulk.read_quoted_csv(spark, path, ["a", "b"], multiline=True)
     assert tuples(rows) == [('x;"y"\nz', None)]
@@ -85,14 +121,12 @@ def test_dates_are_month_first_unless_told_otherwise(spark, folder, dayfirst, mo
     assert tuples(rows) == [(7, datetime.datetime(2017, month, day))]
 
 
-def test_source_order_holds_across_the_splits_of_a_file(spark, folder):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+def test_source_order_holds_across_the_splits_of_a_file(tiny_splits, folder):
     path = folder(*["".join(f"{name};{99 - n}\n" for n in range(60)) for name in "ab"])
-    window = bulk.read_csv_rows(session, path, ["file", "n"], skiprows=30, nrows=2)
+    window = bulk.read_csv_rows(tiny_splits, path, ["file", "n"], skiprows=30, nrows=2)
     expected = [(name, line, str(100 - line)) for name in "ab" for line in (31, 32)]
     assert tuples(window, "file", "line_no", "n") == expected
-    head = bulk.head_rows(bulk.read_delimited(session, path, ["file", "n"]), 25).collect()
+    head = bulk.head_rows(bulk.read_delimited(tiny_splits, path, ["file", "n"]), 25).collect()
     assert [tuple(row) for row in head] == [("a", str(99 - n)) for n in range(1, 26)]
 
 

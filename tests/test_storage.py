@@ -39,6 +39,15 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, root):
     assert tuples(table.read()) == [(1,), (2,)]
 
 
+def test_an_upsert_rewrites_only_the_parts_of_its_rows(spark, root):
+    table = Table(spark, root, "day int, id int, note string")
+    for rows in ([(1, 1, "a"), (2, 1, "b"), (2, 2, "c")], [(2, 1, "d"), (3, 1, "e")]):
+        before = table.version.folders
+        table.upsert(spark.createDataFrame(rows, table.schema), ["day", "id"], by="day")
+    assert tuples(table.read()) == [(1, 1, "a"), (2, 1, "d"), (2, 2, "c"), (3, 1, "e")]
+    assert [folder in table.version.folders for folder in sorted(before)] == [True, False]
+
+
 def test_a_second_writer_cannot_overwrite_a_record(spark, root):
     folder = Folder(spark, root)
     folder.create_text("1.json", "first")
@@ -67,3 +76,10 @@ def test_a_column_is_altered_only_if_the_stored_rows_allow_it(spark, root):
     alter_column(table, "code", "int", nullable=False, unique=["city", "code"])
     assert tuples(table.read()) == [("Åre", 1, None), ("Åre", 2, "x")]
     assert not table.schema["code"].nullable
+
+
+def test_a_column_is_not_narrowed_below_its_values(spark, root):
+    table = Table(spark, root, "id bigint")
+    table.replace(spark.range(2**31 - 1, 2**31 + 1))
+    with pytest.raises(ConstraintError, match=r"id is no int \(1\)"):
+        alter_column(table, "id", "int")

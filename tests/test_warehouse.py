@@ -136,6 +136,13 @@ def test_the_command_line_loads_csv_files(spark, tmp_path, root, capsys):
     assert_complete(Warehouse(spark, root))
     assert main(["jobs"]) == 0 and "warehouse_load " in capsys.readouterr().out
 
+    assert main(["load-batch", root, "5", paths[3], "--on-existing", "skip"]) == 0
+    query, output = "SELECT order_id FROM gold_fact_sales WHERE batch_id = 5", str(tmp_path / "out")
+    assert main(["sql", root, query, "--output", output]) == 0
+    assert tuples(spark.read.parquet(output)) == [("O7",)]
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["sql", output, query])
+
 
 def test_bronze_reloads_replace_and_plain_loads_append(spark, tmp_path, root):
     data = made_up.write_tables(tmp_path, {"delivery_files": DELIVERIES})
@@ -216,7 +223,7 @@ def test_a_merge_rewrites_only_the_batches_that_it_affects(spark, root):
     corrections.merge_corrections(table, rows.where("batch_id < 3"), returns, load_id=2)
     first_batch, second_batch = sorted(table.version.folders)
     for _ in range(2):
-        corrections.merge_corrections(table, rows.where("batch_id = 3"), returns.limit(0), load_id=3)
+        corrections.merge_corrections(table, rows.where("batch_id = 3"), returns.limit(0), 3)
     assert first_batch in table.version.folders and second_batch not in table.version.folders
     expected = {"O1": 1, "O2": 1, "O5": 3, "O6": 2, "O7": 3}
     assert tuples(table.read(), "order_id", "batch_id") == list(expected.items())
