@@ -9,6 +9,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from starloom.catalog import all_jobs, summary
+from starloom.plans.quality.integrity import audit_star
 from starloom.plans.warehouse.facts import OnExisting
 from starloom.plans.warehouse.runner import Warehouse
 from starloom.plans.warehouse.silver import RowOrder
@@ -17,7 +18,7 @@ from starloom.sources.folders import read_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, which is 1 if a batch was rejected."""
+    """Run a command and return its exit status, which is 1 if data broke a rule."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     return options.command(options)
@@ -54,15 +55,27 @@ def _load_batch(options: argparse.Namespace) -> int:
 
 
 def _query(options: argparse.Namespace) -> int:
-    spark = build_session(options.master)
-    warehouse = Warehouse(spark, options.root)
-    if not warehouse.gold.facts.exists():
-        raise SystemExit(f"there is no warehouse in {options.root}")
+    warehouse = _existing_warehouse(options)
     warehouse.register_views()
-    _deliver(spark.sql(options.query), options.output)
+    _deliver(warehouse.spark.sql(options.query), options.output)
     return 0
 
 
+def _check(options: argparse.Namespace) -> int:
+    broken = audit_star(_existing_warehouse(options).gold).where("violations > 0").collect()
+    for table_name, rule, violations in broken:
+        print(f"{table_name}: {rule} ({violations})")
+    print(f"{len(broken)} constraints broken")
+    return 1 if broken else 0
+
+
+def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(build_session(options.master), options.root)
+    if not warehouse.gold.facts.exists():
+        raise SystemExit(f"there is no warehouse in {options.root}")
+    return warehouse
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -110,4 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query", help="Spark SQL over views such as gold_fact_sales and run_log")
     sql.add_argument("--output", help=output_help)
     sql.set_defaults(command=_query)
+
+    check = commands.add_parser("check", help="check every constraint of the stored star")
+    check.add_argument("root", help="folder of the warehouse")
+    check.set_defaults(command=_check)
     return parser

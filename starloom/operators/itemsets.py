@@ -4,6 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.execution import spread
 from starloom.storage import stage
 
 # FP-growth recurses once per item of a basket, and overflows its stack at a few thousand.
@@ -53,7 +54,7 @@ def _grow(baskets: DataFrame, count: int, min_baskets: int) -> DataFrame:
         return baskets.selectExpr("items", "0L AS baskets").limit(0)
     tasks = baskets.sparkSession.sparkContext.defaultParallelism
     growth = FPGrowth(minSupport=(min_baskets - 0.5) / count, numPartitions=tasks)
-    sets = growth.fit(baskets.select("items")).freqItemsets.where("size(items) > 1")
+    sets = growth.fit(spread(baskets, "basket")).freqItemsets.where("size(items) > 1")
     return sets.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
 
 

@@ -10,9 +10,12 @@ from starloom.plans.imports.documents import decode_collections
 from starloom.plans.imports.invoices import decode_invoice_files
 from starloom.plans.imports.repositories import decode_repositories
 from starloom.plans.inputs import read_bronze, read_document_lines, read_files, read_table
+from starloom.plans.warehouse.batches import reported_rejections
+from starloom.plans.warehouse.facts import maintain_star
 from starloom.plans.warehouse.sales_lines import quarantined_rows
 from starloom.sources.json_text import read_json_records
 from starloom.sources.workbooks import read_excel_sheets
+from starloom.storage import job_root
 
 _ROW_TABLES = ("order_rows", "return_rows", "customer_registry", "api_responses", "collection_docs")
 
@@ -30,6 +33,13 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_rows(*read_bronze(spark, data_dir))
 
 
+def batch_rejections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the star up to date, and list each rule for which a stage has rejected a batch."""
+    root = job_root(spark, "star", root)
+    maintain_star(*read_bronze(spark, data_dir), root)
+    return reported_rejections(spark, root)
+
+
 def import_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every file, response and document line that an import refuses, with the reason."""
     file_decoders = {

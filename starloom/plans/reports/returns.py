@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import ratio, total
+from starloom.functions.numbers import ratio, total, try_decimal_comma
+from starloom.functions.text import fold_case_and_padding
 from starloom.plans.inputs import read_orders, read_returns
 from starloom.plans.warehouse.sales_lines import read_sales_lines
+from starloom.plans.warehouse.silver import exclude_returns
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +40,21 @@ def late_return_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("batch_id", "return_batch_id")
         .agg(F.count("*").alias("order_count"), F.sum("lines").alias("line_count"), *amounts)
     )
+
+
+def misspelled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders that stay loaded only because their return differs in case or padding.
+
+    A database that ignores case and trailing spaces would drop them, so they explain where its
+    totals and this warehouse's part ways.
+    """
+    orders, returns = read_orders(spark, data_dir), read_returns(spark, data_dir)
+    folded = fold_case_and_padding("order_id").alias("folded")
+    spellings = returns.groupBy("batch_id", folded).agg(F.min("order_id").alias("returned_as"))
+    delivered = orders.groupBy("batch_id", "order_id").agg(
+        F.count("*").alias("row_count"), total(try_decimal_comma("sales")).alias("sales")
+    )
+    kept = exclude_returns(delivered, returns).select("*", folded)
+    return kept.join(spellings, ["batch_id", "folded"]).select(
+        "batch_id", "order_id", "returned_as", "row_count", "sales"
+    )

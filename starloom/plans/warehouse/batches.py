@@ -75,6 +75,11 @@ def report_rejections(spark: SparkSession, root: str, rejections: Sequence[Rejec
         journal.append(asdict(rejection))
 
 
+def reported_rejections(spark: SparkSession, root: str) -> DataFrame:
+    schema = "batch_id bigint, stage string, rule string, violations bigint"
+    return Journal(spark, f"{root}/rejections").read(schema)
+
+
 def batch_ids_of(rows: DataFrame) -> list[int]:
     return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
 

@@ -85,9 +85,10 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Offer the present state to SQL: ``bronze_orders`` to ``gold_fact_sales``, ``run_log``."""
-        for table in self.tables:
-            layer, name = table.path.split("/")[-2:]
-            table.read().createOrReplaceTempView(f"{layer}_{name}")
+        layers = {"bronze": self.bronze.values(), "silver": [self.silver], "gold": self.gold.tables}
+        for layer, tables in layers.items():
+            for table in tables:
+                table.read().createOrReplaceTempView(f"{layer}_{table.name}")
         self.run_log().createOrReplaceTempView("run_log")
 
     def load_batch(

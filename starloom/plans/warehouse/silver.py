@@ -101,6 +101,8 @@ def silver_orders_load(spark: SparkSession, data_dir: str, root: str | None = No
     """Clean each new bronze batch into silver, and return the rows of every accepted batch."""
     root = job_root(spark, "silver", root)
     table = silver_table(spark, root)
-    orders, returns = (after_batch(r, table.version.load_id) for r in read_bronze(spark, data_dir))
-    report_rejections(spark, root, load_silver(table, orders, returns, batch_ids_of(orders)))
+    orders, returns = read_bronze(spark, data_dir)
+    new = batch_ids_of(after_batch(read_orders(spark, data_dir), table.version.load_id))
+    rejections = load_silver(table, of_batches(orders, new), of_batches(returns, new), new)
+    report_rejections(spark, root, rejections)
     return table.read_loads()

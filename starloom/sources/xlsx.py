@@ -10,6 +10,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -32,6 +33,13 @@ _DAMAGE = (
 _ROWS_PER_BATCH = 5_000
 
 
+class _Cell(NamedTuple):
+    column_no: int
+    text: str | None = None
+    number: float | None = None
+    date: datetime.date | None = None
+
+
 def column_number(letters: str) -> int:
     """1 for ``A``, 27 for ``AA``."""
     number = 0
@@ -51,7 +59,7 @@ def unpack(
     for batch in batches:
         for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
             try:
-                rows = list(_workbook_rows(content.as_py(), sheet, columns))
+                rows = list(_Workbook(content.as_py()).rows(sheet, columns))
             except _DAMAGE:
                 rows = [{"refusal": "cannot be opened"}]
             rows = rows or [{"refusal": "lacks the sheet"}]
@@ -62,87 +70,90 @@ def unpack(
     yield from pa.Table.from_pylist(pending, schema).to_batches()
 
 
-def _workbook_rows(
-    content: bytes, sheet: str | None, columns: Collection[int] | None
-) -> Iterator[dict]:
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    book = _links(archive, "")["officeDocument"]
-    links = _links(archive, book)
-
-    def elements(part: str | None, path: str) -> list[Element]:
-        return ElementTree.fromstring(archive.read(part)).findall(path) if part else []
-
-    texts = [_text(item) for item in elements(links.get("sharedStrings"), "{*}si")]
-    date_formats = _DATE_FORMAT_IDS | {
-        int(custom.attrib["numFmtId"])
-        for custom in elements(links.get("styles"), "{*}numFmts/{*}numFmt")
-        if re.search("[dy]|mmm", re.sub(_FORMAT_LITERALS, "", custom.attrib["formatCode"]).lower())
-    }
-    date_styles = {
-        str(index)
-        for index, style in enumerate(elements(links.get("styles"), "{*}cellXfs/{*}xf"))
-        if int(style.get("numFmtId", 0)) in date_formats
-    }
-    for sheet_no, entry in enumerate(elements(book, "{*}sheets/{*}sheet"), start=1):
-        attributes = {_local(name): value for name, value in entry.items()}
-        if sheet not in (None, attributes["name"]):
-            continue
-        place = {"sheet_no": sheet_no, "sheet_name": attributes["name"]}
-        header: list[tuple] = []
-        for row_no, row in _rows(archive, links[attributes["id"]]):
-            cells = list(_cells(row, texts, date_styles, columns))
-            if row_no == 1:
-                header = cells
-            elif cells:
-                yield {**place, "row_no": row_no, "cells": cells}
-        yield {**place, "row_no": 1, "cells": header}
-
-
-def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """The paths of the parts that ``part`` refers to, by the link's id and by its kind."""
-    folder, name = posixpath.split(part)
-    links = {}
-    listing = archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
-    for link in ElementTree.fromstring(listing):
-        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
-    return links
-
-
-def _rows(archive: zipfile.ZipFile, part: str) -> Iterator[tuple[int, Element]]:
-    row_no = 0
-    for _, element in ElementTree.iterparse(archive.open(part)):
-        if element.tag.endswith("}row"):
-            row_no = int(element.get("r", row_no + 1))
-            yield row_no, element
-            element.clear()
-
-
-def _cells(
-    row: Element, texts: list[str], date_styles: set[str], columns: Collection[int] | None
-) -> Iterator[tuple]:
-    """``(column_no, text, number, date)`` of each cell that holds one of the three."""
-    namespace = row.tag.removesuffix("row")
-    column_no = 0
-    for cell in row.findall(f"{namespace}c"):
-        column_no = column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
-        if columns is not None and column_no not in columns:
-            continue
-        kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-        if kind == "n" and stored:
-            number = float(stored)
-            if cell.get("s", "0") in date_styles and 1 <= number < _LAST_SERIAL + 1:
-                # The 1900 system counts a 29 February 1900 that never was.
-                days = int(number) + (number < 60)
-                yield column_no, None, None, _DAY_ZERO + datetime.timedelta(days)
-            else:
-                yield column_no, None, number, None
-        elif kind == "s" and stored:
-            yield column_no, texts[int(stored)], None, None
-        elif kind == "str" and stored is not None:
-            yield column_no, stored, None, None
-        elif kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
-            yield column_no, _text(inline), None, None
+class _Workbook:
+    """An opened xlsx archive, with the shared texts and the styles that its cells refer to."""
+
+    def __init__(self, content: bytes):
+        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        self._book = self._links_of("")["officeDocument"]
+        self._links = self._links_of(self._book)
+        shared_texts = self._elements(self._links.get("sharedStrings"), "{*}si")
+        self._texts = [_text(item) for item in shared_texts]
+        self._date_styles = self._find_date_styles()
+
+    def rows(self, sheet: str | None, columns: Collection[int] | None) -> Iterator[dict]:
+        """The rows with a value of one sheet or of all, and each sheet's row 1 in any case."""
+        for sheet_no, entry in enumerate(self._elements(self._book, "{*}sheets/{*}sheet"), start=1):
+            attributes = {_local(name): value for name, value in entry.items()}
+            if sheet not in (None, attributes["name"]):
+                continue
+            place = {"sheet_no": sheet_no, "sheet_name": attributes["name"]}
+            header: list[_Cell] = []
+            for row_no, row in self._row_elements(self._links[attributes["id"]]):
+                cells = list(self._cells(row, columns))
+                if row_no == 1:
+                    header = cells
+                elif cells:
+                    yield {**place, "row_no": row_no, "cells": cells}
+            yield {**place, "row_no": 1, "cells": header}
+
+    def _row_elements(self, part: str) -> Iterator[tuple[int, Element]]:
+        row_no = 0
+        for _, element in ElementTree.iterparse(self._archive.open(part)):
+            if element.tag.endswith("}row"):
+                row_no = int(element.get("r", row_no + 1))
+                yield row_no, element
+                element.clear()
+
+    def _cells(self, row: Element, columns: Collection[int] | None) -> Iterator[_Cell]:
+        namespace = row.tag.removesuffix("row")
+        column_no = 0
+        for cell in row.findall(f"{namespace}c"):
+            column_no = column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
+            if columns is not None and column_no not in columns:
+                continue
+            kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
+            if kind == "n" and stored:
+                day = _date(float(stored)) if cell.get("s", "0") in self._date_styles else None
+                yield _Cell(column_no, date=day) if day else _Cell(column_no, number=float(stored))
+            elif kind == "s" and stored:
+                yield _Cell(column_no, text=self._texts[int(stored)])
+            elif kind == "str" and stored is not None:
+                yield _Cell(column_no, text=stored)
+            elif kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
+                yield _Cell(column_no, text=_text(inline))
+
+    def _find_date_styles(self) -> set[str]:
+        styles = self._links.get("styles")
+        date_formats = set(_DATE_FORMAT_IDS)
+        for custom in self._elements(styles, "{*}numFmts/{*}numFmt"):
+            placeholders = re.sub(_FORMAT_LITERALS, "", custom.attrib["formatCode"])
+            if re.search("[dy]|mmm", placeholders.lower()):
+                date_formats.add(int(custom.attrib["numFmtId"]))
+        return {
+            str(index)
+            for index, style in enumerate(self._elements(styles, "{*}cellXfs/{*}xf"))
+            if int(style.get("numFmtId", 0)) in date_formats
+        }
+
+    def _links_of(self, part: str) -> dict[str, str]:
+        """The paths of the parts that ``part`` refers to, by the link's id and by its kind."""
+        folder, name = posixpath.split(part)
+        links = {}
+        for link in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "*"):
+            target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+            links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
+        return links
+
+    def _elements(self, part: str | None, path: str) -> list[Element]:
+        return ElementTree.fromstring(self._archive.read(part)).findall(path) if part else []
+
+
+def _date(serial: float) -> datetime.date | None:
+    """The day of a serial number in the 1900 system, which counts a 29 February 1900."""
+    if not 1 <= serial < _LAST_SERIAL + 1:
+        return None
+    return _DAY_ZERO + datetime.timedelta(days=int(serial) + (serial < 60))
 
 
 def _text(item: Element) -> str:

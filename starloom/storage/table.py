@@ -8,6 +8,7 @@ overwritten or deleted, and a table has one writer at a time.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -64,6 +65,10 @@ class Table:
         self._declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._versions = Journal(spark, f"{path}/versions")
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
     @property
     def version(self) -> Version:
         return Version(**(self._versions.last() or {"schema": self._declared.jsonValue()}))
@@ -161,6 +166,19 @@ class Table:
         draft = self._write(rows.selectExpr(*_casts(schema)), by)
         self._publish(draft.folders, schema=schema.jsonValue())
 
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded, rejected and unfinished writes, for whoever clears storage.
+
+        Ask while no load is running or waiting to be resumed: :meth:`read_loads` and drafts in
+        progress need these folders.
+        """
+        data, used = Folder(self.spark, f"{self.path}/data"), set(self.version.folders)
+        unused = []
+        for write in data.names("*"):
+            parts = [f"data/{write}/{part}" for part in data.names(f"{write}/{_PART}=*")]
+            unused += [name for name in parts or [f"data/{write}"] if name not in used]
+        return sorted(f"{self.path}/{name}" for name in unused)
+
     def _write(self, rows: DataFrame, by: ColumnOrName | None) -> Draft:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"

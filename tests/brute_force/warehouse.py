@@ -199,6 +199,15 @@ def _gold(tables):
     return gold
 
 
+def rejecting_stages(tables):
+    gold = Gold()
+    for batch_id, orders, returns in _batches(tables):
+        rows = _silver(orders, returns)
+        accepted = {name: gold.upsert(name, batch_id, rows or []) for name in DIMENSIONS}
+        accepted |= {"silver": rows is not None, "fact": gold.append(batch_id, rows or [])}
+        yield from ((batch_id, stage) for stage in accepted if not accepted[stage])
+
+
 def dim_city_upsert(tables):
     return _gold(tables).members["city"].values()
 

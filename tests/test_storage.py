@@ -46,6 +46,8 @@ def test_an_upsert_rewrites_only_the_parts_of_its_rows(spark, root):
         table.upsert(spark.createDataFrame(rows, table.schema), ["day", "id"], by="day")
     assert tuples(table.read()) == [(1, 1, "a"), (2, 1, "d"), (2, 2, "c"), (3, 1, "e")]
     assert [folder in table.version.folders for folder in sorted(before)] == [True, False]
+    abandoned = table.draft(table.read()).folders
+    assert table.unused_folders() == sorted(f"{root}/{name}" for name in [max(before), *abandoned])
 
 
 def test_a_second_writer_cannot_overwrite_a_record(spark, root):

@@ -6,6 +6,8 @@ import pytest
 
 from starloom.cli import main
 from starloom.operators.constraints import ConstraintError
+from starloom.plans.quality.intake import batch_rejections
+from starloom.plans.quality.integrity import audit_star
 from starloom.plans.warehouse import bronze, corrections, dimensions, facts, migration, silver
 from starloom.plans.warehouse.batches import Rejection, all_at_once, one_by_one
 from starloom.plans.warehouse.gold import Gold
@@ -266,6 +268,27 @@ def test_a_rebuild_replaces_the_star_unless_it_breaks_a_key(spark, root):
     assert gold.dimensions[CUSTOMER].read().count() == 2
 
 
+def test_the_audit_finds_damage_done_to_a_stored_star(spark, root):
+    gold = facts.maintain_star(*bronze_of(spark, FIRST), root)
+    assert main(["check", root]) == 0
+    customers = gold.dimensions[CUSTOMER]
+    customers.replace(customers.read().where("customer_id = 'C1'").replace("Zoë Bär", None))
+    gold.facts.append(gold.facts.read().where("order_id = 'O1'").replace(20210304, 20210230))
+    assert tuples(audit_star(gold).where("violations > 0")) == [
+        ("dim_customer", "missing customer_name", 1),
+        ("fact_sales", "repeated (order_id, product_id)", 1),
+        ("fact_sales", "repeated (sales_key)", 1),
+        ("fact_sales", "unknown customer_key", 1),
+        ("fact_sales", "unknown ship_date_key", 1),
+    ]
+
+
+def test_every_rejection_is_reported_with_its_stage(spark, tmp_path):
+    tables = made_up.odd_tables(seed=3)
+    reported = batch_rejections(spark, made_up.write_tables(tmp_path, tables))
+    assert set(tuples(reported, "batch_id", "stage")) == set(by_hand.rejecting_stages(tables))
+
+
 def test_a_migration_copies_rows_unchanged_and_leaves_refused_tables(spark, tmp_path, root):
     orders = [
         *[order_row(1, 1, "O1", city="Åre", postal_code=code) for code in ("1", "2")],
