@@ -3,25 +3,36 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from starloom.catalog import all_jobs, summary
 from starloom.plans.quality.integrity import audit_star
 from starloom.plans.warehouse.facts import OnExisting
+from starloom.plans.warehouse.progress import BatchOrderError
 from starloom.plans.warehouse.runner import Warehouse
 from starloom.plans.warehouse.silver import RowOrder
 from starloom.session import build_session
 from starloom.sources.folders import read_folder
 
 
+class UsageError(Exception):
+    """A command cannot be carried out as it was given."""
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, which is 1 if data broke a rule."""
+    """Run a command. Its exit status is 1 if data broke a rule, and 2 if it was misused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    return options.command(options)
+    try:
+        return options.command(options)
+    except (UsageError, BatchOrderError, AnalysisException) as error:
+        print(f"starloom: {error}", file=sys.stderr)
+        return 2
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
@@ -33,9 +44,9 @@ def _list_jobs(_: argparse.Namespace) -> int:
 def _run_job(options: argparse.Namespace) -> int:
     job = all_jobs().get(options.job)
     if job is None:
-        raise SystemExit(f"there is no job {options.job}; 'starloom jobs' lists them")
+        raise UsageError(f"there is no job {options.job}; 'starloom jobs' lists them")
     if options.root and "root" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} keeps no tables, so --root does not apply")
+        raise UsageError(f"{options.job} keeps no tables, so --root does not apply")
     stored = {"root": options.root} if options.root else {}
     _deliver(job(build_session(options.master), options.data_dir, **stored), options.output)
     return 0
@@ -45,10 +56,13 @@ def _load_batch(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     warehouse = Warehouse(spark, options.root, options.row_order, options.on_existing)
     paths = [path for path in (options.orders, options.returns) if path]
+    files = [read_folder(spark, path, null_if_not_utf8=True) for path in paths]
+    if not files[0].inputFiles():
+        raise UsageError(f"there are no files in {options.orders}")
     if options.large_files:
-        rejections = warehouse.load_large_batch(options.batch_id, *paths)
+        multiline = options.quoted_line_breaks
+        rejections = warehouse.load_large_batch(options.batch_id, *paths, multiline=multiline)
     else:
-        files = [read_folder(spark, path) for path in paths]
         rejections = warehouse.load_batch(options.batch_id, *files)
     warehouse.run_log().where(f"batch_id = {options.batch_id}").show()
     return 1 if rejections else 0
@@ -72,7 +86,7 @@ def _check(options: argparse.Namespace) -> int:
 def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(build_session(options.master), options.root)
     if not warehouse.gold.facts.exists():
-        raise SystemExit(f"there is no warehouse in {options.root}")
+        raise UsageError(f"there is no warehouse in {options.root}")
     return warehouse
 
 
@@ -104,6 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("orders", help="orders CSV file, or a folder of them")
     load.add_argument("returns", nargs="?", help="returns CSV file, or a folder of them")
     load.add_argument("--large-files", action="store_true", help="split each file among tasks")
+    load.add_argument(
+        "--quoted-line-breaks",
+        action="store_true",
+        help="allow them in large files too, which then take one task each",
+    )
     load.add_argument(
         "--row-order",
         choices=get_args(RowOrder),

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from starloom.storage import stage
 
+# Keeps the list of blocks short, and still cuts a billion rows into blocks of under a million.
+_MOST_BUCKETS = 2048
+
 
 class Keyed(NamedTuple):
     """Rows with their surrogate keys, and the greatest key handed out so far."""
@@ -36,7 +39,7 @@ def assign_keys(
     the data, and a task that is run again hands out the same keys. ``ascending_in`` names an
     integer column with few values, such as a batch id: a greater value gets greater keys.
     """
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_BUCKETS)
     blocks = rows.withColumns(
         {
             "_group": F.col(ascending_in) if ascending_in else F.lit(0),

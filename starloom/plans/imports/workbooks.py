@@ -60,7 +60,8 @@ def workbook_sheets_import(
     spark: SparkSession, data_dir: str, root: str | None = None, sheet: str | None = None
 ) -> DataFrame:
     """Import all sheets of all workbooks, or the one named ``sheet``, as a table of typed cells."""
-    return _import_cells(spark, data_dir, job_root(spark, "import", root), sheet).drop("name")
+    rows = _import_rows(spark, data_dir, job_root(spark, "import", root), sheet)
+    return sheet_cells(rows).drop("name")
 
 
 def workbook_sheet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def workbook_typed_tables(spark: SparkSession, data_dir: str, root: str | None =
     its table's columns and types, and its values as JSON.
     """
     root = job_root(spark, "import", root)
-    tables = typed_tables(_import_cells(spark, data_dir, root))
+    tables = typed_tables(_import_rows(spark, data_dir, root))
 
     def store(sheet_name: str, rows: DataFrame) -> DataFrame:
         table = Table(spark, f"{root}/sheets/{_folder_name(sheet_name)}", rows.schema)
@@ -93,11 +94,11 @@ def workbook_typed_tables(spark: SparkSession, data_dir: str, root: str | None =
     return union_all([spark.createDataFrame([], _LISTING_SCHEMA).limit(0), *listings])
 
 
-def _import_cells(
+def _import_rows(
     spark: SparkSession, data_dir: str, root: str, sheet: str | None = None
 ) -> DataFrame:
     decoded = read_excel_sheets(read_files(spark, data_dir, "workbook_files"), sheet)
-    return sheet_cells(decoded.store(f"{root}/sheet_rows").rows)
+    return decoded.store(f"{root}/sheet_rows").rows
 
 
 def _folder_name(sheet_name: str) -> str:

@@ -44,7 +44,9 @@ def cluster_customers(lines: DataFrame, clusters: int = 5) -> DataFrame:
     return k_means.fit(points).transform(points).drop("features")
 
 
-def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_clusters(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Put the customers into five clusters by how recently, how often and how much they buy."""
     fields = ["customer_id", "order_id", "order_date", "sales"]
-    return cluster_customers(read_sales_lines(spark, data_dir, *fields))
+    return cluster_customers(read_sales_lines(spark, data_dir, root, fields))

@@ -48,9 +48,12 @@ def forecast_sales(lines: DataFrame, test_months: int = 3) -> DataFrame:
     )
 
 
-def category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_forecast(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Forecast each category's sales of the latest three months, beside the actual figures."""
-    return forecast_sales(read_sales_lines(spark, data_dir, "category", "order_date", "sales"))
+    fields = ["category", "order_date", "sales"]
+    return forecast_sales(read_sales_lines(spark, data_dir, root, fields))
 
 
 def _seasonal_factors(history: dict[int, float]) -> list[float]:

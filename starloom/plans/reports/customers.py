@@ -9,12 +9,12 @@ from starloom.operators.numbering import running_total
 from starloom.plans.warehouse.sales_lines import read_sales_lines
 
 
-def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohorts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Follow customers by the month of their first order: how many buy again, and for how much.
 
     Both windows run over monthly sums, so the calendar bounds their size.
     """
-    lines = read_sales_lines(spark, data_dir, "customer_id", "order_date", "sales")
+    lines = read_sales_lines(spark, data_dir, root, ["customer_id", "order_date", "sales"])
     months = (
         lines.groupBy("customer_id", month_number("order_date").alias("month"))
         .agg(total("sales").alias("sales"))
@@ -35,9 +35,11 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_sales_concentration(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Rank all customers by lifetime sales, with the running share of all sales."""
-    lines = read_sales_lines(spark, data_dir, "customer_id", "order_id", "sales", "profit")
+    lines = read_sales_lines(spark, data_dir, root, ["customer_id", "order_id", "sales", "profit"])
     customers = lines.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         total("sales").alias("sales"),

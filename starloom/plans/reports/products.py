@@ -19,10 +19,12 @@ _MIN_BASKETS = 3
 _ONE_BASKET_IN = 2000
 
 
-def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, root: str | None = None, count: int = 10
+) -> DataFrame:
     """Rank the best-selling products of each year and category, as the products are now known."""
     fields = ["row_id", "order_id", *PRODUCT.columns, "order_date", "sales", "profit"]
-    lines = stage(read_sales_lines(spark, data_dir, *fields))
+    lines = stage(read_sales_lines(spark, data_dir, root, fields))
     yearly = lines.groupBy(F.year("order_date").alias("order_year"), "product_id").agg(
         total("sales").alias("sales"), total("profit").alias("profit")
     )
@@ -36,9 +38,9 @@ def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
     )
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Find all sets of two or more products that are often ordered together."""
-    lines = stage(read_sales_lines(spark, data_dir, *LINE_KEY).drop("batch_id"))
+    lines = stage(read_sales_lines(spark, data_dir, root, LINE_KEY).drop("batch_id"))
     baskets = lines.select("order_id").distinct().count()
     needed = max(_MIN_BASKETS, -(-baskets // _ONE_BASKET_IN))
     return frequent_itemsets(lines, "order_id", "product_id", needed).select(

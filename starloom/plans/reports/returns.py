@@ -24,10 +24,10 @@ def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("return_rate", ratio("returned_orders", "order_count"))
 
 
-def late_return_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_return_exposure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Measure the sales that stay loaded although their order was returned in a later batch."""
     amounts = [total("sales").alias("sales"), total("profit").alias("profit")]
-    lines = read_sales_lines(spark, data_dir, "order_id", "sales", "profit")
+    lines = read_sales_lines(spark, data_dir, root, ["order_id", "sales", "profit"])
     orders = lines.groupBy("order_id", "batch_id").agg(F.count("*").alias("lines"), *amounts)
     # A set holds a batch once, however often an order is returned in it.
     batches = F.collect_set("batch_id").alias("batches")

@@ -12,13 +12,13 @@ from starloom.plans.warehouse.sales_lines import read_sales_lines
 from starloom.storage import stage
 
 
-def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Report sales, profit and margin by year, region and category, with subtotals.
 
     ``depth`` counts the columns that a row is grouped by, which tells a null region from a total.
     """
     fields = ["order_id", "order_date", "customer_id", "region", "category", "sales", "profit"]
-    lines = read_sales_lines(spark, data_dir, *fields)
+    lines = read_sales_lines(spark, data_dir, root, fields)
     levels = ["order_year", "region", "category"]
     groups = rollup_with_distinct(
         lines.selectExpr("*", "year(order_date) AS order_year", "1L AS line_count"),
@@ -32,9 +32,9 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("depth", *levels, *counts, *amounts, margin)
 
 
-def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Lay each category's sales on every calendar day, with a 7-day sum and the year to date."""
-    lines = read_sales_lines(spark, data_dir, "category", "order_date", "sales")
+    lines = read_sales_lines(spark, data_dir, root, ["category", "order_date", "sales"])
     daily = stage(
         lines.groupBy("category", "order_date").agg(
             F.count("*").alias("line_count"), total("sales").alias("sales")
@@ -59,9 +59,9 @@ def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_order_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count the lines ordered and the lines shipped on every calendar day that sales span."""
-    lines = read_sales_lines(spark, data_dir, "order_date", "ship_date")
+    lines = read_sales_lines(spark, data_dir, root, ["order_date", "ship_date"])
     events = lines.selectExpr("stack(2, order_date, 1, ship_date, 0) AS (date, is_order)")
     daily = stage(
         events.groupBy("date").agg(
@@ -75,14 +75,15 @@ def daily_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*calendar.columns, "lines_ordered", "lines_shipped")
 
 
-def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_delays(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Measure the days from order to shipment per month and ship mode.
 
     Lines are first counted per delay. The calendar bounds the number of different delays, so the
     exact percentiles come from a small histogram however many lines a group has.
     """
     group = ["order_month", "ship_mode"]
-    delays = read_sales_lines(spark, data_dir, "order_date", "ship_date", "ship_mode").selectExpr(
+    fields = ["order_date", "ship_date", "ship_mode"]
+    delays = read_sales_lines(spark, data_dir, root, fields).selectExpr(
         "trunc(order_date, 'month') AS order_month",
         "ship_mode",
         "datediff(ship_date, order_date) AS delay",

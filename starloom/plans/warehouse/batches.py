@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import repeated_keys
-from starloom.storage import Journal
+from starloom.plans.inputs import read_bronze, read_orders
+from starloom.storage import Journal, Table
 
 log = logging.getLogger(__name__)
 
+# A task writes one file per batch of its pass, so longer passes would leave tiny files.
+_BATCHES_PER_PASS = 32
+
 
 @dataclass(frozen=True, order=True)
 class Rejection:
@@ -94,6 +98,15 @@ def after_batch(rows: DataFrame, batch_id: int | None) -> DataFrame:
     return rows if batch_id is None else rows.where(F.col("batch_id") > batch_id)
 
 
+def read_new_batches(
+    spark: SparkSession, data_dir: str, table: Table
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The orders, returns and ids of the batches after the last one that a table has taken."""
+    new = batch_ids_of(after_batch(read_orders(spark, data_dir), table.version.load_id))
+    orders, returns = read_bronze(spark, data_dir)
+    return of_batches(orders, new), of_batches(returns, new), new
+
+
 def in_groups(batch_ids: Iterable[int], size: int) -> list[list[int]]:
     ordered = sorted(batch_ids)
     return [ordered[start : start + size] for start in range(0, len(ordered), size)]
@@ -108,6 +121,6 @@ def one_by_one(batch_ids: Iterable[int]) -> list[list[int]]:
 
 
 def first_then_rest(batch_ids: Iterable[int]) -> list[list[int]]:
-    """The oldest batch alone, so that a table is usable early, and then the whole backlog."""
+    """The oldest batch alone, so that a table is usable early, and then the backlog in bulk."""
     ordered = sorted(batch_ids)
-    return [group for group in (ordered[:1], ordered[1:]) if group]
+    return one_by_one(ordered[:1]) + in_groups(ordered[1:], _BATCHES_PER_PASS)

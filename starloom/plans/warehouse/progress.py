@@ -18,6 +18,10 @@ _RUN_LOG_SCHEMA = """
 """
 
 
+class BatchOrderError(ValueError):
+    """A batch was offered out of turn, so nothing was loaded."""
+
+
 @dataclass
 class _OpenBatch:
     batch_id: int
@@ -44,10 +48,10 @@ class Progress:
             pending = sorted(set(pending) - set(batch_ids_of(self.run_log())))
         for batch_id in set(pending) - set(self._open):
             if self._is_past(batch_id) or batch_id < max(self._open, default=batch_id):
-                raise ValueError(f"batch {batch_id} cannot be loaded after a later batch")
+                raise BatchOrderError(f"batch {batch_id} cannot be loaded after a later batch")
         for batch_id in set(self._open) - set(pending):
             if pending and batch_id < pending[-1]:
-                raise ValueError(f"batch {batch_id} was interrupted and must be resumed first")
+                raise BatchOrderError(f"batch {batch_id} was interrupted and must be resumed first")
         return pending
 
     def waiting_for(self, step: str, batch_ids: Iterable[int]) -> list[int]:

@@ -103,8 +103,7 @@ class Warehouse:
             for kind, files in {"orders": orders, "returns": returns}.items()
             if files is not None
         )
-        self._run(decode_by_kind(deliveries), [[batch_id]])
-        return self.rejections(batch_id)
+        return self._run_batch(decode_by_kind(deliveries), batch_id)
 
     def load_large_batch(
         self, batch_id: int, orders: str, returns: str | None = None, multiline: bool = False
@@ -118,8 +117,7 @@ class Warehouse:
             kind: decode_large_files(self.spark, batch_id, kind, path, multiline)
             for kind, path in {"orders": orders, "returns": returns}.items()
         }
-        self._run(deliveries, [[batch_id]])
-        return self.rejections(batch_id)
+        return self._run_batch(deliveries, batch_id)
 
     def load(self, files: DataFrame, passes: Passes = first_then_rest) -> None:
         """Load every batch of a table of delivered files that has not ended yet.
@@ -127,7 +125,8 @@ class Warehouse:
         ``passes`` groups the batch ids. The batches of one pass share their Spark jobs and one
         rewrite of each dimension; the tables and the log are the same for every grouping.
         """
-        self._run(decode_by_kind(files), passes(batch_ids_of(files)))
+        for step, batch_ids in self.steps(decode_by_kind(files), passes(batch_ids_of(files))):
+            log.info("%s done for batches %s", step, batch_ids)
 
     def steps(
         self, deliveries: Mapping[str, Decoded], groups: Iterable[Sequence[int]]
@@ -158,9 +157,11 @@ class Warehouse:
         members = [*CUSTOMER.columns, *CITY.columns, *PRODUCT.attributes]
         return star.select(*LINE_KEY, "batch_id", *DATES, "ship_mode", *members, *MEASURES)
 
-    def _run(self, deliveries: Mapping[str, Decoded], groups: Iterable[Sequence[int]]) -> None:
-        for step, batch_ids in self.steps(deliveries, groups):
-            log.info("%s done for batches %s", step, batch_ids)
+    def _run_batch(self, deliveries: Mapping[str, Decoded], batch_id: int) -> list[Rejection]:
+        steps_taken = list(self.steps(deliveries, [[batch_id]]))
+        if not steps_taken:
+            log.warning("batch %d had been processed before, so these files were ignored", batch_id)
+        return self.rejections(batch_id)
 
     def _run_step(
         self, step: str, deliveries: Mapping[str, Decoded], batch_ids: list[int]

@@ -14,6 +14,7 @@ from starloom.functions.columns import fingerprint
 from starloom.operators.matching import from_least_key
 from starloom.operators.ranking import keep_winner
 from starloom.plans.inputs import ORDER_FIELDS, read_bronze, text_columns
+from starloom.plans.warehouse.batches import read_new_batches
 from starloom.plans.warehouse.conversion import convert
 from starloom.plans.warehouse.model import DELIVERED_LINE, LINE_KEY, SILVER_SCHEMA
 from starloom.plans.warehouse.silver import exclude_returns
@@ -49,7 +50,7 @@ class SalesLines:
         quarantine_schema = f"batch_id bigint, {text_columns(*ORDER_FIELDS, 'reason')}"
         self.quarantine = Table(spark, f"{root}/quarantine", quarantine_schema)
 
-    def load(self, orders: DataFrame, returns: DataFrame) -> None:
+    def load(self, orders: DataFrame, returns: DataFrame, **progress: int) -> None:
         """Append what whole batches add to either table. Loading them again adds nothing."""
         winners = _without_replays(_winners(orders, returns, ORDER_FIELDS))
         stored = from_least_key(self.lines.read(), orders, "order_id")
@@ -59,21 +60,31 @@ class SalesLines:
         if bad.folders:
             rows = _as_delivered(bad.read(), orders)
             self.quarantine.append(rows.subtract(self.quarantine.read()))
-        self.lines.append(good)
-
-
-def read_sales_lines(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """Some fields of the clean lines of a data folder's whole history, for reports and models."""
-    return clean_lines(*read_bronze(spark, data_dir), fields)
+        self.lines.append(good, **progress)
 
 
 def sales_lines_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load all batches tolerantly, and return the stored sales lines."""
+    """Load every new batch tolerantly, and return the stored sales lines."""
     store = SalesLines(spark, job_root(spark, "sales-lines", root))
-    store.load(*read_bronze(spark, data_dir))
+    orders, returns, batch_ids = read_new_batches(spark, data_dir, store.lines)
+    if batch_ids:
+        store.load(orders, returns, load_id=batch_ids[-1])
     return store.lines.read()
 
 
+def read_sales_lines(
+    spark: SparkSession, data_dir: str, root: str | None, fields: Sequence[str]
+) -> DataFrame:
+    """``batch_id`` and some ``fields`` of all clean lines, for reports and models.
+
+    Reports that share a ``root`` clean each batch once and then read only their own columns.
+    Without one, the whole history is cleaned on the way and nothing is stored.
+    """
+    if root is None:
+        return clean_lines(*read_bronze(spark, data_dir), fields)
+    return sales_lines_load(spark, data_dir, root).select("batch_id", *fields)
+
+
 def _winners(orders: DataFrame, returns: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The top row of each unreturned line of each batch, with a ``reason`` if it is no good."""
     carried = dict.fromkeys([*DELIVERED_LINE, "row_text", "fingerprint", "fault", *fields])

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.constraints import repeated_rule
 from starloom.operators.execution import for_skewed_join
 from starloom.operators.ranking import keep_top_and_rival, keep_top_ranked
-from starloom.plans.inputs import ORDER_FIELDS, read_bronze, read_orders, read_returns
+from starloom.plans.inputs import ORDER_FIELDS, read_orders, read_returns
 from starloom.plans.warehouse.batches import (
     Checked,
     Rejection,
-    after_batch,
-    batch_ids_of,
     judge_batches,
     not_rejected,
     of_batches,
+    read_new_batches,
     report_rejections,
 )
 from starloom.plans.warehouse.conversion import convert
@@ -101,8 +100,6 @@ def silver_orders_load(spark: SparkSession, data_dir: str, root: str | None = No
     """Clean each new bronze batch into silver, and return the rows of every accepted batch."""
     root = job_root(spark, "silver", root)
     table = silver_table(spark, root)
-    orders, returns = read_bronze(spark, data_dir)
-    new = batch_ids_of(after_batch(read_orders(spark, data_dir), table.version.load_id))
-    rejections = load_silver(table, of_batches(orders, new), of_batches(returns, new), new)
-    report_rejections(spark, root, rejections)
+    orders, returns, batch_ids = read_new_batches(spark, data_dir, table)
+    report_rejections(spark, root, load_silver(table, orders, returns, batch_ids))
     return table.read_loads()

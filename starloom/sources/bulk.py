@@ -53,7 +53,8 @@ def decode_quoted_csv(
 ) -> Decoded:
     """As :func:`read_quoted_csv`, but each bad record becomes a refusal under its ``file_id``.
 
-    A record is bad if it has another number of fields, or one of over ``limit`` characters.
+    A record is bad if it has another number of fields, one of over ``limit`` characters, or the
+    replacement character, which is all that Spark leaves of bytes that are not UTF-8.
     """
     reader = spark.read.options(
         **QUOTED, **_WHOLE_RECORDS, multiLine=multiline, columnNameOfCorruptRecord="_unfit"
@@ -62,6 +63,7 @@ def decode_quoted_csv(
     faults = {
         "wrong_width": F.isnotnull("_unfit"),
         "too_long": any_of(is_longer_than(name, limit) for name in columns),
+        "not UTF-8": F.concat_ws("", *columns).contains("\N{REPLACEMENT CHARACTER}"),
     }
     file_id = F.xxhash64("_metadata.file_path").alias("file_id")
     judged = records.select(file_id, *columns, first_label(faults).alias("refusal"))

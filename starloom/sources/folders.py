@@ -7,16 +7,25 @@ from starloom.storage import stage
 
 
 def read_folder(
-    spark: SparkSession, path: str, pattern: str = "*", encoding: str | None = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    pattern: str = "*",
+    encoding: str | None = "UTF-8",
+    null_if_not_utf8: bool = False,
 ) -> DataFrame:
     """A folder as a table of files: ``(file_id, file_name, content)``.
 
-    ``file_id`` is a hash of the file's path. With ``encoding=None`` the content stays binary.
-    A file becomes one value and so must be under 2 GB; for larger ones see :func:`read_pieces`
-    and :mod:`starloom.sources.bulk`.
+    ``file_id`` is a hash of the file's path. With ``encoding=None`` the content stays binary. A
+    file in another encoding fails the job, unless ``null_if_not_utf8`` leaves it to a CSV or JSON
+    reader to refuse. A file becomes one value and so must be under 2 GB; for larger ones see
+    :func:`read_pieces` and :mod:`starloom.sources.bulk`.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    content = F.decode("content", encoding) if encoding else F.col("content")
+    content = F.col("content")
+    if null_if_not_utf8:
+        content = F.try_validate_utf8(content.cast("string"))
+    elif encoding:
+        content = F.decode(content, encoding)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_name"),

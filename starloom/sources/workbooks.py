@@ -25,7 +25,10 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 _ROW_SCHEMA = """
     file_id bigint, sheet_no int, sheet_name string, row_no int,
-    cells array<struct<column_no: int, text_value: string, number_value: double, date_value: date>>,
+    cells array<struct<
+        column_no: int, text_value: string, number_value: double, date_value: date,
+        header: string, header_repeats: boolean
+    >>,
     refusal string
 """
 _COLUMN_RANGE = re.compile(r"\s*([A-Za-z]{1,3})(?::([A-Za-z]{1,3}))?\s*")
@@ -75,28 +78,12 @@ def sheet_cells(rows: DataFrame) -> DataFrame:
     """One row per data cell, with the text of its column's ``header`` and a ``name`` for it.
 
     The name is the header, extended by the column's number if that is missing or repeated.
-    ``rows`` is read twice, so pass stored rows rather than unpack the files again.
     """
-    sheet = ["file_id", "sheet_name"]
-    header_cells = rows.where("row_no = 1").select(*sheet, "cells", F.inline("cells"))
-    headers = header_cells.selectExpr(
-        *sheet,
-        "column_no",
-        "text_value AS header",
-        "exists(cells, c -> c.text_value = text_value AND c.column_no < column_no) AS repeated",
-    )
-    cells = rows.where("row_no > 1").select(*sheet, "row_no", F.inline("cells"))
-    numbered = "concat(coalesce(nullif(header, ''), 'column'), '_', column_no)"
-    return cells.join(headers, [*sheet, "column_no"], "left").selectExpr(
-        *sheet,
-        "row_no",
-        "column_no",
-        "header",
-        f"if(header != '' AND repeated IS NOT TRUE, header, {numbered}) AS name",
-        "text_value",
-        "number_value",
-        "date_value",
-    )
+    place = ["file_id", "sheet_name", "row_no"]
+    cells = rows.where("row_no > 1").select(*place, F.explode("cells").alias("cell"))
+    values = [f"cell.{kind}_value" for kind in ("text", "number", "date")]
+    name = _column_name(F.col("cell")).alias("name")
+    return cells.select(*place, "cell.column_no", "cell.header", name, *values)
 
 
 def sheet_row_counts(rows: DataFrame) -> DataFrame:
@@ -122,36 +109,51 @@ def column_types(cells: DataFrame) -> DataFrame:
     )
 
 
-def typed_tables(cells: DataFrame) -> dict[str, DataFrame]:
+def typed_tables(rows: DataFrame) -> dict[str, DataFrame]:
     """One table per sheet name: ``file_id``, ``row_no`` and a typed column per header.
 
     Columns are matched across files by name. A column of mixed kinds becomes text, so no cell is
-    lost. Only the schemas are collected, and each table reads just its own sheet's cells.
+    lost. Only the schemas are collected, and each table reads just its own sheet's rows.
     """
-    cells = stage(cells.withColumn("sheet_key", F.xxhash64("sheet_name")), by="sheet_key")
+    rows = rows.where("row_no > 1").withColumns(
+        {"sheet_key": F.xxhash64("sheet_name"), "names": F.transform("cells", _column_name)}
+    )
+    rows = stage(rows, by="sheet_key")
     schemas = defaultdict(list)
-    for column in sorted(column_types(cells).collect(), key=lambda c: (c.column_no, c.name)):
+    for column in column_types(sheet_cells(rows)).collect():
         schemas[column.sheet_name].append(column)
 
-    value_as = {
-        "date": F.col("date_value"),
-        "bigint": try_exact_int("number_value"),
-        "double": F.col("number_value"),
-    }
-    value_as["string"] = F.coalesce("text_value", *[v.cast("string") for v in value_as.values()])
     tables = {}
     for sheet_name, columns in sorted(schemas.items()):
+        columns.sort(key=lambda column: (column.column_no, column.name))
         names = _distinct_names([column.name for column in columns], taken=["file_id", "row_no"])
-        values = [
-            F.max(F.when(F.col("name") == column.name, value_as[column.data_type])).alias(name)
-            for column, name in zip(columns, names)
-        ]
+        values = [_value_under(column.name, column.data_type) for column in columns]
         in_folder = F.col("sheet_key") == F.xxhash64(F.lit(sheet_name))
-        of_sheet = cells.where(in_folder & (F.col("sheet_name") == sheet_name))
-        tables[sheet_name] = of_sheet.groupBy("file_id", "row_no").agg(*values)
+        of_sheet = rows.where(in_folder & (F.col("sheet_name") == sheet_name))
+        tables[sheet_name] = of_sheet.select(
+            "file_id", "row_no", *[value.alias(name) for value, name in zip(values, names)]
+        )
     return tables
 
 
+def _column_name(cell: Column) -> Column:
+    header = F.when(cell["header"] != "", cell["header"])
+    numbered = F.concat_ws("_", F.coalesce(header, F.lit("column")), cell["column_no"])
+    return F.coalesce(F.when(~cell["header_repeats"], header), numbered)
+
+
+def _value_under(name: str, data_type: str) -> Column:
+    cell = F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+    values = {
+        "date": cell["date_value"],
+        "bigint": try_exact_int(cell["number_value"]),
+        "double": cell["number_value"],
+    }
+    if data_type in values:
+        return values[data_type]
+    return F.coalesce(cell["text_value"], *[value.cast("string") for value in values.values()])
+
+
 def _distinct_names(names: Sequence[str], taken: Sequence[str]) -> list[str]:
     """The names, extended where Spark, which ignores case, would take two for the same."""
     seen, distinct = set(taken), []

@@ -87,15 +87,14 @@ class _Workbook:
             attributes = {_local(name): value for name, value in entry.items()}
             if sheet not in (None, attributes["name"]):
                 continue
+            elements = self._row_elements(self._links[attributes["id"]])
+            rows = {1: []} | {row_no: list(self._cells(row, columns)) for row_no, row in elements}
+            headers = _headers(rows[1])
             place = {"sheet_no": sheet_no, "sheet_name": attributes["name"]}
-            header: list[_Cell] = []
-            for row_no, row in self._row_elements(self._links[attributes["id"]]):
-                cells = list(self._cells(row, columns))
-                if row_no == 1:
-                    header = cells
-                elif cells:
-                    yield {**place, "row_no": row_no, "cells": cells}
-            yield {**place, "row_no": 1, "cells": header}
+            for row_no, cells in rows.items():
+                if cells or row_no == 1:
+                    labelled = [cell + headers.get(cell.column_no, (None, False)) for cell in cells]
+                    yield {**place, "row_no": row_no, "cells": labelled}
 
     def _row_elements(self, part: str) -> Iterator[tuple[int, Element]]:
         row_no = 0
@@ -149,6 +148,12 @@ class _Workbook:
         return ElementTree.fromstring(self._archive.read(part)).findall(path) if part else []
 
 
+def _headers(first_row: list[_Cell]) -> dict[int, tuple[str | None, bool]]:
+    """Per column, its text in row 1 and whether an earlier column has the same."""
+    first_with = {cell.text: cell.column_no for cell in reversed(first_row)}
+    return {c.column_no: (c.text, first_with[c.text] != c.column_no) for c in first_row}
+
+
 def _date(serial: float) -> datetime.date | None:
     """The day of a serial number in the 1900 system, which counts a 29 February 1900."""
     if not 1 <= serial < _LAST_SERIAL + 1:

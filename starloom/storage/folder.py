@@ -4,11 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = "*?[]{}"
+
 
 class Folder:
     """A folder on the file system that its path names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if set(path) & set(_PATTERN_CHARACTERS):
+            raise ValueError(f"Spark would read {path} as a pattern; avoid {_PATTERN_CHARACTERS}")
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -170,7 +170,7 @@ def test_typed_tables_match_columns_by_name_and_lose_no_cell(spark):
     first = {"S": [["No", "Day", "Sum", "Mixed", "no", "No"], [1, DAY, 2, 5, "a", "b", "c"]]}
     second = {"S": [["Mixed", "Sum", "No"], ["n/a", 2.5, 2]], "T": [["row_no"], [DAY]]}
     files = frame(spark, "workbook_files", made_up.files(map(made_up.workbook, [first, second])))
-    tables = typed_tables(sheet_cells(read_excel_sheets(files).rows))
+    tables = typed_tables(read_excel_sheets(files).rows)
     assert dicts(tables["T"]) == [{"file_id": 2, "row_no": 2, "row_no_": DAY}]
     names = ["No", "Day", "Sum", "Mixed", "no_", "No_6", "column_7"]
     assert [dict(tables["S"].dtypes)[name] for name in names[:3]] == ["bigint", "date", "double"]

@@ -8,6 +8,7 @@ from starloom.cli import main
 from starloom.operators.constraints import ConstraintError
 from starloom.plans.quality.intake import batch_rejections
 from starloom.plans.quality.integrity import audit_star
+from starloom.plans.reports.sales import shipping_delays
 from starloom.plans.warehouse import bronze, corrections, dimensions, facts, migration, silver
 from starloom.plans.warehouse.batches import Rejection, all_at_once, one_by_one
 from starloom.plans.warehouse.gold import Gold
@@ -142,8 +143,22 @@ def test_the_command_line_loads_csv_files(spark, tmp_path, root, capsys):
     query, output = "SELECT order_id FROM gold_fact_sales WHERE batch_id = 5", str(tmp_path / "out")
     assert main(["sql", root, query, "--output", output]) == 0
     assert tuples(spark.read.parquet(output)) == [("O7",)]
-    with pytest.raises(SystemExit, match="no warehouse"):
-        main(["sql", output, query])
+
+
+def test_the_command_line_turns_away_what_it_cannot_load(spark, tmp_path, root, capsys, caplog):
+    latin, empty = tmp_path / "latin.csv", tmp_path / "empty"
+    latin.write_text(orders_csv(SECOND), encoding="latin-1")
+    empty.mkdir()
+    assert main(["check", root]) == 2
+    assert main(["load-batch", root, "1", str(empty)]) == 2
+    assert main(["load-batch", root, "1", str(latin)]) == 1
+    assert main(["load-batch", root, "2", str(latin), "--large-files"]) == 1
+    assert main(["load-batch", root, "2", str(latin)]) == 1
+    assert main(["load-batch", root, "0", str(latin)]) == 2
+    assert tuples(Warehouse(spark, root).run_log(), "outcome") == [("bronze",), ("bronze",)]
+    messages = capsys.readouterr().err + caplog.text
+    for message in ("no warehouse", "no files", "not UTF-8", "were ignored", "after a later batch"):
+        assert message in messages
 
 
 def test_bronze_reloads_replace_and_plain_loads_append(spark, tmp_path, root):
@@ -207,6 +222,7 @@ def test_a_rejected_batch_does_not_make_a_later_one_a_replay(spark, root):
         dimensions.dim_product_upsert,
         facts.sales_with_customer,
         corrections.sales_corrections_merge,
+        shipping_delays,
     ],
 )
 def test_a_job_carries_on_from_its_stored_tables(spark, tmp_path, root, job):
