@@ -33,17 +33,17 @@ def for_skewed_join(lookup: DataFrame) -> DataFrame:
     return lookup.selectExpr("inline(array(struct(*)))")
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Use more cores for costly per-row work on a table that has only a few splits.
 
-    Such a table is so small that neither the shuffle nor a dominant key matters. A larger one is
-    left alone, as is a stream.
+    Such a table is so small that the shuffle costs next to nothing. A larger one is left alone,
+    as is a stream.
     """
     if scan.isStreaming:
         return scan
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS)
     has_few_splits = scan.select().rdd.getNumPartitions() * 2 <= tasks
-    return scan.repartition(tasks, *keys) if has_few_splits else scan
+    return scan.repartition(tasks, unique_key) if has_few_splits else scan
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -8,13 +8,7 @@ from starloom.functions.text import fold_case_and_padding
 from starloom.operators import constraints
 from starloom.operators.profiling import profile_text, value_counts
 from starloom.operators.reshape import union_all
-from starloom.plans.inputs import (
-    ORDER_FIELDS,
-    RETURN_FIELDS,
-    read_bronze,
-    read_orders,
-    read_returns,
-)
+from starloom.plans.inputs import ORDER_FIELDS, RETURN_FIELDS, read_bronze, read_orders
 from starloom.plans.warehouse.model import LINE_KEY, PARSERS
 from starloom.plans.warehouse.silver import exclude_returns
 
@@ -34,7 +28,7 @@ def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order and returns fields that exceed the warehouse's 255 characters."""
-    orders, returns = read_orders(spark, data_dir), read_returns(spark, data_dir)
+    orders, returns = read_bronze(spark, data_dir)
     tables = {"order_rows": (orders, ORDER_FIELDS), "return_rows": (returns, RETURN_FIELDS)}
     place = ["table_name", "batch_id", "order_id"]
     return union_all(
@@ -66,7 +60,7 @@ def text_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The warehouse keeps them apart, while a case-insensitive database would merge them.
     """
-    rows = union_all([read_orders(spark, data_dir), read_returns(spark, data_dir)])
+    rows = union_all(read_bronze(spark, data_dir))
     spellings = value_counts(rows, _KEYS_AND_NAMES).where("value IS NOT NULL")
     most_rows_first = F.struct(F.negative("row_count").alias("rarity"), "value")
     groups = spellings.groupBy("column_name", fold_case_and_padding("value").alias("folded")).agg(

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import ratio, total, try_decimal_comma
 from starloom.functions.text import fold_case_and_padding
-from starloom.plans.inputs import read_orders, read_returns
+from starloom.plans.inputs import read_bronze, read_returns
 from starloom.plans.warehouse.sales_lines import read_sales_lines
 from starloom.plans.warehouse.silver import exclude_returns
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of returned orders per product group, from the rows that silver discards."""
-    orders, returns = read_orders(spark, data_dir), read_returns(spark, data_dir)
+    orders, returns = read_bronze(spark, data_dir)
     group = ["category", "sub_category"]
     in_group = orders.where("order_id IS NOT NULL").select(*group, "order_id").distinct()
     returned = returns.selectExpr("order_id", "true AS returned").distinct()
@@ -48,7 +48,7 @@ def misspelled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     A database that ignores case and trailing spaces would drop them, so they explain where its
     totals and this warehouse's part ways.
     """
-    orders, returns = read_orders(spark, data_dir), read_returns(spark, data_dir)
+    orders, returns = read_bronze(spark, data_dir)
     folded = fold_case_and_padding("order_id").alias("folded")
     spellings = returns.groupBy("batch_id", folded).agg(F.min("order_id").alias("returned_as"))
     delivered = orders.groupBy("batch_id", "order_id").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import repeated_keys
-from starloom.plans.inputs import read_bronze, read_orders
+from starloom.plans.inputs import read_bronze
 from starloom.storage import Journal, Table
 
 log = logging.getLogger(__name__)
@@ -102,8 +102,8 @@ def read_new_batches(
     spark: SparkSession, data_dir: str, table: Table
 ) -> tuple[DataFrame, DataFrame, list[int]]:
     """The orders, returns and ids of the batches after the last one that a table has taken."""
-    new = batch_ids_of(after_batch(read_orders(spark, data_dir), table.version.load_id))
     orders, returns = read_bronze(spark, data_dir)
+    new = batch_ids_of(after_batch(orders, table.version.load_id))
     return of_batches(orders, new), of_batches(returns, new), new
 
 

@@ -86,9 +86,9 @@ def maintain_star(orders: DataFrame, returns: DataFrame, root: str | None = None
     gold = Gold(spark, root)
     orders = after_batch(orders, gold.facts.version.load_id)
     silver, _ = concurrently(spark, [partial(clean_history, orders, returns), gold.create])
-    rejections = silver.rejections + load_dimensions(gold, silver.rows, silver.batch_ids)
-    rejections += load_fact(gold, silver.rows, silver.batch_ids)
-    report_rejections(spark, root, rejections)
+    report_rejections(spark, root, silver.rejections)
+    report_rejections(spark, root, load_dimensions(gold, silver.rows, silver.batch_ids))
+    report_rejections(spark, root, load_fact(gold, silver.rows, silver.batch_ids))
     return gold
 
 

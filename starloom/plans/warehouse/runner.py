@@ -50,9 +50,9 @@ class Warehouse:
     Batches go in ascending order through six stages: bronze, silver, city, customer, product and
     fact. A batch stops at the first stage that rejects it; earlier stages stay applied.
 
-    An instance keeps no state of its own, so a new one carries on wherever another stopped. A
-    step that published a table but could not record that is simply run again, because each table
-    knows the last batch it took.
+    All progress is on storage, so a new instance carries on wherever another stopped. A step that
+    published a table but could not record that is simply run again, because each table knows the
+    last batch it took.
 
     ``row_order`` says how the row ids of a re-sent line rank, and ``on_existing`` whether a line
     that the fact already has rejects its batch or is skipped.

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Checking a row costs far more than opening a file, so even a few megabytes are worth dividing.
+    "spark.sql.files.openCostInBytes": "512k",
     # A load runs the same plans for batch after batch; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the planning of wide tables.

@@ -119,6 +119,15 @@ def read_csv_rows(
     return wanted.select("file_name", "line_no", "fields.*")
 
 
+def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Files that each hold a JSON array of objects, which stay nested. A bad file fails the job.
+
+    Without a ``schema``, one is inferred from all files, with its fields in alphabetical order.
+    An array cannot be split, so this takes one task per file.
+    """
+    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+
+
 def head_rows(rows: DataFrame, count: int) -> DataFrame:
     """The first rows of a DataFrame read from files, by file name and then in source order."""
     return _with_place(rows).orderBy("file_name", "place").limit(count).drop("file_name", "place")

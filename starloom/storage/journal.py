@@ -9,18 +9,22 @@ from starloom.storage.folder import Folder
 
 
 class Journal:
-    """A numbered sequence of small JSON records, one file each, with a single writer."""
+    """A numbered sequence of small JSON records, one file each, with a single writer.
+
+    Appending fails if someone else has appended since this journal was opened.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._known: dict[int, dict] = {}
+        self._next_number = self._folder.count("*.json") + 1
 
     def append(self, record: dict) -> None:
-        number = self._folder.count("*.json") + 1
         text = json.dumps(record)
-        self._folder.create_text(_file_name(number), text + "\n")
-        self._known[number] = json.loads(text)
+        self._folder.create_text(_file_name(self._next_number), text + "\n")
+        self._known[self._next_number] = json.loads(text)
+        self._next_number += 1
 
     def newest_first(self) -> Iterator[dict]:
         """The records from last to first, each read only when it is reached."""

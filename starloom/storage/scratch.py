@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.storage.folder import Folder
+from starloom.storage.parquet import write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +32,7 @@ def stage(rows: DataFrame, by: str | None = None) -> DataFrame:
     holds more than one value of the column ``by``.
     """
     path = job_root(rows.sparkSession, "stage")
-    rows.write.parquet(path, mode="append", partitionBy=by)
+    write_parquet(rows, path, by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

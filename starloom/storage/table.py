@@ -3,7 +3,7 @@
 Plain Parquet has no transactions: a failed overwrite loses the table, and a failed append can
 leave half a batch. So rows are first written to a new folder that no reader knows, a *draft*.
 Publishing it is the creation of one small file that lists the table's folders. Nothing is ever
-overwritten or deleted, and a table has one writer at a time.
+overwritten or deleted. Of two writers that have a table open, the second to publish fails.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from starloom.functions.columns import ColumnOrName, as_column, quoted
 from starloom.storage.folder import Folder
 from starloom.storage.journal import Journal
+from starloom.storage.parquet import write_parquet
 
 _PART = "part"
 
@@ -183,9 +184,9 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         if by is None:
-            rows.write.parquet(path)
+            write_parquet(rows, path)
             return Draft(self, rows.schema, [folder])
-        rows.withColumn(_PART, as_column(by)).write.partitionBy(_PART).parquet(path)
+        write_parquet(rows.withColumn(_PART, as_column(by)), path, by=_PART)
         names = Folder(self.spark, path).names(f"{_PART}=*")
         return Draft(self, rows.schema, [f"{folder}/{name}" for name in names])
 

@@ -130,6 +130,13 @@ def test_source_order_holds_across_the_splits_of_a_file(tiny_splits, folder):
     assert [tuple(row) for row in head] == [("a", str(99 - n)) for n in range(1, 26)]
 
 
+def test_json_needs_no_schema_but_must_be_whole(spark, folder):
+    rows = bulk.read_json(spark, folder('[{"a": {"b": 1}},\n {"c": ["x"]}]', "[]"))
+    assert dicts(rows) == [{"a": {"b": 1}, "c": None}, {"a": None, "c": ["x"]}]
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        bulk.read_json(spark, folder('[{"c": 1}, {"c"'), "c bigint").collect()
+
+
 def test_the_preview_window_can_be_moved(spark, tmp_path):
     files = made_up.files(["exported today\n\nNome;Regione\na\nb\nc\n"])
     data = made_up.write_tables(tmp_path, {"customer_files": files})

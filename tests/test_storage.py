@@ -50,6 +50,19 @@ def test_an_upsert_rewrites_only_the_parts_of_its_rows(spark, root):
     assert table.unused_folders() == sorted(f"{root}/{name}" for name in [max(before), *abandoned])
 
 
+def test_two_writers_cannot_both_append(spark, root):
+    first, second = (Table(spark, root, "id bigint") for _ in range(2))
+    first.append(spark.range(1))
+    with pytest.raises(FileExistsError, match="written by someone else"):
+        second.append(spark.range(1))
+    assert tuples(second.read()) == [(0,)]
+
+
+def test_a_path_that_spark_would_take_for_a_pattern_is_refused(spark, root):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Table(spark, f"{root}/[old]", "id bigint")
+
+
 def test_a_second_writer_cannot_overwrite_a_record(spark, root):
     folder = Folder(spark, root)
     folder.create_text("1.json", "first")
