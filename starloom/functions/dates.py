@@ -25,6 +25,7 @@ def try_day_first(text: ColumnOrName) -> Column:
 
 
 def parse_day_first(text: ColumnOrName) -> Column:
+    """As :func:`try_day_first`, but unreadable text fails the job."""
     return or_fail(text, try_day_first(text), "a day-first date")
 
 

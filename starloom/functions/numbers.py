@@ -22,6 +22,7 @@ def try_int(text: ColumnOrName) -> Column:
 
 
 def parse_int(text: ColumnOrName) -> Column:
+    """As :func:`try_int`, but unreadable text fails the job."""
     return or_fail(text, try_int(text), "a whole number")
 
 
@@ -35,6 +36,7 @@ def try_decimal_comma(text: ColumnOrName, data_type: str = AMOUNT) -> Column:
 
 
 def parse_decimal_comma(text: ColumnOrName, data_type: str = AMOUNT) -> Column:
+    """As :func:`try_decimal_comma`, but unreadable text fails the job."""
     return or_fail(text, try_decimal_comma(text, data_type), "a decimal")
 
 

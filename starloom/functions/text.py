@@ -24,6 +24,7 @@ def is_longer_than(text: ColumnOrName, limit: int) -> Column:
 
 
 def has_non_ascii(text: ColumnOrName) -> Column:
+    """Whether a character is above U+007F, which in UTF-8 takes more than one byte."""
     return F.octet_length(text) > F.length(text)
 
 

@@ -15,6 +15,7 @@ from starloom.functions.dates import try_instant
 
 
 def is_json_object(value: ColumnOrName, *keys: str) -> Column:
+    """Whether the value, or the one under a path of keys, is an object."""
     return F.isnotnull(_get(value, keys, "struct<>"))
 
 

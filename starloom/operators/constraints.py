@@ -55,6 +55,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -
 
 
 def repeated_rule(key: Sequence[str]) -> str:
+    """The name under which a broken unique key is reported."""
     return f"repeated ({', '.join(key)})"
 
 
@@ -77,6 +78,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, row_count)`` of every key. Null groups with null."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 

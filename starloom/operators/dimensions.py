@@ -33,6 +33,7 @@ class Dimension:
 
     @property
     def key(self) -> str:
+        """The name of the surrogate key."""
         return f"{self.name}_key"
 
     @property
@@ -46,6 +47,7 @@ class Dimension:
 
     @property
     def schema(self) -> str:
+        """The stored table, with the batches that inserted and last changed each member."""
         texts = ", ".join(f"{name} string" for name in self.columns)
         return f"{self.key} bigint, {texts}, first_batch_id bigint, changed_batch_id bigint"
 

@@ -35,6 +35,7 @@ def decode_json_customers(files: DataFrame) -> Decoded:
 
 
 def read_json_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers of all readable JSON files, for other jobs; nothing is stored."""
     return decode_json_customers(read_files(spark, data_dir, "json_files")).rows
 
 

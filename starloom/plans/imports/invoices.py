@@ -58,6 +58,7 @@ def decode_invoice_files(files: DataFrame) -> Decoded:
 
 
 def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices of all accepted files, for other jobs; nothing is stored."""
     return decode_invoice_files(read_files(spark, data_dir, "invoice_files")).rows
 
 

@@ -12,12 +12,12 @@ from starloom.operators.execution import concurrently
 from starloom.operators.reshape import union_all
 from starloom.plans.inputs import read_files
 from starloom.sources.decoded import Decoded
+from starloom.sources.sheet_tables import typed_tables
 from starloom.sources.workbooks import (
     read_excel_sheet,
     read_excel_sheets,
     sheet_cells,
     sheet_row_counts,
-    typed_tables,
 )
 from starloom.storage import Table, job_root
 

@@ -60,6 +60,7 @@ _MICRO_BATCH_BYTES = 2**39
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the :data:`RAW_SCHEMAS`. Declaring its columns spares a job that would infer them."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -103,4 +104,5 @@ def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The bronze histories of orders and of returns."""
     return read_orders(spark, data_dir), read_returns(spark, data_dir)

@@ -11,6 +11,8 @@ from starloom.storage import stage
 _YEAR = 12
 # With less history than this, a season cannot be told from a trend, and neither is fitted.
 _MONTHS_FOR_PATTERN = 2 * _YEAR
+# Older months are ignored, so that one misdated line cannot add years of zeros to the history.
+_MONTHS_LEARNED_FROM = 4 * _YEAR
 
 
 def forecast_sales(lines: DataFrame, test_months: int = 3) -> DataFrame:
@@ -24,7 +26,8 @@ def forecast_sales(lines: DataFrame, test_months: int = 3) -> DataFrame:
     overall = dict(monthly.groupBy("month").agg(F.sum("sales").cast("double")).collect())
     last = max(overall, default=0)
     first_test = last - test_months + 1
-    first = min([*overall, first_test])
+    recent = [month for month in overall if month >= first_test - _MONTHS_LEARNED_FROM]
+    first = min([*recent, first_test])
     history = {month: overall.get(month, 0.0) for month in range(first, first_test)}
 
     every_month = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("month")

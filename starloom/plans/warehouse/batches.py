@@ -80,11 +80,13 @@ def report_rejections(spark: SparkSession, root: str, rejections: Sequence[Rejec
 
 
 def reported_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that :func:`report_rejections` has kept under ``root``."""
     schema = "batch_id bigint, stage string, rule string, violations bigint"
     return Journal(spark, f"{root}/rejections").read(schema)
 
 
 def batch_ids_of(rows: DataFrame) -> list[int]:
+    """The batches that have rows, in ascending order."""
     return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
 
 
@@ -108,15 +110,18 @@ def read_new_batches(
 
 
 def in_groups(batch_ids: Iterable[int], size: int) -> list[list[int]]:
+    """Consecutive passes of at most ``size`` batches."""
     ordered = sorted(batch_ids)
     return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
 
 def all_at_once(batch_ids: Iterable[int]) -> list[list[int]]:
+    """A single pass: the least work, and the most to redo after a stop."""
     return [sorted(batch_ids)]
 
 
 def one_by_one(batch_ids: Iterable[int]) -> list[list[int]]:
+    """A pass per batch, as if each had been loaded on arrival."""
     return in_groups(batch_ids, 1)
 
 

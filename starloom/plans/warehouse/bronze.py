@@ -29,11 +29,13 @@ _ORIGIN = ("file_id", "batch_id")
 
 
 def bronze_table(spark: SparkSession, root: str, kind: str) -> Table:
+    """The all-text table of ``orders`` or of ``returns``."""
     schema = f"file_id bigint, batch_id bigint, {text_columns(*FIELDS_BY_KIND[kind])}"
     return Table(spark, f"{root}/bronze/{kind}", schema)
 
 
 def refused_files_table(spark: SparkSession, root: str, kind: str) -> Table:
+    """The files of one kind that the last reload refused, each with the reason."""
     return Table(spark, f"{root}/refused/{kind}", "file_id bigint, batch_id bigint, refusal string")
 
 
@@ -72,6 +74,7 @@ def decode_deliveries(files: DataFrame, kind: str, split: Splitter = split_csv)
 
 
 def decode_by_kind(files: DataFrame) -> dict[str, Decoded]:
+    """The bronze rows of a table of delivered files, for ``orders`` and for ``returns``."""
     return {kind: decode_deliveries(files, kind) for kind in FIELDS_BY_KIND}
 
 

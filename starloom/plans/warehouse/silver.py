@@ -30,6 +30,7 @@ RowOrder = Literal["text", "numeric"]
 
 
 def silver_table(spark: SparkSession, root: str) -> Table:
+    """The typed order lines of the last accepted batch."""
     return Table(spark, f"{root}/silver/orders", SILVER_SCHEMA)
 
 

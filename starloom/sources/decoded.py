@@ -42,10 +42,12 @@ class Decoded:
 
     @property
     def rows(self) -> DataFrame:
+        """The data rows of the accepted inputs."""
         return self.frame.where("refusal IS NULL").drop("refusal")
 
     @property
     def refusals(self) -> DataFrame:
+        """The origin of each refused input, with the reason in ``refusal``."""
         return self.frame.where("refusal IS NOT NULL").select(*self.origin, "refusal")
 
     def select(self, *names: str, **columns: Column) -> Decoded:

@@ -5,7 +5,6 @@ empty. Files are unpacked in parallel, and everything after that is a DataFrame
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,11 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starloom.functions.columns import first_label
-from starloom.functions.numbers import try_exact_int
 from starloom.sources import xlsx
 from starloom.sources.decoded import Decoded
-from starloom.storage import stage
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -75,14 +71,11 @@ def read_excel_sheet(files: DataFrame, sheet: str, letters: str) -> Decoded:
 
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
-    """One row per data cell, with the text of its column's ``header`` and a ``name`` for it.
-
-    The name is the header, extended by the column's number if that is missing or repeated.
-    """
+    """One row per data cell, with the text of its column's ``header`` and a ``name`` for it."""
     place = ["file_id", "sheet_name", "row_no"]
     cells = rows.where("row_no > 1").select(*place, F.explode("cells").alias("cell"))
     values = [f"cell.{kind}_value" for kind in ("text", "number", "date")]
-    name = _column_name(F.col("cell")).alias("name")
+    name = column_name(F.col("cell")).alias("name")
     return cells.select(*place, "cell.column_no", "cell.header", name, *values)
 
 
@@ -92,74 +85,8 @@ def sheet_row_counts(rows: DataFrame) -> DataFrame:
     return sheets.agg(F.count_if(F.col("row_no") > 1).alias("data_rows"))
 
 
-def column_types(cells: DataFrame) -> DataFrame:
-    """``(sheet_name, name, column_no, data_type)`` of the columns that :func:`sheet_cells` found.
-
-    The type is the narrowest that holds every cell of the column, in all files.
-    """
-    values = F.count("*")
-    fits = {
-        "date": F.count("date_value") == values,
-        "bigint": F.count(try_exact_int("number_value")) == values,
-        "double": F.count("number_value") == values,
-        "string": F.lit(True),
-    }
-    return cells.groupBy("sheet_name", "name").agg(
-        F.min("column_no").alias("column_no"), first_label(fits).alias("data_type")
-    )
-
-
-def typed_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """One table per sheet name: ``file_id``, ``row_no`` and a typed column per header.
-
-    Columns are matched across files by name. A column of mixed kinds becomes text, so no cell is
-    lost. Only the schemas are collected, and each table reads just its own sheet's rows.
-    """
-    rows = rows.where("row_no > 1").withColumns(
-        {"sheet_key": F.xxhash64("sheet_name"), "names": F.transform("cells", _column_name)}
-    )
-    rows = stage(rows, by="sheet_key")
-    schemas = defaultdict(list)
-    for column in column_types(sheet_cells(rows)).collect():
-        schemas[column.sheet_name].append(column)
-
-    tables = {}
-    for sheet_name, columns in sorted(schemas.items()):
-        columns.sort(key=lambda column: (column.column_no, column.name))
-        names = _distinct_names([column.name for column in columns], taken=["file_id", "row_no"])
-        values = [_value_under(column.name, column.data_type) for column in columns]
-        in_folder = F.col("sheet_key") == F.xxhash64(F.lit(sheet_name))
-        of_sheet = rows.where(in_folder & (F.col("sheet_name") == sheet_name))
-        tables[sheet_name] = of_sheet.select(
-            "file_id", "row_no", *[value.alias(name) for value, name in zip(values, names)]
-        )
-    return tables
-
-
-def _column_name(cell: Column) -> Column:
+def column_name(cell: Column) -> Column:
+    """A cell's header, extended by the column's number if it is missing or repeated."""
     header = F.when(cell["header"] != "", cell["header"])
     numbered = F.concat_ws("_", F.coalesce(header, F.lit("column")), cell["column_no"])
     return F.coalesce(F.when(~cell["header_repeats"], header), numbered)
-
-
-def _value_under(name: str, data_type: str) -> Column:
-    cell = F.get("cells", (F.array_position("names", name) - 1).cast("int"))
-    values = {
-        "date": cell["date_value"],
-        "bigint": try_exact_int(cell["number_value"]),
-        "double": cell["number_value"],
-    }
-    if data_type in values:
-        return values[data_type]
-    return F.coalesce(cell["text_value"], *[value.cast("string") for value in values.values()])
-
-
-def _distinct_names(names: Sequence[str], taken: Sequence[str]) -> list[str]:
-    """The names, extended where Spark, which ignores case, would take two for the same."""
-    seen, distinct = set(taken), []
-    for name in names:
-        while name.lower() in seen:
-            name += "_"
-        seen.add(name.lower())
-        distinct.append(name)
-    return distinct

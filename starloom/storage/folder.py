@@ -17,6 +17,9 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 

@@ -28,7 +28,10 @@ class Journal:
 
     def newest_first(self) -> Iterator[dict]:
         """The records from last to first, each read only when it is reached."""
-        for number in range(self._folder.count("*.json"), 0, -1):
+        end = self._next_number
+        while self._folder.has(_file_name(end)):
+            end += 1
+        for number in reversed(range(1, end)):
             if number not in self._known:
                 self._known[number] = json.loads(self._folder.read_text(_file_name(number)))
             yield self._known[number]
@@ -40,6 +43,7 @@ class Journal:
         return next(self.newest_first(), None)
 
     def read(self, schema: str) -> DataFrame:
+        """All records as a DataFrame with these columns."""
         if self.last() is None:
             return self._spark.createDataFrame([], schema)
         return self._spark.read.json(self._folder.path, schema, pathGlobFilter="*.json")

@@ -54,6 +54,7 @@ class Draft:
         return _parts_of(self.folders)
 
     def only(self, parts: Collection[int]) -> Draft:
+        """The draft without its other parts."""
         return replace(self, folders=[name for name in self.folders if _part_of(name) in parts])
 
 
@@ -72,6 +73,7 @@ class Table:
 
     @property
     def version(self) -> Version:
+        """The last publication, by whichever writer."""
         return Version(**(self._versions.last() or {"schema": self._declared.jsonValue()}))
 
     @property
@@ -90,6 +92,7 @@ class Table:
         return _parts_of(self.version.folders)
 
     def read(self) -> DataFrame:
+        """The published rows. Later publications do not change this DataFrame."""
         return self.read_folders(self.version.folders, self.schema)
 
     def read_parts(self, parts: Collection[int]) -> DataFrame:

@@ -144,6 +144,8 @@ def test_forecast_continues_a_trend_and_ignores_the_test_months(spark):
         "CAST(if(id < 30, 100 + id, 9999) AS decimal(18,4)) AS sales",
     )
     assert tuples(forecast_sales(lines), "forecast") == [(130.0,), (131.0,), (132.0,)]
+    misdated = spark.sql("SELECT 'Office', DATE '2002-01-15', CAST(1 AS decimal(18,4))")
+    assert tuples(forecast_sales(lines.union(misdated))) == tuples(forecast_sales(lines))
 
 
 def test_links_find_the_hidden_numbers(spark, data):

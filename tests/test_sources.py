@@ -13,7 +13,8 @@ from starloom.sources.delimited import split_csv
 from starloom.sources.documents import read_documents, read_export
 from starloom.sources.folders import read_folder
 from starloom.sources.sequences import read_fasta, read_large_fasta, read_large_genbank
-from starloom.sources.workbooks import column_numbers, read_excel_sheets, sheet_cells, typed_tables
+from starloom.sources.sheet_tables import typed_tables
+from starloom.sources.workbooks import column_numbers, read_excel_sheets, sheet_cells
 from tests import made_up
 from tests.brute_force import imports
 from tests.brute_force.formats import csv_records, pick
@@ -178,10 +179,20 @@ def test_typed_tables_match_columns_by_name_and_lose_no_cell(spark):
     second = {"S": [["Mixed", "Sum", "No"], ["n/a", 2.5, 2]], "T": [["row_no"], [DAY]]}
     files = frame(spark, "workbook_files", made_up.files(map(made_up.workbook, [first, second])))
     tables = typed_tables(read_excel_sheets(files).rows)
-    assert dicts(tables["T"]) == [{"file_id": 2, "row_no": 2, "row_no_": DAY}]
+    assert dicts(tables["T"]) == [{"file_id": 2, "row_no": 2, "row_no_": DAY, "unfit": None}]
     names = ["No", "Day", "Sum", "Mixed", "no_", "No_6", "column_7"]
     assert [dict(tables["S"].dtypes)[name] for name in names[:3]] == ["bigint", "date", "double"]
     assert tuples(tables["S"], *names) == [
         (1, DAY, 2.0, "5", "a", "b", "c"),
         (2, None, 2.5, "n/a", None, None, None),
     ]
+
+
+def test_a_stray_cell_does_not_decide_a_type(spark):
+    book = made_up.workbook({"S": [["Day", "Sum"], ["soon", DAY], *[[DAY, 2.5]] * 19]})
+    files = frame(spark, "workbook_files", made_up.files([book]))
+    rows = dicts(typed_tables(read_excel_sheets(files).rows)["S"].orderBy("row_no"))
+    assert [pick(row, "Day", "Sum", "unfit") for row in rows[:2]] == [
+        {"Day": None, "Sum": None, "unfit": [("Day", "soon"), ("Sum", "2021-03-01")]},
+        {"Day": DAY, "Sum": 2.5, "unfit": None},
+    ]
