@@ -9,10 +9,14 @@ from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.catalog import all_jobs, summary
+from starloom.operators.reshape import union_all
 from starloom.plans.quality.integrity import audit_star
+from starloom.plans.warehouse.bronze import inspect_files
 from starloom.plans.warehouse.facts import OnExisting
+from starloom.plans.warehouse.model import FIELDS_BY_KIND
 from starloom.plans.warehouse.progress import BatchOrderError
 from starloom.plans.warehouse.runner import Warehouse
 from starloom.plans.warehouse.silver import RowOrder
@@ -64,10 +68,18 @@ def _load_batch(options: argparse.Namespace) -> int:
         rejections = warehouse.load_large_batch(options.batch_id, *paths, multiline=multiline)
     else:
         rejections = warehouse.load_batch(options.batch_id, *files)
+        if any(rejection.stage == "bronze" for rejection in rejections):
+            _show_refused(files)
     warehouse.run_log().where(f"batch_id = {options.batch_id}").show()
     return 1 if rejections else 0
 
 
+def _show_refused(files: Sequence[DataFrame]) -> None:
+    labelled = [each.withColumn("kind", F.lit(kind)) for kind, each in zip(FIELDS_BY_KIND, files)]
+    refused = inspect_files(union_all(labelled)).where("fault IS NOT NULL")
+    refused.select("file_name", "fault").show(truncate=False)
+
+
 def _query(options: argparse.Namespace) -> int:
     warehouse = _existing_warehouse(options)
     warehouse.register_views()

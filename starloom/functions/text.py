@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName, as_column
 
+# How exports from pandas spell a missing value.
 NULL_TEXT = "<NA>"
 
 

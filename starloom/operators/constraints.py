@@ -10,6 +10,7 @@ from starloom.functions.columns import Parsers, any_of, first_label, quoted
 from starloom.functions.text import has_non_ascii, is_longer_than
 from starloom.operators.reshape import one_row_each, union_all
 
+# The most characters that a text column of the warehouse holds.
 TEXT_LIMIT = 255
 
 

@@ -41,8 +41,10 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(*by, column_name, value, row_count)`` for the distinct values of same-typed columns."""
-    values = rows.unpivot(list(by), list(columns), "column_name", "value")
-    return values.groupBy(*by, "column_name", "value").agg(F.count("*").alias("row_count"))
+    values = rows.select(*by, F.posexplode(F.array(*columns)).alias("place", "value"))
+    column_name = F.lit(list(columns))[F.col("place")].alias("column_name")
+    counts = values.groupBy(*by, "place", "value").agg(F.count("*").alias("row_count"))
+    return counts.select(*by, column_name, "value", "row_count")
 
 
 def profile_text(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -29,9 +29,10 @@ _ALL_FIELDS = """
     id_cliente bigint, id_fattura bigint, nome string, categoria string, importo double,
     data_fattura timestamp, data_spesa timestamp
 """
+# The instants that are looked up by default: a full second, and a tenth of a second after it.
 _AUDITED_INSTANTS = (
-    datetime.datetime(2020, 3, 1, 8, 0, 0, tzinfo=datetime.timezone.utc),
-    datetime.datetime(2020, 3, 1, 8, 0, 0, 100_000, tzinfo=datetime.timezone.utc),
+    datetime.datetime(2020, 3, 1, 8, 0, 0, tzinfo=datetime.UTC),
+    datetime.datetime(2020, 3, 1, 8, 0, 0, 100_000, tzinfo=datetime.UTC),
 )
 
 

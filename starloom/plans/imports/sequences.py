@@ -8,6 +8,7 @@ from starloom.operators.execution import for_skewed_join
 from starloom.plans.inputs import read_files
 from starloom.sources.sequences import read_fasta, read_genbank
 
+# The characters of a GenBank record that its preview shows.
 _PREVIEW_LENGTH = 300
 
 

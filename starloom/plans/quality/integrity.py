@@ -30,9 +30,9 @@ def audit_star(gold: Gold) -> DataFrame:
         for table, key, constraints in tables
     ]
 
-    references = [(each.key, rows, each.key) for each, rows in members.items()]
-    references += [(f"{role}_key", calendar, "date_key") for role in DATES]
-    for column, parent, key in references:
+    foreign_keys = [(each.key, rows, each.key) for each, rows in members.items()]
+    foreign_keys += [(f"{role}_key", calendar, "date_key") for role in DATES]
+    for column, parent, key in foreign_keys:
         orphans = foreign_key_violations(facts, parent, {column: key})
         findings.append(_counted(orphans, gold.facts, f"unknown {column}"))
     return union_all(findings)

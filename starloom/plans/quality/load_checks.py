@@ -57,7 +57,7 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.select("batch_id", "rule", "row_id", *LINE_KEY, "row_count")
 
 
-def missing_references(
+def missing_members(
     silver: DataFrame, members: Mapping[Dimension, DataFrame], calendar: DataFrame
 ) -> DataFrame:
     """``(batch_id, foreign_key, key_value, postal_code, row_count)`` of values without a member.
@@ -89,7 +89,7 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         dimension: checked.rows.groupBy(*dimension.natural_key).agg(first_seen)
         for dimension, checked in check_dimensions(silver.rows).items()
     }
-    return missing_references(silver.rows, members, dim_date(spark, CALENDAR_START, CALENDAR_END))
+    return missing_members(silver.rows, members, dim_date(spark, CALENDAR_START, CALENDAR_END))
 
 
 def customer_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

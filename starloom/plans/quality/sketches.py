@@ -1,9 +1,15 @@
-"""Approximate profiles from fixed-size sketches: one scan, and no shuffle of the values."""
+"""Approximate profiles from fixed-size sketches: one scan, and no shuffle of the values.
+
+Spark interprets the arguments of a sketch aggregate, so costly ones are pinned beforehand, which
+computes them in generated code.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import record
 from starloom.functions.numbers import AMOUNT, try_decimal_comma
+from starloom.operators.execution import with_pinned
 from starloom.operators.reshape import one_row_each
 from starloom.plans.inputs import ORDER_FIELDS, read_orders
 from starloom.plans.warehouse.batches import after_batch
@@ -25,38 +31,33 @@ _TRACKED_KEYS = 8192
 _DOMINANT_SHARE = 0.0075
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of non-null texts. Hashing makes the empty text count."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_BITS)
-
-
-def amount_sketch(column: str) -> Column:
-    """Aggregate: a KLL quantile sketch of the readable decimals of a text column."""
-    units = (try_decimal_comma(column) * _UNITS_PER_AMOUNT).cast("bigint")
-    return F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE)
-
-
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every bronze column, to size dimensions and spot keys."""
-    measures = {
-        name: F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("filled"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+    codes = {f"{name}_code": _code(name) for name in ORDER_FIELDS}
+    columns = [
+        record(
+            column_name=F.lit(name),
+            filled=F.count(code),
+            distinct_estimate=F.hll_sketch_estimate(F.hll_sketch_agg(code, _HLL_BITS)),
         )
-        for name in ORDER_FIELDS
-    }
-    summary = read_orders(spark, data_dir).agg(F.array(*measures.values()).alias("columns"))
-    return summary.select(F.inline("columns"))
+        for name, code in zip(ORDER_FIELDS, codes)
+    ]
+    coded = with_pinned(read_orders(spark, data_dir), **codes)
+    return coded.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of the four measures per batch, to notice amounts that drift."""
+    units = {f"{name}_units": _units(name) for name in MEASURES}
+    aggregates = [
+        F.kll_sketch_agg_bigint(column, _QUANTILE_SKETCH_SIZE).alias(name)
+        for name, column in zip(MEASURES, units)
+    ]
     per_measure = one_row_each("column_name", {name: {"sketch": name} for name in MEASURES})
     sketches = (
-        read_orders(spark, data_dir)
+        with_pinned(read_orders(spark, data_dir), **units)
         .groupBy("batch_id")
-        .agg(*[amount_sketch(name).alias(name) for name in MEASURES])
+        .agg(*aggregates)
         .select("batch_id", per_measure)
         .withColumn("value_count", F.kll_sketch_get_n_bigint("sketch"))
         .where("value_count > 0")
@@ -99,10 +100,11 @@ class CustomerReach:
 
     def add(self, orders: DataFrame) -> None:
         """Summarise whole batches; no earlier rows are needed. A known batch is replaced."""
+        sketch = F.hll_sketch_agg(_code("customer_id"), _HLL_BITS)
         summaries = (
             orders.where("customer_id IS NOT NULL")
             .groupBy("batch_id", "region")
-            .agg(F.count("*").alias("row_count"), distinct_sketch("customer_id").alias("sketch"))
+            .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
         )
         draft = self.table.draft(summaries, by="batch_id")
         newer = [batch_id for batch_id in draft.parts() if not self.table.has_applied(batch_id)]
@@ -126,3 +128,12 @@ def approx_customer_reach(spark: SparkSession, data_dir: str, root: str | None =
     reach = CustomerReach(spark, job_root(spark, "customer-reach", root))
     reach.add(after_batch(read_orders(spark, data_dir), reach.table.version.load_id))
     return reach.read()
+
+
+def _code(column: str) -> Column:
+    """A hash of non-null text. Sketched as it is, the empty text would not count."""
+    return F.expr(f"nvl2({column}, xxhash64({column}), NULL)")
+
+
+def _units(column: str) -> Column:
+    return (try_decimal_comma(column) * _UNITS_PER_AMOUNT).cast("bigint")

@@ -10,6 +10,7 @@ from starloom.plans.inputs import ORDER_FIELDS, RETURN_FIELDS
 
 FIELDS_BY_KIND = {"orders": ORDER_FIELDS, "returns": RETURN_FIELDS}
 
+# An order line is one product of one order. Several batches may deliver the same line.
 LINE_KEY = ("order_id", "product_id")
 DELIVERED_LINE = (*LINE_KEY, "batch_id")
 DATES = ("order_date", "ship_date")
@@ -23,6 +24,7 @@ PARSERS = {
 }
 TYPES = {"row_id": "bigint", **dict.fromkeys(DATES, "date"), **dict.fromkeys(MEASURES, AMOUNT)}
 
+# The first and last day of the date dimension.
 CALENDAR_START = datetime.date(2000, 1, 1)
 CALENDAR_END = datetime.date(2050, 12, 31)
 

@@ -18,7 +18,7 @@ from starloom.sources.decoded import Decoded
 from starloom.sources.folders import read_pieces
 from starloom.sources.json_text import with_json_value
 
-_EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+_EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
 
 
 def read_export(spark: SparkSession, path: str, collection: str) -> DataFrame:

@@ -156,7 +156,8 @@ def test_the_command_line_turns_away_what_it_cannot_load(spark, tmp_path, root,
     assert main(["load-batch", root, "2", str(latin)]) == 1
     assert main(["load-batch", root, "0", str(latin)]) == 2
     assert tuples(Warehouse(spark, root).run_log(), "outcome") == [("bronze",), ("bronze",)]
-    messages = capsys.readouterr().err + caplog.text
+    messages = "".join(capsys.readouterr()) + caplog.text
+    assert "latin.csv|malformed" in messages
     for message in ("no warehouse", "no files", "not UTF-8", "were ignored", "after a later batch"):
         assert message in messages
 
