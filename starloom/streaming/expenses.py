@@ -31,7 +31,7 @@ def add_expenses(root: str, expenses: DataFrame, micro_batch: int) -> None:
     seen = Table(spark, f"{root}/expenses", expenses.schema)
     totals = daily_expenses_table(spark, root)
     if not seen.has_applied(micro_batch):
-        unseen = expenses.subtract(from_least_key(seen.read(), expenses, "object_id"))
+        unseen = expenses.subtract(from_least_key(seen.read(), expenses, "data_spesa"))
         seen.append(seen.draft(unseen, by=F.lit(micro_batch)), load_id=micro_batch)
     if not totals.has_applied(micro_batch):
         additions = seen.read_parts([micro_batch]).select(

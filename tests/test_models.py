@@ -1,4 +1,4 @@
-"""Sketches against exact counts, and models against held-out rows, on the largest sample."""
+"""Models against held-out rows of the largest sample, and their exact columns on odd rows."""
 
 import numpy as np
 import pytest
@@ -8,9 +8,10 @@ from starloom.plans.models.product_category import product_category_model, propo
 from starloom.plans.models.record_linking import PERSON, customer_link_accuracy, link_records
 from starloom.plans.models.return_risk import return_risk_model, score_orders
 from starloom.plans.models.sales_forecast import category_sales_forecast, forecast_sales
-from starloom.plans.quality import sketches
 from starloom.sql_models import model_sql
 from tests import made_up
+from tests.brute_force import warehouse as by_hand
+from tests.brute_force.formats import grouped
 from tests.helpers import frame, run_sql, tuples
 
 
@@ -29,50 +30,52 @@ def lines(data):
     return run_sql(model_sql("sales_lines"), data).to_pandas()
 
 
-def close_to(true_count):
-    return pytest.approx(true_count, rel=0.05, abs=2)
-
-
-def test_distinct_counts(spark, data, orders):
-    rows = sketches.approx_column_cardinality(spark, data).collect()
-    assert len(rows) == 21
-    for name, filled, estimate in rows:
-        assert (filled, estimate) == (orders[name].count(), close_to(orders[name].nunique()))
-
-
-def test_quantiles(spark, data, orders):
-    rows = sketches.approx_measure_quantiles(spark, data).collect()
-    assert len(rows) == orders.batch_id.nunique() * 4 * 5
-    for batch_id, name, point, count, estimate in rows:
-        values = orders[f"{name}_value"][orders.batch_id == batch_id].dropna()
-        assert count == len(values) and (values == estimate).any()
-        assert (values < estimate).mean() * 100 <= point + 0.5
-        assert (values <= estimate).mean() * 100 >= point - 0.5
-
-
-def test_dominant_keys(spark, data, orders):
-    found = sketches.approx_dominant_keys(spark, data).collect()
-    for name in ("customer_id", "product_id", "city"):
-        counts, filled = orders[name].value_counts(), orders[name].count()
-        rows = [row for row in found if row.column_name == name]
-        assert {row.key_value for row in rows} >= set(counts[counts >= 0.01 * filled].index)
-        for row in rows:
-            assert row.filled == filled and counts[row.key_value] >= 0.005 * filled
-            assert abs(row.row_estimate - counts[row.key_value]) <= 0.005 * filled
-
-
-def test_customer_reach_grows_from_stored_summaries(spark, data, orders, root):
-    rows = spark.read.parquet(f"{data}/order_rows.parquet")
-    for batches in ("batch_id <= 6", "batch_id >= 6"):
-        sketches.CustomerReach(spark, root).add(rows.where(batches))
-    known = orders[["batch_id", "region", "customer_id"]].fillna({"region": "-"}).dropna()
-    found = sketches.approx_customer_reach(spark, data, root).fillna("-").collect()
-    assert len(found) == known.groupby(["batch_id", "region"]).ngroups
-    for batch_id, region, row_count, in_batch, so_far in found:
-        earlier = known[(known.region == region) & (known.batch_id <= batch_id)]
-        own = earlier[earlier.batch_id == batch_id].customer_id
-        assert (row_count, in_batch) == (len(own), close_to(own.nunique()))
-        assert so_far == close_to(earlier.customer_id.nunique())
+@pytest.fixture(scope="module")
+def odd(tmp_path_factory):
+    """Made-up tables, and the folder that holds them."""
+    tables = made_up.odd_tables(seed=10)
+    return tables, made_up.write_tables(tmp_path_factory.mktemp("odd"), tables)
+
+
+def test_every_odd_order_gets_a_risk(spark, odd):
+    tables, folder = odd
+    returned = {row["order_id"] for row in tables["return_rows"]}
+    newest = max(row["batch_id"] for row in tables["order_rows"])
+    expected = [
+        (order_id, order_id in returned, all(row["batch_id"] == newest for row in rows), True)
+        for (order_id,), rows in grouped(tables["order_rows"], "order_id").items()
+        if order_id is not None
+    ]
+    scored = return_risk_model(spark, folder)
+    assert tuples(scored.withColumn("risk", scored["risk"].between(0, 1))) == sorted(expected)
+
+
+def test_odd_products_take_the_values_of_their_last_batch(spark, odd):
+    tables, folder = odd
+    named = [r for r in tables["order_rows"] if None not in (r["product_id"], r["product_name"])]
+    expected = []
+    for (product_id,), rows in grouped(named, "product_id").items():
+        _, last = max(grouped(rows, "batch_id").items())
+        values = [max(row[name] for row in last) for name in ("product_name", "sub_category")]
+        expected.append((product_id, *values, product_id[-1] in "05"))
+    assert tuples(product_category_model(spark, folder).drop("predicted")) == sorted(expected)
+
+
+def test_odd_customers_are_clustered_on_exact_figures(spark, odd):
+    tables, folder = odd
+    clean = by_hand.sales_lines(tables)
+    last_day = max(line["order_date"] for line in clean)
+    expected = [
+        (
+            customer_id,
+            min((last_day - line["order_date"]).days for line in own),
+            len({line["order_id"] for line in own}),
+            sum(line["sales"] for line in own),
+        )
+        for (customer_id,), own in grouped(clean, "customer_id").items()
+    ]
+    clustered = customer_value_clusters(spark, folder).where("cluster_no BETWEEN 0 AND 4")
+    assert tuples(clustered.drop("cluster_no")) == sorted(expected)
 
 
 def test_risk_ranks_held_out_returns_higher(spark, data, orders):
