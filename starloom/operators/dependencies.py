@@ -38,48 +38,52 @@ def minimal_determinants(
 ) -> DataFrame:
     """``(*by, determined, determinant, key_count)`` for each smallest determining set.
 
-    All subsets of ``columns`` are tried in one aggregate over the distinct rows, so the cost
-    doubles with each column. ``determinant`` is a sorted list of column names.
+    A set determines a column exactly if adding that column splits none of the groups in which it
+    has a value. All subsets of ``columns`` are counted in one aggregate, so the cost doubles with
+    each column. ``determinant`` is a sorted list of column names.
     """
-    columns = sorted(columns)
-    subsets = [part for size in range(1, len(columns)) for part in combinations(columns, size)]
-    variants = rows.select(*by, *columns).distinct()
-    groups = variants.groupingSets([[*by, *subset] for subset in subsets], *by, *columns).agg(
-        F.grouping_id().alias("subset"),
-        *[_varies(name).alias(f"varies_{name}") for name in columns],
-    )
-    per_subset = groups.groupBy(*by, "subset").agg(
-        F.count("*").alias("key_count"),
-        *[F.bool_or(f"varies_{name}").alias(f"varies_{name}") for name in columns],
-    )
-
-    # A grouping id has a set bit for each column left out, the last column in the lowest bit.
-    inside = {
-        name: F.getbit("subset", F.lit(len(columns) - 1 - place)) == 0
-        for place, name in enumerate(columns)
-    }
-    fixed = {name: ~(inside[name] | F.col(f"varies_{name}")) for name in columns}
-    holding = per_subset.select(
-        *by,
-        F.explode(_names_where(fixed)).alias("determined"),
-        F.struct(_names_where(inside).alias("determinant"), "key_count").alias("found"),
+    counts = _group_counts(rows, sorted(columns), by)
+    without_column = F.array_remove("subset", F.col("column")).alias("determinant")
+    holding = (
+        counts.groupBy(*by, F.col("column").alias("determined"), without_column)
+        .agg(F.min("groups").alias("key_count"), F.expr("min(filled) = max(filled) AS holds"))
+        .where("holds AND size(determinant) > 0")
     )
 
     def is_minimal(candidate: Column) -> Column:
-        names = candidate["determinant"]
-        subsets = F.filter("found", lambda f: F.size(F.array_except(f["determinant"], names)) == 0)
-        return F.size(subsets) == 1
+        def lies_within(other: Column) -> Column:
+            return F.size(F.array_except(other["determinant"], candidate["determinant"])) == 0
+
+        return F.size(F.filter("found", lies_within)) == 1
 
     # A list holds at most one element per subset of the columns.
-    gathered = holding.groupBy(*by, "determined").agg(F.collect_list("found").alias("found"))
+    found = F.collect_list(F.struct("determinant", "key_count")).alias("found")
+    gathered = holding.groupBy(*by, "determined").agg(found)
     return gathered.select(*by, "determined", F.inline(F.filter("found", is_minimal)))
 
 
-def _varies(column: str) -> Column:
-    """Aggregate: whether there are two values. Extremes of 64-bit hashes need no sort; texts do."""
-    code = F.when(F.isnotnull(column), F.xxhash64(column))
-    return ~F.equal_null(F.min(code), F.max(code))
+def _group_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per ``subset`` and ``column``: the subset's ``groups``, and in how many it is ``filled``."""
+    subsets = [part for size in range(len(columns)) for part in combinations(columns, size + 1)]
+    filled_bits = sum(F.isnotnull(name).cast("int") * 2**bit for bit, name in enumerate(columns))
+    variants = rows.select(*by, *columns).distinct().withColumn("filled_bits", filled_bits)
+    groups = variants.groupingSets([[*by, *subset] for subset in subsets], *by, *columns).agg(
+        F.grouping_id().alias("left_out_bits"), F.bit_or("filled_bits").alias("filled_bits")
+    )
+    filled = [F.sum(F.getbit("filled_bits", F.lit(bit))) for bit in range(len(columns))]
+    counts = groups.groupBy(*by, "left_out_bits").agg(
+        F.count("*").alias("groups"),
+        F.map_from_arrays(F.lit(list(columns)), F.array(*filled)).alias("filled"),
+    )
+    # A grouping id has a set bit for each column left out, the last column in the lowest bit.
+    subset = F.filter(
+        F.lit(list(columns)),
+        lambda _, place: F.getbit("left_out_bits", len(columns) - 1 - place) == 0,
+    )
+    per_column = F.explode("filled").alias("column", "filled")
+    return counts.select(*by, subset.alias("subset"), "groups", per_column)
 
 
-def _names_where(conditions: dict[str, Column]) -> Column:
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+def _varies(column: str) -> Column:
+    """Aggregate: whether there are two different non-null values."""
+    return ~F.equal_null(F.min(column), F.max(column))
