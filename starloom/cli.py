@@ -56,6 +56,14 @@ def _run_job(options: argparse.Namespace) -> int:
     return 0
 
 
+def _create(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(build_session(options.master), options.root)
+    if any(table.exists() for table in warehouse.tables):
+        raise UsageError(f"{options.root} already holds warehouse tables")
+    warehouse.create_layers("UNICODE_CI_RTRIM" if options.ignore_case else "UTF8_BINARY")
+    return 0
+
+
 def _load_batch(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     warehouse = Warehouse(spark, options.root, options.row_order, options.on_existing)
@@ -70,6 +78,8 @@ def _load_batch(options: argparse.Namespace) -> int:
         rejections = warehouse.load_batch(options.batch_id, *files)
         if any(rejection.stage == "bronze" for rejection in rejections):
             _show_refused(files)
+    if any(rejection.stage == "silver" for rejection in rejections):
+        warehouse.faulty_lines(options.batch_id).show(truncate=False)
     warehouse.run_log().where(f"batch_id = {options.batch_id}").show()
     return 1 if rejections else 0
 
@@ -124,6 +134,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help=output_help)
     run.set_defaults(command=_run_job)
 
+    create = commands.add_parser("create", help="create a warehouse; a first load also does")
+    create.add_argument("root", help="folder of the warehouse")
+    create.add_argument(
+        "--ignore-case", action="store_true", help="compare text without case and trailing spaces"
+    )
+    create.set_defaults(command=_create)
+
     load = commands.add_parser("load-batch", help="load one delivery into the warehouse")
     load.add_argument("root", help="folder of the warehouse")
     load.add_argument("batch_id", type=int, help="greater than that of every earlier batch")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.storage import stage
 
@@ -39,6 +40,9 @@ def assign_keys(
     the data, and a task that is run again hands out the same keys. ``ascending_in`` names an
     integer column with few values, such as a batch id: a greater value gets greater keys.
     """
+    if any(_is_collated(rows.schema[name].dataType) for name in natural_key):
+        # Which spelling stands for a group of equal texts can change between evaluations.
+        rows = stage(rows)
     buckets = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_BUCKETS)
     blocks = rows.withColumns(
         {
@@ -105,3 +109,7 @@ def running_total(rows: DataFrame, order_by: Sequence[Column], amount: str) -> D
 def _constants(values: Sequence, element_type: str) -> Column:
     """A constant array that is one node of the plan however long it is."""
     return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{element_type}>")
+
+
+def _is_collated(data_type: T.DataType) -> bool:
+    return isinstance(data_type, T.StringType) and data_type != T.StringType()

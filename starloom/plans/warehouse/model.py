@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import types as T
+
 from starloom.functions.dates import try_day_first
 from starloom.functions.numbers import AMOUNT, try_decimal_comma, try_int
 from starloom.operators.constraints import Constraints
@@ -33,6 +35,18 @@ def typed_columns(*fields: str) -> str:
     return ", ".join(f"{name} {TYPES.get(name, 'string')}" for name in fields)
 
 
+def collated(schema: T.StructType, collation: str) -> T.StructType:
+    """The schema with its text compared under a Spark collation, except text yet to be parsed."""
+    return T.StructType(
+        [
+            T.StructField(field.name, T.StringType(collation))
+            if isinstance(field.dataType, T.StringType) and field.name not in PARSERS
+            else field
+            for field in schema
+        ]
+    )
+
+
 SILVER_SCHEMA = f"batch_id bigint, {typed_columns(*ORDER_FIELDS)}"
 SILVER_CONSTRAINTS = Constraints(
     required=("row_id", *LINE_KEY, *DATES, "customer_id", "customer_name", *MEASURES),

@@ -33,9 +33,10 @@ from starloom.plans.warehouse.model import (
     LINE_KEY,
     MEASURES,
     PRODUCT,
+    collated,
 )
 from starloom.plans.warehouse.progress import STEPS, Progress
-from starloom.plans.warehouse.silver import RowOrder, load_silver, silver_table
+from starloom.plans.warehouse.silver import RowOrder, candidates, load_silver, silver_table
 from starloom.sources.decoded import Decoded
 from starloom.storage import Table, job_root
 
@@ -77,11 +78,17 @@ class Warehouse:
     def tables(self) -> list[Table]:
         return [*self.bronze.values(), self.silver, *self.gold.tables]
 
-    def create_layers(self) -> None:
-        """Create the tables that are absent, and fill the calendar if it is one of them."""
-        self.gold.create()
+    def create_layers(self, collation: str = "UTF8_BINARY") -> None:
+        """Create the tables that are absent, and fill the calendar if it is one of them.
+
+        Text compares exactly by default. Call this before the first load with the collation
+        ``UNICODE_CI_RTRIM`` to ignore case and trailing spaces in every key, join and change, as
+        many SQL databases do. The tables keep their collation from then on.
+        """
         for table in self.tables:
-            table.create()
+            if table is not self.gold.calendar:
+                table.create(collated(table.schema, collation))
+        self.gold.create()
 
     def register_views(self) -> None:
         """Offer the present state to SQL: ``bronze_orders`` to ``gold_fact_sales``, ``run_log``."""
@@ -147,6 +154,11 @@ class Warehouse:
         """The rules that an ended batch broke, each with its stage."""
         return Progress(self.spark, self.root).rejections(batch_id)
 
+    def faulty_lines(self, batch_id: int) -> DataFrame:
+        """The order and product of each line of a batch that silver faults, with the ``fault``."""
+        orders, returns = (table.read_loads([batch_id]) for table in self.bronze.values())
+        return candidates(orders, returns, LINE_KEY, self.row_order).where("fault IS NOT NULL")
+
     def run_log(self) -> DataFrame:
         """Per ended batch, ``loaded`` or the rejecting stage, and the gold tables' sizes then."""
         return Progress(self.spark, self.root).run_log()

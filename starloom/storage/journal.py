@@ -17,13 +17,13 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._known: dict[int, dict] = {}
+        self._texts: dict[int, str] = {}
         self._next_number = self._folder.count("*.json") + 1
 
     def append(self, record: dict) -> None:
         text = json.dumps(record)
         self._folder.create_text(_file_name(self._next_number), text + "\n")
-        self._known[self._next_number] = json.loads(text)
+        self._texts[self._next_number] = text
         self._next_number += 1
 
     def newest_first(self) -> Iterator[dict]:
@@ -32,9 +32,9 @@ class Journal:
         while self._folder.has(_file_name(end)):
             end += 1
         for number in reversed(range(1, end)):
-            if number not in self._known:
-                self._known[number] = json.loads(self._folder.read_text(_file_name(number)))
-            yield self._known[number]
+            if number not in self._texts:
+                self._texts[number] = self._folder.read_text(_file_name(number))
+            yield json.loads(self._texts[number])
 
     def records(self) -> list[dict]:
         return list(self.newest_first())[::-1]

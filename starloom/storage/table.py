@@ -131,10 +131,10 @@ class Table:
         draft = self.draft(rows, by=F.isnotnull(fault).cast("int"), notes=[fault, *notes])
         return draft.only([0]), draft.only([1])
 
-    def create(self) -> None:
-        """Publish the empty table, unless it exists."""
+    def create(self, schema: T.StructType | None = None) -> None:
+        """Publish the empty table, unless it exists. ``schema`` overrides the declared one."""
         if not self.exists():
-            self._publish([])
+            self._publish([], schema=(schema or self._declared).jsonValue())
 
     def replace(self, rows: DataFrame | Draft, **progress: int | None) -> None:
         """Make ``rows`` the whole table. ``progress`` sets ``load_id`` and ``last_key``."""

@@ -162,6 +162,12 @@ def test_the_command_line_turns_away_what_it_cannot_load(spark, tmp_path, root,
         assert message in messages
 
 
+def test_the_command_line_shows_the_lines_that_silver_faults(spark, tmp_path, root, capsys):
+    (tmp_path / "orders.csv").write_text(orders_csv(FIRST), encoding="utf-8")
+    assert main(["load-batch", root, "1", str(tmp_path / "orders.csv")]) == 1
+    assert "|O3      |P2        |unreadable sales|" in capsys.readouterr().out
+
+
 def test_bronze_reloads_replace_and_plain_loads_append(spark, tmp_path, root):
     data = made_up.write_tables(tmp_path, {"delivery_files": DELIVERIES})
     assert [bronze.bronze_orders_load(spark, data, root).count() for _ in range(2)] == [8, 8]
