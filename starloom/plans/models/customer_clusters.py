@@ -40,7 +40,10 @@ def cluster_customers(lines: DataFrame, clusters: int = 5) -> DataFrame:
         for x, (mean, deviation) in zip(logarithms, moments)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(k=clusters, seed=1, maxIter=50, tol=0.02, predictionCol="cluster_no")
+    # The default solver can fail when there are fewer different points than clusters.
+    k_means = KMeans(
+        k=clusters, seed=1, maxIter=50, tol=0.02, solver="row", predictionCol="cluster_no"
+    )
     return k_means.fit(points).transform(points).drop("features")
 
 

@@ -10,8 +10,9 @@ from starloom.plans.inputs import read_orders
 from starloom.storage import stage
 
 _WORD_BUCKETS = 2**16
-# Add-one smoothing keeps rare words, mostly brands, from outvoting the telling ones.
-_SMOOTHING = 1.0
+# Strong smoothing keeps rare words, mostly brands, from outvoting the telling ones, even where
+# one article is listed under a few dozen ids.
+_SMOOTHING = 20.0
 
 
 def current_products(orders: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ _DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
 _FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
 _DAY_ZERO = datetime.date(1899, 12, 30)
 _LAST_SERIAL = (datetime.date.max - _DAY_ZERO).days
+# The last row and column that a sheet can have.
+_LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
+_COMPRESSIONS = {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -75,6 +78,8 @@ class _Workbook:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        if any(part.compress_type not in _COMPRESSIONS for part in self._archive.infolist()):
+            raise ValueError("not compressed like a workbook")
         self._book = self._links_of("")["officeDocument"]
         self._links = self._links_of(self._book)
         shared_texts = self._elements(self._links.get("sharedStrings"), "{*}si")
@@ -100,7 +105,7 @@ class _Workbook:
         row_no = 0
         for _, element in ElementTree.iterparse(self._archive.open(part)):
             if element.tag.endswith("}row"):
-                row_no = int(element.get("r", row_no + 1))
+                row_no = _on_sheet(int(element.get("r", row_no + 1)), _LAST_ROW)
                 yield row_no, element
                 element.clear()
 
@@ -108,7 +113,8 @@ class _Workbook:
         namespace = row.tag.removesuffix("row")
         column_no = 0
         for cell in row.findall(f"{namespace}c"):
-            column_no = column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
+            letters = cell.get("r", "").rstrip("0123456789")
+            column_no = _on_sheet(column_number(letters) or column_no + 1, _LAST_COLUMN)
             if columns is not None and column_no not in columns:
                 continue
             kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
@@ -148,6 +154,12 @@ class _Workbook:
         return ElementTree.fromstring(self._archive.read(part)).findall(path) if part else []
 
 
+def _on_sheet(number: int, last: int) -> int:
+    if not 1 <= number <= last:
+        raise ValueError(f"no sheet has row or column {number}")
+    return number
+
+
 def _headers(first_row: list[_Cell]) -> dict[int, tuple[str | None, bool]]:
     """Per column, its text in row 1 and whether an earlier column has the same."""
     first_with = {cell.text: cell.column_no for cell in reversed(first_row)}

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starloom.plans.models.customer_clusters import customer_value_clusters
+from starloom.plans.models.customer_clusters import cluster_customers, customer_value_clusters
 from starloom.plans.models.product_category import product_category_model, propose_sub_categories
 from starloom.plans.models.record_linking import PERSON, customer_link_accuracy, link_records
 from starloom.plans.models.return_risk import return_risk_model, score_orders
@@ -130,6 +130,18 @@ def test_clusters_are_tight_and_settled(spark, data, lines):
     assert ((points - means[own]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize(("customers", "kinds"), [(1, 1), (7, 1), (7, 3)])
+def test_fewer_kinds_of_customer_than_clusters(spark, customers, kinds):
+    lines = spark.range(customers).selectExpr(
+        "id AS customer_id",
+        "id AS order_id",
+        "DATE '2021-03-01' AS order_date",
+        f"CAST(id % {kinds} AS decimal(18,4)) AS sales",
+    )
+    assigned = set(tuples(cluster_customers(lines), "sales", "cluster_no"))
+    assert len(assigned) == kinds and all(0 <= cluster_no <= 4 for _, cluster_no in assigned)
+
+
 def test_forecast_error(spark, data, lines):
     rows = category_sales_forecast(spark, data).collect()
     months = lines.order_date.map(lambda day: day.replace(day=1))

@@ -3,6 +3,7 @@
 import datetime
 import json
 import random
+import zipfile
 
 import pytest
 
@@ -174,6 +175,23 @@ def test_custom_number_formats_tell_dates_from_numbers(spark):
     ]
 
 
+def test_a_damaged_workbook_is_refused_without_failing_the_others(spark):
+    def with_row(markup):
+        sheet = f'<worksheet xmlns="urn:sheet"><sheetData>{markup}</sheetData></worksheet>'
+        return made_up.workbook({"s": []}, {"xl/worksheets/sheet1.xml": sheet})
+
+    good = with_row('<row r="1"><c r="A1"><v>1</v></c></row>')
+    as_bzip2 = bytearray(good)
+    as_bzip2[good.index(b"PK\x01\x02") + 10] = zipfile.ZIP_BZIP2
+    damaged = [
+        with_row('<row r="99999999999"><c><v>1</v></c></row>'),
+        with_row('<row r="1"><c r="ZZZZZZZZZZ1"><v>1</v></c></row>'),
+        bytes(as_bzip2),
+    ]
+    decoded = read_excel_sheets(frame(spark, "workbook_files", made_up.files([good, *damaged])))
+    assert tuples(decoded.refusals, "file_id") == [(2,), (3,), (4,)]
+
+
 def test_typed_tables_match_columns_by_name_and_lose_no_cell(spark):
     first = {"S": [["No", "Day", "Sum", "Mixed", "no", "No"], [1, DAY, 2, 5, "a", "b", "c"]]}
     second = {"S": [["Mixed", "Sum", "No"], ["n/a", 2.5, 2]], "T": [["row_no"], [DAY]]}
