@@ -69,7 +69,7 @@ def _load_batch(options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.root, options.row_order, options.on_existing)
     paths = [path for path in (options.orders, options.returns) if path]
     files = [read_folder(spark, path, null_if_not_utf8=True) for path in paths]
-    if not files[0].inputFiles():
+    if files[0].isEmpty():
         raise UsageError(f"there are no files in {options.orders}")
     if options.large_files:
         multiline = options.quoted_line_breaks
