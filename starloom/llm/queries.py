@@ -4,10 +4,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.credentials import BASE_DETECTORS, OPAQUE_DETECTOR, scan_secrets
+from starloom.llm.decontamination import find_contamination
+from starloom.llm.kneser_ney import fit_kneser_ney
 from starloom.llm.language import fit_language_identifier
+from starloom.llm.minhash import near_duplicate_groups
+from starloom.llm.neighbours import nearest_neighbours
+from starloom.llm.pieces import PieceTokenizer
 from starloom.llm.quality import fit_quality_classifier
 from starloom.llm.substrings import remove_repeated_passages
 from starloom.llm.tables import held_out, read_corpus_table, read_documents
+from starloom.llm.warc import read_warc, write_warc
+from starloom.storage import job_root
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.85 or more."""
+    return near_duplicate_groups(read_documents(spark, data_dir), threshold=0.85)
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it copies a benchmark item, and which one it copies best."""
+    docs = read_documents(spark, data_dir)
+    copies = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    worst = copies.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        F.min_by("item_id", F.struct(-F.col("score"), "item_id")).alias("item_id"),
+        F.max("score").alias("score"),
+    )
+    judged = docs.select("doc_id").join(worst, "doc_id", "left").fillna(0, ["n_items", "score"])
+    return judged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "item_id", "score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +54,42 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Archive all pages, under ``root`` if given, and list the records that are read back."""
+    folder = job_root(spark, "warc", root)
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+    )
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the ten nearest to each whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that is counted on six sevenths of them."""
+    docs = read_documents(spark, data_dir)
+    model = fit_kneser_ney(docs.where(~held_out(7)), order=3)
+    return docs.select("doc_id", model.score().alias("found")).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "found.n_tokens",
+        "found.n_known",
+        F.lit(model.counts.n_tokens).cast("long").alias("train_tokens"),
+        "found.base_score",
+        "found.score",
+        "found.perplexity",
+    )
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Encode every document as piece ids, and say whether decoding them gives its text back."""
+    return PieceTokenizer.load(model).tokenize(read_documents(spark, data_dir))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove 50-word passages that an earlier document holds, and digest the words that stay."""
     cut = remove_repeated_passages(read_documents(spark, data_dir), window=50)
