@@ -18,7 +18,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Only the two columns that text operators read, so that no other name can clash."""
-    return docs.select(F.col(id_column).cast("long"), F.col("text").cast("string"))
+    rows = docs.select(id_column, "text")
+    # A needless cast would leave an alias in the plan, which keeps Spark from reusing a shuffle.
+    if [data_type for _, data_type in rows.dtypes] == ["bigint", "string"]:
+        return rows
+    return rows.select(F.col(id_column).cast("long"), F.col("text").cast("string"))
 
 
 def held_out(folds: int, fold: int = 2) -> Column:
