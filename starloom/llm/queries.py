@@ -59,7 +59,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, root: str | None = None)
     folder = job_root(spark, "warc", root)
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     return read_warc(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
