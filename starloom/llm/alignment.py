@@ -24,7 +24,8 @@ def align(items: pa.Array, passages: pa.Array) -> pa.Array:
     found = np.zeros((3, len(items)), np.int64)
     for pairs in _similar_sizes(np.diff(item_offsets), np.diff(passage_offsets)):
         found[:, pairs] = _align_padded(
-            *_padded(item_words, item_offsets, pairs), *_padded(passage_words, passage_offsets, pairs)
+            *_padded(item_words, item_offsets, pairs),
+            *_padded(passage_words, passage_offsets, pairs),
         )
     return struct_from(points=found[0], start=found[1], end=found[2])
 
@@ -38,7 +39,9 @@ def _similar_sizes(heights: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarr
         yield from np.split(pairs, range(at_once, len(pairs), at_once))
 
 
-def _padded(words: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _padded(
+    words: np.ndarray, offsets: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Some sequences as a matrix, and which of its entries are real."""
     positions = offsets[rows, None] + np.arange((offsets[rows + 1] - offsets[rows]).max())
     return words.take(positions, mode="clip"), positions < offsets[rows + 1, None]

@@ -10,5 +10,7 @@ def binomial_quantile(trials: int, probability: float, tail: float) -> int:
     counts = np.arange(trials + 1)
     log_factorials = np.cumsum(np.log(np.maximum(counts, 1)))
     log_ways = log_factorials[-1] - log_factorials - log_factorials[::-1]
-    chances = np.exp(log_ways + counts * np.log(probability) + counts[::-1] * np.log1p(-probability))
+    chances = np.exp(
+        log_ways + counts * np.log(probability) + counts[::-1] * np.log1p(-probability)
+    )
     return int(np.searchsorted(np.cumsum(chances), tail, "right"))

@@ -83,7 +83,7 @@ class SecretScan:
         )
 
     def redacted(self, mask: str = "[REDACTED]") -> DataFrame:
-        """The documents with ``mask`` in place of each live or shared value. Others are as given."""
+        """The documents with ``mask`` in place of each live or shared value."""
         earlier = Window.partitionBy(*_ROW).orderBy("value_start", "end")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         secret = self.findings.where(F.col("verdict").isin("live", "shared"))
@@ -100,7 +100,9 @@ class SecretScan:
         new_text = F.when(F.isnull("plans.tail"), text).otherwise(masked)
         same_row = F.expr("docs.doc_id <=> plans.doc_id AND xxhash64(docs.text) = plans.text_hash")
         joined = self.docs.alias("docs").join(plans.alias("plans"), same_row, "left")
-        return joined.select(F.struct("docs.*").withField("text", new_text).alias("row")).select("row.*")
+        return joined.select(
+            F.struct("docs.*").withField("text", new_text).alias("row")
+        ).select("row.*")
 
 
 def scan_secrets(

@@ -23,7 +23,9 @@ from starloom.storage import stage
 
 _FILTER_WORDS = 2**20
 _ITEMS = "item_id long, words array<long>, grams array<long>"
-_PASSAGES = "doc_id long, first_word long, words array<long>, hits array<struct<gram: long, at: long>>"
+_PASSAGES = """
+    doc_id long, first_word long, words array<long>, hits array<struct<gram: long, at: long>>
+"""
 
 
 def find_contamination(
@@ -46,8 +48,8 @@ def find_contamination(
     would occur by chance and match nothing.
 
     Null texts and rows without an id match nothing. Rows that share an id count as one, with their
-    best alignment, and a tie goes to the earliest. Texts of any length are read whole, other columns
-    are ignored, and an empty table on either side gives an empty result.
+    best alignment, and a tie goes to the earliest. Texts of any length are read whole, other
+    columns are ignored, and an empty table on either side gives an empty result.
     """
     texts = id_and_text(docs).dropna()
     items = id_and_text(benchmark, "item_id").dropna()
@@ -71,16 +73,26 @@ def find_contamination(
     ranked = F.expr("struct(-score AS loss, first_word + start AS start, first_word + end AS end)")
     best = located.groupBy("doc_id", "item_id").agg(F.min(ranked).alias("best"))
     return best.selectExpr(
-        "doc_id", "item_id", "-best.loss AS score", "best.start AS start_word", "best.end AS end_word"
+        "doc_id",
+        "item_id",
+        "-best.loss AS score",
+        "best.start AS start_word",
+        "best.end AS end_word",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, for whose id :func:`find_contamination` finds nothing."""
-    return docs.join(stage(find_contamination(docs, benchmark, **options).select("doc_id")), "doc_id", "left_anti")
+    return docs.join(
+        stage(find_contamination(docs, benchmark, **options).select("doc_id")),
+        "doc_id",
+        "left_anti",
+    )
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int, common_share: float) -> DataFrame:
+def _rare_seeds(
+    texts: DataFrame, items: DataFrame, seed_words: int, common_share: float
+) -> DataFrame:
     grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
     sightings = texts.mapInArrow(_SeedScan.of(grams, seed_words).counts, "gram long, n_docs long")
     frequencies = sightings.groupBy("gram").agg(F.sum("n_docs").alias("n_docs"))
@@ -90,7 +102,9 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int, common_shar
     return stage(ranked.where(F.isnotnull("n_docs") & is_rare).select("item", "gram"))
 
 
-def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame, stretch: float) -> DataFrame:
+def _alignments(
+    passages: DataFrame, seeds: DataFrame, items: DataFrame, stretch: float
+) -> DataFrame:
     """Align each distinct passage with each item that seeds it, around that item's seeds."""
     hits = passages.select("passage", F.inline("hits")).join(seeds, "gram")
     pairs = hits.groupBy("passage", "item").agg(F.min("at").alias("low"), F.max("at").alias("high"))
@@ -99,7 +113,9 @@ def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame, stretch
 
     reach = F.floor(stretch * F.size("wording"))
     skipped = F.greatest(F.col("low") - reach, F.lit(0))
-    nearby = F.slice("words", (skipped + 1).cast("int"), (F.col("high") + reach - skipped).cast("int"))
+    nearby = F.slice(
+        "words", (skipped + 1).cast("int"), (F.col("high") + reach - skipped).cast("int")
+    )
     found = F.arrow_udf(align, "points long, start long, end long")("wording", nearby)
     return pairs.select(
         "passage",
@@ -144,7 +160,9 @@ class _SeedScan:
         """Per batch, the number of rows that hold each n-gram."""
         for _, _, rows, _, grams in self._hits(batches):
             once_per_row = np.unique(np.column_stack([grams, rows]), axis=0)[:, 0]
-            yield pa.record_batch(list(np.unique(once_per_row, return_counts=True)), ["gram", "n_docs"])
+            yield pa.record_batch(
+                list(np.unique(once_per_row, return_counts=True)), ["gram", "n_docs"]
+            )
 
     def passages(self, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words within ``reach`` of a hit. Passages that would overlap are one."""
@@ -169,7 +187,7 @@ class _SeedScan:
     def _hits(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray, np.ndarray]]:
-        """Each batch with its words, and the row, first word and hash of each n-gram that passes."""
+        """Each batch with its words, and the row, first word and hash of each hit."""
         bloom = np.zeros(_FILTER_WORDS, np.int64)
         bloom[self.slots] = self.bits
         for batch in text_batches(batches):

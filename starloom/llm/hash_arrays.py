@@ -55,7 +55,9 @@ class HashArrays:
             "codes": narrowed(codes),
             "rows": narrowed(rows[:, firsts].T.ravel()),
         }
-        batch = pa.record_batch({name: lists_from(a, np.array([0, len(a)])) for name, a in arrays.items()})
+        batch = pa.record_batch(
+            {name: lists_from(a, np.array([0, len(a)])) for name, a in arrays.items()}
+        )
         with committed_file(self.folder, f"{shard}.arrow") as stream:
             with pa.ipc.new_file(stream, batch.schema) as writer:
                 writer.write_batch(batch)
@@ -69,7 +71,9 @@ class HashArrays:
     def split(self, keys: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         within = keys << self.shard_bits
         rests = (within << bucket_bits) >> (64 - self.stored_bits)
-        return (within >> (64 - bucket_bits)).astype(np.int64), rests.astype(f"uint{self.stored_bits}")
+        return (within >> (64 - bucket_bits)).astype(np.int64), rests.astype(
+            f"uint{self.stored_bits}"
+        )
 
 
 class MappedArrays:
@@ -79,10 +83,12 @@ class MappedArrays:
         self._stored = stored
         self._shards: dict[int, list[np.ndarray]] = {}
         name = stored.folder.rpartition("/")[2]
-        self._path = resolve(stored.folder)[1] if is_mounted(stored.folder) else SparkFiles.get(name)
+        self._path = resolve(
+            stored.folder
+        )[1] if is_mounted(stored.folder) else SparkFiles.get(name)
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The rows as (column, key); zeros for an absent key. Probes go in the order of the files."""
+        """The rows as (column, key); zeros for an absent key. Probes go in file order."""
         distinct, places = np.unique(keys, return_inverse=True)
         found = np.zeros((len(distinct), self._stored.width), np.int64)
         shards = self._stored.shards_of(distinct)
@@ -108,7 +114,9 @@ class MappedArrays:
             is_before = (beyond <= end) & (rests.take(beyond - 1, mode="clip") < wanted)
             low += is_before * 2**power
         is_present = (low < end) & (rests.take(low, mode="clip") == wanted)
-        found[is_present] = rows.reshape(-1, self._stored.width).take(codes[low[is_present]], axis=0)
+        found[is_present] = rows.reshape(-1, self._stored.width).take(
+            codes[low[is_present]], axis=0
+        )
 
     def _shard(self, shard: int) -> list[np.ndarray]:
         if shard not in self._shards:

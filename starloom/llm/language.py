@@ -76,7 +76,9 @@ class LanguageIdentifier:
             pooled = self.probabilities(texts.filter(has_letter))
             rows = has_letter.to_numpy(zero_copy_only=False)
             choices[rows], scores[rows] = pooled.argmax(axis=1) + 1, pooled.max(axis=1).clip(0, 1)
-        return struct_from(lang=pa.array([UNDETERMINED, *self.languages]).take(choices), score=scores)
+        return struct_from(
+            lang=pa.array([UNDETERMINED, *self.languages]).take(choices), score=scores
+        )
 
 
 def fit_language_identifier(

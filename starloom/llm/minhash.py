@@ -109,13 +109,17 @@ def _sketch_rows(hasher: MinHasher, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """The members of the buckets with several documents, each with the smallest as ``pivot``."""
     members = sets.select("doc_id", "weight", F.explode("bands").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    ends = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
+    )
     return stage(members.join(for_skewed_join(ends.where("pivot < last").drop("last")), "bucket"))
 
 
 def _near_links(members: DataFrame, texts: DataFrame, hasher: MinHasher, budget: int) -> DataFrame:
     """Links that connect exactly what the confirmed pairs of bucket mates connect."""
-    families = members.groupBy("doc_id").agg(F.min("pivot").alias("family"), F.max("weight").alias("weight"))
+    families = members.groupBy("doc_id").agg(
+        F.min("pivot").alias("family"), F.max("weight").alias("weight")
+    )
     homes = _deal(families, _parts(families, "family", budget), "family")
     homes = homes.select("doc_id", "weight", F.xxhash64("family", "part").alias("block"))
     candidates = stage(texts.join(homes, "doc_id"))

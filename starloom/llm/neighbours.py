@@ -98,7 +98,9 @@ class CollisionIndex:
         positions = np.take_along_axis(projected, rows, axis=1) + origins
         # A vector just at the search radius is inside each window with this probability.
         threshold = binomial_quantile(size, math.erf(_HALF_WIDTH / math.sqrt(2)), miss_rate)
-        return cls(ids, vectors, directions, positions.ravel(), origins, extent, rows.ravel(), threshold)
+        return cls(
+            ids, vectors, directions, positions.ravel(), origins, extent, rows.ravel(), threshold
+        )
 
     def search(self, query: np.ndarray, k: int, excluded: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the ``k`` nearest verified vectors.
@@ -114,7 +116,9 @@ class CollisionIndex:
         radius = self.extent * 1e-9
         while k:
             wider = self._windows(centres, radius)
-            collisions += self._count_between(wider[:, 0], windows[:, 0], windows[:, 1], wider[:, 1])
+            collisions += self._count_between(
+                wider[:, 0], windows[:, 0], windows[:, 1], wider[:, 1]
+            )
             windows = wider
             frequent = np.flatnonzero(is_pending & (collisions >= self.min_collisions))
             is_pending[frequent] = False

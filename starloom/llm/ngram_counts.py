@@ -121,7 +121,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _per_shard(rows: DataFrame, stored: HashArrays, store) -> DataFrame:
     """Stream the rows of each shard through ``store``, even if the shard has none."""
 
-    def with_real_rows(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_real_rows(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         yield from store(stored, key[0].as_py(), (batch.drop_null() for batch in batches))
 
     markers = rows.sparkSession.range(2**stored.shard_bits, numPartitions=1).toDF("shard")
@@ -160,7 +162,7 @@ def _corpus_blocks(
 def _store_order(
     size: int, stored: HashArrays, shard: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Sum and store one shard, then yield its share of the order below, which has as many shards."""
+    """Sum and store one shard, then yield its share of the order below, sharded alike."""
     keys, columns = np.zeros(0, np.uint64), [np.zeros(0, np.uint8)] * (size + stored.width)
     for arrived in _flushes(_decode(block) for batch in batches for block in batch.to_pylist()):
         keys, columns = _summed(size, _concatenated([columns, arrived]))
@@ -170,7 +172,9 @@ def _store_order(
         nothing = np.zeros(len(counts), np.uint8)
         continued = np.where(grams[1] == START_ID, counts, 1)
         yield _blocks(stored, size - 1, [*grams[1:], continued, *[nothing] * 4])
-        yield _blocks(stored, size - 1, [*grams[:-1], nothing, counts, counts == 1, counts == 2, counts > 2])
+        yield _blocks(
+            stored, size - 1, [*grams[:-1], nothing, counts, counts == 1, counts == 2, counts > 2]
+        )
 
 
 def _flushes(parts: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
@@ -197,12 +201,14 @@ def _summed(size: int, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.n
     keys = keys[ascending]
     starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     grams = [column[ascending[starts]] for column in columns[:size]]
-    sums = [narrowed(np.add.reduceat(c[ascending], starts, dtype=np.uint64)) for c in columns[size:]]
+    sums = [
+        narrowed(np.add.reduceat(c[ascending], starts, dtype=np.uint64)) for c in columns[size:]
+    ]
     return keys[starts], grams + sums
 
 
 def _blocks(stored: HashArrays, size: int, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """One block per shard. Within it, n-grams are ordered by their first id, kept as differences."""
+    """One block per shard, ordered by the first ids, which are kept as differences."""
     keys, columns = _summed(size, columns)
     shards = stored.shards_of(keys)
     edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
@@ -236,9 +242,13 @@ def _tally(spark: SparkSession, orders: list[HashArrays]) -> np.ndarray:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for index, stored in enumerate(orders):
                 (counts, *_), keys = MappedArrays(stored).rows_of(shard)
-                yield pa.record_batch({"order": np.full(len(keys), index), "n": counts, "keys": keys})
+                yield pa.record_batch(
+                    {"order": np.full(len(keys), index), "n": counts, "keys": keys}
+                )
 
-    cells = spark.range(2 ** orders[0].shard_bits).mapInArrow(tally_shards, "order long, n long, keys long")
+    cells = spark.range(2 ** orders[0].shard_bits).mapInArrow(
+        tally_shards, "order long, n long, keys long"
+    )
     cells = cells.where("n > 0").groupBy("order", F.least("n", F.lit(5)))
     tallies = np.zeros((len(orders), 6), np.int64)
     for index, count, keys, total in cells.agg(F.sum("keys"), F.expr("sum(keys * n)")).collect():

@@ -26,7 +26,15 @@ from starloom.llm.arrays import (
     utf8_of,
 )
 from starloom.llm.piece_merges import MergeRules
-from starloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceKeys, PieceModel
+from starloom.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    PieceKeys,
+    PieceModel,
+)
 from starloom.llm.tables import id_and_text
 from starloom.llm.words import GOLDEN, hash_bytes
 
@@ -68,7 +76,7 @@ class PieceTokenizer:
         return F.arrow_udf(self._decoder.decode, "string")(ids)
 
     def tokenize(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip``: whether they decode to the text.
+        """``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip``: do they decode to the text?
 
         Every row gives one, be its id null or repeated, and a null text has null ids and 0 tokens.
         Other columns are ignored, and an empty table gives an empty result.
@@ -83,7 +91,9 @@ class PieceTokenizer:
 
     def _round_trip(self, texts: pa.Array) -> pa.Array:
         ids = self._encoder.encode(texts)
-        return struct_from(ids=ids, is_equal=pc.equal(self._decoder.decode(ids), texts).fill_null(True))
+        return struct_from(
+            ids=ids, is_equal=pc.equal(self._decoder.decode(ids), texts).fill_null(True)
+        )
 
 
 class PieceEncoder:
@@ -153,7 +163,7 @@ class PieceEncoder:
         return ids, offsets_of(widths)[offsets]
 
     def _best_paths(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For (position, word): the best piece that ends there, and whether the best path uses it."""
+        """For (position, word): the best piece that ends there, and if the best path uses it."""
         length, every = len(words), np.arange(words.shape[1])
         best = np.zeros((length + 1, len(every)))
         pieces = np.full(best.shape, -1)
@@ -200,7 +210,9 @@ class PieceDecoder:
         (self._unknown,) = model.ids_of(UNKNOWN).values()
         self._squeezes_spaces = model.squeezes_spaces
         drops_space = model.adds_prefix or model.squeezes_spaces
-        self._has_prefix = np.array([drops_space and p.startswith(SPACE_MARK) for p in model.pieces])
+        self._has_prefix = np.array(
+            [drops_space and p.startswith(SPACE_MARK) for p in model.pieces]
+        )
 
     def decode(self, lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
@@ -213,7 +225,9 @@ class PieceDecoder:
         starts, lengths = self._offsets[ids], np.diff(self._offsets)[ids]
         # A piece drops its leading space if its text has nothing to show before it.
         shown = offsets_of(lengths - self._has_prefix[ids] * self._squeezes_spaces)
-        drops = self._has_prefix[ids] & (shown[:-1] == np.repeat(shown[offsets[:-1]], np.diff(offsets)))
+        drops = self._has_prefix[ids] & (
+            shown[:-1] == np.repeat(shown[offsets[:-1]], np.diff(offsets))
+        )
         content = self._bytes[ranges(starts + drops, lengths - drops)].tobytes()
         edges = offsets_of(lengths - drops)[offsets].tolist()
         texts = [_text(content[start:end]) for start, end in zip(edges, edges[1:])]

@@ -50,7 +50,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     identifier = fit_language_identifier(docs.where(~held_out(4)))
     found = docs.select("doc_id", identifier.identify().alias("found"))
     return found.select(
-        "doc_id", held_out(4).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score"
+        "doc_id",
+        held_out(4).alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
     )
 
 

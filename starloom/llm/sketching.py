@@ -53,9 +53,13 @@ class MinHasher:
             raise ValueError("the threshold must be above 0 and at most 1")
         band_misses = max(1 - threshold**band_rows, miss_rate)
         size = band_rows * math.ceil(math.log(miss_rate) / math.log(band_misses))
-        multipliers, addends = np.random.default_rng(seed).integers(2**64, size=(2, size, 1), dtype=np.uint64)
+        multipliers, addends = np.random.default_rng(seed).integers(
+            2**64, size=(2, size, 1), dtype=np.uint64
+        )
         agreement = binomial_quantile(size, threshold, miss_rate)
-        return cls(Fraction(str(threshold)), shingle_words, band_rows, multipliers | 1, addends, agreement)
+        return cls(
+            Fraction(str(threshold)), shingle_words, band_rows, multipliers | 1, addends, agreement
+        )
 
     def sketch(self, texts: pa.Array) -> Sketches:
         shingles, offsets = self._shingle_sets(texts)
@@ -70,7 +74,12 @@ class MinHasher:
         places = np.arange(len(minima), dtype=np.uint64) * GOLDEN
         scrambled = mix((minima.T >> 32) + places)
         bands = scrambled.reshape(len(texts), -1, self.band_rows).sum(axis=2)
-        return Sketches(shingles, offsets, scrambled.astype(np.uint8, order="C"), np.ascontiguousarray(bands).view(np.int64))
+        return Sketches(
+            shingles,
+            offsets,
+            scrambled.astype(np.uint8, order="C"),
+            np.ascontiguousarray(bands).view(np.int64),
+        )
 
     def is_similar(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
         return common * self.threshold.denominator >= union * self.threshold.numerator

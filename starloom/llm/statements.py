@@ -1,18 +1,22 @@
-"""What some corpus queries return, stated in DuckDB's SQL over the same tables, for checking them."""
+"""What some corpus queries return, in DuckDB's SQL over the same tables, for checking them."""
+
+from string import ascii_lowercase, ascii_uppercase
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE
 texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
+    ]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ),
 common AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
@@ -23,7 +27,8 @@ links AS (
     WHERE 100 * n >= 85 * (a.n_shingles + b.n_shingles - n)
 ),
 reach(doc_id, reached) AS (
-    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
 )
 SELECT doc_id, n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY 1, 2
@@ -42,10 +47,12 @@ FROM judged
 """
 
 UNREPEATED_WORDS_SQL = f"""
-WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS list FROM documents),
+WITH
+texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS list FROM documents),
 words AS (SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM texts),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+           CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ),

@@ -61,8 +61,8 @@ def write_warc(
 ) -> DataFrame:
     """Write a record per row of ``(page_id, url, html)`` into ``folder``, and return the manifest.
 
-    The payload is the html in UTF-8. Of equal payloads with ``min_revisit_bytes`` or more, that with
-    the largest id is a response and the others revisit it. A file stays within ``file_bytes``
+    The payload is the html in UTF-8. Of equal payloads with ``min_revisit_bytes`` or more, that
+    with the largest id is a response and the others revisit it. A file stays within ``file_bytes``
     unless a single record exceeds them. A shard, the work of one task, has about ``shard_bytes``
     before compression, by default the session's split size, or more if ``max_shards`` would not
     hold all pages. Every record has the same ``date``. After a failure, run it again; a folder with
@@ -78,7 +78,9 @@ def write_warc(
     if _is_committed(spark, folder):
         raise FileExistsError(f"{folder} already holds an archive")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
+    rows = pages.select(
+        F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")
+    )
     rows = rows.withColumn("variant", F.xxhash64(F.isnull("url"), "url", "payload"))
     digests = rows.withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)})
     digests = stage(digests.drop("payload"))
@@ -90,7 +92,9 @@ def write_warc(
     ordered = sharded.sortWithinPartitions("page_id", "variant", F.isnull("original"))
     writer = _ShardWriter(folder, file_bytes, date, level)
     files = ordered.mapInArrow(writer.write, from_arrow_schema(_MANIFEST))
-    files.repartition(1).sortWithinPartitions("file").write.json(f"{folder}/{_MANIFEST_FOLDER}", "append")
+    files.repartition(1).sortWithinPartitions("file").write.json(
+        f"{folder}/{_MANIFEST_FOLDER}", "append"
+    )
     return read_manifest(spark, folder)
 
 
@@ -106,12 +110,14 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the files in the manifest, with their sizes, counts and digests verified.
 
-    ``payload_bytes`` and ``payload_digest`` (hexadecimal SHA-1) describe the full payload even for a
-    revisit, whose ``payload`` is null and whose ``refers_to`` is the page id of its response.
+    ``payload_bytes`` and ``payload_digest`` (hexadecimal SHA-1) describe the full payload even for
+    a revisit, whose ``payload`` is null and whose ``refers_to`` is the page id of its response.
     """
     manifest = read_manifest(spark, folder)
     files = manifest.repartition(max(manifest.count(), 1))
-    return files.mapInArrow(partial(_read_files, qualified(spark, folder)), from_arrow_schema(_RECORDS))
+    return files.mapInArrow(
+        partial(_read_files, qualified(spark, folder)), from_arrow_schema(_RECORDS)
+    )
 
 
 def _is_committed(spark: SparkSession, folder: str) -> bool:
@@ -158,7 +164,12 @@ class _ShardWriter:
     level: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for i in range(0, len(batch), 64) for row in batch[i : i + 64].to_pylist())
+        rows = (
+            row
+            for batch in batches
+            for i in range(0, len(batch), 64)
+            for row in batch[i : i + 64].to_pylist()
+        )
         for shard, own in groupby(rows, lambda row: row["shard"]):
             yield pa.RecordBatch.from_pylist(list(self._roll(shard, self._encode(own))), _MANIFEST)
 
@@ -169,7 +180,9 @@ class _ShardWriter:
                 if row["original"]:
                     original = row["original"]
                 else:
-                    yield encode_record(row | {"repeat": next(repeats)}, original, self.date, self.level)
+                    yield encode_record(
+                        row | {"repeat": next(repeats)}, original, self.date, self.level
+                    )
 
     def _roll(self, shard: int, records: Iterator[bytes]) -> Iterator[dict]:
         """Write the records into as many files as they need, and yield their manifest lines."""
@@ -184,7 +197,12 @@ class _ShardWriter:
                     digest.update(record)
                     n_records, n_bytes = n_records + 1, n_bytes + len(record)
                     record = next(records, None)
-            yield {"file": name, "n_records": n_records, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+            yield {
+                "file": name,
+                "n_records": n_records,
+                "n_bytes": n_bytes,
+                "sha256": digest.hexdigest(),
+            }
 
 
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +221,12 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _read_file(folder: str, listed: dict) -> Iterator[dict]:
     file_system, path = resolve(f"{folder}/{listed['file']}")
     n_records = 0
-    with io.BufferedReader(file_system.open_input_stream(path, compression="gzip"), 2**20) as stream:
+    with io.BufferedReader(
+        file_system.open_input_stream(path, compression="gzip"), 2**20
+    ) as stream:
         for n_records, record in enumerate(decode_records(stream), start=1):
             yield record | {"file": listed["file"]}
-    if (n_records, file_system.get_file_info(path).size) != (listed["n_records"], listed["n_bytes"]):
+    if (n_records, file_system.get_file_info(path).size) != (
+        listed["n_records"], listed["n_bytes"]
+    ):
         raise ValueError(f"{path} is not the file that the manifest lists")

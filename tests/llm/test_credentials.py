@@ -11,7 +11,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, sample_rows
 
 _SCHEMA = "doc_id long, text string, source string"
 _ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-_PATTERNS = {"assign": (_ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+_PATTERNS = {
+    "assign": (_ASSIGN, 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
 _OPAQUE = "zQ8mK2xP9wL4vN7rT1yB5"
 
 
@@ -29,7 +33,22 @@ def _by_hand(doc_id, text) -> list:
 
 def test_base_spans_equal_those_of_plain_regular_expressions(spark, data_root, tmp_path):
     rng = random.Random(1)
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", " = ", ":", "'", '"', " ", "\n", "😀", "é", "AKIA"]
+    parts = [
+        "token",
+        "PassWord",
+        "api_key",
+        "ſecret",
+        "=",
+        " = ",
+        ":",
+        "'",
+        '"',
+        " ",
+        "\n",
+        "😀",
+        "é",
+        "AKIA",
+    ]
     parts += ["ABCD1234", "0123456789ab", "abcde", _OPAQUE]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(1500)]
     texts += [*ODD_TEXTS, "token=token = abcdefg", "é secret:abcdef " * 5000]
@@ -55,7 +74,9 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         "token=orphan1": [None, None],
         "token=CHANGE_ME": ["a/repo"],
     }
-    rows = [(n, text, source) for n, (text, sources) in enumerate(holders.items()) for source in sources]
+    rows = [
+        (n, text, source) for n, (text, sources) in enumerate(holders.items()) for source in sources
+    ]
     findings = scan_secrets(documents(spark, rows, _SCHEMA)).findings
     assert tuples(findings, "doc_id", "verdict", "n_repositories", "n_owners") == [
         (0, "example", 5, 5),
@@ -67,10 +88,17 @@ def test_ownership_separates_examples_from_live_credentials(spark):
 
 
 def test_an_opaque_word_is_added_only_if_it_belongs_to_few(spark):
-    rows = [(0, f"use {_OPAQUE}.", "a/x"), (1, f"token={_OPAQUE}", "a/x"), (2, "AbstractSingletonFactory2", "a/x")]
+    rows = [
+        (0, f"use {_OPAQUE}.", "a/x"),
+        (1, f"token={_OPAQUE}", "a/x"),
+        (2, "AbstractSingletonFactory2", "a/x"),
+    ]
     rows += [(3, _OPAQUE[::-1], f"owner{n}") for n in range(5)]
     findings = scan_secrets(documents(spark, rows, _SCHEMA)).findings
-    assert tuples(findings, "doc_id", "kind", "start", "end") == [(0, "owned", 4, 25), (1, "assign", 0, 27)]
+    assert tuples(findings, "doc_id", "kind", "start", "end") == [
+        (0, "owned", 4, 25),
+        (1, "assign", 0, 27),
+    ]
 
 
 def test_redaction_masks_overlapping_values_once_and_leaves_the_rest(spark):
@@ -83,7 +111,9 @@ def test_redaction_masks_overlapping_values_once_and_leaves_the_rest(spark):
     }
     ids = [0, 0, None, 1, 2]
     docs = documents(spark, [(n, text, None) for n, text in zip(ids, masked)] * 2, _SCHEMA)
-    expected = documents(spark, [(n, text, None) for n, text in zip(ids, masked.values())] * 2, _SCHEMA)
+    expected = documents(
+        spark, [(n, text, None) for n, text in zip(ids, masked.values())] * 2, _SCHEMA
+    )
     redacted = scan_secrets(docs).redacted("#")
     assert redacted.dtypes == docs.dtypes and tuples(redacted) == tuples(expected)
 

@@ -26,9 +26,12 @@ def best_points(item: list, passage: list) -> int:
 def test_batched_alignment_equals_the_textbook_one():
     rng = random.Random(1)
     items, passages = (
-        [[rng.randrange(4) for _ in range(rng.randrange(most))] for _ in range(300)] for most in (15, 40)
+        [[rng.randrange(4) for _ in range(rng.randrange(most))] for _ in range(300)]
+        for most in (15, 40)
     )
-    for item, passage, found in zip(items, passages, align(pa.array(items), pa.array(passages)).to_pylist()):
+    for item, passage, found in zip(
+        items, passages, align(pa.array(items), pa.array(passages)).to_pylist()
+    ):
         inside = passage[found["start"] : found["end"]]
         assert found["points"] == best_points(item, passage) == best_points(item, inside)
 
@@ -40,7 +43,10 @@ def test_edited_copies_score_as_in_an_all_pairs_alignment(spark):
     for item in items:
         copies = [item, item[: len(item) * 2 // 3], item[:6], item[:9] + prose(rng, 5) + item[11:]]
         copies += [edited(rng, item, len(item) * tenths // 10) for tenths in (1, 2, 3, 6)]
-        texts += [prose(rng, rng.randrange(150)) + copy + prose(rng, rng.randrange(150)) for copy in copies]
+        texts += [
+            prose(rng, rng.randrange(150)) + copy + prose(rng, rng.randrange(150))
+            for copy in copies
+        ]
     texts.append(items[0] + items[1] + prose(rng, 400) + items[0][:15])
     scores = [
         (doc_id, item_id, best_points(item, text) / (MATCH * len(item)))
@@ -65,12 +71,20 @@ def test_a_much_leaked_item_is_found_and_its_stock_phrase_is_harmless(spark):
 def test_odd_rows_case_and_punctuation(spark):
     item = "où est la plume de ma chère tante Léa"
     far = " ".join(prose(random.Random(4), 80_000)) + " «OÙ est la plume, de ma CHÈRE tante Léa?»"
-    docs = documents(spark, [*enumerate(ODD_TEXTS), (20, far), (21, item), (21, item), (None, item)])
-    benchmark = documents(spark, [(1, item), (1, item), (2, item), (3, None), (4, "x"), (None, item)], _ITEMS)
+    docs = documents(
+        spark, [*enumerate(ODD_TEXTS), (20, far), (21, item), (21, item), (None, item)]
+    )
+    benchmark = documents(
+        spark, [(1, item), (1, item), (2, item), (3, None), (4, "x"), (None, item)], _ITEMS
+    )
     spans = {20: (80_000, 80_009), 21: (0, 9)}
-    expected = [(doc_id, item_id, 1.0, *span) for doc_id, span in spans.items() for item_id in (1, 2)]
+    expected = [
+        (doc_id, item_id, 1.0, *span) for doc_id, span in spans.items() for item_id in (1, 2)
+    ]
     assert tuples(find_contamination(docs, benchmark)) == expected
-    assert tuples(drop_contaminated(docs, benchmark)) == tuples(docs.where("doc_id IS NULL OR doc_id < 20"))
+    assert tuples(drop_contaminated(docs, benchmark)) == tuples(
+        docs.where("doc_id IS NULL OR doc_id < 20")
+    )
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], ["a b c d e f g h"]), (["a b c d e f g h"], [])])
@@ -80,7 +94,9 @@ def test_an_empty_side_finds_nothing(spark, texts, items):
 
 def test_the_sample_flags_the_documents_that_quote_an_item(spark, data_root):
     def plain(text):
-        return " ".join(filter(None, ("".join(filter(str.isalnum, w)) for w in words_of(text.lower()))))
+        return " ".join(
+            filter(None, ("".join(filter(str.isalnum, w)) for w in words_of(text.lower())))
+        )
 
     items = [plain(row["text"]) for row in sample_rows(data_root, "benchmark")]
     texts = [(row["doc_id"], plain(row["text"])) for row in sample_rows(data_root, "documents")]

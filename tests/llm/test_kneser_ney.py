@@ -19,7 +19,9 @@ class DictionaryModel:
 
     def __init__(self, texts, order: int):
         self.order = order
-        seen = Counter(gram[i:] for text in texts for gram in self.grams(text) for i in range(len(gram)))
+        seen = Counter(
+            gram[i:] for text in texts for gram in self.grams(text) for i in range(len(gram))
+        )
         preceded = Counter(gram[1:] for gram in seen)
         self.followers = defaultdict(dict)
         tallies = defaultdict(Counter)
@@ -32,7 +34,9 @@ class DictionaryModel:
             for size, tally in tallies.items()
         }
         self.sums = {
-            context: (sum(counts.values()), sum(self._discount(context, c) for c in counts.values()))
+            context: (
+                sum(counts.values()), sum(self._discount(context, c) for c in counts.values())
+            )
             for context, counts in self.followers.items()
         }
 
@@ -41,7 +45,9 @@ class DictionaryModel:
         return [tuple(tokens[i : i + self.order]) for i in range(len(tokens) - self.order + 1)]
 
     def probability(self, context: tuple, word: str) -> float:
-        lower = self.probability(context[1:], word) if context else 1 / (len(self.followers[()]) + 1)
+        lower = self.probability(context[1:], word) if context else 1 / (
+            len(self.followers[()]) + 1
+        )
         if context not in self.sums:
             return lower
         (total, spared), count = self.sums[context], self.followers[context].get(word, 0)
@@ -105,7 +111,9 @@ def test_shards_without_any_key_and_an_empty_corpus(spark):
 
 def test_hash_arrays_return_what_was_stored(tmp_path):
     rng = np.random.default_rng(2)
-    keys = np.sort(np.append(rng.integers(2**64, size=5000, dtype=np.uint64), np.uint64([0, 2**64 - 1])))
+    keys = np.sort(
+        np.append(rng.integers(2**64, size=5000, dtype=np.uint64), np.uint64([0, 2**64 - 1]))
+    )
     rows = np.stack([rng.integers(1, 4, len(keys)), rng.integers(2**40, size=len(keys))])
     stored = HashArrays(f"file:{tmp_path}", shard_bits=2, width=2)
     for shard in range(4):

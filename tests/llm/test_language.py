@@ -22,7 +22,9 @@ def _text(rng, lang: str, length: int) -> str:
 def examples(spark):
     rng = random.Random(1)
     rows = [(n, _text(rng, lang, 600), lang) for n in range(20) for lang in _ALPHABETS]
-    return documents(spark, [*rows, (None, None, "qq"), (50, "1 2", "qq"), (51, "abc", None)], _SCHEMA)
+    return documents(
+        spark, [*rows, (None, None, "qq"), (50, "1 2", "qq"), (51, "abc", None)], _SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,9 @@ def identifier(examples):
 
 def test_backpropagation_equals_finite_differences():
     rng = np.random.default_rng(0)
-    tagger = ByteTagger(*(weight.astype(float) for weight in ByteTagger.random(3, 4, 5, rng).weights))
+    tagger = ByteTagger(
+        *(weight.astype(float) for weight in ByteTagger.random(3, 4, 5, rng).weights)
+    )
     symbols, labels = rng.integers(6, size=(7, 4)), np.array([0, 2, 1, 2])
     symbols[4:, 1] = PADDING
 
@@ -53,7 +57,9 @@ def test_held_out_languages_are_recognised(spark, data_root):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(data_root, "documents", "sf0.01")}
     rows = dicts(language_id(spark, str(data_root / "sf0.01")))
     assert len(rows) == len(truth) and all(0 <= row["score"] <= 1 for row in rows)
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.98
+    assert np.mean(
+        [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
+    ) > 0.98
 
 
 def test_the_model_does_not_depend_on_partitioning(examples, identifier):
@@ -66,7 +72,9 @@ def test_the_whole_text_is_pooled(spark, identifier):
     rng = random.Random(2)
     text = _text(rng, "zz", 50_000) + _text(rng, "aa", 250_000)
     ((found,),) = tuples(documents(spark, [text]).select(identifier.identify()))
-    assert found.lang == "aa" and found.score == pytest.approx(250_000 / len(text.encode()), abs=0.01)
+    assert found.lang == "aa" and found.score == pytest.approx(
+        250_000 / len(text.encode()), abs=0.01
+    )
 
 
 def test_texts_without_letters_are_undetermined(spark, identifier):
@@ -75,7 +83,9 @@ def test_texts_without_letters_are_undetermined(spark, identifier):
 
 
 def test_only_identified_rows_are_kept_and_unchanged(spark, identifier):
-    docs = documents(spark, [(1, "abc dead"), (1, "abc dead"), (None, "xyz wvé"), (2, "12"), (3, None)])
+    docs = documents(
+        spark, [(1, "abc dead"), (1, "abc dead"), (None, "xyz wvé"), (2, "12"), (3, None)]
+    )
     assert tuples(identifier.keep_identified(docs)) == tuples(docs.where("length(text) > 2"))
     assert tuples(identifier.keep_identified(docs, wanted=["zz"]), "text") == [("xyz wvé",)]
 

@@ -36,14 +36,21 @@ def all_pairs_groups(rows, percent: int) -> list[dict]:
         if None not in (one, other) and a & b and 100 * len(a & b) >= percent * len(a | b)
     )
     return [
-        {"doc_id": i, "n_shingles": len(s), "component_id": roots.get(i, i), "kept": roots.get(i, i) == i}
+        {
+            "doc_id": i,
+            "n_shingles": len(s),
+            "component_id": roots.get(i, i),
+            "kept": roots.get(i, i) == i,
+        }
         for i, s in sets
     ]
 
 
 def test_the_sample_has_the_groups_of_an_all_pairs_search(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(data_root, "documents")]
-    assert_same_rows(dicts(minhash_dedup(spark, str(data_root / "sf0.001"))), all_pairs_groups(rows, 85))
+    assert_same_rows(
+        dicts(minhash_dedup(spark, str(data_root / "sf0.001"))), all_pairs_groups(rows, 85)
+    )
 
 
 @pytest.mark.parametrize("block_weight", [400_000, 900])
@@ -66,7 +73,10 @@ def test_chains_and_loose_families_lose_no_link_whatever_the_blocks(spark, block
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     words = prose(random.Random(2), 60_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\nwords", "É", "é"]
-    texts += [" ".join(part) for part in (words[:24], words[:21], words[50:74], words[50:70], words, words[9:])]
+    texts += [
+        " ".join(part)
+        for part in (words[:24], words[:21], words[50:74], words[50:70], words, words[9:])
+    ]
     rows = [*enumerate(texts), (None, "x"), (3, "x"), (100, "two words"), (100, "x")]
     found = near_duplicate_groups(documents(spark, rows), 0.85)
     assert_same_rows(dicts(found), all_pairs_groups(rows, 85))
@@ -77,7 +87,13 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "text") == [(None, "a b"), (1, "a b"), (3, None), (4, None), (5, "c")]
+    assert tuples(kept, "doc_id", "text") == [
+        (None, "a b"),
+        (1, "a b"),
+        (3, None),
+        (4, None),
+        (5, "c"),
+    ]
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -27,7 +27,9 @@ def _recall(found, vectors: dict) -> float:
 
 
 def test_recall_on_the_sample(spark, data_root):
-    vectors = {row["vec_id"]: row["embedding"] for row in sample_rows(data_root, "embeddings", "sf0.1")}
+    vectors = {
+        row["vec_id"]: row["embedding"] for row in sample_rows(data_root, "embeddings", "sf0.1")
+    }
     assert _recall(neighbour_search(spark, str(data_root / "sf0.1")), vectors) >= 0.95
 
 

@@ -31,7 +31,11 @@ def _hard_texts(pieces) -> list[str]:
     texts += [mark * n for mark in "-=.▁*e" for n in range(1, 40)]
     texts += ["".join(rng.choices(pieces, k=12)).replace("▁", " ") for _ in range(1500)]
     texts += ["".join(rng.choices("aeinrst  ", k=60)) for _ in range(500)]
-    return texts + ["<s> </s> <unk> <0x41>", "if (x) {\r\n\treturn 1;\r\n}\r\n", "\U0010ffff�\x7f\x80"]
+    return texts + [
+        "<s> </s> <unk> <0x41>",
+        "if (x) {\r\n\treturn 1;\r\n}\r\n",
+        "\U0010ffff�\x7f\x80",
+    ]
 
 
 def _small_unigram_model() -> bytes:
@@ -41,17 +45,23 @@ def _small_unigram_model() -> bytes:
     entries = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), ("xy", -3, 1)]
     entries += [(piece, -rng.randrange(1, 40) / 4, 1) for piece in sorted(spellings)]
     fields = [
-        bytes([10, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 21, score, 24, kind)
+        bytes([10, len(piece.encode())]) + piece.encode() + struct.pack(
+            "<BfBB", 21, score, 24, kind
+        )
         for piece, score, kind in entries
     ]
     return b"".join(bytes([10, len(field)]) + field for field in fields)
 
 
 def _assert_equal_to_the_library(content: bytes, texts: list[str]) -> None:
-    model, library = PieceModel.parse(content), sentencepiece.SentencePieceProcessor(model_proto=content)
+    model, library = PieceModel.parse(content), sentencepiece.SentencePieceProcessor(
+        model_proto=content
+    )
     ids = PieceEncoder(model).encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
-    assert PieceDecoder(model).decode(ids).to_pylist() == [library.decode(i) for i in ids.to_pylist()]
+    assert PieceDecoder(model).decode(ids).to_pylist() == [
+        library.decode(i) for i in ids.to_pylist()
+    ]
 
 
 @pytest.mark.parametrize("setting", [b"", _SQUEEZING, _WITHOUT_PREFIX])
@@ -79,7 +89,9 @@ def test_a_model_with_other_rules_is_refused(content):
 
 def test_the_sample_has_the_librarys_ids_and_decodes_to_itself(spark, data_root, content):
     library = sentencepiece.SentencePieceProcessor(model_proto=content)
-    ids = {row["doc_id"]: library.encode(row["text"]) for row in sample_rows(data_root, "documents")}
+    ids = {
+        row["doc_id"]: library.encode(row["text"]) for row in sample_rows(data_root, "documents")
+    }
     expected = sorted((doc_id, len(own), own, True) for doc_id, own in ids.items())
     assert tuples(sentencepiece_tokens(spark, str(data_root / "sf0.001"))) == expected
 
@@ -87,7 +99,9 @@ def test_the_sample_has_the_librarys_ids_and_decodes_to_itself(spark, data_root,
 def test_odd_rows_survive_both_directions(spark):
     tokenizer = PieceTokenizer.load()
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "word " * 400_000), (3, "x")])
-    assert tuples(docs.select("doc_id", tokenizer.decode(tokenizer.encode()))) == tuples(docs, "doc_id", "text")
+    assert tuples(
+        docs.select("doc_id", tokenizer.decode(tokenizer.encode()))
+    ) == tuples(docs, "doc_id", "text")
     found = tuples(tokenizer.tokenize(documents(spark, [None, "", "▁"])))
     assert found == [(0, 0, None, True), (1, 0, [], True), (2, 1, [259], False)]
     foreign = spark.createDataFrame([([-1],), ([32_000],), ([None],)], "ids array<int>")

@@ -12,7 +12,9 @@ _SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def _write(spark, folder, texts: dict, items: list[str]):
     rows = [(n, text, "en", "src", text and len(text)) for n, text in texts.items()]
     documents(spark, rows + rows[:1], _SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    documents(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    documents(spark, items, "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

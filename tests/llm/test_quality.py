@@ -20,7 +20,9 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_roo
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
-    tested = [(row, labels[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in labels]
+    tested = [
+        (row, labels[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in labels
+    ]
     assert np.mean([row["predicted"] == label for row, label in tested]) > 0.96
     assert np.mean([(row["score"] - label) ** 2 for row, label in tested]) < 0.03
 
@@ -30,11 +32,15 @@ def test_partition_sums_give_the_ridge_solution_despite_odd_rows(spark):
     labels = [(n, n % 2) for n in range(len(texts))]
     docs = documents(spark, [*enumerate(texts), (None, "no id"), (3, texts[3]), (50, "no label")])
     odd_labels = [(0, 1), (50, None), (None, 1), (99, 0)]
-    classifier = fit_quality_classifier(docs, documents(spark, labels + odd_labels, _LABELS), ridge=0.1)
+    classifier = fit_quality_classifier(
+        docs, documents(spark, labels + odd_labels, _LABELS), ridge=0.1
+    )
 
     mapped = classifier.features(text_statistics(pa.array([*texts, texts[3]])))
     targets = np.array([0.5, *(label for _, label in labels[1:]), 1])
-    expected = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(mapped.shape[1]), mapped.T @ targets)
+    expected = np.linalg.solve(
+        mapped.T @ mapped + 0.1 * np.eye(mapped.shape[1]), mapped.T @ targets
+    )
     assert classifier.weights == pytest.approx(expected, abs=1e-8)
     scores = dict(tuples(docs.select("text", classifier.score())))
     assert scores[None] == scores[""] and all(0 <= score <= 1 for score in scores.values())
@@ -63,7 +69,9 @@ def test_adjacent_violators_are_pooled_by_weight():
 def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["go go go go\ngo go go go", "go Go", *ODD_TEXTS]
     together = text_statistics(pa.array(texts))
-    assert together.tolist() == [text_statistics(pa.array([t], pa.string()))[0].tolist() for t in texts]
+    assert together.tolist() == [
+        text_statistics(pa.array([t], pa.string()))[0].tolist() for t in texts
+    ]
     shares = dict(zip(STATISTICS, together[0] ** 2))
     expected = {"stuttered_words": 7 / 8, "repeated_trigrams": 5 / 6, "repeated_lines": 1 / 2}
     assert {name: shares[name] for name in expected} == pytest.approx(expected)

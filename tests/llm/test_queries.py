@@ -32,7 +32,9 @@ def test_token_counts_and_base_scores_equal_a_plain_count(spark, data_root):
     rows = sample_rows(data_root, "documents")
     tokens = {row["doc_id"]: [*words_of(row["text"], lower=True), None] for row in rows}
     is_held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in tokens}
-    counts = Counter(token for doc_id, own in tokens.items() if not is_held_out[doc_id] for token in own)
+    counts = Counter(
+        token for doc_id, own in tokens.items() if not is_held_out[doc_id] for token in own
+    )
     total = counts.total()
     expected = [
         {

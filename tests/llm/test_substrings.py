@@ -18,7 +18,9 @@ def _assert_as_with_all_windows(spark, rows, window: int) -> int:
             first.setdefault(sequence, doc_id)
     expected = []
     for doc_id, text in rows:
-        starts = [i for i, sequence in windows(text) if doc_id is not None and first[sequence] < doc_id]
+        starts = [
+            i for i, sequence in windows(text) if doc_id is not None and first[sequence] < doc_id
+        ]
         gone = {start + step for start in starts for step in range(window)}
         kept = [word for i, word in enumerate(words_of(text)) if i not in gone]
         expected.append([doc_id, len(kept) + len(gone), len(gone), kept, sorted(gone)])
@@ -41,8 +43,13 @@ def test_exactly_fifty_words_are_found_at_every_pair_of_offsets_and_fewer_never(
     for first in range(31):
         for length in (49, 50):
             passage = prose(rng, length)
-            texts += [prose(rng, n, 10**9) + passage + prose(rng, n % 2, 10**9) for n in (first, *range(31))]
-    assert _assert_as_with_all_windows(spark, list(enumerate(map(" ".join, texts))), 50) == 31 * 31 * 50
+            texts += [
+                prose(rng, n, 10**9) + passage + prose(rng, n % 2, 10**9)
+                for n in (first, *range(31))
+            ]
+    assert _assert_as_with_all_windows(
+        spark, list(enumerate(map(" ".join, texts))), 50
+    ) == 31 * 31 * 50
 
 
 @pytest.mark.parametrize("window", [1, 5, 12])
@@ -57,13 +64,24 @@ def test_odd_rows_and_a_passage_in_a_third_of_the_documents(spark):
     passage = " ".join(prose(rng, 60))
     texts = [*ODD_TEXTS, f"{passage} {passage}", " ".join(prose(rng, 90_000)) + " " + passage]
     texts += [" ".join(prose(rng, 30)) + " " + passage * (n % 3 == 0) for n in range(300)]
-    rows = [*enumerate(texts), (None, passage), (8, passage), (900, passage.upper()), (901, "a " * 99), (902, "a " * 60)]
+    rows = [
+        *enumerate(texts),
+        (None, passage),
+        (8, passage),
+        (900, passage.upper()),
+        (901, "a " * 99),
+        (902, "a " * 60),
+    ]
     _assert_as_with_all_windows(spark, rows, 50)
 
 
 def test_other_white_space_and_null_texts_stay(spark):
     docs = documents(spark, ["b c", "a\n\tb  c é\n", None], "doc_id int, text string")
-    assert tuples(remove_repeated_passages(docs, 2), "doc_id", "text") == [(0, "b c"), (1, "a\n\t é\n"), (2, None)]
+    assert tuples(remove_repeated_passages(docs, 2), "doc_id", "text") == [
+        (0, "b c"),
+        (1, "a\n\t é\n"),
+        (2, None),
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -28,7 +28,9 @@ def test_odd_pages_survive_a_round_trip(spark, root):
     rows = [(n, urls[n % 4], text) for n, text in enumerate(texts)] + [(None, None, "no id")] * 2
     write_warc(documents(spark, rows, _PAGES), root)
     records = read_warc(spark, root)
-    expected = spark.createDataFrame([(n, (html or "").encode()) for n, _, html in rows], "n long, b binary")
+    expected = spark.createDataFrame(
+        [(n, (html or "").encode()) for n, _, html in rows], "n long, b binary"
+    )
     assert tuples(records, "page_id", "payload") == tuples(expected)
     assert len(set(tuples(records, "record_id"))) == len(rows)
     assert ("http://example.org/a%20b%0D%0AWARC-Type:%20x",) in tuples(records, "url")
@@ -45,7 +47,9 @@ def test_large_equal_payloads_revisit_the_largest_id(spark, root):
     assert len(by_id) == len(rows)
     assert sorted(record["page_id"] for record in revisits) == [1, *range(1, 399, 2)]
     for record in revisits:
-        assert (record["refers_to"], record["payload_bytes"], record["payload"]) == (399, 1000, None)
+        assert (
+            record["refers_to"], record["payload_bytes"], record["payload"]
+        ) == (399, 1000, None)
         payload = by_id[record["refers_to_record"]]["payload"]
         assert record["payload_digest"] == hashlib.sha1(payload).hexdigest()
 
@@ -58,10 +62,17 @@ def test_archives_are_sorted_bounded_listed_and_independent_of_partitioning(spar
     assert max(map(len, files.values())) <= _SMALL["file_bytes"]
     assert {"shard-000000-00001.warc.gz", "shard-000002-00000.warc.gz"} <= set(files)
     assert manifest == [
-        (name, gzip.decompress(data).count(b"WARC/1.1\r\n"), len(data), hashlib.sha256(data).hexdigest())
+        (
+            name,
+            gzip.decompress(data).count(b"WARC/1.1\r\n"),
+            len(data),
+            hashlib.sha256(data).hexdigest(),
+        )
         for name, data in files.items()
     ]
-    records = sorted(dicts(read_warc(spark, str(tmp_path / "one"))), key=lambda record: record["file"])
+    records = sorted(
+        dicts(read_warc(spark, str(tmp_path / "one"))), key=lambda record: record["file"]
+    )
     assert [record["page_id"] for record in records] == list(range(300))
 
 
@@ -86,7 +97,9 @@ def test_damage_is_reported(spark, tmp_path):
     write_warc(documents(spark, [(1, "u", "intact")], _PAGES), str(tmp_path))
     (file,) = tmp_path.glob("*.warc.gz")
     # The payload is corrupted on purpose.
-    file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"intact", b"broken")))
+    file.write_bytes(
+        gzip.compress(gzip.decompress(file.read_bytes()).replace(b"intact", b"broken"))
+    )
     with pytest.raises(Exception, match="is damaged"):
         read_warc(spark, str(tmp_path)).collect()
 
