@@ -43,7 +43,9 @@ _UNKNOWN_PENALTY = 10.0
 _PAIR_BITS = 22
 _IDS_AT_ONCE = 2**18
 # Decoding marks each byte that is not UTF-8 with a lone surrogate, which then becomes U+FFFD.
-_REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
+# 0xFF, which no UTF-8 has, stands for a control piece: it keeps bytes apart and then vanishes.
+_CONTROL_BYTE = b"\xff"
+_REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDCFF), "\ufffd") | {0xDCFF: None}
 
 
 class PieceTokenizer:
@@ -208,11 +210,13 @@ class PieceDecoder:
         self._bytes = np.frombuffer(b"".join(surfaces), np.uint8)
         self._offsets = offsets_of(np.array([len(surface) for surface in surfaces]))
         (self._unknown,) = model.ids_of(UNKNOWN).values()
-        self._squeezes_spaces = model.squeezes_spaces
         drops_space = model.adds_prefix or model.squeezes_spaces
         self._has_prefix = np.array(
             [drops_space and p.startswith(SPACE_MARK) for p in model.pieces]
         )
+        # Whether a piece ends the stretch at a text's start in which leading spaces are dropped.
+        dropped = self._has_prefix * model.squeezes_spaces
+        self._shows = (np.diff(self._offsets) > dropped) & (model.kinds != CONTROL)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
@@ -223,8 +227,7 @@ class PieceDecoder:
         ids, offsets = elements_of(lists)
         ids = np.where((ids >= 0) & (ids < len(self._has_prefix)), ids, self._unknown).astype(int)
         starts, lengths = self._offsets[ids], np.diff(self._offsets)[ids]
-        # A piece drops its leading space if its text has nothing to show before it.
-        shown = offsets_of(lengths - self._has_prefix[ids] * self._squeezes_spaces)
+        shown = offsets_of(self._shows[ids])
         drops = self._has_prefix[ids] & (
             shown[:-1] == np.repeat(shown[offsets[:-1]], np.diff(offsets))
         )
@@ -237,9 +240,10 @@ class PieceDecoder:
 def _surface(model: PieceModel, index: int) -> bytes:
     piece, kind = model.pieces[index], model.kinds[index]
     if kind == BYTE:
-        return bytes.fromhex(piece[3:5])
-    special = {UNKNOWN: model.unknown_surface, CONTROL: ""}
-    return special.get(kind, piece.replace(SPACE_MARK, " ")).encode()
+        return bytes.fromhex(piece[3:5]).replace(_CONTROL_BYTE, b"\xfe")
+    if kind == CONTROL:
+        return _CONTROL_BYTE
+    return (model.unknown_surface if kind == UNKNOWN else piece.replace(SPACE_MARK, " ")).encode()
 
 
 def _text(content: bytes) -> str:
