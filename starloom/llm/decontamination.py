@@ -22,6 +22,8 @@ from starloom.llm.words import Words, hash_sequences, split_plain_words
 from starloom.storage import stage
 
 _FILTER_WORDS = 2**20
+# An alignment that spanned more than this per word of its item would have lost all points to gaps.
+_STRETCH = 1 + MATCH // -GAP
 _ITEMS = "item_id long, words array<long>, grams array<long>"
 _PASSAGES = """
     doc_id long, first_word long, words array<long>, hits array<struct<gram: long, at: long>>
@@ -32,11 +34,14 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     min_score: float = 0.5,
+    long_excerpt: int = 13,
     seed_words: int = 3,
     common_share: float = 0.001,
     min_item_words: int = 8,
 ) -> DataFrame:
-    """A row for each ``doc_id`` and ``item_id`` whose best alignment has ``min_score`` or more.
+    """A row for each ``doc_id`` and ``item_id`` whose best alignment amounts to a copy.
+
+    It does if it has ``min_score``, or the points of ``long_excerpt`` words quoted verbatim.
 
     Words are lower-cased runs of letters and digits. ``score`` is the alignment's points as a share
     of those of a perfect copy: 0.5 is half of the item verbatim, or all of it with a third of its
@@ -60,14 +65,14 @@ def find_contamination(
     wordings = items.dropDuplicates(["item"]).select("item", "words", "grams")
     seeds = _rare_seeds(texts, wordings, seed_words, common_share)
 
-    # An alignment that spans more words than this, per word of its item, has lost too much to gaps.
-    stretch = 1 + (1 - min_score) * MATCH / -GAP
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
     scan = _SeedScan.of(seeds, seed_words)
-    passages = texts.mapInArrow(partial(scan.passages, int(stretch * longest)), _PASSAGES)
+    passages = texts.mapInArrow(partial(scan.passages, _STRETCH * longest), _PASSAGES)
     passages = stage(passages.withColumn("passage", F.xxhash64("words")))
 
-    copies = _alignments(passages, seeds, wordings, stretch).where(F.col("score") >= min_score)
+    copies = _alignments(passages, seeds, wordings).where(
+        (F.col("score") >= min_score) | (F.col("points") >= MATCH * long_excerpt)
+    )
     located = passages.select("passage", "doc_id", "first_word").join(stage(copies), "passage")
     located = located.join(items.select("item", "item_id"), "item")
     ranked = F.expr("struct(-score AS loss, first_word + start AS start, first_word + end AS end)")
@@ -102,16 +107,14 @@ def _rare_seeds(
     return stage(ranked.where(F.isnotnull("n_docs") & is_rare).select("item", "gram"))
 
 
-def _alignments(
-    passages: DataFrame, seeds: DataFrame, items: DataFrame, stretch: float
-) -> DataFrame:
+def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
     """Align each distinct passage with each item that seeds it, around that item's seeds."""
     hits = passages.select("passage", F.inline("hits")).join(seeds, "gram")
     pairs = hits.groupBy("passage", "item").agg(F.min("at").alias("low"), F.max("at").alias("high"))
     pairs = pairs.join(items.select("item", F.col("words").alias("wording")), "item")
     pairs = pairs.join(passages.select("passage", "words").distinct(), "passage")
 
-    reach = F.floor(stretch * F.size("wording"))
+    reach = _STRETCH * F.size("wording")
     skipped = F.greatest(F.col("low") - reach, F.lit(0))
     nearby = F.slice(
         "words", (skipped + 1).cast("int"), (F.col("high") + reach - skipped).cast("int")
@@ -120,6 +123,7 @@ def _alignments(
     return pairs.select(
         "passage",
         "item",
+        found["points"].alias("points"),
         (found["points"] / (MATCH * F.size("wording"))).alias("score"),
         (skipped + found["start"]).alias("start"),
         (skipped + found["end"]).alias("end"),

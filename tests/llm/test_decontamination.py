@@ -41,7 +41,13 @@ def test_edited_copies_score_as_in_an_all_pairs_alignment(spark):
     items = [prose(rng, rng.randrange(20, 50)) for _ in range(6)]
     texts = []
     for item in items:
-        copies = [item, item[: len(item) * 2 // 3], item[:6], item[:9] + prose(rng, 5) + item[11:]]
+        copies = [
+            item,
+            item[: len(item) * 2 // 3],
+            item[:6],
+            item[3:16],
+            item[:9] + prose(rng, 5) + item[11:],
+        ]
         copies += [edited(rng, item, len(item) * tenths // 10) for tenths in (1, 2, 3, 6)]
         texts += [
             prose(rng, rng.randrange(150)) + copy + prose(rng, rng.randrange(150))
@@ -56,7 +62,9 @@ def test_edited_copies_score_as_in_an_all_pairs_alignment(spark):
     found = find_contamination(
         documents(spark, map(" ".join, texts)), documents(spark, map(" ".join, items), _ITEMS)
     )
-    assert tuples(found, "doc_id", "item_id", "score") == [row for row in scores if row[2] >= 0.5]
+    expected = [row for row in scores if row[2] >= min(0.5, 13 / len(items[row[1]]))]
+    assert tuples(found, "doc_id", "item_id", "score") == expected
+    assert min(score for _, _, score in expected) < 0.4
 
 
 def test_a_much_leaked_item_is_found_and_its_stock_phrase_is_harmless(spark):
