@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of, owners_of, ranges, struct_from, text_function, utf8_of
@@ -119,10 +119,10 @@ def _sample(examples: DataFrame, per_language: int) -> DataFrame:
         lottery.alias("lottery"),
         F.substr("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS)).alias("text"),
     )
-    # Spark applies a rank limit of up to 1,000 in every task before it shuffles.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lottery", "text"))
-    ranked = excerpts.withColumn("place", place)
-    return ranked.where(F.col("place") <= per_language).select("lang", "text")
+    # Each language has so many slots, and the least ticket wins each. No task gets a whole
+    # language.
+    slots = excerpts.groupBy("lang", F.pmod(F.hash("lottery"), F.lit(per_language)))
+    return slots.agg(F.min_by("text", "lottery").alias("text")).select("lang", "text")
 
 
 def _training_batches(
