@@ -3,16 +3,23 @@
 Read the parsed values with :mod:`starloom.functions.variants`.
 """
 
+import re
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.functions.columns import ColumnOrName
+from starloom.functions.columns import ColumnOrName, as_column
 from starloom.functions.variants import is_json_object, json_kind
 from starloom.operators.execution import with_pinned
 from starloom.operators.reshape import union_all
+from starloom.sources import unbounded_json
 from starloom.sources.decoded import Decoded
 from starloom.storage import stage
 
+cloudpickle.register_pickle_by_value(unbounded_json)
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LEVELS_PER_PASS = 4
 
@@ -20,10 +27,9 @@ _LEVELS_PER_PASS = 4
 def with_json_array(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     """Add the elements of a JSON array as a list of variants; null for any other text.
 
-    Of a repeated key the last value counts. Spark has only a session setting for that, which
-    this turns on; without it such an object is invalid.
+    Of a repeated key the last value counts. Texts are parsed in the JVM. Only those that it
+    refuses are handed to Python, where a parser without its limits has the last word.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first complete value. So the text is parsed inside a
     # list that ends with its own hash, and is valid only if the parser arrives there.
     seal = F.xxhash64(text)
@@ -33,7 +39,11 @@ def with_json_array(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame
     )
     found_seal = F.try_variant_get(F.get(F.get("_sealed", 1), 0), "$", "bigint")
     is_whole = (F.array_size("_sealed") == 2) & F.equal_null(found_seal, "_seal")
-    return rows.withColumn(name, F.when(is_whole, F.get("_sealed", 0))).drop("_seal", "_sealed")
+    second_reading = F.arrow_udf(unbounded_json.parse_refused_json, T.VariantType())
+    refused = second_reading(F.when(~F.equal_null(is_whole, F.lit(True)), as_column(text)))
+    elements = F.when(is_whole, F.get("_sealed", 0))
+    elements = elements.otherwise(F.try_variant_get(refused, "$", "array<variant>"))
+    return with_pinned(rows, **{name: elements}).drop("_seal", "_sealed")
 
 
 def with_json_value(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
@@ -58,6 +68,22 @@ def read_json_records(files: DataFrame) -> Decoded:
     return Decoded.from_lists(parsed, origin, "elements", refusal).where(is_json_object("record"))
 
 
+def with_inferred_columns(records: DataFrame) -> DataFrame:
+    """Replace the objects in ``record`` by columns whose types are inferred from all of them.
+
+    A field whose values are of several kinds, or always null, becomes text.
+    """
+    records = stage(records)
+    found = records.agg(F.schema_of_variant_agg("record")).first()[0]
+    if not found.startswith("OBJECT"):
+        return records.drop("record")
+    names = {"OBJECT<": "STRUCT<", "VARIANT": "STRING", "VOID": "STRING"}
+    pattern = r"`[^`]*`|OBJECT<|(?:VARIANT|VOID)(?=[,>])"
+    schema = re.sub(pattern, lambda match: names.get(match[0], match[0]), found)
+    typed = records.withColumn("record", F.variant_get("record", "$", schema))
+    return typed.select(*records.drop("record").columns, "record.*")
+
+
 def count_leaves(records: DataFrame, by: str) -> DataFrame:
     """``(by, path, value_kind, value_count)`` for the leaves of the objects in ``record``.
 
