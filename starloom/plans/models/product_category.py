@@ -1,6 +1,5 @@
 """A product's sub-category from the words of its name, by naive Bayes."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,8 @@ from starloom.plans.inputs import read_orders
 from starloom.storage import stage
 
 _WORD_BUCKETS = 2**16
-# Strong smoothing keeps rare words, mostly brands, from outvoting the telling ones, even where
-# one article is listed under a few dozen ids.
-_SMOOTHING = 20.0
+# Strong smoothing keeps rare words, mostly brands, from outvoting the telling ones.
+_SMOOTHINGS = (1.0, 5.0, 25.0)
 
 
 def current_products(orders: DataFrame) -> DataFrame:
@@ -33,13 +31,12 @@ def propose_sub_categories(products: DataFrame) -> DataFrame:
     if len(labels.labels) < 2:
         only_label = next(iter(labels.labels), None)
         return products.withColumn("predicted", F.lit(only_label).cast("string"))
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
-        NaiveBayes(smoothing=_SMOOTHING, probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-    ]
-    model = Pipeline(stages=stages).fit(labels.transform(training))
-    return model.transform(worded).select(*products.columns, "predicted")
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
+    examples = hashing.transform(labels.transform(training))
+    model = NaiveBayes(smoothing=_best_smoothing(examples), probabilityCol="").fit(examples)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    proposed = naming.transform(model.transform(hashing.transform(worded)))
+    return proposed.select(*products.columns, "predicted")
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +47,16 @@ def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     products = current_products(read_orders(spark, data_dir))
     is_test = F.right("product_id", F.lit(1)).isin("0", "5")
     return propose_sub_categories(stage(products.withColumn("is_test", is_test)))
+
+
+def _best_smoothing(examples: DataFrame) -> float:
+    """The smoothing that does best on a fifth of the training names, learning from the others."""
+    is_trial = F.pmod(F.hash("words"), F.lit(5)) == 0
+    # With next to no weight the trial rows teach nothing, yet every label keeps its number.
+    weighted = examples.withColumn("weight", F.when(is_trial, 1e-9).otherwise(1.0))
+
+    def hits(smoothing: float) -> int:
+        model = NaiveBayes(smoothing=smoothing, weightCol="weight", probabilityCol="").fit(weighted)
+        return model.transform(examples.where(is_trial)).where("prediction = label").count()
+
+    return max(_SMOOTHINGS, key=hits)

@@ -1,13 +1,13 @@
 """Finding the registry customer behind a record whose customer number is missing or unreadable.
 
-Candidates come from *match keys*, combinations of fields that are equal on both sides. A key
-that several registry customers share identifies nobody, so every key leads to one candidate at
-most, and no common name or placeholder date can multiply rows. The keys overlap, so that a record
-with a wrong or missing field is still found through the others. Candidates are then scored on
-all fields, allowing for typing errors and for swapped day and month.
-"""
+Candidates come from *match keys*, combinations of fields that are equal on both sides. The keys
+overlap, so that a record with a wrong or missing field is still found through the others.
+Candidates are scored on all fields, allowing for typing errors and for swapped day and month.
 
-from collections.abc import Sequence
+No key is dropped for being common. Its customers are split by the further fields that could change
+their score, and two of each such class stand for all: enough to win, and enough to prove a tie. A
+record thus meets each different spelling under its keys, however many customers have it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +23,12 @@ from starloom.storage import stage
 
 PERSON = ("nome", "cognome", "data_nascita", "regione")
 
-_RECORD_KEY = ("source", "file_id", "record_no")
 _MATCH_KEYS = (
-    ("given", "family", "born", "region"),
-    ("given", "family", "born"),
-    ("given", "family", "region"),
-    ("given", "born", "region"),
-    ("family", "born", "region"),
-    ("given_sound", "family", "born"),
-    ("given", "family_sound", "born"),
-    ("given_sound", "family_sound", "born"),
-    ("given_sound", "family", "region"),
     ("given", "family"),
     ("given", "born"),
     ("family", "born"),
+    ("given_sound", "family_sound", "born"),
+    ("given_sound", "family", "region"),
 )
 # What each field adds to the score when it agrees, and takes away when it contradicts.
 _WEIGHTS = {
@@ -49,41 +41,43 @@ _SIMILAR_NAME = 0.6
 _LINK_SCORE = 0.55
 
 
-def link_records(records: DataFrame, registry: DataFrame, identity: Sequence[str]) -> DataFrame:
+def link_records(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``numero_cliente``, ``score`` and ``status`` to records with the :data:`PERSON` fields.
 
-    ``identity`` is a unique key of ``records``. The status is ``linked``, ``ambiguous`` if two
-    customers fit equally well, or ``unmatched``; only linked records get a number.
+    The status is ``linked``, ``ambiguous`` if two customers fit equally well, or ``unmatched``;
+    only linked records get a number. Records that describe a person alike are judged once.
     """
     people = stage(records.withColumn("person", _profile()))
     customers = stage(registry.select("numero_cliente", _profile().alias("customer")))
-    identifying = (
-        customers.select("numero_cliente", _match_keys("customer"))
-        .groupBy("match_key")
-        .agg(F.min("numero_cliente").alias("numero_cliente"), F.max("numero_cliente").alias("last"))
-        .where("numero_cliente = last")
-    )
-    candidates = (
-        people.select(*identity, "person", _match_keys("person"))
-        .join(for_skewed_join(identifying), "match_key")
-        .dropDuplicates([*identity, "numero_cliente"])
-        .join(customers, "numero_cliente")
-        .select(*identity, F.struct(_score().alias("score"), "numero_cliente").alias("candidate"))
+    # Of the birth date only its presence counts here; where it agrees, another key says so.
+    further = ["customer.given", "customer.family", "customer.region", F.size("customer.born") > 0]
+    witnesses = (
+        customers.select("*", _match_keys("customer"))
+        .groupBy("match_key", *further)
+        .agg(F.array(F.min("numero_cliente"), F.max("numero_cliente")).alias("ends"))
+        .select("match_key", F.explode(F.array_distinct("ends")).alias("numero_cliente"))
     )
-    # A record has no more candidates than match keys.
-    ranked = candidates.groupBy(*identity).agg(
-        F.sort_array(F.collect_list("candidate"), asc=False).alias("ranked")
+    verdicts = (
+        people.select("person")
+        .distinct()
+        .select("person", _match_keys("person"))
+        .join(witnesses.join(customers, "numero_cliente"), "match_key")
+        .withColumn("score", _score())
+        .groupBy("person")
+        .agg(
+            F.max(F.struct("score", "numero_cliente")).alias("best"),
+            F.min(F.struct(-F.col("score"), "numero_cliente")).alias("rival"),
+        )
     )
-    best, second = F.get("ranked", 0), F.get("ranked", 1)
     status = (
-        F.when(F.isnull(best) | (best["score"] < _LINK_SCORE), "unmatched")
-        .when(second["score"] == best["score"], "ambiguous")
+        F.when(F.isnull("best") | (F.col("best.score") < _LINK_SCORE), "unmatched")
+        .when(F.expr("best.numero_cliente != rival.numero_cliente"), "ambiguous")
         .otherwise("linked")
     )
-    return people.join(ranked, list(identity), "left").select(
+    return people.join(for_skewed_join(verdicts), "person", "left").select(
         *records.columns,
-        F.when(status == "linked", best["numero_cliente"]).alias("numero_cliente"),
-        best["score"].alias("score"),
+        F.when(status == "linked", F.col("best.numero_cliente")).alias("numero_cliente"),
+        "best.score",
         status.alias("status"),
     )
 
@@ -114,7 +108,7 @@ def customer_record_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the CSV and JSON customer records that lack a usable number to registry customers."""
     records = read_customer_records(spark, data_dir)
     unnumbered = records.where("stated_number IS NULL").drop("stated_number")
-    return link_records(unnumbered, read_registry(spark, data_dir), _RECORD_KEY)
+    return link_records(unnumbered, read_registry(spark, data_dir))
 
 
 def customer_link_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +120,7 @@ def customer_link_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_registry(spark, data_dir)
     numbered = read_customer_records(spark, data_dir).where("stated_number IS NOT NULL")
     registered = registry.selectExpr("numero_cliente AS stated_number", "true AS in_registry")
-    links = link_records(numbered, registry, _RECORD_KEY).join(registered, "stated_number", "left")
+    links = link_records(numbered, registry).join(registered, "stated_number", "left")
     counts = links.groupBy("source").agg(
         F.count("*").alias("records"),
         F.count("in_registry").alias("registered"),

@@ -1,57 +1,53 @@
 """How likely an order is to come back: a logistic regression on the order's own fields."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import try_day_first
 from starloom.functions.numbers import try_decimal_comma
-from starloom.operators.profiling import value_counts
 from starloom.plans.inputs import read_bronze
 from starloom.storage import stage
 
 _CATEGORICAL = ("category", "ship_mode")
-# The commonest values get a feature each; rarer ones share the baseline.
-_VALUES_WITH_FEATURE = 24
-_LONGEST_TELLING_DELAY = 14
+_NUMERIC = ("lines", "discount", "delay", "sales")
+# Every value is hashed to one of these, so model and rows stay small however many values there are.
+_VALUE_BUCKETS = 2**14
 _PENALTY = 0.01
 
 
 def order_features(orders: DataFrame, newest_batch: int | None) -> DataFrame:
-    """One row per order with ``is_test`` and numeric ``x_`` features, which are never null."""
-    history = orders.where(F.col("batch_id") < F.lit(newest_batch))
-    common = (
-        value_counts(history, _CATEGORICAL)
-        .dropna()
-        .orderBy(F.desc("row_count"), "column_name", "value")
-        .take(_VALUES_WITH_FEATURE)
-    )
+    """One row per order: ``is_test``, numbers that are never null, and its hashed ``values``."""
     delay = F.datediff(try_day_first("ship_date"), try_day_first("order_date"))
-    per_line = [
-        _clipped(try_decimal_comma("discount", "double"), 0, 1),
-        _clipped(delay, 0, _LONGEST_TELLING_DELAY),
-        F.log1p(F.abs(try_decimal_comma("sales"))),
-        *[F.equal_null(each.column_name, F.lit(each.value)).cast("int") for each in common],
+    per_line = {name: try_decimal_comma(name) for name in ("discount", "sales")} | {"delay": delay}
+    buckets = [
+        F.collect_set(F.pmod(F.hash(F.lit(name), name), F.lit(_VALUE_BUCKETS)))
+        for name in _CATEGORICAL
     ]
-    features = [F.log(F.count("*")), *[F.coalesce(F.avg(value), F.lit(0.0)) for value in per_line]]
     return orders.groupBy("order_id").agg(
         (F.min("batch_id") == F.lit(newest_batch)).alias("is_test"),
-        *[feature.alias(f"x_{number}") for number, feature in enumerate(features)],
+        F.log(F.count("*")).alias("lines"),
+        *[F.zeroifnull(F.avg(_signed_log(value))).alias(name) for name, value in per_line.items()],
+        F.concat(*buckets).alias("values"),
     )
 
 
-def fit_risk(training: DataFrame) -> Column:
-    """The fitted probability of ``was_returned``, as an expression over the ``x_`` columns."""
-    orders, returned = training.agg(F.count("*"), F.count_if("was_returned")).first()
-    if returned in (0, orders):
-        return F.lit((returned + 1) / (orders + 2))
-    names = [name for name in training.columns if name.startswith("x_")]
-    points = VectorAssembler(inputCols=names, outputCol="features").transform(training)
-    regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3)
-    model = regression.fit(points.selectExpr("features", "double(was_returned) AS label"))
-    terms = [F.col(name) * float(weight) for name, weight in zip(names, model.coefficients)]
-    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 8)
+def with_risk(orders: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``risk``, the probability of ``was_returned`` as fitted on ``training``."""
+    count, returned = training.agg(F.count("*"), F.count_if("was_returned")).first()
+    if returned in (0, count):
+        return orders.withColumn("risk", F.lit((returned + 1) / (count + 2)))
+    stages = [
+        HashingTF(inputCol="values", outputCol="hashed", numFeatures=_VALUE_BUCKETS),
+        VectorAssembler(inputCols=[*_NUMERIC, "hashed"], outputCol="features"),
+        LogisticRegression(regParam=_PENALTY, tol=1e-4),
+    ]
+    model = Pipeline(stages=stages).fit(training.selectExpr("*", "double(was_returned) AS label"))
+    risk = F.round(vector_to_array("probability")[1], 8)
+    return model.transform(orders).select(*orders.columns, risk.alias("risk"))
 
 
 def score_orders(orders: DataFrame, returns: DataFrame) -> DataFrame:
@@ -60,8 +56,8 @@ def score_orders(orders: DataFrame, returns: DataFrame) -> DataFrame:
     features = order_features(orders.where("order_id IS NOT NULL"), newest_batch)
     returned = returns.selectExpr("order_id", "true AS was_returned").distinct()
     labelled = stage(features.join(returned, "order_id", "left").fillna({"was_returned": False}))
-    risk = fit_risk(labelled.where("NOT is_test"))
-    return labelled.select("order_id", "was_returned", "is_test", risk.alias("risk"))
+    scored = with_risk(labelled, labelled.where("NOT is_test"))
+    return scored.select("order_id", "was_returned", "is_test", "risk")
 
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +65,6 @@ def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_orders(*read_bronze(spark, data_dir))
 
 
-def _clipped(value: Column, low: float, high: float) -> Column:
-    return F.when(F.isnotnull(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+def _signed_log(value: Column) -> Column:
+    """Tames extreme values of either sign without making any two of them equal."""
+    return F.signum(value) * F.log1p(F.abs(value))

@@ -1,6 +1,10 @@
-"""Monthly sales per category as a straight trend times a season that all categories share."""
+"""Monthly sales per category as a straight trend times a season that all categories share.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+There is one model for a history of any length. Every month counts, the recent ones most, and both
+trend and season shrink towards none where the evidence for them is thin.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number, month_start
@@ -9,10 +13,10 @@ from starloom.plans.warehouse.sales_lines import read_sales_lines
 from starloom.storage import stage
 
 _YEAR = 12
-# With less history than this, a season cannot be told from a trend, and neither is fitted.
-_MONTHS_FOR_PATTERN = 2 * _YEAR
-# Older months are ignored, so that one misdated line cannot add years of zeros to the history.
-_MONTHS_LEARNED_FROM = 4 * _YEAR
+# The age in months at which a month has half its weight for the trend.
+_HALF_WEIGHT_AGE = 18
+# Each calendar month starts with this share of a month in which sales were just as usual.
+_SEASON_PRIOR = 0.1
 
 
 def forecast_sales(lines: DataFrame, test_months: int = 3) -> DataFrame:
@@ -26,8 +30,7 @@ def forecast_sales(lines: DataFrame, test_months: int = 3) -> DataFrame:
     overall = dict(monthly.groupBy("month").agg(F.sum("sales").cast("double")).collect())
     last = max(overall, default=0)
     first_test = last - test_months + 1
-    recent = [month for month in overall if month >= first_test - _MONTHS_LEARNED_FROM]
-    first = min([*recent, first_test])
+    first = min([*overall, first_test])
     history = {month: overall.get(month, 0.0) for month in range(first, first_test)}
 
     every_month = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("month")
@@ -39,16 +42,9 @@ def forecast_sales(lines: DataFrame, test_months: int = 3) -> DataFrame:
         F.lit(_seasonal_factors(history))[F.col("month") % _YEAR].alias("season"),
         (F.col("month") - first_test).alias("time"),
     )
-    level = F.when(F.col("time") < 0, F.try_divide("actual", "season"))
-    has_trend = len(history) >= _MONTHS_FOR_PATTERN
-    trends = grid.groupBy("category").agg(
-        (F.regr_intercept(level, "time") if has_trend else F.avg(level)).alias("level"),
-        (F.regr_slope(level, "time") if has_trend else F.lit(0.0)).alias("slope"),
-        F.expr("collect_list(if(time >= 0, struct(month, actual, season, time), NULL)) AS tests"),
-    )
-    return trends.select("*", F.inline("tests")).select(
-        "category", month_start("month").alias("order_month"), "actual", _forecast()
-    )
+    tests = _trends(grid).select("*", F.inline("tests"))
+    forecast = F.expr("round(greatest((y + slope * (time - t)) * season, 0D), 4) AS forecast")
+    return tests.select("category", month_start("month").alias("order_month"), "actual", forecast)
 
 
 def category_sales_forecast(
@@ -59,16 +55,39 @@ def category_sales_forecast(
     return forecast_sales(read_sales_lines(spark, data_dir, root, fields))
 
 
+def _trends(grid: DataFrame) -> DataFrame:
+    """Per category, a weighted line through the mean time ``t`` and level ``y``, and its ``tests``.
+
+    The ``slope`` keeps the share by which the variance that it explains exceeds that of chance.
+    """
+    time, level = F.col("time"), F.try_divide("actual", "season")
+    weight = F.when((time < 0) & F.isnotnull(level), 1 / (1 + (time / _HALF_WEIGHT_AGE) ** 8))
+    moments = {"t": time, "y": level, "tt": time * time, "ty": time * level, "yy": level * level}
+    fits = grid.groupBy("category").agg(
+        F.sum(weight).alias("months"),
+        *[(F.sum(weight * value) / F.sum(weight)).alias(name) for name, value in moments.items()],
+        F.expr("collect_list(if(time >= 0, struct(month, actual, season, time), NULL)) AS tests"),
+    )
+    fitted = F.expr("if(months > 1, (ty - t * y) / (tt - t * t), 0)")
+    explained = fitted * F.expr("ty - t * y")
+    by_chance = F.abs(F.expr("yy - y * y") - explained) / F.col("months")
+    slope = fitted * F.try_divide(explained, explained + by_chance)
+    return fits.withColumn("slope", F.zeroifnull(slope))
+
+
 def _seasonal_factors(history: dict[int, float]) -> list[float]:
     """For January to December, a month's sales relative to the year centred on it."""
-    sales, expected = [0.0] * _YEAR, [0.0] * _YEAR
+    sales, expected = [[] for _ in range(_YEAR)], [[] for _ in range(_YEAR)]
     for month, amount in history.items():
-        if len(history) >= _MONTHS_FOR_PATTERN and month - 6 in history and month + 6 in history:
+        if month - 6 in history and month + 6 in history:
             around = [history[month + offset] for offset in range(-6, 7)]
-            sales[month % _YEAR] += amount
-            expected[month % _YEAR] += (sum(around) - (around[0] + around[-1]) / 2) / _YEAR
-    return [max(sold, 0.0) / usual if usual > 0 else 1.0 for sold, usual in zip(sales, expected)]
-
-
-def _forecast() -> Column:
-    return F.expr("round(greatest((level + slope * time) * season, 0D), 4) AS forecast")
+            # Idle months, as before a shop opens, say little about the season of their neighbours.
+            weight = 0.1 ** around.count(0)
+            sales[month % _YEAR].append(weight * amount)
+            usual = (sum(around) - (around[0] + around[-1]) / 2) / _YEAR
+            expected[month % _YEAR].append(weight * usual)
+    prior = _SEASON_PRIOR * max((usual for years in expected for usual in years), default=0)
+    return [
+        (max(sum(sold), 0.0) + prior) / (sum(usual) + prior) if sum(usual) > 0 else 1.0
+        for sold, usual in zip(sales, expected)
+    ]

@@ -5,7 +5,12 @@ import pytest
 
 from starloom.plans.models.customer_clusters import cluster_customers, customer_value_clusters
 from starloom.plans.models.product_category import product_category_model, propose_sub_categories
-from starloom.plans.models.record_linking import PERSON, customer_link_accuracy, link_records
+from starloom.plans.models.record_linking import (
+    PERSON,
+    customer_link_accuracy,
+    customer_record_linking,
+    link_records,
+)
 from starloom.plans.models.return_risk import return_risk_model, score_orders
 from starloom.plans.models.sales_forecast import category_sales_forecast, forecast_sales
 from starloom.sql_models import model_sql
@@ -13,6 +18,7 @@ from tests import made_up
 from tests.brute_force import warehouse as by_hand
 from tests.brute_force.formats import grouped
 from tests.helpers import frame, run_sql, tuples
+from tests.made_up import order_row
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +103,19 @@ def test_held_out_returns_do_not_affect_any_risk(spark):
     assert tuples(before, "order_id", "risk") == tuples(after, "order_id", "risk")
 
 
+def test_a_rare_category_and_a_long_delay_affect_the_risk(spark):
+    orders = [order_row(1, 1, f"O{n}", category=f"common {n % 30}") for n in range(300)]
+    orders += [order_row(1, 1, f"R{n}", category="rare") for n in range(5)]
+    orders += [order_row(1, 1, f"R{n}", ship_date="01/06/2021") for n in range(5, 10)]
+    new = {"rare": "04/03/2021", "common 0": "04/03/2021", "a": "01/06/2021", "b": "01/04/2021"}
+    orders += [order_row(2, 1, name, category=name, ship_date=day) for name, day in new.items()]
+    returns = frame(spark, "return_rows", [made_up.return_row(1, f"R{n}") for n in range(10)])
+    risks = dict(
+        tuples(score_orders(frame(spark, "order_rows", orders), returns), "order_id", "risk")
+    )
+    assert risks["rare"] > 5 * risks["common 0"] and risks["a"] > risks["b"]
+
+
 def test_sub_categories_of_held_out_products(spark, data):
     products = product_category_model(spark, data).toArrow().to_pandas()
     test = products[products.is_test].dropna(subset="sub_category")
@@ -160,7 +179,25 @@ def test_forecast_continues_a_trend_and_ignores_the_test_months(spark):
     )
     assert tuples(forecast_sales(lines), "forecast") == [(130.0,), (131.0,), (132.0,)]
     misdated = spark.sql("SELECT 'Office', DATE '2002-01-15', CAST(1 AS decimal(18,4))")
-    assert tuples(forecast_sales(lines.union(misdated))) == tuples(forecast_sales(lines))
+    disturbed = tuples(forecast_sales(lines.union(misdated)), "forecast")
+    assert [forecast for (forecast,) in disturbed] == pytest.approx([130, 131, 132], rel=0.03)
+
+
+def test_one_forecast_model_learns_from_every_month_of_any_history(spark):
+    def forecasts(months: int, sales: str) -> list[float]:
+        lines = spark.range(months + 3).selectExpr(
+            "'Office' AS category",
+            "add_months(DATE '2010-01-15', int(id)) AS order_date",
+            f"CAST({sales} AS decimal(18,4)) AS sales",
+        )
+        return [
+            forecast for _, forecast in tuples(forecast_sales(lines), "order_month", "forecast")
+        ]
+
+    assert forecasts(0, "7") == [0, 0, 0] and forecasts(1, "7") == [7, 7, 7]
+    assert forecasts(23, "100 + 10 * id") == [330, 340, 350]
+    assert forecasts(24, "100 + 10 * id") == [340, 350, 360]
+    assert forecasts(120, "if(id < 12, 1000000, 100)") != forecasts(120, "100") == [100] * 3
 
 
 def test_links_find_the_hidden_numbers(spark, data):
@@ -188,6 +225,30 @@ def test_links_forgive_slips_but_do_not_guess(spark):
     links = link_records(
         spark.createDataFrame([(n, *each) for n, each in enumerate(records)], f"id int, {schema}"),
         spark.createDataFrame(customers, f"numero_cliente bigint, {schema}"),
-        ["id"],
     )
     assert tuples(links, "id", "numero_cliente") == list(enumerate(records.values()))
+
+
+def test_twins_are_ambiguous_and_common_names_hide_nobody(spark, tmp_path):
+    # All people are made up for the test.
+    people = [("Ada", "Verdi", "1980-03-04", "Lazio")] * 2 + [
+        ("Zeno", "Verdi", "1980-04-03", "Lazio")
+    ]
+    people += [
+        ("Lino", "Rossi", f"{1900 + n}-01-01" if n != 47 else None, "Lazio") for n in range(99)
+    ]
+    columns = made_up.SCHEMAS["customer_registry"]
+    records = [
+        ";Ada;Verdi;04/03/1980;Lazio",
+        "x;Lino;Rossi;05/05/2005;Lazio",
+        "1;Has;Number",
+        ";No;One",
+    ]
+    header = "NumeroCliente;Nome;Cognome;DataNascita;Regione"
+    tables = {
+        "customer_registry": [dict(zip(columns, (n, *each))) for n, each in enumerate(people)],
+        "customer_files": made_up.files(["\n".join([header, *records])]),
+    }
+    links = customer_record_linking(spark, made_up.write_tables(tmp_path, tables))
+    expected = [(1, "ambiguous", None), (2, "linked", 50), (4, "unmatched", None)]
+    assert tuples(links, "record_no", "status", "numero_cliente") == expected
