@@ -1,67 +1,48 @@
-"""Frequent itemsets by parallel FP-growth, exact for baskets of any size."""
+"""Frequent itemsets by pattern growth, one size at a time, exact for baskets of any size.
+
+A *projection* is what one basket can add to a frequent set that it holds: those of its later items
+that keep the set frequent. A set is extended only if its true count over all baskets reaches the
+threshold, so the work follows the frequent sets and never the subsets of a long basket.
+"""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.execution import spread
+from starloom.operators.reshape import union_all
 from starloom.storage import stage
 
-# FP-growth recurses once per item of a basket, and overflows its stack at a few thousand.
-LONG_BASKET = 400
-
 
-def frequent_itemsets(
-    rows: DataFrame, basket: str, item: str, min_baskets: int, long_basket: int = LONG_BASKET
-) -> DataFrame:
+def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
     """``(items, baskets)`` for every sorted set of two or more items in ``min_baskets`` baskets.
 
-    ``rows`` holds each pair of basket and item once and is read several times. Only frequent
-    items are gathered into baskets, which bounds their length. The longest baskets are kept out
-    of the search: a set can owe at most one count to each of them, so the rest is searched with
-    a threshold lowered by their number, and their exact share is then added by a join.
+    ``rows`` holds each pair of basket and item once and is read twice.
     """
-    pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    frequent = pairs.groupBy("item").count().where(F.col("count") >= min_baskets)
-    pairs = pairs.join(stage(frequent.select("item")), "item", "left_semi")
-    baskets = pairs.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    baskets = stage(baskets.withColumn("length", F.array_size("items")).where("length > 1"))
-
-    # One row per different length, and so no more rows than there are frequent items.
-    lengths = dict(baskets.groupBy("length").count().collect())
-    longest_searched = _longest_searched(lengths, long_basket, spare=min_baskets // 2)
-    searched = sum(count for length, count in lengths.items() if length <= longest_searched)
-    kept_out = sum(lengths.values()) - searched
+    rows = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+    offers = rows.withColumn("prefix", F.slice(F.array("item"), 1, 0))
+    levels = [_frequent(offers, min_baskets)]
+    while len(levels) < 2 or not levels[-1].isEmpty():
+        offers = _longer_offers(offers.join(levels[-1], ["prefix", "item"], "left_semi"))
+        levels.append(_frequent(offers, min_baskets))
+    return union_all(levels[1:]).selectExpr("array_append(prefix, item) AS items", "baskets")
 
-    is_searched = F.col("length") <= longest_searched
-    found = _grow(baskets.where(is_searched), searched, min_baskets - kept_out)
-    if kept_out:
-        found = _add_baskets(stage(found), baskets.where(~is_searched))
-    return found.where(F.col("baskets") >= min_baskets)
 
+def _frequent(offers: DataFrame, min_baskets: int) -> DataFrame:
+    counts = offers.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
+    return stage(counts.where(F.col("baskets") >= min_baskets))
 
-def _longest_searched(lengths: dict[int, int], long_basket: int, spare: int) -> int:
-    """The least length, from ``long_basket`` on, that no more than ``spare`` baskets exceed."""
-    for length in sorted(lengths, reverse=True):
-        spare -= lengths[length]
-        if spare < 0:
-            return max(length, long_basket)
-    return long_basket
 
+def _longer_offers(offers: DataFrame) -> DataFrame:
+    """Move each item of a projection into the prefix, and offer the items after it.
 
-def _grow(baskets: DataFrame, count: int, min_baskets: int) -> DataFrame:
-    if count < min_baskets:
-        return baskets.selectExpr("items", "0L AS baskets").limit(0)
-    tasks = baskets.sparkSession.sparkContext.defaultParallelism
-    growth = FPGrowth(minSupport=(min_baskets - 0.5) / count, numPartitions=tasks)
-    sets = growth.fit(spread(baskets, "basket")).freqItemsets.where("size(items) > 1")
-    return sets.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
-
-
-def _add_baskets(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Raise each set's count by the number of these baskets that hold all of it."""
-    wanted = sets.select("items", F.explode("items").alias("item"))
-    held = baskets.select("basket", F.explode("items").alias("item"))
-    hits = wanted.join(held, "item").groupBy("items", "basket").count()
-    whole = hits.where("count = size(items)").selectExpr("items", "1L AS baskets")
-    return sets.union(whole).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    A projection is no longer than there are frequent items. Its branches are dealt out before they
+    are unfolded, so a long basket is the work of many tasks.
+    """
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    projections = stage(offers.groupBy("basket", "prefix").agg(items).where("size(items) > 1"))
+    branches = projections.select("*", F.posexplode("items")).selectExpr(
+        "basket",
+        "array_append(prefix, col) AS prefix",
+        "slice(items, pos + 2, size(items)) AS rest",
+    )
+    dealt = branches.repartition("basket", "prefix")
+    return dealt.select("basket", "prefix", F.explode("rest").alias("item"))

@@ -115,5 +115,15 @@ def test_itemsets_count_long_baskets_exactly(spark, long_baskets, length):
     for number, item in pairs:
         holders.setdefault(item, set()).add(number)
     rows = spark.createDataFrame(pairs, ["order", "product"])
-    found = frequent_itemsets(rows, "order", "product", min_baskets=5, long_basket=5)
+    found = frequent_itemsets(rows, "order", "product", min_baskets=5)
     assert tuples(found) == sorted(itemsets(holders, 5))
+
+
+def test_two_orders_that_share_sixty_products_are_no_harder_than_any_others(spark):
+    baskets = [range(60), range(60), range(60, 3060), [0, 1, 2], [70, 71], [70, 71]]
+    baskets += [[item] for item in range(3060) for _ in range(2)]
+    pairs = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_itemsets(
+        spark.createDataFrame(pairs, ["order", "product"]), "order", "product", 3
+    )
+    assert tuples(found) == [(items, 3) for items in ([0, 1], [0, 1, 2], [0, 2], [1, 2], [70, 71])]
