@@ -2,7 +2,7 @@
 
 from starloom.storage.folder import Folder
 from starloom.storage.journal import Journal
-from starloom.storage.scratch import job_root, stage
+from starloom.storage.scratch import job_root, stage, staging_scope
 from starloom.storage.table import Draft, Table
 
-__all__ = ["Draft", "Folder", "Journal", "Table", "job_root", "stage"]
+__all__ = ["Draft", "Folder", "Journal", "Table", "job_root", "stage", "staging_scope"]

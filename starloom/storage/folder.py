@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _PATTERN_CHARACTERS = "*?[]{}"
+# The folders that this process has made. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
 
 
 class Folder:
@@ -20,8 +22,16 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def count(self, pattern: str) -> int:
-        return len(self._matches(pattern))
+    def parquet_sizes(self, name: str) -> list[int]:
+        """The bytes of each Parquet file at any depth below a subfolder."""
+        sizes = []
+        for status in self._matches(f"{name}/*"):
+            child = status.getPath().getName()
+            if status.isDirectory():
+                sizes += self.parquet_sizes(f"{name}/{child}")
+            elif child.endswith(".parquet"):
+                sizes.append(status.getLen())
+        return sizes
 
     def names(self, pattern: str) -> list[str]:
         matches = self._matches(pattern)
@@ -45,13 +55,27 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def new_child(self, prefix: str) -> str:
+        """Create a uniquely named subfolder, and return its name."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        _OWN_FOLDERS.add(f"{self.path}/{name}")
+        return name
+
     def temporary_child(self, label: str) -> str:
-        """Create a uniquely named subfolder that goes away when this application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        child = self._child(name)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return f"{self.path}/{name}"
+        """As :meth:`new_child`, for a subfolder that goes away when this application ends."""
+        name = self.new_child(f"{label}-")
+        self._fs.deleteOnExit(self._child(name))
+        return name
+
+    def release(self, name: str) -> bool:
+        """Remove a subfolder that this process made, or one within it. Any other is left alone."""
+        if f"{self.path}/{name.partition('/')[0]}" not in _OWN_FOLDERS or ".." in name:
+            return False
+        self._fs.cancelDeleteOnExit(self._child(name))
+        self._fs.delete(self._child(name), True)
+        _OWN_FOLDERS.discard(f"{self.path}/{name}")
+        return True
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []

@@ -1,6 +1,7 @@
 """Bookkeeping that is too small to deserve a Spark job."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ class Journal:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._texts: dict[int, str] = {}
-        self._next_number = self._folder.count("*.json") + 1
+        self._next_number = self._first_free_number()
 
     def append(self, record: dict) -> None:
         text = json.dumps(record)
@@ -48,6 +49,17 @@ class Journal:
             return self._spark.createDataFrame([], schema)
         return self._spark.read.json(self._folder.path, schema, pathGlobFilter="*.json")
 
+    def _first_free_number(self) -> int:
+        """Numbers have no gaps, so a few probes find the end without listing the folder."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.has(_file_name(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free)
+
 
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

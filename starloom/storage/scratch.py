@@ -1,6 +1,9 @@
 """Working space under ``spark.checkpoint.dir``, which every executor can reach."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,30 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.storage.folder import Folder
 from starloom.storage.parquet import write_parquet
 
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return f"{folder.rstrip('/')}/starloom"
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return _local_folder()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def job_root(spark: SparkSession, job: str, root: str | None = None) -> str:
     """Where a job keeps its tables: ``root``, or else a folder that ends with the application."""
-    return root or Folder(spark, shared_folder(spark)).temporary_child(job)
+    if root:
+        return root
+    shared = Folder(spark, shared_folder(spark))
+    return f"{shared.path}/{shared.temporary_child(job)}"
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what :func:`stage` writes within the block when it ends. Keep no DataFrame of it."""
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
 
 
 def stage(rows: DataFrame, by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once for several readers, for as long as the application runs.
+    """Compute ``rows`` once and keep them until the :func:`staging_scope` or the application ends.
 
     Unlike a cache, the written table outlives lost executors, cuts the lineage, is read by
     column, and has a true size from which Spark decides whether it may be broadcast. No file
     holds more than one value of the column ``by``.
     """
-    path = job_root(rows.sparkSession, "stage")
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = shared.temporary_child("stage")
+    if releases := _scope.get():
+        releases.callback(shared.release, name)
+    path = f"{shared.path}/{name}"
     write_parquet(rows, path, by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -3,13 +3,14 @@
 Plain Parquet has no transactions: a failed overwrite loses the table, and a failed append can
 leave half a batch. So rows are first written to a new folder that no reader knows, a *draft*.
 Publishing it is the creation of one small file that lists the table's folders. Nothing is ever
-overwritten or deleted. Of two writers that have a table open, the second to publish fails.
+overwritten, and old folders go only on request. Of two writers that have a table open, the second
+to publish fails.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -59,11 +60,21 @@ class Draft:
 
 
 class Table:
-    """The table at ``path``. Until something is published it is empty and has ``schema``."""
+    """The table at ``path``. Until something is published it is empty and has ``schema``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+    Each file is ``sorted_by`` a column if one is named, so that a filter on it skips most pages.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self._sort_columns = [sorted_by] if sorted_by else []
         self._declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._versions = Journal(spark, f"{path}/versions")
 
@@ -91,6 +102,13 @@ class Table:
     def parts(self) -> list[int]:
         return _parts_of(self.version.folders)
 
+    def part_sizes(self) -> dict[int, tuple[int, int]]:
+        """The number of files and of bytes in each part."""
+        root, sizes = Folder(self.spark, self.path), defaultdict(list)
+        for name in self.version.folders:
+            sizes[_part_of(name)] += root.parquet_sizes(name)
+        return {part: (len(sizes[part]), sum(sizes[part])) for part in self.parts()}
+
     def read(self) -> DataFrame:
         """The published rows. Later publications do not change this DataFrame."""
         return self.read_folders(self.version.folders, self.schema)
@@ -183,13 +201,24 @@ class Table:
             unused += [name for name in parts or [f"data/{write}"] if name not in used]
         return sorted(f"{self.path}/{name}" for name in unused)
 
+    def release_unused(self) -> list[str]:
+        """Remove those :meth:`unused_folders` that this process wrote, and return the others.
+
+        DataFrames that were read before the last publication may not work afterwards.
+        """
+        data = Folder(self.spark, f"{self.path}/data")
+        unused = self.unused_folders()
+        return [path for path in unused if not data.release(path.removeprefix(f"{data.path}/"))]
+
     def _write(self, rows: DataFrame, by: ColumnOrName | None) -> Draft:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = "data/" + Folder(self.spark, f"{self.path}/data").new_child("")
         path = f"{self.path}/{folder}"
         if by is None:
-            write_parquet(rows, path)
+            in_order = rows.sortWithinPartitions(self._sort_columns) if self._sort_columns else rows
+            write_parquet(in_order, path)
             return Draft(self, rows.schema, [folder])
-        write_parquet(rows.withColumn(_PART, as_column(by)), path, by=_PART)
+        parted = rows.withColumn(_PART, as_column(by))
+        write_parquet(parted.sortWithinPartitions(_PART, *self._sort_columns), path, by=_PART)
         names = Folder(self.spark, path).names(f"{_PART}=*")
         return Draft(self, rows.schema, [f"{folder}/{name}" for name in names])
 
