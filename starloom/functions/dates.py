@@ -48,11 +48,15 @@ def try_default_date(text: ColumnOrName) -> Column:
     return F.coalesce(try_iso_date(text), try_month_first(text), try_day_first(text))
 
 
-def parse_default_datetime(text: ColumnOrName) -> Column:
-    """As :func:`try_default_date`, but strict, and a zone-less timestamp that keeps the time."""
+def try_default_datetime(text: ColumnOrName) -> Column:
+    """As :func:`try_default_date`, but a zone-less timestamp that keeps the time."""
     with_time = if_matches(text, _ISO, as_column(text)).try_cast("timestamp_ntz")
-    parsed = F.coalesce(with_time, try_default_date(text).cast("timestamp_ntz"))
-    return or_fail(text, parsed, "a date")
+    return F.coalesce(with_time, try_default_date(text).cast("timestamp_ntz"))
+
+
+def parse_default_datetime(text: ColumnOrName) -> Column:
+    """As :func:`try_default_datetime`, but unreadable text fails the job."""
+    return or_fail(text, try_default_datetime(text), "a date")
 
 
 def try_instant(text: ColumnOrName) -> Column:

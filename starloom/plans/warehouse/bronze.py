@@ -18,7 +18,7 @@ from starloom.operators.reshape import union_all
 from starloom.plans.inputs import read_deliveries, text_columns
 from starloom.plans.warehouse.batches import Rejection, not_rejected, of_batches, rejections_from
 from starloom.plans.warehouse.model import FIELDS_BY_KIND
-from starloom.sources.bulk import decode_quoted_csv
+from starloom.sources.bulk import decode_positional
 from starloom.sources.decoded import Decoded, log_refusals
 from starloom.sources.delimited import by_position, records_after, split_csv, split_plain
 from starloom.storage import Draft, Table, job_root
@@ -78,12 +78,11 @@ def decode_by_kind(files: DataFrame) -> dict[str, Decoded]:
     return {kind: decode_deliveries(files, kind) for kind in FIELDS_BY_KIND}
 
 
-def decode_large_files(
-    spark: SparkSession, batch_id: int, kind: str, path: str | None, multiline: bool = False
-) -> Decoded:
+def decode_large_files(spark: SparkSession, batch_id: int, kind: str, path: str | None) -> Decoded:
     """One batch's bronze rows from CSV files of any size, or no rows without a ``path``."""
-    decoded = decode_quoted_csv(spark, path or [], FIELDS_BY_KIND[kind], TEXT_LIMIT, multiline)
-    return Decoded(decoded.frame.withColumn("batch_id", F.lit(batch_id)), _ORIGIN)
+    decoded = decode_positional(spark, path or [], FIELDS_BY_KIND[kind], TEXT_LIMIT)
+    origin = {"file_id": F.xxhash64("file_name"), "batch_id": F.lit(batch_id)}
+    return Decoded(decoded.frame.withColumns(origin).drop("file_name", "record_no"), _ORIGIN)
 
 
 def load_bronze(

@@ -38,7 +38,7 @@ from starloom.plans.warehouse.model import (
 from starloom.plans.warehouse.progress import STEPS, Progress
 from starloom.plans.warehouse.silver import RowOrder, candidates, load_silver, silver_table
 from starloom.sources.decoded import Decoded
-from starloom.storage import Table, job_root
+from starloom.storage import Table, job_root, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -113,15 +113,14 @@ class Warehouse:
         return self._run_batch(decode_by_kind(deliveries), batch_id)
 
     def load_large_batch(
-        self, batch_id: int, orders: str, returns: str | None = None, multiline: bool = False
+        self, batch_id: int, orders: str, returns: str | None = None
     ) -> list[Rejection]:
         """As :meth:`load_batch`, from the paths of CSV files too large to be one value each.
 
-        Each file is split among tasks, unless quoted line breaks call for ``multiline``. Broken
-        quoting is noticed only where it changes a record's number of fields.
+        Each file is split among tasks, and judged by the same rules.
         """
         deliveries = {
-            kind: decode_large_files(self.spark, batch_id, kind, path, multiline)
+            kind: decode_large_files(self.spark, batch_id, kind, path)
             for kind, path in {"orders": orders, "returns": returns}.items()
         }
         return self._run_batch(deliveries, batch_id)
@@ -144,7 +143,8 @@ class Warehouse:
         for group in filter(None, map(progress.not_ended, groups)):
             for step in STEPS:
                 if due := progress.waiting_for(step, group):
-                    rejections = self._run_step(step, deliveries, due)
+                    with staging_scope():
+                        rejections = self._run_step(step, deliveries, due)
                     log_rejections(rejections)
                     progress.record_step(due, rejections)
                     yield step, due

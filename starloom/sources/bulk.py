@@ -1,91 +1,147 @@
-"""Text files read by path with Spark's own readers, which split a file of any size among tasks.
+"""Files read by path. A CSV file of any size is split among tasks, quoted line breaks and all.
 
-All files of one read share a layout. For files that differ in their headers, or that must be
-checked for broken quoting, see :mod:`starloom.sources.delimited`.
+:func:`read_csv` has every option and reports the files that it refuses. The readers after it are
+its common uses, in which a refused file fails the job.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.columns import any_of, first_label, or_fail, quoted
-from starloom.functions.dates import parse_day_first, parse_default_datetime
-from starloom.functions.numbers import parse_decimal_comma, parse_int
+from starloom.functions.columns import first_label
+from starloom.functions.dates import try_day_first, try_default_datetime
+from starloom.functions.numbers import try_decimal_comma, try_int
 from starloom.functions.text import is_longer_than
-from starloom.operators.profiling import NUMBER_TYPES, inferred_type
-from starloom.operators.ranking import top_rows
+from starloom.operators.profiling import inferred_type
 from starloom.sources.decoded import Decoded
+from starloom.sources.delimited import by_position
+from starloom.sources.large_csv import read_records
+from starloom.storage import stage
 
-# A quote within a quoted field is doubled; Spark's default is a backslash.
-QUOTED = {"quote": '"', "escape": '"'}
-PLAIN = {"quote": ""}
-# With pruning, Spark misses a wrong number of fields whenever a query needs only some columns.
-_WHOLE_RECORDS = {"columnPruning": "false"}
+_PLACE = ("file_name", "record_no")
 
 
-def read_delimited(
-    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";"
-) -> DataFrame:
-    """Text fields by position, after a header line. Quotes are data; a bad line fails the job."""
-    reader = spark.read.options(**PLAIN, **_WHOLE_RECORDS)
-    return reader.csv(path, _all_text(columns), sep, header=True, mode="FAILFAST")
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    *,
+    sep: str = ";",
+    names: Sequence[str] | None = None,
+    usecols: Collection[str] | None = None,
+    dtype: Mapping[str, str] | None = None,
+    infer_numbers: bool = False,
+    decimal: str = ",.",
+    dayfirst: bool = False,
+    na_values: Collection[str] = (),
+    skiprows: int = 0,
+    nrows: int | None = None,
+) -> Decoded:
+    """``file_name``, ``record_no`` (from 1) and the kept columns of each file's data records.
 
+    In each file, ``skiprows`` records are skipped. Unless ``names`` gives the columns by position,
+    the next record is the file's header. At most ``nrows`` data records follow, whose missing
+    trailing fields are null, as are the texts in ``na_values``. ``usecols`` chooses columns, which
+    keep the order of ``names`` or of the first file's header.
 
-def read_quoted_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";", multiline: bool = False
-) -> DataFrame:
-    """As :func:`read_delimited`, with quoted fields.
+    Columns are text unless ``dtype`` gives their Spark type or ``infer_numbers`` finds only numbers
+    in them. ``decimal`` lists the allowed decimal marks. Dates are read ``dayfirst``, or else as
+    ISO, month first or day first, whichever fits first.
 
-    Line breaks within quotes need ``multiline``, which costs one task per file.
+    A file is refused whole if it is malformed or not UTF-8, if its header lacks a kept column, or
+    if a data record has too many fields or an unreadable kept value.
     """
-    reader = spark.read.options(**QUOTED, **_WHOLE_RECORDS, multiLine=multiline)
-    return reader.csv(path, _all_text(columns), sep, header=True, mode="FAILFAST")
+    records = read_records(spark, path, sep)
+    skipped = skiprows + (names is None)
+    record_no = F.col("record_no") - skipped
+    is_data = record_no > 0 if nrows is None else record_no.between(1, nrows)
+    data = records.where(is_data | F.isnotnull("fault")).withColumn("record_no", record_no)
+    faults = _text_faults()
+    if names is None:
+        headers = records.where((record_no == 0) & F.isnull("fault"))
+        headers = stage(headers.selectExpr("file_name", "fields AS header"))
+        first_header = headers.agg(F.min_by("header", "file_name")).first()[0] or []
+        kept = _kept([*filter(None, first_header), *(usecols or ())], usecols)
+        # A row without fields stands for each header, so that a file without data is judged too.
+        data = data.unionByName(headers.select("file_name"), allowMissingColumns=True)
+        data, header = data.join(headers, "file_name", "left"), F.col("header")
+        places = {name: (F.array_position(header, name) - 1).cast("int") for name in kept}
+        faults |= {f"no column {name}": place < 0 for name, place in places.items()}
+    else:
+        header = F.lit(list(names))
+        places = {name: names.index(name) for name in _kept(names, usecols)}
+    if unknown := {*(usecols or ()), *(dtype or ())} - set(places):
+        raise ValueError(f"{path} has no column {', '.join(sorted(unknown))} to keep")
+
+    texts = {name: F.get("fields", place) for name, place in places.items()}
+    if na_values:
+        texts = {name: F.when(~text.isin(*na_values), text) for name, text in texts.items()}
+    types = (_number_types(data, texts, decimal) if infer_numbers else {}) | dict(dtype or {})
+    values = {n: _converted(t, types[n], decimal, dayfirst) for n, t in texts.items() if n in types}
+    faults["too many fields"] = F.array_size("fields") > F.array_size(header)
+    for name, value in values.items():
+        faults[f"unreadable {name}"] = F.isnotnull(texts[name]) & F.isnull(value)
+    # A file's own column of such a name gets an underscore.
+    columns = {
+        name + "_" * (name.lower() in (*_PLACE, "refusal")): c
+        for name, c in (texts | values).items()
+    }
+    return _whole_files(data, columns, faults)
 
 
-def decode_quoted_csv(
+def decode_positional(
     spark: SparkSession,
     path: str | list[str],
     columns: Sequence[str],
-    limit: int,
-    multiline: bool = False,
+    limit: int | None = None,
+    sep: str = ";",
+    quoted_fields: bool = True,
 ) -> Decoded:
-    """As :func:`read_quoted_csv`, but each bad record becomes a refusal under its ``file_id``.
+    """Text fields by position after a header, tolerating no bad record.
 
-    A record is bad if it has another number of fields, one of over ``limit`` characters, or the
-    replacement character, which is all that Spark leaves of bytes that are not UTF-8.
+    A file is refused as by :func:`read_csv`, and also for a record with too few fields, or with one
+    of over ``limit`` characters.
     """
-    reader = spark.read.options(
-        **QUOTED, **_WHOLE_RECORDS, multiLine=multiline, columnNameOfCorruptRecord="_unfit"
-    )
-    records = reader.csv(path, _all_text([*columns, "_unfit"]), ";", header=True)
-    faults = {
-        "wrong_width": F.isnotnull("_unfit"),
-        "too_long": any_of(is_longer_than(name, limit) for name in columns),
-        "not UTF-8": F.concat_ws("", *columns).contains("\N{REPLACEMENT CHARACTER}"),
-    }
-    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-    judged = records.select(file_id, *columns, first_label(faults).alias("refusal"))
-    return Decoded(judged, ("file_id",))
+    data = read_records(spark, path, sep, quoted_fields).where("record_no > 1 OR fault IS NOT NULL")
+    faults = _text_faults() | {"wrong_width": F.array_size("fields") != len(columns)}
+    if limit is not None:
+        faults["too_long"] = F.exists("fields", lambda text: is_longer_than(text, limit))
+    return _whole_files(data, by_position("fields", columns), faults)
+
+
+def read_delimited(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";"
+) -> DataFrame:
+    """Text fields by position, after a header line. Quotes are data; a bad line fails the job."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+    # With pruning, Spark misses a wrong number of fields whenever a query needs only some columns.
+    reader = spark.read.options(quote="", columnPruning=False)
+    return reader.csv(path, schema, sep, header=True, mode="FAILFAST")
+
+
+def read_quoted_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";"
+) -> DataFrame:
+    """As :func:`read_delimited`, with quoted fields."""
+    return decode_positional(spark, path, columns, sep=sep).all_rows().drop(*_PLACE)
 
 
 def read_csv_columns(
-    spark: SparkSession, path: str, usecols: Sequence[str], sep: str = ";"
+    spark: SparkSession, path: str, usecols: Sequence[str], **options
 ) -> DataFrame:
     """The columns that the header names ``usecols``, in file order, with numbers recognised."""
-    rows = _read_with_header(spark, path, sep)
-    if missing := set(usecols) - set(rows.columns):
-        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
-    return infer_numbers(rows.select([quoted(name) for name in rows.columns if name in usecols]))
+    decoded = read_csv(spark, path, usecols=usecols, infer_numbers=True, **options)
+    return decoded.all_rows().drop(*_PLACE)
 
 
 def read_csv_headerless(
-    spark: SparkSession, path: str, names: Sequence[str], sep: str = ";"
+    spark: SparkSession, path: str, names: Sequence[str], **options
 ) -> DataFrame:
     """Files without a header, under the given column names, with numbers recognised."""
-    reader = spark.read.options(**QUOTED, **_WHOLE_RECORDS)
-    return infer_numbers(reader.csv(path, _all_text(names), sep, mode="FAILFAST"))
+    decoded = read_csv(spark, path, names=names, infer_numbers=True, **options)
+    return decoded.all_rows().drop(*_PLACE)
 
 
 def read_csv_typed(
@@ -94,29 +150,20 @@ def read_csv_typed(
     parse_dates: Sequence[str] = (),
     dayfirst: bool = False,
     dtype: Mapping[str, str] | None = None,
-    sep: str = ";",
+    **options,
 ) -> DataFrame:
-    """Files with a header, converted as declared. Text that does not convert fails the job.
-
-    Without ``dayfirst`` the format of dates is guessed, and ``01/03/2017`` is 3 January.
-    """
-    parse = parse_day_first if dayfirst else parse_default_datetime
-    columns = {name: parse(quoted(name)).cast("timestamp_ntz") for name in parse_dates}
-    for name, data_type in (dtype or {}).items():
-        text = F.col(quoted(name))
-        columns[name] = or_fail(text, text.try_cast(data_type), f"a value of type {data_type}")
-    return _read_with_header(spark, path, sep).withColumns(columns)
+    """Files converted as declared. Without ``dayfirst``, ``01/03/2017`` is 3 January."""
+    types = dict.fromkeys(parse_dates, "timestamp_ntz") | dict(dtype or {})
+    return read_csv(spark, path, dtype=types, dayfirst=dayfirst, **options).all_rows().drop(*_PLACE)
 
 
 def read_csv_rows(
-    spark: SparkSession, path: str, names: Sequence[str], skiprows: int, nrows: int, sep: str = ";"
+    spark: SparkSession, path: str, names: Sequence[str], skiprows: int, nrows: int, **options
 ) -> DataFrame:
-    """``file_name``, ``line_no`` and the fields of the ``nrows`` lines after a file's first few."""
-    lines = _with_place(spark.read.text(path))
-    leading = top_rows(lines, ["file_name"], [F.col("place")], skiprows + nrows, "line_no")
-    fields = F.from_csv("value", _all_text(names).toDDL(), {**QUOTED, "sep": sep})
-    wanted = leading.where(F.col("line_no") > skiprows).withColumn("fields", fields)
-    return wanted.select("file_name", "line_no", "fields.*")
+    """``file_name``, ``line_no`` and the fields of ``nrows`` records after a file's first few."""
+    rows = read_csv(spark, path, names=names, skiprows=skiprows, nrows=nrows, **options).all_rows()
+    rows = rows.withColumn("record_no", F.col("record_no") + skiprows)
+    return rows.withColumnRenamed("record_no", "line_no")
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -130,34 +177,51 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
 def head_rows(rows: DataFrame, count: int) -> DataFrame:
     """The first rows of a DataFrame read from files, by file name and then in source order."""
-    return _with_place(rows).orderBy("file_name", "place").limit(count).drop("file_name", "place")
-
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    return rows.withColumn("_place", place).orderBy("_place").limit(count).drop("_place")
 
-def infer_numbers(rows: DataFrame) -> DataFrame:
-    """Turn each text column that holds only numbers into a bigint or a double.
 
-    Spark's own inference does not know the decimal comma. This costs one scan of all values.
-    """
-    kinds = rows.agg(*[inferred_type(quoted(name), NUMBER_TYPES) for name in rows.columns]).first()
+def _kept(names: Sequence[str], usecols: Collection[str] | None) -> list[str]:
+    return [name for name in dict.fromkeys(names) if usecols is None or name in usecols]
 
-    def converted(name: str, kind: str) -> Column:
-        text = quoted(name)
-        return parse_int(text) if kind == "whole" else parse_decimal_comma(text, "double")
 
-    numeric = {name: kind for name, kind in zip(rows.columns, kinds) if kind in NUMBER_TYPES}
-    return rows.withColumns({name: converted(name, kind) for name, kind in numeric.items()})
+def _text_faults() -> dict[str, Column]:
+    return {fault: F.col("fault") == fault for fault in ("not UTF-8", "malformed")}
 
 
-def _read_with_header(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    """All text. A file whose header differs from the first one's fails the job."""
-    return spark.read.options(**QUOTED).csv(path, sep=sep, header=True, enforceSchema=False)
+def _converted(text: Column, type_name: str, marks: str, dayfirst: bool = False) -> Column:
+    """The text as a value of a Spark type, or null if it is unreadable."""
+    match T.DataType.fromDDL(type_name):
+        case T.IntegralType():
+            return try_int(text).try_cast(type_name)
+        case T.FractionalType():
+            for other_mark in set(",.") - set(marks):
+                text = F.when(~text.contains(other_mark), text)
+            return try_decimal_comma(text, type_name)
+        case T.DateType() | T.TimestampNTZType():
+            return (try_day_first if dayfirst else try_default_datetime)(text).cast(type_name)
+    return text.try_cast(type_name)
 
 
-def _with_place(rows: DataFrame) -> DataFrame:
-    """Add ``file_name`` and ``place``, which orders the rows of a file across its splits."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return rows.withColumns({"file_name": F.col("_metadata.file_path"), "place": place})
+def _number_types(data: DataFrame, texts: Mapping[str, Column], marks: str) -> dict[str, str]:
+    """The columns that hold only numbers. Spark's own inference does not know the decimal comma."""
+    parsers = {
+        name: partial(_converted, type_name=name, marks=marks) for name in ("long", "double")
+    }
+    _, *kinds = data.agg(F.count("*"), *[inferred_type(t, parsers) for t in texts.values()]).first()
+    return {name: kind for name, kind in zip(texts, kinds) if kind in parsers}
 
 
-def _all_text(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+def _whole_files(
+    records: DataFrame, columns: Mapping[str, Column], faults: Mapping[str, Column]
+) -> Decoded:
+    """The rows of the files without a fault, and for each other file the first that it has."""
+    values = [value.alias(name) for name, value in columns.items()]
+    judged = stage(records.select(*_PLACE, *values, first_label(faults).alias("refusal")))
+    precedence = F.array_position(F.lit(list(faults)), F.col("refusal"))
+    faulty = judged.where("refusal IS NOT NULL").groupBy("file_name")
+    refused = stage(faulty.agg(F.min_by("refusal", precedence).alias("refusal")))
+    accepted = judged.where("record_no IS NOT NULL").join(refused, "file_name", "left_anti")
+    return Decoded(accepted.unionByName(refused, allowMissingColumns=True), ("file_name",))

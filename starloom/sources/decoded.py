@@ -15,6 +15,8 @@ from starloom.storage import Table
 
 log = logging.getLogger(__name__)
 
+_REFUSALS_SHOWN = 5
+
 
 @dataclass(frozen=True)
 class Decoded:
@@ -50,6 +52,12 @@ class Decoded:
         """The origin of each refused input, with the reason in ``refusal``."""
         return self.frame.where("refusal IS NOT NULL").select(*self.origin, "refusal")
 
+    def all_rows(self) -> DataFrame:
+        """As :attr:`rows`, but an error if any input was refused."""
+        if refused := self.refusals.take(_REFUSALS_SHOWN):
+            raise ValueError("refused: " + "; ".join(" ".join(map(str, row)) for row in refused))
+        return self.rows
+
     def select(self, *names: str, **columns: Column) -> Decoded:
         """Choose the data columns that follow the origin."""
         named = [column.alias(name) for name, column in columns.items()]

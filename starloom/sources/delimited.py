@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import ColumnOrName, Parsers, as_column, record
 from starloom.operators.execution import with_pinned
 
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_QUOTED_FIELD = f'{_OPEN_FIELD}"'
 
 
 def split_csv(files: DataFrame, separator: str = ";") -> DataFrame:
@@ -28,8 +29,7 @@ def split_csv(files: DataFrame, separator: str = ";") -> DataFrame:
     never closed or other text follows its closing quote.
     """
     mark = re.escape(separator)
-    field = rf'(?:{_QUOTED_FIELD}|(?!")(?:[^{mark}\r\n]++|\r(?!\n))*+)'
-    whole_record = rf"{field}(?:{mark}{field})*+"
+    whole_record = _record_pattern(mark)
     # Where no record fits, the rest of the file becomes the last piece and gives the fault away.
     next_piece = rf"\G(?:\r?\n)*+(?!\z)({whole_record}(?=\r?\n|\z)|(?s:.++))"
     files = with_pinned(files, _lines=F.regexp_extract_all(_text(), F.lit(next_piece), 1))
@@ -59,6 +59,17 @@ def split_plain(files: DataFrame, separator: str = ";") -> DataFrame:
     return with_pinned(files, records=records).drop("content")
 
 
+def is_whole_line(line: ColumnOrName, separator: str) -> Column:
+    """Whether a line, without its line feed, is one well-formed record."""
+    return F.regexp_like(line, F.lit(rf"\A{_record_pattern(re.escape(separator))}\r?\z"))
+
+
+def ends_within_quotes(line: ColumnOrName, separator: str) -> Column:
+    """Whether a line is the well-formed start of a record that goes on in the next."""
+    mark = re.escape(separator)
+    return F.regexp_like(line, F.lit(rf"\A(?:{_field_pattern(mark)}{mark})*+{_OPEN_FIELD}\z"))
+
+
 def records_after(skip: int, take: int | None = None) -> Column:
     """The file's ``records`` without the first ``skip``, and at most ``take`` of them."""
     return F.slice("records", skip + 1, F.array_size("records") if take is None else take)
@@ -101,6 +112,14 @@ def unreadable_fields(records: ColumnOrName, parsers: Parsers) -> dict[str, Colu
     return {f"unreadable {name}": any_unreadable(name) for name in parsers}
 
 
+def _field_pattern(mark: str) -> str:
+    return rf'(?:{_QUOTED_FIELD}|(?!")(?:[^{mark}\r\n]++|\r(?!\n))*+)'
+
+
+def _record_pattern(mark: str) -> str:
+    return rf"{_field_pattern(mark)}(?:{mark}{_field_pattern(mark)})*+"
+
+
 def _text() -> Column:
     has_mark = F.startswith("content", F.lit("\ufeff"))
     return F.when(has_mark, F.substr("content", F.lit(2))).otherwise(F.col("content"))

@@ -1,6 +1,6 @@
 """Folders of files as tables: a row per file, or for files of any size a row per piece."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.storage import stage
@@ -33,6 +33,36 @@ def read_folder(
     )
 
 
+def read_splits(spark: SparkSession, path: str | list[str], separator: str | None) -> DataFrame:
+    """Files cut at a separator. ``split`` and then ``serial`` order the pieces of a file."""
+    # Without any file, a read has no metadata to select.
+    if not path:
+        schema = "file_name string, file_size long, split long, serial long, content string"
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.text(path, lineSep=separator).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS content",
+    )
+
+
+def within_split() -> WindowSpec:
+    """The pieces of one split in order. A split is of bounded size, however large its file."""
+    return Window.partitionBy("file_name", "split").orderBy("serial")
+
+
+def with_count_before(pieces: DataFrame, name: str, counted: Column) -> DataFrame:
+    """Add how many earlier pieces of the same file are ``counted``."""
+    earlier = within_split().rowsBetween(Window.unboundedPreceding, -1)
+    pieces = stage(pieces.withColumn(name, F.count_if(counted).over(earlier)))
+    splits = pieces.groupBy("file_name", "split").agg(F.count_if(counted).alias("_own"))
+    shift = F.sum("_own").over(Window.partitionBy("file_name").orderBy("split")) - F.col("_own")
+    shifted = pieces.join(stage(splits.withColumn("_shift", shift)), ["file_name", "split"])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_own", "_shift")
+
+
 def read_pieces(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """``(file_name, piece_no, content)``: UTF-8 files cut at a separator, by default into lines.
 
@@ -40,14 +70,7 @@ def read_pieces(spark: SparkSession, path: str, separator: str | None = None) ->
     a task numbers its own pieces, and the splits before it add their sizes. The pieces are staged
     first, which fixes those numbers.
     """
-    pieces = stage(
-        spark.read.text(path, lineSep=separator).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS content",
-        )
-    )
+    pieces = stage(read_splits(spark, path, separator))
     splits = pieces.groupBy("file_name", "split").agg(
         F.count("*").alias("pieces"), F.max("serial").alias("last_serial")
     )

@@ -7,7 +7,7 @@ from starloom.functions.columns import ColumnOrName
 from starloom.functions.text import split_element, text_after
 from starloom.operators.execution import with_pinned
 from starloom.operators.reshape import explode_list
-from starloom.sources.folders import read_pieces
+from starloom.sources.folders import read_pieces, read_splits, with_count_before
 
 # Makes ^ and $ match at every line, and only a line feed end one.
 _BY_LINE = "(?dm)"
@@ -68,12 +68,22 @@ def read_large_fasta(spark: SparkSession, path: str, full_sequence: bool = False
 
 
 def read_large_genbank(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`read_genbank`, from files of any size, whose records ascend in ``piece_no``.
+    """As :func:`read_genbank`, from files of any size, which are cut after each ``//`` line.
 
-    Every ``LOCUS`` line starts a record here, so one that lacks its ``//`` is dropped instead of
-    running on into the next.
+    Only one record, with any text before it, has to fit in memory.
     """
-    return read_genbank(_cut_before(spark, path, "\nLOCUS")).drop("record_no")
+    is_end = _without_returns() == "//"
+    lines = with_count_before(read_splits(spark, path, "\n"), "piece_no", is_end)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "content"))).alias("lines")
+    pieces = lines.groupBy("file_name", "piece_no").agg(in_order)
+    pieces = pieces.selectExpr(
+        "file_name",
+        "lines[0].split AS split",
+        "lines[0].serial AS serial",
+        "array_join(lines.content, '\\n') AS content",
+    )
+    records = with_count_before(read_genbank(pieces), "record_no", F.lit(True))
+    return records.withColumn("record_no", F.col("record_no") + 1).drop("split", "serial")
 
 
 def _cut_before(spark: SparkSession, path: str, opening: str) -> DataFrame:

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -26,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -33,3 +36,21 @@ def data_root() -> Path:
 def root(tmp_path) -> str:
     """An empty folder for a job's stored tables."""
     return str(tmp_path / "tables")
+
+
+@pytest.fixture
+def folder(tmp_path):
+    def write(*contents):
+        for number, content in enumerate(contents):
+            (tmp_path / f"{number}.txt").write_bytes(content.encode())
+        return str(tmp_path)
+
+    return write
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """A session that divides even a small file among several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    return session
