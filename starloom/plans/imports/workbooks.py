@@ -1,18 +1,12 @@
 """Workbooks of invoice lines, invoices and suppliers."""
 
-import re
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import quoted
 from starloom.functions.numbers import try_exact_int
-from starloom.operators.execution import concurrently
-from starloom.operators.reshape import union_all
 from starloom.plans.inputs import read_files
 from starloom.sources.decoded import Decoded
-from starloom.sources.sheet_tables import typed_tables
+from starloom.sources.sheet_tables import SheetTables, column_types
 from starloom.sources.workbooks import (
     read_excel_sheet,
     read_excel_sheets,
@@ -21,10 +15,6 @@ from starloom.sources.workbooks import (
 )
 from starloom.storage import Table, job_root
 
-_LISTING_SCHEMA = """
-    sheet_name string, file_id bigint, row_no int, table_columns string, record string
-"""
-
 
 def decode_invoice_lines(
     files: DataFrame, sheet: str = "Tabelle1", letters: str = "A:D,F"
@@ -73,25 +63,20 @@ def workbook_typed_tables(spark: SparkSession, data_dir: str, root: str | None =
     """Store one table per sheet name, with columns named by the headers and types by the cells.
 
     The tables differ in their columns, so the result lists their rows side by side: each with
-    its table's columns and types, and its values as JSON.
+    its table's columns and types, and its values as JSON. :func:`stored_sheet_tables` opens them.
     """
     root = job_root(spark, "import", root)
-    tables = typed_tables(_import_rows(spark, data_dir, root))
+    columns = column_types(_import_rows(spark, data_dir, root))
+    Table(spark, f"{root}/sheet_columns", columns.schema).replace(columns)
+    return stored_sheet_tables(spark, root).listing()
 
-    def store(sheet_name: str, rows: DataFrame) -> DataFrame:
-        table = Table(spark, f"{root}/sheets/{_folder_name(sheet_name)}", rows.schema)
-        table.redefine(rows)
-        values = rows.dtypes[2:]
-        return table.read().select(
-            F.lit(sheet_name).alias("sheet_name"),
-            "file_id",
-            "row_no",
-            F.lit(", ".join(" ".join(column) for column in values)).alias("table_columns"),
-            F.to_json(F.struct(*[quoted(name) for name, _ in values])).alias("record"),
-        )
 
-    listings = concurrently(spark, [partial(store, *each) for each in tables.items()])
-    return union_all([spark.createDataFrame([], _LISTING_SCHEMA).limit(0), *listings])
+def stored_sheet_tables(spark: SparkSession, root: str) -> SheetTables:
+    """What :func:`workbook_typed_tables` has stored under ``root``, by sheet name."""
+    tables = (
+        Table(spark, f"{root}/sheet_{part}", "sheet_name string") for part in ("rows", "columns")
+    )
+    return SheetTables(*(table.read() for table in tables))
 
 
 def _import_rows(
@@ -99,8 +84,3 @@ def _import_rows(
 ) -> DataFrame:
     decoded = read_excel_sheets(read_files(spark, data_dir, "workbook_files"), sheet)
     return decoded.store(f"{root}/sheet_rows").rows
-
-
-def _folder_name(sheet_name: str) -> str:
-    """A safe and distinct folder name, whatever characters a sheet's name holds."""
-    return "sheet-" + re.sub("[^A-Za-z0-9]", lambda found: f"-{ord(found[0]):x}-", sheet_name)

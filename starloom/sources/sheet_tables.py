@@ -5,15 +5,16 @@ number columns, so a few stray cells do not decide a type. They go to the table'
 column, a map from column name to text, and no cell is lost.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
 from starloom.functions.numbers import try_exact_int
-from starloom.sources.workbooks import column_name, sheet_cells
+from starloom.operators.execution import for_skewed_join
+from starloom.sources.workbooks import column_name
 from starloom.storage import stage
 
 # A column is one of dates or of numbers if at least this share of its cells are.
@@ -21,45 +22,90 @@ _USUAL_SHARE = 0.9
 
 
 def column_types(rows: DataFrame) -> DataFrame:
-    """``(sheet_name, name, column_no, data_type)`` of every column, judged over all files."""
-    usual, numbers = F.count("*") * _USUAL_SHARE, F.count("number_value")
+    """``(sheet_name, name, column_no, data_type)`` of every column, judged over all files.
+
+    A header without values is a text column. A sheet without any cell has one row of nulls.
+    """
+    cells = rows.select("sheet_name", "row_no", F.explode_outer("cells").alias("cell"))
+    cells = cells.withColumn("value", F.when(F.col("row_no") > 1, F.col("cell")))
+    usual, numbers = F.count("value") * _USUAL_SHARE, F.count("value.number_value")
     fits = {
-        "date": F.count("date_value") >= usual,
-        "bigint": (numbers >= usual) & (F.count(try_exact_int("number_value")) == numbers),
+        "date": F.count("value.date_value") >= usual,
+        "bigint": (numbers >= usual) & (F.count(try_exact_int("value.number_value")) == numbers),
         "double": numbers >= usual,
-        "string": F.lit(True),
     }
-    columns = sheet_cells(rows).groupBy("sheet_name", "name")
-    return columns.agg(F.min("column_no").alias("column_no"), first_label(fits).alias("data_type"))
-
-
-def typed_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """Per sheet name, ``file_id``, ``row_no``, a typed column for each header, and ``unfit``.
-
-    Only the schemas are collected, and each table reads just its own sheet's rows.
-    """
-    rows = rows.where("row_no > 1").withColumns(
-        {"sheet_key": F.xxhash64("sheet_name"), "names": F.transform("cells", column_name)}
+    name = F.when(F.isnotnull("cell"), column_name(F.col("cell"))).alias("name")
+    return cells.groupBy("sheet_name", name).agg(
+        F.min("cell.column_no").alias("column_no"),
+        F.coalesce(F.when(usual > 0, first_label(fits)), F.lit("string")).alias("data_type"),
     )
-    rows = stage(rows, by="sheet_key")
-    schemas = defaultdict(dict)
-    for column in sorted(column_types(rows).collect(), key=lambda c: (c.column_no, c.name)):
-        schemas[column.sheet_name][column.name] = column.data_type
 
-    def rows_of(sheet_name: str) -> DataFrame:
-        in_folder = F.col("sheet_key") == F.xxhash64(F.lit(sheet_name))
-        return rows.where(in_folder & (F.col("sheet_name") == sheet_name))
 
-    return {name: _as_table(rows_of(name), types) for name, types in sorted(schemas.items())}
+@dataclass(frozen=True)
+class SheetTables:
+    """The ``rows`` of all sheets and their ``columns``. A wide table is built on request."""
+
+    rows: DataFrame
+    columns: DataFrame
+
+    def __getitem__(self, sheet_name: str) -> DataFrame:
+        """``file_id``, ``row_no``, a typed column for each header, and ``unfit``."""
+        is_wanted = F.col("sheet_name") == sheet_name
+        columns = self.columns.where(is_wanted).orderBy("column_no", "name").collect()
+        if not columns:
+            raise KeyError(sheet_name)
+        types = {column.name: column.data_type for column in columns if column.name}
+        return _as_table(self.rows.where(is_wanted & (F.col("row_no") > 1)), types)
+
+    def listing(self) -> DataFrame:
+        """The rows of all tables, each with its ``table_columns`` and as a JSON ``record``.
+
+        A table without rows is listed once, with nulls. A cell that does not fit is given as text.
+        """
+        column = F.when(F.isnotnull("name"), F.struct("column_no", "name", "data_type"))
+        schemas = self.columns.groupBy("sheet_name").agg(
+            F.sort_array(F.collect_list(column)).alias("all")
+        )
+        schemas = schemas.selectExpr(
+            "sheet_name",
+            "map_from_arrays(all.name, all.data_type) AS types",
+            "array_join(transform(all, c -> c.name || ' ' || c.data_type), ', ') AS table_columns",
+        )
+
+        def entry(cell: Column) -> Column:
+            name, readings = column_name(cell), _readings(cell)
+            typed = [F.when(F.col("types")[name] == kind, v) for kind, v in readings.items()]
+            values = [value.cast("variant") for value in (*typed, readings["string"])]
+            return F.to_json(F.create_map(name, F.coalesce(*values)))
+
+        members = F.transform(
+            F.transform("cells", entry), lambda text: F.substr(text, F.lit(2), F.length(text) - 2)
+        )
+        record = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+        rows = self.rows.where("row_no > 1")
+        filled = rows.join(for_skewed_join(schemas), "sheet_name")
+        filled = filled.select(
+            "sheet_name", "file_id", "row_no", "table_columns", record.alias("record")
+        )
+        empty = schemas.join(rows.select("sheet_name").distinct(), "sheet_name", "left_anti")
+        return filled.unionByName(empty.drop("types"), allowMissingColumns=True)
+
+
+def typed_tables(rows: DataFrame) -> SheetTables:
+    """The tables of some workbooks' rows. The work does not depend on the number of sheet names."""
+    rows = stage(rows.sortWithinPartitions("sheet_name"))
+    return SheetTables(rows, stage(column_types(rows)))
 
 
 def _as_table(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    rows = rows.withColumn("names", F.transform("cells", column_name))
     values, strays = [], []
     for name, alias in zip(types, _distinct_names(types, taken=["file_id", "row_no", "unfit"])):
         readings = _readings(F.get("cells", (F.array_position("names", name) - 1).cast("int")))
         values.append(readings[types[name]].alias(alias))
         strays += [F.lit(name), F.when(F.isnull(readings[types[name]]), readings["string"])]
-    unfit = F.map_filter(F.create_map(*strays), lambda _, text: F.isnotnull(text))
+    unfit = F.create_map(*strays).cast("map<string, string>")
+    unfit = F.map_filter(unfit, lambda _, text: F.isnotnull(text))
     unfit = F.when(F.size(unfit) > 0, unfit)
     return rows.select("file_id", "row_no", *values, unfit.alias("unfit"))
 

@@ -16,8 +16,9 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
-# Built-in number formats that show a date.
-_DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
+# Built-in number formats that show a date: the general, the East Asian and the Thai ones.
+_DATE_FORMAT_IDS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58}
+_DATE_FORMAT_IDS |= {71, 72, 73, 74, 77, 81}
 _FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
 _DAY_ZERO = datetime.date(1899, 12, 30)
 _LAST_SERIAL = (datetime.date.max - _DAY_ZERO).days

@@ -8,7 +8,12 @@ import zipfile
 import pytest
 
 from starloom.plans.imports.customer_csv import customer_file_preview
-from starloom.plans.imports.workbooks import workbook_detail_import, workbook_sheets_import
+from starloom.plans.imports.workbooks import (
+    stored_sheet_tables,
+    workbook_detail_import,
+    workbook_sheets_import,
+    workbook_typed_tables,
+)
 from starloom.sources import bulk
 from starloom.sources.delimited import split_csv
 from starloom.sources.documents import read_documents, read_export
@@ -24,24 +29,6 @@ from tests.helpers import assert_same_rows, dicts, frame, tuples
 DAY = datetime.date(2021, 3, 1)
 
 
-@pytest.fixture
-def folder(tmp_path):
-    def write(*contents):
-        for number, content in enumerate(contents):
-            (tmp_path / f"{number}.txt").write_bytes(content.encode())
-        return str(tmp_path)
-
-    return write
-
-
-@pytest.fixture
-def tiny_splits(spark):
-    """A session that divides even a small file among several tasks."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
-    return session
-
-
 def test_csv_splitting_equals_a_reader_that_goes_character_by_character(spark):
     chance = random.Random(3)
     letters = 'a;;""\n\r \ufeff'
@@ -73,11 +60,14 @@ def test_large_fasta_files_are_numbered_across_their_splits(tiny_splits, folder)
     assert_same_rows(dicts(records.select(columns)), [pick(row, *columns) for row in expected])
 
 
-def test_large_genbank_files_lose_only_unfinished_records(tiny_splits, folder):
+def test_large_genbank_files_read_like_small_ones(tiny_splits, folder):
     records = [f"LOCUS\r\nDEFINITION  a\r\n  b.\r\nACCESSION A{n}\r\n//\r\n" for n in range(9)]
-    path = folder("notes\n".join(records) + "LOCUS\nACCESSION cut", "x LOCUS\n//\nLOCUS\n//")
-    found = tuples(read_large_genbank(tiny_splits, path), "piece_no", "accession", "description")
-    assert set(found) == {(n, f"A{n}", "a b") for n in range(9)} | {(1, None, None)}
+    contents = ["notes\n".join(records) + "LOCUS\nACCESSION cut", "x LOCUS\n//\nLOCUS\n//"]
+    contents.append("LOCUS\nACCESSION A1\n// no end\nLOCUS\nACCESSION B2\n//\n")
+    columns = ["record_no", "accession", "description"]
+    found = read_large_genbank(tiny_splits, folder(*contents)).select(columns)
+    expected = imports.genbank_import({"genbank_files": made_up.files(contents)})
+    assert_same_rows(dicts(found), [pick(row, *columns) for row in expected])
 
 
 def test_the_last_exported_line_of_a_document_counts(tiny_splits, folder):
@@ -91,14 +81,14 @@ def test_quotes_are_data_or_syntax_depending_on_the_reader(spark, folder):
     plain = bulk.read_delimited(spark, folder('h\r\n"é";\r\n'), ["a", "b"])
     assert tuples(plain) == [('"é"', None)]
     path = folder('h;h\n"x;""y""\nz";""\n')
-    rows = bulk.read_quoted_csv(spark, path, ["a", "b"], multiline=True)
+    rows = bulk.read_quoted_csv(spark, path, ["a", "b"])
     assert tuples(rows) == [('x;"y"\nz', None)]
 
 
 @pytest.mark.parametrize("read", [bulk.read_delimited, bulk.read_quoted_csv])
 @pytest.mark.parametrize("line", ["1", "1;2;3"])
 def test_a_wrong_width_fails_even_if_one_column_is_read(spark, folder, read, line):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED|wrong_width"):
         read(spark, folder(f"a;b\n{line}\n"), ["a", "b"]).select("a").collect()
 
 
@@ -164,14 +154,17 @@ def test_custom_number_formats_tell_dates_from_numbers(spark):
     styles = """<styleSheet xmlns="urn:styles"><numFmts>
         <numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>
         <numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts>
-        <cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
+        <cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="31"/></cellXfs>
+        </styleSheet>"""
     cells = [(' s="1"', "<v>59</v>"), (' s="1"', "<v>61</v>"), (' s="2"', "<v>61</v>")]
+    cells.append((' s="3"', "<v>62</v>"))
     book = made_up.workbook({"s": [[], cells]}, {"xl/styles.xml": styles})
     rows = read_excel_sheets(frame(spark, "workbook_files", made_up.files([book]))).rows
     assert tuples(sheet_cells(rows), "column_no", "number_value", "date_value") == [
         (1, None, datetime.date(1900, 2, 28)),
         (2, None, datetime.date(1900, 3, 1)),
         (3, 61.0, None),
+        (4, None, datetime.date(1900, 3, 2)),
     ]
 
 
@@ -214,3 +207,38 @@ def test_a_stray_cell_does_not_decide_a_type(spark):
         {"Day": None, "Sum": None, "unfit": [("Day", "soon"), ("Sum", "2021-03-01")]},
         {"Day": DAY, "Sum": 2.5, "unfit": None},
     ]
+
+
+def test_every_sheet_and_every_headed_column_is_listed(spark, tmp_path, root):
+    sheets = {
+        "S": [["No", "Unused", "Day", 'a"b'], [1, None, DAY, "x"]],
+        "Bare": [["Id"]],
+        "Void": [],
+    }
+    data = made_up.write_tables(
+        tmp_path, {"workbook_files": made_up.files([made_up.workbook(sheets)])}
+    )
+    columns = 'No bigint, Unused string, Day date, a"b string'
+    assert tuples(workbook_typed_tables(spark, data, root)) == [
+        ("Bare", None, None, "Id string", None),
+        ("S", 1, 2, columns, '{"No":1,"Day":"2021-03-01","a\\"b":"x"}'),
+        ("Void", None, None, "", None),
+    ]
+    tables = stored_sheet_tables(spark, root)
+    assert tuples(tables["S"]) == [(1, 2, 1, None, DAY, "x", None)]
+    assert "Id" in tables["Bare"].columns and tables["Void"].collect() == []
+
+
+def test_the_number_of_jobs_does_not_depend_on_the_number_of_sheet_names(spark, tmp_path):
+    def jobs(names: int) -> int:
+        books = made_up.files(made_up.workbook({f"S{n % names}": [["a"], [n]]}) for n in range(60))
+        data = made_up.write_tables(tmp_path / str(names), {"workbook_files": books})
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", data)
+        try:
+            assert len(workbook_typed_tables(spark, data).collect()) == 60
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(data))
+
+    # Adaptive execution may spare or add a broadcast, depending on which stage ends first.
+    assert abs(jobs(60) - jobs(1)) <= 2
