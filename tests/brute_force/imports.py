@@ -16,6 +16,7 @@ from tests.brute_force.formats import (
     four_places,
     grouped,
     instant,
+    iso_date,
     member,
     parse_json,
     pick,
@@ -475,3 +476,32 @@ def customer_source_reconciliation(tables):
         names = len({row["nome"] for rows in sources.values() for row in rows[key]} - {None})
         consistent = all(counts.values()) and names == 1
         yield {"numero_cliente": key[0], **counts, "name_count": names, "consistent": consistent}
+
+
+def customer_master_merge(tables):
+    bodies = {line["line_id"]: parse_json(line["body"]) for line in tables["collection_docs"]}
+
+    def person(row, region):
+        return row | {"data_nascita": iso_date(row["data_nascita"]), "regione": row[region]}
+
+    def document(row):
+        more = {name: member(bodies[row["line_id"]], str, name) for name in ("cognome", "regione")}
+        return row | more | {"numero_cliente": row["id_cliente"]}
+
+    sources = {
+        "registry": [person(row, "regione_residenza") for row in tables["customer_registry"]],
+        "csv": customer_csv_import(tables),
+        "json": [person(row, "residenza_regione") for row in json_customers_flatten(tables)],
+        "documents": map(document, _documents(tables, "clienti")),
+    }
+    sources = {source: grouped(rows, "numero_cliente") for source, rows in sources.items()}
+    for key in {key for customers in sources.values() for key in customers} - {(None,)}:
+        values = dict.fromkeys(["nome", "cognome", "data_nascita", "regione"])
+        deciders = {f"{name}_source": None for name in values}
+        for name in values:
+            for source, customers in reversed(sources.items()):
+                votes = Counter(row[name] for row in customers[key] if row.get(name) is not None)
+                if votes:
+                    values[name] = min(votes, key=lambda value: (-votes[value], value))
+                    deciders[f"{name}_source"] = source
+        yield {"numero_cliente": key[0], **values, **deciders}
