@@ -1,7 +1,7 @@
 """Slowly changing dimensions and the lookups of a star schema.
 
 Incoming rows carry a ``batch_id``. Any number of batches is handled in one pass, with the result
-of applying them one by one, so catching up on a backlog rewrites a dimension only once.
+of applying them one by one, so catching up on a backlog changes a dimension only once.
 """
 
 from collections.abc import Mapping
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import any_of
 from starloom.operators.constraints import Constraints
-from starloom.operators.matching import new_members
 from starloom.operators.numbering import Keyed, assign_keys
 from starloom.operators.ranking import survive_max
+from starloom.storage import stage
 
 
 @dataclass(frozen=True)
@@ -100,29 +100,27 @@ def latest_members(members: DataFrame, dimension: Dimension) -> DataFrame:
 def scd1_upsert(
     stored: DataFrame, members: DataFrame, dimension: Dimension, last_key: int
 ) -> Keyed:
-    """The next state of a dimension that keeps no history.
+    """The rows to insert or overwrite in a dimension that keeps no history.
 
-    Known members take their latest attributes, nulls included, and keep their key. New members
-    get the keys after ``last_key``, later batches the greater ones. Nobody is deleted.
+    Known members take their latest attributes, nulls included, and keep their key and any further
+    columns of ``stored``. New members get the keys after ``last_key``, later batches the greater
+    ones. Unchanged members give no row, and nobody is deleted. The tables are joined once.
     """
     natural_key = list(dimension.natural_key)
+    old = stored.select(*natural_key, F.struct(*stored.drop(*natural_key).columns).alias("old"))
+    differs = any_of(~F.equal_null(name, f"old.{name}") for name in dimension.attributes)
+    is_change = F.expr("old IS NULL OR changed_batch_id > first_batch_id") | differs
     incoming = latest_members(members, dimension)
-    state = F.struct(*dimension.attributes, "changed_batch_id")
-    offers = incoming.select(
-        *natural_key,
-        state.alias("offered"),
-        F.expr("changed_batch_id > first_batch_id AS changed_on_the_way"),
+    carried = [f"old.{name}" for name in stored.columns if name not in incoming.columns]
+    changes = stage(
+        incoming.join(old, natural_key, "left")
+        .where(is_change)
+        .withColumn("first_batch_id", F.coalesce("old.first_batch_id", "first_batch_id"))
+        .select(*incoming.columns, *carried)
     )
-    differs = any_of(~F.equal_null(name, f"offered.{name}") for name in dimension.attributes)
-    is_update = F.isnotnull("offered") & (F.col("changed_on_the_way") | differs)
-    known = (
-        stored.join(offers, natural_key, "left")
-        .withColumn("next", F.when(is_update, F.col("offered")).otherwise(state))
-        .select(dimension.key, *natural_key, "first_batch_id", "next.*")
-    )
-    new = new_members(incoming, stored, natural_key)
-    inserted = assign_keys(new, dimension.key, natural_key, last_key, "first_batch_id")
-    return inserted._replace(rows=known.unionByName(inserted.rows).select(*stored.columns))
+    is_new = F.isnull(dimension.key)
+    new = assign_keys(changes.where(is_new), dimension.key, natural_key, last_key, "first_batch_id")
+    return new._replace(rows=changes.where(~is_new).unionByName(new.rows))
 
 
 def scd2_history(members: DataFrame, dimension: Dimension) -> DataFrame:

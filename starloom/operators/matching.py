@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import any_of
+
+_LONGEST_PREFIX = 24
+_USUAL_RANGES, _MOST_RANGES = 32, 1024
+
 
 def new_members(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored."""
@@ -27,10 +32,21 @@ def changed_members(
     return matched_members(stored, incoming, keys, attributes).where("stored != incoming")
 
 
-def from_least_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows that could match: those whose key is not below every incoming one.
+def within_key_ranges(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows that could match: those in a few ranges that cover all incoming keys.
 
-    Where keys grow with time, as order ids do, Parquet statistics then skip the old files, and
-    a load reads the recent part of a table instead of its whole history.
+    Parquet statistics then skip the other files and pages, so a load reads the part of a table
+    that it concerns. Keys are grouped by the longest prefix that leaves few groups, and each group
+    gives a range. A late or junk key thus gets a range of its own instead of widening the others'.
     """
-    return stored.where(F.col(key) >= incoming.select(F.min(key)).scalar())
+    if stored.isEmpty():
+        return stored
+    keys = incoming.select(key, F.col(key).cast("string").alias("_text")).dropna()
+    prefixes = [F.substring("_text", 1, length) for length in range(_LONGEST_PREFIX + 1)]
+    counts = keys.agg(*[F.approx_count_distinct(prefix, 0.2) for prefix in prefixes]).first()
+    prefix = [each for each, count in zip(prefixes, counts) if count <= _USUAL_RANGES][-1]
+    # Hashing makes the bound certain, which the estimate does not.
+    groups = keys.groupBy(F.pmod(F.xxhash64(prefix), F.lit(_MOST_RANGES)))
+    ranges = groups.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
+    tests = [F.col(key).between(each["low"], each["high"]) for each in ranges]
+    return stored.where(any_of([F.lit(False), *tests]))

@@ -10,7 +10,8 @@ from starloom.operators.reshape import explode_list
 from starloom.plans.inputs import read_table
 from starloom.sources.api import parse_api_responses
 from starloom.sources.decoded import Decoded
-from starloom.storage import Table, job_root
+from starloom.storage import Table, job_root, stage, staging_scope
+from starloom.storage.merging import merge_changes, read_with_parts
 
 _BODY_SCHEMA = """
     name string, owner struct<html_url: string>, description string, topics array<string>
@@ -63,18 +64,13 @@ class RepositorySnapshot:
             "fetched_at AS first_fetched_at",
             "fetched_at AS last_fetched_at",
             "1L AS sightings",
+            "bigint(NULL) AS stored_part",
         )
-        merged = (
-            self.table.read()
-            .unionByName(sightings.drop("fetched_at"))
-            .groupBy(*_IDENTITY)
-            .agg(
-                F.max(F.struct(*_RECENCY, "description", "topics")).alias("latest"),
-                F.min("first_fetched_at").alias("first_fetched_at"),
-                F.sum("sightings").alias("sightings"),
-            )
-        )
-        self.table.replace(merged.select("*", "latest.*"), load_id=load_id)
+        with staging_scope():
+            seen = stage(_fold_sightings(sightings))
+            stored = read_with_parts(self.table).join(seen, list(_IDENTITY), "left_semi")
+            changes = stage(_fold_sightings(stored.unionByName(seen)))
+            merge_changes(self.table, changes, _IDENTITY, load_id=load_id)
 
 
 def api_repositories_import(
@@ -99,3 +95,13 @@ def repository_snapshot_upsert(
     snapshot = RepositorySnapshot(spark, job_root(spark, "repositories", root))
     snapshot.upsert(read_table(spark, data_dir, "api_responses"))
     return snapshot.read()
+
+
+def _fold_sightings(sightings: DataFrame) -> DataFrame:
+    folded = sightings.groupBy(*_IDENTITY).agg(
+        F.max(F.struct(*_RECENCY, "description", "topics")).alias("latest"),
+        F.min("first_fetched_at").alias("first_fetched_at"),
+        F.sum("sightings").alias("sightings"),
+        F.max("stored_part").alias("stored_part"),
+    )
+    return folded.select("*", "latest.*").drop("latest")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.execution import concurrently, for_skewed_join
-from starloom.operators.matching import from_least_key
+from starloom.operators.matching import within_key_ranges
 from starloom.operators.ranking import keep_greatest
 from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.batches import (
@@ -25,7 +25,7 @@ _VALUES = ("order_date", "customer_id", *MEASURES)
 
 def current_sales_table(spark: SparkSession, root: str) -> Table:
     schema = f"{typed_columns(*LINE_KEY)}, batch_id bigint, {typed_columns(*_VALUES)}"
-    return Table(spark, f"{root}/current_sales", schema)
+    return Table(spark, f"{root}/current_sales", schema, sorted_by="order_id")
 
 
 def merge_corrections(table: Table, silver: DataFrame, returns: DataFrame, load_id: int) -> None:
@@ -38,7 +38,7 @@ def merge_corrections(table: Table, silver: DataFrame, returns: DataFrame, load_
     if table.has_applied(load_id):
         return
     affected = silver.select("order_id").union(returns.select("order_id")).distinct()
-    stored = from_least_key(table.read(), affected, "order_id")
+    stored = within_key_ranges(table.read(), affected, "order_id")
     touched = batch_ids_of(stored.join(for_skewed_join(affected), "order_id", "left_semi"))
 
     writes = table.read_parts(touched).unionByName(silver.select(*stored.columns))

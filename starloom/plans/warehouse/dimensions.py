@@ -33,7 +33,8 @@ from starloom.plans.warehouse.batches import (
 from starloom.plans.warehouse.gold import Gold, dimension_table
 from starloom.plans.warehouse.model import CITY, CUSTOMER, DIMENSIONS, PRODUCT
 from starloom.plans.warehouse.silver import clean_history
-from starloom.storage import Table, job_root, stage
+from starloom.storage import Table, job_root, stage, staging_scope
+from starloom.storage.merging import merge_changes, read_with_parts
 
 DIMENSION_FIELDS = tuple(name for dimension in DIMENSIONS for name in dimension.columns)
 
@@ -59,8 +60,11 @@ def upsert_members(table: Table, dimension: Dimension, members: Checked) -> None
     """Apply the accepted batches to the stored dimension, except those that it already has."""
     pending = members.within([each for each in members.batch_ids if not table.has_applied(each)])
     if pending.batch_ids:
-        upserted = scd1_upsert(table.read(), pending.rows, dimension, table.version.last_key)
-        table.replace(upserted.rows, load_id=pending.batch_ids[-1], last_key=upserted.last_key)
+        with staging_scope():
+            stored, last_key = read_with_parts(table), table.version.last_key
+            changes, last_key = scd1_upsert(stored, pending.rows, dimension, last_key)
+            progress = {"load_id": pending.batch_ids[-1], "last_key": last_key}
+            merge_changes(table, changes, dimension.natural_key, **progress)
 
 
 def load_dimensions(

@@ -7,12 +7,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import any_of, first_label
+from starloom.functions.columns import first_label
 from starloom.operators.calendar import lookup_date_roles
 from starloom.operators.constraints import count_rule
 from starloom.operators.dimensions import Dimension, lookup_keys
 from starloom.operators.execution import concurrently
-from starloom.operators.matching import from_least_key, new_members
+from starloom.operators.matching import new_members, within_key_ranges
 from starloom.operators.numbering import number_staged_rows
 from starloom.plans.inputs import read_bronze
 from starloom.plans.warehouse.batches import (
@@ -28,7 +28,7 @@ from starloom.plans.warehouse.dimensions import load_dimensions
 from starloom.plans.warehouse.gold import Gold
 from starloom.plans.warehouse.model import CITY, CUSTOMER, DATES, FOREIGN_KEYS, LINE_KEY, MEASURES
 from starloom.plans.warehouse.silver import clean_history
-from starloom.storage import Table, job_root, stage
+from starloom.storage import job_root, stage
 
 OnExisting = Literal["reject", "skip"]
 # How many lines each set of holders has in common. A holder is a batch id, or the stored facts.
@@ -56,22 +56,23 @@ def load_fact(
     """Append the silver rows of some batches, in ascending order, after their dimensions.
 
     A batch is rejected if a lookup fails or, unless ``on_existing`` is ``skip``, if it repeats a
-    stored line. Batches that the table already has are not appended again.
+    stored line. Batches that the table already has are not appended again. ``silver`` must come
+    from files that hold one batch each, as the silver table's do; their rows' places give the keys.
     """
     rejections = []
     for group in in_groups(batch_ids, 1 if on_existing == "skip" else _BATCHES_PER_APPEND):
         lines = of_batches(silver, group)
         # What an interrupted attempt stored of these batches must not make them replays.
         earlier = gold.facts.read_parts([part for part in gold.facts.parts() if part < group[0]])
-        stored = from_least_key(earlier, lines, "order_id")
+        stored = within_key_ranges(earlier, lines, "order_id")
         if on_existing == "skip":
-            lines = new_members(lines, stored, LINE_KEY)
-        resolve = partial(_stage_facts, gold, lines)
+            lines = stage(new_members(lines, stored, LINE_KEY), by="batch_id")
+        look_up = partial(_failed_lookups, gold, lines)
         compare = partial(_shared_lines, lines, stored, group)
-        facts, shared = concurrently(gold.spark, [resolve, compare])
-        rejections += _failed_lookups(facts)
+        failed, shared = concurrently(gold.spark, [look_up, compare])
+        rejections += failed
         rejections += _replays(not_rejected(group, rejections), shared)
-        _append(gold.facts, facts, not_rejected(group, rejections))
+        _append(gold, lines, not_rejected(group, rejections))
     return sorted(rejections)
 
 
@@ -85,7 +86,8 @@ def maintain_star(orders: DataFrame, returns: DataFrame, root: str | None = None
     root = job_root(spark, "star", root)
     gold = Gold(spark, root)
     orders = after_batch(orders, gold.facts.version.load_id)
-    silver, _ = concurrently(spark, [partial(clean_history, orders, returns), gold.create])
+    clean = partial(clean_history, orders, returns, by="batch_id")
+    silver, _ = concurrently(spark, [clean, gold.create])
     report_rejections(spark, root, silver.rejections)
     report_rejections(spark, root, load_dimensions(gold, silver.rows, silver.batch_ids))
     report_rejections(spark, root, load_fact(gold, silver.rows, silver.batch_ids))
@@ -112,18 +114,11 @@ def sales_with_customer(
     return sales.limit(10) if preview else sales
 
 
-def _stage_facts(gold: Gold, lines: DataFrame) -> DataFrame:
-    """Do the joins once. Numbering must wait until it is known which batches are accepted."""
-    facts = resolve_keys(lines, gold.members(), gold.calendar.read())
-    columns = [name for name in gold.facts.schema.names if name != "sales_key"]
-    return stage(facts.selectExpr(*columns), by="batch_id")
-
-
-def _failed_lookups(facts: DataFrame) -> list[Rejection]:
+def _failed_lookups(gold: Gold, lines: DataFrame) -> list[Rejection]:
+    """Only the key columns are read, and nothing is written."""
     rules = {f"unknown {key.removesuffix('_key')}": F.isnull(key) for key in FOREIGN_KEYS}
-    # As a filter of its own, this lets Parquet statistics skip every file without a null.
-    failed = facts.where(any_of(rules.values()))
-    return rejections_from(count_rule(failed, first_label(rules), ["batch_id"]), "fact")
+    keys = resolve_keys(lines, gold.members(), gold.calendar.read())
+    return rejections_from(count_rule(keys, first_label(rules), ["batch_id"]), "fact")
 
 
 def _shared_lines(lines: DataFrame, stored: DataFrame, batch_ids: Sequence[int]) -> SharedLines:
@@ -155,10 +150,12 @@ def _replays(batch_ids: Sequence[int], shared: SharedLines) -> list[Rejection]:
     return rejections
 
 
-def _append(table: Table, facts: DataFrame, accepted: Sequence[int]) -> None:
+def _append(gold: Gold, lines: DataFrame, accepted: Sequence[int]) -> None:
     """Append the accepted batches that are not stored yet, each as a part of the table."""
+    table = gold.facts
     if pending := [batch_id for batch_id in accepted if not table.has_applied(batch_id)]:
-        new = of_batches(facts, pending)
+        new = of_batches(lines, pending)
         keyed = number_staged_rows(new, "sales_key", table.version.last_key, "batch_id")
-        draft = table.draft(keyed.rows, by="batch_id")
+        facts = resolve_keys(keyed.rows, gold.members(), gold.calendar.read())
+        draft = table.draft(facts, by="batch_id")
         table.append(draft, load_id=pending[-1], last_key=keyed.last_key)

@@ -24,7 +24,7 @@ class Gold:
         self.spark = spark
         self.dimensions = {each: dimension_table(spark, root, each) for each in DIMENSIONS}
         self.calendar = Table(spark, f"{root}/gold/dim_date", CALENDAR_SCHEMA)
-        self.facts = Table(spark, f"{root}/gold/fact_sales", FACT_SCHEMA)
+        self.facts = Table(spark, f"{root}/gold/fact_sales", FACT_SCHEMA, sorted_by="order_id")
 
     @property
     def tables(self) -> list[Table]:

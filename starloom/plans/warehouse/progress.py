@@ -54,6 +54,12 @@ class Progress:
                 raise BatchOrderError(f"batch {batch_id} was interrupted and must be resumed first")
         return pending
 
+    def require_all_ended(self) -> None:
+        if self._open:
+            raise BatchOrderError(
+                f"batch {min(self._open)} was interrupted and must be resumed first"
+            )
+
     def waiting_for(self, step: str, batch_ids: Iterable[int]) -> list[int]:
         """Those of the batches that have passed every step before this one, and no more."""
         batches = [self._open.get(batch_id, _OpenBatch(batch_id)) for batch_id in batch_ids]

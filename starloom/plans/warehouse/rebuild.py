@@ -25,6 +25,7 @@ from starloom.plans.warehouse.model import (
 )
 from starloom.plans.warehouse.sales_lines import clean_lines
 from starloom.storage import Draft, job_root, stage
+from starloom.storage.merging import ROWS_PER_PART
 
 # Of two sales lines, the later one is the greater by these columns.
 _RECENCY = ("batch_id", "row_id", *LINE_KEY)
@@ -54,7 +55,8 @@ def rebuild_gold(gold: Gold, lines: DataFrame) -> None:
     def draft_dimension(dimension: Dimension) -> tuple[Draft, int]:
         members = current_members(lines, dimension)
         keyed = assign_keys(members, dimension.key, dimension.natural_key, 0, "first_batch_id")
-        return gold.dimensions[dimension].draft(keyed.rows), keyed.last_key
+        part = F.expr(f"{dimension.key} DIV {ROWS_PER_PART}")
+        return gold.dimensions[dimension].draft(keyed.rows, by=part), keyed.last_key
 
     drafts = concurrently(gold.spark, [partial(draft_dimension, each) for each in DIMENSIONS])
     members = {dimension: draft.read() for dimension, (draft, _) in zip(DIMENSIONS, drafts)}

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import fingerprint
-from starloom.operators.matching import from_least_key
+from starloom.operators.execution import for_skewed_join
+from starloom.operators.matching import within_key_ranges
 from starloom.operators.ranking import keep_winner
 from starloom.plans.inputs import ORDER_FIELDS, read_bronze, text_columns
 from starloom.plans.warehouse.batches import read_new_batches
@@ -33,27 +34,28 @@ def clean_lines(
 
     All fields are checked as they are scanned, but only the wanted ones are shuffled.
     """
-    good = _winners(orders, returns, fields).where("reason IS NULL")
-    return _without_replays(good).selectExpr("batch_id", *fields)
+    winners = _without_returns_and_replays(_winners(orders, fields), returns)
+    return winners.where("reason IS NULL").selectExpr("batch_id", *fields)
 
 
 def quarantined_rows(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """The distinct bronze rows that win their line but cannot be loaded, with the ``reason``."""
-    return _as_delivered(stage(_winners(orders, returns, []).where("reason IS NOT NULL")), orders)
+    bad = exclude_returns(_winners(orders, []), returns).where("reason IS NOT NULL")
+    return _as_delivered(stage(bad), orders)
 
 
 class SalesLines:
     """The stored sales lines under ``root``, and the quarantine beside them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.lines = Table(spark, f"{root}/sales_lines", SILVER_SCHEMA)
+        self.lines = Table(spark, f"{root}/sales_lines", SILVER_SCHEMA, sorted_by="order_id")
         quarantine_schema = f"batch_id bigint, {text_columns(*ORDER_FIELDS, 'reason')}"
         self.quarantine = Table(spark, f"{root}/quarantine", quarantine_schema)
 
     def load(self, orders: DataFrame, returns: DataFrame, **progress: int) -> None:
         """Append what whole batches add to either table. Loading them again adds nothing."""
-        winners = _without_replays(_winners(orders, returns, ORDER_FIELDS))
-        stored = from_least_key(self.lines.read(), orders, "order_id")
+        winners = _without_returns_and_replays(_winners(orders, ORDER_FIELDS), returns)
+        stored = within_key_ranges(self.lines.read(), orders, "order_id")
         is_stored = [F.isnull("reason"), *[winners[name] == stored[name] for name in LINE_KEY]]
         new = winners.join(stored, is_stored, "left_anti")
         good, bad = self.lines.sift(new, fault="reason", notes=["row_text"])
@@ -85,19 +87,25 @@ def read_sales_lines(
     return sales_lines_load(spark, data_dir, root).select("batch_id", *fields)
 
 
-def _winners(orders: DataFrame, returns: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The top row of each unreturned line of each batch, with a ``reason`` if it is no good."""
+def _winners(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The top row of each line of each batch, with a ``reason`` if it is no good."""
     carried = dict.fromkeys([*DELIVERED_LINE, "row_text", "fingerprint", "fault", *fields])
     rows = judged_rows(orders).selectExpr(*carried)
-    winners = exclude_returns(keep_winner(rows, DELIVERED_LINE, "row_text", "fingerprint"), returns)
+    winners = keep_winner(rows, DELIVERED_LINE, "row_text", "fingerprint")
     return winners.selectExpr("*", "if(tied, 'tied with a different row', fault) AS reason")
 
 
-def _without_replays(winners: DataFrame) -> DataFrame:
-    """Drop a line's good winners after its first. With one per batch, the window is small."""
-    first = F.expr("min(if(reason IS NULL, batch_id, NULL))").over(Window.partitionBy(*LINE_KEY))
-    compared = winners.withColumn("first_batch_id", first)
-    return compared.where("reason IS NOT NULL OR batch_id = first_batch_id")
+def _without_returns_and_replays(winners: DataFrame, returns: DataFrame) -> DataFrame:
+    """Drop returned orders, and of a line's other good winners all but the first.
+
+    Replays are found on the key columns alone, in a window with one row per batch. The winners are
+    already partitioned as their removal needs, so that moves no full rows.
+    """
+    # Behind a generator no filter reaches the scan, so both uses of the winners share one shuffle.
+    keys = for_skewed_join(winners.select(*DELIVERED_LINE, "reason")).where("reason IS NULL")
+    first = F.min("batch_id").over(Window.partitionBy(*LINE_KEY))
+    replays = exclude_returns(keys, returns).withColumn("first", first).where("batch_id > first")
+    return exclude_returns(winners.join(replays, list(DELIVERED_LINE), "left_anti"), returns)
 
 
 def _as_delivered(bad_winners: DataFrame, orders: DataFrame) -> DataFrame:

@@ -85,10 +85,16 @@ def load_silver(
 
 
 def clean_history(
-    orders: DataFrame, returns: DataFrame, fields: Sequence[str] = ORDER_FIELDS
+    orders: DataFrame,
+    returns: DataFrame,
+    fields: Sequence[str] = ORDER_FIELDS,
+    by: str | None = None,
 ) -> Checked:
-    """What silver accepts of a whole bronze history, for jobs that need only some ``fields``."""
-    rows = stage(candidates(orders, returns, fields))
+    """What silver accepts of a whole bronze history, for jobs that need only some ``fields``.
+
+    The rows are staged, if wanted ``by`` a column.
+    """
+    rows = stage(candidates(orders, returns, fields), by)
     accepted, rejections = judge_batches(rows, ["row_id"], "silver")
     return Checked(of_batches(rows, accepted).drop("fault"), accepted, rejections)
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_date
 from starloom.functions.numbers import TOTAL, total
-from starloom.operators.matching import from_least_key
+from starloom.operators.matching import within_key_ranges
 from starloom.plans.imports.documents import EXPENSES, SCHEMAS
 from starloom.plans.inputs import read_stream
 from starloom.sources.documents import decode_documents
-from starloom.storage import Table, job_root
+from starloom.storage import Table, job_root, stage
 from starloom.streaming.run import drain
 
 
@@ -28,10 +28,11 @@ def dated_expenses(lines: DataFrame) -> DataFrame:
 def add_expenses(root: str, expenses: DataFrame, micro_batch: int) -> None:
     """Store the expenses not seen before, then add just those to the stored totals."""
     spark = expenses.sparkSession
-    seen = Table(spark, f"{root}/expenses", expenses.schema)
+    seen = Table(spark, f"{root}/expenses", expenses.schema, sorted_by="data_spesa")
     totals = daily_expenses_table(spark, root)
     if not seen.has_applied(micro_batch):
-        unseen = expenses.subtract(from_least_key(seen.read(), expenses, "data_spesa"))
+        expenses = stage(expenses)
+        unseen = expenses.subtract(within_key_ranges(seen.read(), expenses, "data_spesa"))
         seen.append(seen.draft(unseen, by=F.lit(micro_batch)), load_id=micro_batch)
     if not totals.has_applied(micro_batch):
         additions = seen.read_parts([micro_batch]).select(

@@ -1,11 +1,13 @@
 """A current product table from order rows that arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.ranking import keep_greatest
 from starloom.plans.inputs import read_stream, text_columns
 from starloom.plans.warehouse.model import PRODUCT
-from starloom.storage import Table, job_root
+from starloom.storage import Table, job_root, stage
+from starloom.storage.merging import merge_changes, read_with_parts
 from starloom.streaming.run import drain
 
 _PRECEDENCE = ("batch_id", "product_name", "category", "sub_category")
@@ -24,9 +26,14 @@ def product_sightings(orders: DataFrame) -> DataFrame:
 def upsert_products(root: str, sightings: DataFrame, micro_batch: int) -> None:
     """Keep each product's greatest row by batch, then name. A maximum ignores arrival order."""
     table = products_table(sightings.sparkSession, root)
-    if not table.has_applied(micro_batch):
-        candidates = table.read().unionByName(sightings.distinct())
-        table.replace(keep_greatest(candidates, ["product_id"], _PRECEDENCE), load_id=micro_batch)
+    if table.has_applied(micro_batch):
+        return
+    precedence = F.struct(*_PRECEDENCE)
+    stored = read_with_parts(table).select("product_id", "stored_part", precedence.alias("stored"))
+    offers = keep_greatest(sightings.distinct(), ["product_id"], _PRECEDENCE)
+    is_change = F.isnull("stored") | (precedence > F.col("stored"))
+    changes = stage(offers.join(stored, "product_id", "left").where(is_change).drop("stored"))
+    merge_changes(table, changes, ["product_id"], load_id=micro_batch)
 
 
 def stream_product_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

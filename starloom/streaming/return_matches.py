@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
 from starloom.operators.execution import for_skewed_join
-from starloom.operators.matching import from_least_key
+from starloom.operators.matching import within_key_ranges
 from starloom.plans.inputs import read_stream
 from starloom.storage import Table, job_root, stage
 from starloom.streaming.run import drain
@@ -53,14 +53,14 @@ def match_returns(returns: DataFrame, order_lines: DataFrame) -> DataFrame:
 def update_matches(root: str, events: DataFrame, micro_batch: int) -> None:
     """Remember the events. Match the new returns, and again the old ones whose order has news."""
     spark = events.sparkSession
-    history = Table(spark, f"{root}/order_events", _EVENT_SCHEMA)
+    history = Table(spark, f"{root}/order_events", _EVENT_SCHEMA, sorted_by="order_id")
     if not history.has_applied(micro_batch):
         history.append(history.draft(events, by=F.lit(micro_batch)), load_id=micro_batch)
     matches = matches_table(spark, root)
     if matches.has_applied(micro_batch):
         return
     arrived = history.read_parts([micro_batch])
-    earlier = from_least_key(history.read_parts(range(micro_batch)), arrived, "order_id")
+    earlier = within_key_ranges(history.read_parts(range(micro_batch)), arrived, "order_id")
     ordered = arrived.where("NOT is_return").select("order_id").distinct()
     reopened = earlier.where("is_return").join(for_skewed_join(ordered), "order_id", "left_semi")
     renewed = match_returns(

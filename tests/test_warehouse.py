@@ -322,3 +322,10 @@ def test_a_migration_copies_rows_unchanged_and_leaves_refused_tables(spark, tmp_
     assert tuples(report, "batch_id", "migrated") == [(1, True), (2, False)]
     old = tuples(migration.old_city_tables(spark, root).read())
     assert tuples(migration.new_city_tables(spark, root).read()) == old[:2] and len(old) == 3
+
+
+def test_the_star_query_has_a_preview_of_ten_rows(spark, data_root, root):
+    data = str(data_root / "sf0.001")
+    preview = tuples(facts.sales_with_customer(spark, data, root, preview=True))
+    assert len(preview) == 10
+    assert set(preview) < set(tuples(facts.sales_with_customer(spark, data, root)))
