@@ -40,6 +40,15 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def distinct_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct hash, and for each position the number of its hash."""
+    encoded = pc.dictionary_encode(pa.array(hashes))
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    examples = np.zeros(len(encoded.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return examples, numbers
+
+
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offset of each. Null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_string())

@@ -6,13 +6,14 @@ number, since few distinct rows of counts occur (Pauls and Klein, 2011).
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from starloom.llm.arrays import lists_from, offsets_of
+from starloom.llm.arrays import distinct_of, lists_from, offsets_of
 from starloom.llm.files import committed_file, is_mounted, resolve
 from starloom.llm.words import GOLDEN, mix
 
@@ -21,10 +22,12 @@ _KEYS_PER_BUCKET = 8
 
 def hash_rows(columns) -> np.ndarray:
     """A key for each row of some integer columns."""
-    keys = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        keys = mix(keys + GOLDEN + column.astype(np.uint64))
-    return keys
+    return reduce(extend_keys, columns, np.zeros(1, np.uint64))
+
+
+def extend_keys(keys: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The keys of the rows with one more column."""
+    return mix(keys + GOLDEN + column.astype(np.uint64))
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -48,12 +51,13 @@ class HashArrays:
         """Store all keys of one shard, ascending and distinct, with ``rows`` as (column, key)."""
         bucket_bits = (len(keys) // _KEYS_PER_BUCKET).bit_length()
         buckets, rests = self.split(keys, bucket_bits)
-        _, firsts, codes = np.unique(hash_rows(rows), return_index=True, return_inverse=True)
+        examples, codes = distinct_of(hash_rows(rows))
+        bucket_sizes = np.bincount(buckets, minlength=2**bucket_bits)
         arrays = {
-            "directory": narrowed(offsets_of(np.bincount(buckets, minlength=2**bucket_bits))),
+            "directory": offsets_of(bucket_sizes).astype(np.int32),
             "rests": rests,
             "codes": narrowed(codes),
-            "rows": narrowed(rows[:, firsts].T.ravel()),
+            "rows": narrowed(rows[:, examples].T.ravel()),
         }
         batch = pa.record_batch(
             {name: lists_from(a, np.array([0, len(a)])) for name, a in arrays.items()}
@@ -69,11 +73,11 @@ class HashArrays:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
     def split(self, keys: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of each key within its shard, and the bits that are stored of it."""
         within = keys << self.shard_bits
+        buckets = (within >> (64 - bucket_bits)).view(np.int64)
         rests = (within << bucket_bits) >> (64 - self.stored_bits)
-        return (within >> (64 - bucket_bits)).astype(np.int64), rests.astype(
-            f"uint{self.stored_bits}"
-        )
+        return buckets, rests.astype(np.uint32 if self.stored_bits <= 32 else np.uint64)
 
 
 class MappedArrays:
@@ -88,39 +92,51 @@ class MappedArrays:
         )[1] if is_mounted(stored.folder) else SparkFiles.get(name)
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The rows as (column, key); zeros for an absent key. Probes go in file order."""
-        distinct, places = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(distinct), self._stored.width), np.int64)
-        shards = self._stored.shards_of(distinct)
-        edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+        """The rows as (column, key); zeros for an absent key. Shards are probed one by one."""
+        shards = narrowed(self._stored.shards_of(keys))
+        by_shard = shards.argsort(kind="stable")
+        shards, keys = shards[by_shard], keys[by_shard]
+        edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1)).tolist()
+        found = [np.zeros((1, self._stored.width), np.uint8)]
+        places, n_found = np.zeros(len(keys), np.int64), 1
         for start, end in zip(edges, edges[1:]):
-            self._probe(int(shards[start]), distinct[start:end], found[start:end])
-        return found.take(places, axis=0).T
+            present, rows = self._probe(int(shards[start]), keys[start:end])
+            places[by_shard[start:end].take(present)] = np.arange(n_found, n_found + len(rows))
+            found.append(rows)
+            n_found += len(rows)
+        return np.concatenate(found).take(places, axis=0).T.copy()
+
+    def lookup_repeated(self, keys: np.ndarray) -> np.ndarray:
+        """As :meth:`lookup`, for keys that recur so often that each is better probed once."""
+        examples, numbers = distinct_of(keys)
+        return self.lookup(keys[examples]).take(numbers, axis=1)
 
     def rows_of(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows as (column, row), and how many keys have each."""
         _, _, codes, rows = self._shard(shard)
-        return rows.reshape(-1, self._stored.width).T.astype(np.int64), np.bincount(codes)
+        return rows.T.astype(np.int64), np.bincount(codes)
 
-    def _probe(self, shard: int, keys: np.ndarray, found: np.ndarray) -> None:
+    def _probe(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are present, and their rows."""
         directory, rests, codes, rows = self._shard(shard)
         if not len(rests):
-            return
+            return np.zeros(0, np.int64), rows
         buckets, wanted = self._stored.split(keys, (len(directory) - 1).bit_length() - 1)
-        low, end = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64)
+        places = directory.take(buckets).astype(np.int64)
+        sizes = directory[1:].take(buckets) - places
         # A binary search within all buckets at once.
-        for power in reversed(range(int((end - low).max()).bit_length())):
-            beyond = low + 2**power
-            is_before = (beyond <= end) & (rests.take(beyond - 1, mode="clip") < wanted)
-            low += is_before * 2**power
-        is_present = (low < end) & (rests.take(low, mode="clip") == wanted)
-        found[is_present] = rows.reshape(-1, self._stored.width).take(
-            codes[low[is_present]], axis=0
-        )
-
-    def _shard(self, shard: int) -> list[np.ndarray]:
+        for _ in range(int(sizes.max() - 1).bit_length()):
+            halves = sizes >> 1
+            sizes -= halves
+            halves *= rests.take(places + halves, mode="clip") <= wanted
+            places += halves
+        (present,) = ((rests.take(places, mode="clip") == wanted) & (sizes > 0)).nonzero()
+        return present, rows.take(codes.take(places.take(present)), axis=0)
+
+    def _shard(self, shard: int) -> tuple[np.ndarray, ...]:
         if shard not in self._shards:
             with pa.memory_map(f"{self._path}/{shard}.arrow") as mapped:
                 batch = pa.ipc.open_file(mapped).get_batch(0)
-            self._shards[shard] = [column.values.to_numpy() for column in batch.columns]
+            directory, rests, codes, rows = (column.values.to_numpy() for column in batch.columns)
+            self._shards[shard] = directory, rests, codes, rows.reshape(-1, self._stored.width)
         return self._shards[shard]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import run_sums, struct_from, text_slices
 from starloom.llm.files import qualified
-from starloom.llm.hash_arrays import MappedArrays, hash_rows
+from starloom.llm.hash_arrays import MappedArrays, extend_keys
 from starloom.llm.ngram_counts import NgramCounts, Tokens, count_ngrams
 from starloom.storage import job_root
 
@@ -44,7 +44,7 @@ class KneserNeyModel:
         return F.arrow_udf(score_batches, _SCORES)(text)
 
     def _score(self, tokens: Tokens, orders: list[MappedArrays]) -> pa.Array:
-        add_one = (tokens.counts + 1) / (self.counts.n_tokens + self.counts.n_types + 1)
+        add_one = (tokens.counts + 1.0) / (self.counts.n_tokens + self.counts.n_types + 1)
         scores = run_sums(np.log10(self._probabilities(tokens, orders)), tokens.offsets)
         return struct_from(
             n_tokens=np.diff(tokens.offsets),
@@ -56,18 +56,21 @@ class KneserNeyModel:
 
     def _probabilities(self, tokens: Tokens, orders: list[MappedArrays]) -> np.ndarray:
         """Interpolate upwards from the uniform distribution; an unseen context changes nothing."""
-        probabilities = np.full(len(tokens.positions), 1 / (self.counts.n_types + 1))
+        probabilities = np.full(len(tokens.ids), 1 / (self.counts.n_types + 1))
         ones, twos, *larger, total = self.counts.tallies[0]
         context = np.array([total, ones, twos, sum(larger)])
-        everywhere = np.arange(len(tokens.ids))
-        for size, (mapped, tally) in enumerate(zip(orders, self.counts.tallies), start=1):
-            rows = mapped.lookup(hash_rows(tokens.grams(size, everywhere)))
-            counts, discounts = rows[0, tokens.positions], estimate_discounts(tally[:4])
-            own = counts - np.append(0, discounts).take(counts, mode="clip")
-            mixed = own + (discounts @ context[1:]) * probabilities
-            np.divide(mixed, context[0], out=probabilities, where=context[0] > 0)
-            context = rows[1:, tokens.positions - 1]
-        return probabilities
+        keys = np.zeros(len(tokens.ids), np.uint64)
+        for mapped, tally in zip(orders, self.counts.tallies):
+            # The n-gram that ends one token earlier is the context, and was looked up just before.
+            keys = extend_keys(np.roll(keys, 1), tokens.ids)
+            rows = mapped.lookup_repeated(keys) if mapped is orders[0] else mapped.lookup(keys)
+            discounts = estimate_discounts(tally[:4])
+            own = rows[0] - np.append(0, discounts)[np.minimum(rows[0], 3)]
+            spared = sum(discount * n for discount, n in zip(discounts, context[1:]))
+            mixed = (own + spared * probabilities) / np.maximum(context[0], 1)
+            probabilities = np.where(context[0] > 0, mixed, probabilities)
+            context = np.roll(rows[1:], 1, axis=1)
+        return probabilities[tokens.positions]
 
 
 def fit_kneser_ney(

@@ -23,19 +23,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starloom.llm.arrays import offsets_of, ranges, text_batches
 from starloom.llm.hash_arrays import HashArrays, MappedArrays, hash_rows, narrowed
 from starloom.llm.words import split_words
-from starloom.storage import stage
+from starloom.storage import stage, staging_scope
 
 UNKNOWN_ID, START_ID, _FIRST_WORD_ID = 0, 1, 2
 # What is stored per n-gram: its own count, and as a context, the sum of its continuations' counts
 # and how many of those are 1, 2, and 3 or more. The highest order is no context and has one column.
 COLUMNS = ("count", "total", "ones", "twos", "larger")
 _END_HASH = np.uint64(2**63)
-_TOKENS_PER_FLUSH = 2**19
+_TOKENS_PER_FLUSH = 2**20
 _BLOCKS = pa.schema(
     {
         "shard": pa.int64(),
         "size": pa.int64(),
-        "columns": pa.list_(pa.struct({"width": pa.int32(), "planes": pa.binary()})),
+        "columns": pa.list_(pa.list_(pa.binary())),
     }
 )
 _BLOCK_TYPE = from_arrow_schema(_BLOCKS)
@@ -53,7 +53,7 @@ class Tokens:
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: MappedArrays, order: int):
         hashes, offsets = _token_hashes(texts)
-        own_ids, counts = vocabulary.lookup(hashes)
+        own_ids, counts = vocabulary.lookup_repeated(hashes)
         padded = offsets_of(np.diff(offsets) + order - 1)
         positions = ranges(padded[:-1] + order - 1, np.diff(offsets))
         ids = np.full(padded[-1], START_ID)
@@ -83,21 +83,13 @@ def count_ngrams(docs: DataFrame, folder: str, order: int, shard_size: int) -> N
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string"))
-    types = texts.mapInArrow(_count_tokens, "hash long, n long")
-    types = stage(types.groupBy("hash").agg(F.sum("n").alias("n")))
-    n_types, n_tokens = types.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-
-    def arrays(name: str, size: int, width: int, stored_bits: int) -> HashArrays:
-        shard_bits = (size // shard_size).bit_length()
-        return HashArrays(f"{folder}/{name}-{uuid.uuid4().hex}", shard_bits, width, stored_bits)
-
-    vocabulary = arrays("vocabulary", n_types, 2, 64)
-    shard = F.shiftrightunsigned(F.shiftrightunsigned("hash", 1), 63 - vocabulary.shard_bits)
-    _run(_per_shard(types.withColumn("shard", shard), vocabulary, _store_vocabulary))
-    vocabulary.publish(spark)
+    vocabulary, n_types, n_tokens = _count_vocabulary(texts, folder, shard_size)
 
     widths = [len(COLUMNS)] * (order - 1) + [1]
-    orders = [arrays(f"order{n}", n_tokens, width, 32) for n, width in enumerate(widths, start=1)]
+    orders = [
+        _new_arrays(f"{folder}/order{size}", n_tokens // shard_size, width, 32)
+        for size, width in enumerate(widths, start=1)
+    ]
     blocks = texts.mapInArrow(partial(_corpus_blocks, vocabulary, orders[-1], order), _BLOCK_TYPE)
     for size in range(order, 0, -1):
         blocks = _per_shard(blocks, orders[size - 1], partial(_store_order, size))
@@ -107,6 +99,25 @@ def count_ngrams(docs: DataFrame, folder: str, order: int, shard_size: int) -> N
     return NgramCounts(vocabulary, tuple(orders), n_tokens, n_types, _tally(spark, orders))
 
 
+def _count_vocabulary(
+    texts: DataFrame, folder: str, shard_size: int
+) -> tuple[HashArrays, int, int]:
+    """The stored vocabulary, its size and the number of tokens."""
+    with staging_scope():
+        types = texts.mapInArrow(_count_tokens, "hash long, n long")
+        types = stage(types.groupBy("hash").agg(F.sum("n").alias("n")))
+        n_types, n_tokens = types.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        vocabulary = _new_arrays(f"{folder}/vocabulary", n_types // shard_size, 2, 64)
+        shard = F.shiftrightunsigned(F.shiftrightunsigned("hash", 1), 63 - vocabulary.shard_bits)
+        _run(_per_shard(types.withColumn("shard", shard), vocabulary, _store_vocabulary))
+    vocabulary.publish(texts.sparkSession)
+    return vocabulary, n_types, n_tokens
+
+
+def _new_arrays(path: str, full_shards: int, width: int, stored_bits: int) -> HashArrays:
+    return HashArrays(f"{path}-{uuid.uuid4().hex}", full_shards.bit_length(), width, stored_bits)
+
+
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, lower=True)
     return np.insert(words.hashes, words.offsets[1:], _END_HASH), offsets_of(words.counts + 1)
@@ -199,12 +210,17 @@ def _summed(size: int, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.n
     keys = hash_rows(columns[:size])
     ascending = keys.argsort()
     keys = keys[ascending]
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    grams = [column[ascending[starts]] for column in columns[:size]]
-    sums = [
-        narrowed(np.add.reduceat(c[ascending], starts, dtype=np.uint64)) for c in columns[size:]
-    ]
-    return keys[starts], grams + sums
+    lasts = np.flatnonzero(np.diff(keys, append=~keys[-1:]))
+    examples = ascending[lasts]
+
+    def summed(counts: np.ndarray) -> np.ndarray:
+        if not counts.any():
+            return counts[: len(lasts)].astype(np.uint8)
+        running = counts.take(ascending).astype(np.int64).cumsum().take(lasts)
+        return narrowed(np.diff(running, prepend=0))
+
+    grams = [column.take(examples) for column in columns[:size]]
+    return keys[lasts], [*grams, *map(summed, columns[size:])]
 
 
 def _blocks(stored: HashArrays, size: int, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -222,19 +238,21 @@ def _blocks(stored: HashArrays, size: int, columns: list[np.ndarray]) -> pa.Reco
     return pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
-def _encode(column: np.ndarray) -> dict:
-    """All first bytes, then all second bytes and so on, since high bytes compress well together."""
-    planes = column.view(np.uint8).reshape(len(column), -1).T.tobytes()
-    return {"width": column.itemsize, "planes": pa.compress(planes, "zstd", asbytes=True)}
+def _encode(column: np.ndarray) -> list[bytes]:
+    """All first bytes, all second bytes and so on, each compressed by their own statistics."""
+    planes = narrowed(column).view(np.uint8).reshape(len(column), -1).T
+    return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes.copy()]
 
 
 def _decode(block: dict) -> list[np.ndarray]:
-    def decode(width: int, planes: bytes) -> np.ndarray:
-        data = np.frombuffer(pa.decompress(planes, width * block["size"], "zstd"), np.uint8)
-        return data.reshape(width, -1).T.ravel().view(f"<u{width}")
-
-    steps, *others = (decode(**column) for column in block["columns"])
-    return [steps.cumsum(dtype=steps.dtype), *others]
+    def decode(planes: list[bytes]) -> np.ndarray:
+        data = np.empty((block["size"], len(planes)), np.uint8)
+        for place, plane in enumerate(planes):
+            data[:, place] = np.frombuffer(pa.decompress(plane, len(data), "zstd"), np.uint8)
+        return data.ravel().view(f"<u{len(planes)}")
+
+    steps, *others = map(decode, block["columns"])
+    return [narrowed(steps.cumsum()), *others]
 
 
 def _tally(spark: SparkSession, orders: list[HashArrays]) -> np.ndarray:

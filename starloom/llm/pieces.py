@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import (
     bounded_slices,
+    distinct_of,
     elements_of,
     lists_from,
     offsets_of,
@@ -123,10 +124,7 @@ class PieceEncoder:
         cuts = np.flatnonzero(is_cut)
 
         hashes = hash_bytes(characters.view(np.uint8), 4 * cuts[:-1], 4 * np.diff(cuts))
-        distinct = pc.dictionary_encode(pa.array(hashes))
-        words = distinct.indices.to_numpy()
-        examples = np.zeros(len(distinct.dictionary), np.int64)
-        examples[words] = np.arange(len(words))
+        examples, words = distinct_of(hashes)
         ids, id_offsets = self._encode_words(characters, cuts[examples], np.diff(cuts)[examples])
 
         counts = np.diff(id_offsets)[words]
