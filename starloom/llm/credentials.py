@@ -100,9 +100,8 @@ class SecretScan:
         new_text = F.when(F.isnull("plans.tail"), text).otherwise(masked)
         same_row = F.expr("docs.doc_id <=> plans.doc_id AND xxhash64(docs.text) = plans.text_hash")
         joined = self.docs.alias("docs").join(plans.alias("plans"), same_row, "left")
-        return joined.select(
-            F.struct("docs.*").withField("text", new_text).alias("row")
-        ).select("row.*")
+        row = F.struct("docs.*").withField("text", new_text)
+        return joined.select(row.alias("row")).select("row.*")
 
 
 def scan_secrets(

@@ -88,11 +88,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, for whose id :func:`find_contamination` finds nothing."""
-    return docs.join(
-        stage(find_contamination(docs, benchmark, **options).select("doc_id")),
-        "doc_id",
-        "left_anti",
-    )
+    contaminated = stage(find_contamination(docs, benchmark, **options).select("doc_id"))
+    return docs.join(contaminated, "doc_id", "left_anti")
 
 
 def _rare_seeds(

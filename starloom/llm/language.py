@@ -119,8 +119,7 @@ def _sample(examples: DataFrame, per_language: int) -> DataFrame:
         lottery.alias("lottery"),
         F.substr("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS)).alias("text"),
     )
-    # Each language has so many slots, and the least ticket wins each. No task gets a whole
-    # language.
+    # The least ticket wins each of a language's slots, so no task gets a whole language.
     slots = excerpts.groupBy("lang", F.pmod(F.hash("lottery"), F.lit(per_language)))
     return slots.agg(F.min_by("text", "lottery").alias("text")).select("lang", "text")
 

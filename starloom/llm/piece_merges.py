@@ -2,8 +2,7 @@
 
 A BPE model's scores rank merges and are no probabilities, so the path with the best sum is not its
 encoding. But a sequence of pieces is the encoding of its text exactly when each two neighbours are
-the encoding of theirs. With this as the rule for transitions, a lattice has one path: the right
-one.
+the encoding of theirs. With this as the rule for transitions, only the right path is left.
 """
 
 import numpy as np
@@ -40,8 +39,7 @@ class MergeRules:
             self._memo = np.full(2**_MEMO_BITS, -1)
         pairs = left * len(self._scores) + right
         slots = ((pairs.view(np.uint64) * GOLDEN) >> (64 - _MEMO_BITS)).view(np.int64)
-        # An entry is a pair followed by one bit, its verdict. A newer pair takes an older one's
-        # slot.
+        # An entry is a pair followed by one bit, its verdict. A newer pair displaces an older.
         entries = self._memo[slots]
         new = np.flatnonzero(entries >> 1 != pairs)
         entries[new] = pairs[new] << 1 | self._stay_apart(left[new], right[new])
@@ -72,8 +70,7 @@ class MergeRules:
             crosses = (self._scores[across] > next_left) & (self._scores[across] >= next_right)
             verdicts[pairs[crosses]] = False
             goes_on = ~crosses & (np.maximum(next_left, next_right) > -np.inf)
-            at_left, at_right = at_left + (next_left >= next_right), at_right + (
-                next_left < next_right
-            )
+            at_left += next_left >= next_right
+            at_right += next_left < next_right
             pairs, at_left, at_right = pairs[goes_on], at_left[goes_on], at_right[goes_on]
         return verdicts

@@ -226,9 +226,8 @@ class PieceDecoder:
         ids = np.where((ids >= 0) & (ids < len(self._has_prefix)), ids, self._unknown).astype(int)
         starts, lengths = self._offsets[ids], np.diff(self._offsets)[ids]
         shown = offsets_of(self._shows[ids])
-        drops = self._has_prefix[ids] & (
-            shown[:-1] == np.repeat(shown[offsets[:-1]], np.diff(offsets))
-        )
+        is_leading = shown[:-1] == np.repeat(shown[offsets[:-1]], np.diff(offsets))
+        drops = self._has_prefix[ids] & is_leading
         content = self._bytes[ranges(starts + drops, lengths - drops)].tobytes()
         edges = offsets_of(lengths - drops)[offsets].tolist()
         texts = [_text(content[start:end]) for start, end in zip(edges, edges[1:])]

@@ -28,9 +28,7 @@ def star_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the least of its neighbours and itself."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

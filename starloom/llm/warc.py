@@ -1,4 +1,4 @@
-"""Writing web pages as sharded WARC archives whose bytes depend on the pages alone.
+"""Writing web pages as sharded WARC archives whose bytes do not depend on the partitioning.
 
 Records are range-sorted by page id into shards, and a shard rolls over to a new file by compressed
 size. A file gets its final name only when it is complete, and an archive counts only once Spark has
@@ -17,7 +17,7 @@ from itertools import count, groupby
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -92,9 +92,8 @@ def write_warc(
     ordered = sharded.sortWithinPartitions("page_id", "variant", F.isnull("original"))
     writer = _ShardWriter(folder, file_bytes, date, level)
     files = ordered.mapInArrow(writer.write, from_arrow_schema(_MANIFEST))
-    files.repartition(1).sortWithinPartitions("file").write.json(
-        f"{folder}/{_MANIFEST_FOLDER}", "append"
-    )
+    manifest = files.repartition(1).sortWithinPartitions("file")
+    manifest.write.json(f"{folder}/{_MANIFEST_FOLDER}", "append")
     return read_manifest(spark, folder)
 
 
@@ -132,7 +131,7 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
     return revisits.select("page_id", "variant", "original")
 
 
-def _position():
+def _position() -> Column:
     """The sort key as one number. Its fraction lets a range end within a much repeated id."""
     return F.coalesce("page_id", F.lit(-1)) + (F.col("variant") / 2.0**65 + 0.5)
 

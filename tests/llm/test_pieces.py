@@ -45,23 +45,18 @@ def _small_unigram_model() -> bytes:
     entries = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), ("xy", -3, 1)]
     entries += [(piece, -rng.randrange(1, 40) / 4, 1) for piece in sorted(spellings)]
     fields = [
-        bytes([10, len(piece.encode())]) + piece.encode() + struct.pack(
-            "<BfBB", 21, score, 24, kind
-        )
-        for piece, score, kind in entries
+        bytes([10, len(piece.encode()), *piece.encode()]) + struct.pack("<BfBB", 21, score, 24, k)
+        for piece, score, k in entries
     ]
     return b"".join(bytes([10, len(field)]) + field for field in fields)
 
 
 def _assert_equal_to_the_library(content: bytes, texts: list[str]) -> None:
-    model, library = PieceModel.parse(content), sentencepiece.SentencePieceProcessor(
-        model_proto=content
-    )
+    model = PieceModel.parse(content)
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
     ids = PieceEncoder(model).encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
-    assert PieceDecoder(model).decode(ids).to_pylist() == [
-        library.decode(i) for i in ids.to_pylist()
-    ]
+    assert PieceDecoder(model).decode(ids).to_pylist() == list(map(library.decode, ids.to_pylist()))
 
 
 @pytest.mark.parametrize("setting", [b"", _SQUEEZING, _WITHOUT_PREFIX])
@@ -99,9 +94,8 @@ def test_the_sample_has_the_librarys_ids_and_decodes_to_itself(spark, data_root,
 def test_odd_rows_survive_both_directions(spark):
     tokenizer = PieceTokenizer.load()
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "word " * 400_000), (3, "x")])
-    assert tuples(
-        docs.select("doc_id", tokenizer.decode(tokenizer.encode()))
-    ) == tuples(docs, "doc_id", "text")
+    restored = docs.select("doc_id", tokenizer.decode(tokenizer.encode()))
+    assert tuples(restored) == tuples(docs, "doc_id", "text")
     found = tuples(tokenizer.tokenize(documents(spark, [None, "", "▁"])))
     assert found == [(0, 0, None, True), (1, 0, [], True), (2, 1, [259], False)]
     foreign = spark.createDataFrame([([-1],), ([32_000],), ([None],)], "ids array<int>")

@@ -47,9 +47,8 @@ def test_large_equal_payloads_revisit_the_largest_id(spark, root):
     assert len(by_id) == len(rows)
     assert sorted(record["page_id"] for record in revisits) == [1, *range(1, 399, 2)]
     for record in revisits:
-        assert (
-            record["refers_to"], record["payload_bytes"], record["payload"]
-        ) == (399, 1000, None)
+        assert (record["refers_to"], record["payload_bytes"]) == (399, 1000)
+        assert record["payload"] is None
         payload = by_id[record["refers_to_record"]]["payload"]
         assert record["payload_digest"] == hashlib.sha1(payload).hexdigest()
 
