@@ -113,34 +113,36 @@ class CollisionIndex:
         collisions = np.zeros(len(self.ids), np.int64)
         ids, distances = self.ids[:0], np.zeros(0)
         windows = self._windows(centres, 0)
-        radius = self.extent * 1e-9
+        radius = self.extent / len(self.ids)
         while k:
             wider = self._windows(centres, radius)
-            collisions += self._count_between(
-                wider[:, 0], windows[:, 0], windows[:, 1], wider[:, 1]
-            )
+            collisions += self._newly_inside(windows, wider)
             windows = wider
             frequent = np.flatnonzero(is_pending & (collisions >= self.min_collisions))
             is_pending[frequent] = False
+            offsets = self.vectors.take(frequent, axis=0)
+            offsets -= query
             ids = np.append(ids, self.ids[frequent])
-            distances = np.append(distances, np.linalg.norm(self.vectors[frequent] - query, axis=1))
+            distances = np.append(distances, np.sqrt(np.einsum("ij,ij->i", offsets, offsets)))
             nearest = np.lexsort((ids, distances))[:k]
             ids, distances = ids[nearest], distances[nearest]
-            reach = distances[-1] if len(ids) == k else np.inf
-            if len(ids) == k and reach <= radius:
+            if len(ids) < k:
+                # Collisions grow no faster than the radius, so this jump is not too far.
+                shortfall = self.min_collisions / max(np.partition(collisions, -k)[-k], 1)
+                radius *= max(shortfall, _SLOWEST_GROWTH)
+            elif distances[-1] > radius:
+                radius = min(2 * radius, distances[-1])
+            else:
                 break
-            # Collisions grow no faster than the radius, so a jump by this factor is not too far.
-            shortfall = self.min_collisions / max(np.partition(collisions, -k)[-k], 1)
-            radius = min(radius * max(shortfall, _SLOWEST_GROWTH), reach)
         return ids, distances
 
     def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
         edges = centres + np.array([-_HALF_WIDTH, _HALF_WIDTH]) * radius
         return np.searchsorted(self.positions, edges.clip(-self.extent, self.extent) + self.origins)
 
-    def _count_between(self, *edges: np.ndarray) -> np.ndarray:
-        """How often each vector lies between the first two edges or the last two, per array."""
-        spans = np.column_stack(edges).reshape(-1, 2)
+    def _newly_inside(self, windows: np.ndarray, wider: np.ndarray) -> np.ndarray:
+        """For each vector, the number of windows that take it in by widening."""
+        spans = np.column_stack([wider[:, 0], windows, wider[:, 1]]).reshape(-1, 2)
         entered = [self.rows[start:end] for start, end in spans[spans[:, 0] < spans[:, 1]].tolist()]
         return np.bincount(np.concatenate([self.rows[:0], *entered]), minlength=len(self.ids))
 
