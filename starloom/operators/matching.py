@@ -47,6 +47,9 @@ def within_key_ranges(stored: DataFrame, incoming: DataFrame, key: str) -> DataF
     prefix = [each for each, count in zip(prefixes, counts) if count <= _USUAL_RANGES][-1]
     # Hashing makes the bound certain, which the estimate does not.
     groups = keys.groupBy(F.pmod(F.xxhash64(prefix), F.lit(_MOST_RANGES)))
-    ranges = groups.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
-    tests = [F.col(key).between(each["low"], each["high"]) for each in ranges]
+    # Instants travel as numbers, since Python's own cover fewer years.
+    is_instant = dict(keys.dtypes)[key] == "timestamp"
+    plain, constant = (F.unix_micros, F.timestamp_micros) if is_instant else (F.col, F.lit)
+    ranges = groups.agg(F.min(plain(key)), F.max(plain(key))).collect()
+    tests = [F.col(key).between(*(constant(F.lit(end)) for end in ends)) for _, *ends in ranges]
     return stored.where(any_of([F.lit(False), *tests]))

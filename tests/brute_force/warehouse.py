@@ -249,6 +249,29 @@ def fact_sales_load(tables):
         yield keys | _date_keys(fact) | pick(fact, "ship_mode", *MEASURES)
 
 
+def sales_summary_refresh(tables):
+    gold, summary = Gold(), {}
+    group = ("order_month", "segment", "region", "category")
+    for batch_id, orders, returns in _batches(tables):
+        rows = _silver(orders, returns) or []
+        for name in DIMENSIONS:
+            gold.upsert(name, batch_id, rows)
+        gold.append(batch_id, rows)
+        star = [
+            fact | {"order_month": fact["order_date"].replace(day=1)}
+            for fact in gold.facts.values()
+        ]
+        for name in DIMENSIONS:
+            star = [fact | gold.current(fact, name) for fact in star]
+        before, summary = summary, {}
+        for key, facts in grouped(star, *group).items():
+            sums = {name: sum(f[name] for f in facts) for name in ("sales", "quantity", "profit")}
+            row = dict(zip(group, key)) | {"line_count": len(facts)} | sums
+            is_same = row.items() <= before.get(key, {}).items()
+            summary[key] = before[key] if is_same else row | {"changed_batch_id": batch_id}
+    return summary.values()
+
+
 def sales_with_customer(tables):
     gold = _gold(tables)
     for fact in gold.facts.values():
