@@ -31,8 +31,9 @@ def merge_customers(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     # As ISO text, dates keep their order.
     offers = offers.withColumn("data_nascita", F.col("data_nascita").cast("string"))
-    votes = value_counts(offers, _ATTRIBUTES, by=["numero_cliente", "trust"]).dropna()
-    vote = F.struct("trust", -F.col("row_count"), "value")
+    offers = offers.where("numero_cliente IS NOT NULL")
+    votes = value_counts(offers, _ATTRIBUTES, by=["numero_cliente", "trust"])
+    vote = F.when(F.isnotnull("value"), F.struct("trust", -F.col("row_count"), "value"))
     winners = votes.groupBy("numero_cliente").agg(
         *[F.min(F.when(F.col("column_name") == name, vote)).alias(name) for name in _ATTRIBUTES]
     )
