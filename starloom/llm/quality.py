@@ -84,7 +84,7 @@ def fit_quality_classifier(
     spreads = np.array([max(value or 0, 0.05) for value in examples.agg(*deviations).first()])
     features = FourierFeatures.random(bandwidth * spreads, n_features, seed)
     gram, moments = _normal_equations(examples, features)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    inverse = _inverse(gram + ridge * np.eye(len(gram)))
     weights = inverse @ moments
     knots, levels = isotonic_fit(_score_grid(examples, features, weights, inverse))
     return QualityClassifier(features, weights, knots, levels)
@@ -107,6 +107,22 @@ def isotonic_fit(cells: list[tuple[float, float, float]]) -> tuple[np.ndarray, n
     return scores / rows, (targets / rows).clip(0, 1)
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, by sweeping each pivot in turn.
+
+    The threaded solver of OpenBLAS can deadlock in a process that has forked, as one that started
+    a JVM has.
+    """
+    swept = matrix.copy()
+    for place in range(len(swept)):
+        pivot = swept[place, place]
+        scaled = swept[place] / pivot
+        swept -= np.outer(swept[place], scaled)
+        swept[place] = swept[:, place] = scaled
+        swept[place, place] = -1 / pivot
+    return -swept
+
+
 def _normal_equations(
     examples: DataFrame, features: FourierFeatures
 ) -> tuple[np.ndarray, np.ndarray]:
