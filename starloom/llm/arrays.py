@@ -1,6 +1,8 @@
 """Arrow columns as flat NumPy arrays with offsets, in slices of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Batch = TypeVar("Batch")
+
 # Work on a slice takes some tens of times its size in temporary arrays.
 SLICE_BYTES = 2**19
 
@@ -88,11 +92,24 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 64, budget)
 
 
+def releasing(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The batches, with freed memory handed back to the system after each and at the end.
+
+    Workers outlive their tasks, and an idle one would otherwise keep the most that it ever used.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        _release_memory()
+    gc.collect()
+    _release_memory()
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``budget`` bytes in their column ``text``."""
-    for batch in batches:
+    for batch in releasing(batches):
         for rows in text_slices(batch["text"], budget):
             yield batch[rows]
 
@@ -103,7 +120,7 @@ def text_function(
     """A column function that hands ``compute`` about ``budget`` bytes of whole texts at a time."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             for rows in text_slices(texts, budget):
                 yield compute(texts[rows])
 
@@ -112,3 +129,8 @@ def text_function(
 
 def struct_from(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

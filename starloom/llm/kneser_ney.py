@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import run_sums, struct_from, text_slices
+from starloom.llm.arrays import releasing, run_sums, struct_from, text_slices
 from starloom.llm.files import qualified
 from starloom.llm.hash_arrays import MappedArrays, extend_keys
 from starloom.llm.ngram_counts import NgramCounts, Tokens, count_ngrams
@@ -37,7 +37,7 @@ class KneserNeyModel:
 
         def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary, *orders = map(MappedArrays, (self.counts.vocabulary, *self.counts.orders))
-            for texts in batches:
+            for texts in releasing(batches):
                 for rows in text_slices(texts, 2**20):
                     yield self._score(Tokens.of(texts[rows], vocabulary, len(orders)), orders)
 
