@@ -34,7 +34,7 @@ def _hard_texts(pieces) -> list[str]:
     return texts + [
         "<s> </s> <unk> <0x41>",
         "if (x) {\r\n\treturn 1;\r\n}\r\n",
-        "\U0010ffff�\x7f\x80",
+        "\U0010ffff\ufffd\x7f\x80",
     ]
 
 
