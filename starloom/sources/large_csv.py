@@ -69,9 +69,8 @@ def _follow_both_starts(lines: DataFrame, separator: str, quoted: bool) -> DataF
 
     def state(was_inside: Column) -> Column:
         starts_record = (~was_inside & ~F.col("content").isin("", "\r")).cast("long")
-        records = F.sum(starts_record).over(
-            within_split().rowsBetween(Window.unboundedPreceding, 0)
-        )
+        so_far = within_split().rowsBetween(Window.unboundedPreceding, 0)
+        records = F.sum(starts_record).over(so_far)
         return record(
             was_inside=was_inside,
             is_inside=F.when(was_inside, ~F.col("closes")).otherwise(F.col("opens")),
@@ -116,13 +115,12 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
     # own.
     surplus = F.col("file_size") - F.sum("bytes").over(file)
     is_unended = F.col("is_last") & surplus.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
+    records = F.col("outcome.records")
     return splits.select(
         "file_name",
         "split",
         "starts_inside",
-        (
-            F.sum("outcome.records").over(in_order) - F.col("outcome.records")
-        ).alias("records_before"),
+        (F.sum(records).over(in_order) - records).alias("records_before"),
         F.when(is_unended, F.col("last_serial")).alias("unended_serial"),
         first_label(faults).alias("fault"),
     )

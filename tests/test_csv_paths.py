@@ -23,9 +23,9 @@ def test_records_equal_those_of_a_reader_that_goes_character_by_character(
     chance = random.Random(5)
 
     def noise(most: int) -> str:
-        return "".join(chance.choices('a;;""\n\n\r ﻿', k=chance.randint(0, most)))
+        return "".join(chance.choices('a;;""\n\n\r \ufeff', k=chance.randint(0, most)))
 
-    texts = [noise(9) for _ in range(40)] + ["a\r", "a\n\r", '﻿"a"\r', '"a"\r\n']
+    texts = [noise(9) for _ in range(40)] + ["a\r", "a\n\r", '\ufeff"a"\r', '"a"\r\n']
     for line_end in ("\n", "\r\n"):
         text = made_up.csv_text([[noise(40), noise(5)] for _ in range(12)], line_end)
         texts += [text, text + '"', '"' + "\n" * 200 + '"x']
@@ -39,7 +39,9 @@ def test_records_equal_those_of_a_reader_that_goes_character_by_character(
 
 
 def test_all_options_combine(spark, folder):
-    path = folder('note\n"two\nlines"\n007|"Ada\nLee"|1,5|1/3/2017|x\n8|�|NA\nunread|able|here\n')
+    path = folder(
+        'note\n"two\nlines"\n007|"Ada\nLee"|1,5|1/3/2017|x\n8|\ufffd|NA\nunread|able|here\n'
+    )
     decoded = bulk.read_csv(
         spark,
         path,
@@ -56,7 +58,7 @@ def test_all_options_combine(spark, folder):
     )
     assert tuples(decoded.all_rows().drop("file_name")) == [
         (1, 7, "Ada\nLee", Decimal("1.50"), datetime.date(2017, 3, 1)),
-        (2, 8, "�", None, None),
+        (2, 8, "\ufffd", None, None),
     ]
 
 
