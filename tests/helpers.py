@@ -3,6 +3,7 @@
 import datetime
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -18,8 +19,8 @@ def python_tables(data_dir: str) -> dict[str, list[dict]]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(sql))
 
 
