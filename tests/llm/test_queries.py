@@ -2,12 +2,10 @@ import math
 import zlib
 from collections import Counter
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from starloom.llm import queries, statements
-from tests.helpers import assert_same_rows, dicts
+from tests.helpers import assert_same_rows, dicts, run_sql
 from tests.llm.corpus import sample_rows, words_of
 
 
@@ -21,11 +19,8 @@ from tests.llm.corpus import sample_rows, words_of
     ids=["near duplicates", "archive", "substrings"],
 )
 def test_a_query_equals_its_sql(spark, data_root, query, sql):
-    data = data_root / "sf0.01"
-    with duckdb.connect() as database:
-        for table in ("documents", "pages"):
-            database.read_parquet(f"{data}/{table}.parquet").create_view(table)
-        assert_same_rows(dicts(query(spark, str(data))), pa.table(database.sql(sql)).to_pylist())
+    data = str(data_root / "sf0.01")
+    assert_same_rows(dicts(query(spark, data)), run_sql(sql, data).to_pylist())
 
 
 def test_token_counts_and_base_scores_equal_a_plain_count(spark, data_root):
