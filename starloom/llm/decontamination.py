@@ -2,8 +2,9 @@
 
 One pass counts in how many documents each n-gram of the benchmark occurs, which says which are rare
 enough to be seeds. A second pass cuts the passages around seeds out of the documents. Passages are
-joined to the items that own their seeds, and each such pair is aligned. Texts are never shuffled,
-and the benchmark reaches the scans only as a Bloom filter of fixed size.
+joined to the items that own their seeds, and each such pair is aligned. A passage is only as wide
+as those items need, and the rest of a text is never shuffled. The benchmark reaches the scans only
+as a Bloom filter of fixed size.
 """
 
 from collections.abc import Iterator
@@ -65,9 +66,7 @@ def find_contamination(
     wordings = items.dropDuplicates(["item"]).select("item", "words", "grams")
     seeds = _rare_seeds(texts, wordings, seed_words, common_share)
 
-    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    scan = _SeedScan.of(seeds, seed_words)
-    passages = texts.mapInArrow(partial(scan.passages, _STRETCH * longest), _PASSAGES)
+    passages = texts.mapInArrow(_SeedScan.of(seeds, seed_words).passages, _PASSAGES)
     passages = stage(passages.withColumn("passage", F.xxhash64("words")))
 
     copies = _alignments(passages, seeds, wordings).where(
@@ -95,27 +94,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 def _rare_seeds(
     texts: DataFrame, items: DataFrame, seed_words: int, common_share: float
 ) -> DataFrame:
-    grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
+    """``item``, ``gram``, and the ``reach`` in words of a copy of the item around that seed."""
+    reach = (_STRETCH * F.size("words")).alias("reach")
+    grams = items.select("item", reach, F.explode(F.array_distinct("grams")).alias("gram"))
     sightings = texts.mapInArrow(_SeedScan.of(grams, seed_words).counts, "gram long, n_docs long")
     frequencies = sightings.groupBy("gram").agg(F.sum("n_docs").alias("n_docs"))
     rank = F.percent_rank().over(Window.partitionBy("item").orderBy("n_docs"))
     ranked = grams.join(frequencies, "gram", "left").withColumn("rank", rank)
     is_rare = (F.col("n_docs") <= common_share * texts.count()) | (F.col("rank") <= 0.75)
-    return stage(ranked.where(F.isnotnull("n_docs") & is_rare).select("item", "gram"))
+    return stage(ranked.where(F.isnotnull("n_docs") & is_rare).select("item", "gram", "reach"))
 
 
 def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
     """Align each distinct passage with each item that seeds it, around that item's seeds."""
     hits = passages.select("passage", F.inline("hits")).join(seeds, "gram")
-    pairs = hits.groupBy("passage", "item").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    pairs = hits.groupBy("passage", "item").agg(
+        F.expr("int(greatest(min(at - reach), 0)) AS low"), F.expr("int(max(at + reach)) AS high")
+    )
     pairs = pairs.join(items.select("item", F.col("words").alias("wording")), "item")
     pairs = pairs.join(passages.select("passage", "words").distinct(), "passage")
 
-    reach = _STRETCH * F.size("wording")
-    skipped = F.greatest(F.col("low") - reach, F.lit(0))
-    nearby = F.slice(
-        "words", (skipped + 1).cast("int"), (F.col("high") + reach - skipped).cast("int")
-    )
+    skipped = F.col("low")
+    nearby = F.slice("words", skipped + 1, F.col("high") - skipped)
     found = F.arrow_udf(align, "points long, start long, end long")("wording", nearby)
     return pairs.select(
         "passage",
@@ -149,12 +149,13 @@ class _SeedScan:
     # A Bloom filter in which each n-gram sets three bits of one word; only the words in use travel.
     slots: np.ndarray
     bits: np.ndarray
+    reaches: np.ndarray  # the greatest reach of the n-grams in each slot
 
     @classmethod
     def of(cls, grams: DataFrame, seed_words: int):
         bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {s}) & 63))" for s in (32, 40, 48))
         slot = F.col("gram").bitwiseAND(_FILTER_WORDS - 1)
-        table = grams.groupBy(slot).agg(F.bit_or(F.expr(bits))).toArrow()
+        table = grams.groupBy(slot).agg(F.bit_or(F.expr(bits)), F.max("reach")).toArrow()
         return cls(seed_words, *(column.to_numpy() for column in table.columns))
 
     def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,15 +166,20 @@ class _SeedScan:
                 list(np.unique(once_per_row, return_counts=True)), ["gram", "n_docs"]
             )
 
-    def passages(self, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words within ``reach`` of a hit. Passages that would overlap are one."""
+    def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words within the reach of each hit. Passages that would overlap are one."""
+        reaches = self._by_slot(self.reaches)
         for batch, words, rows, starts, grams in self._hits(batches):
+            reach = reaches[grams & (_FILTER_WORDS - 1)]
+            lows = np.maximum(starts - reach, words.offsets[rows])
+            highs = np.minimum(starts + reach, words.offsets[rows + 1])
+            # The hit of a long item can reach over many neighbours, in either direction.
+            lows, highs = np.minimum.accumulate(lows[::-1])[::-1], np.maximum.accumulate(highs)
             is_gap = np.ones(len(rows) + 1, bool)
-            is_gap[1:-1] = (np.diff(rows) > 0) | (np.diff(starts) > 2 * reach)
+            is_gap[1:-1] = lows[1:] >= highs[:-1]
             hit_offsets = np.flatnonzero(is_gap)
-            rows = rows[is_gap[:-1]]
-            firsts = np.maximum(starts[is_gap[:-1]] - reach, words.offsets[rows])
-            lengths = np.minimum(starts[is_gap[1:]] + reach, words.offsets[rows + 1]) - firsts
+            rows, firsts = rows[is_gap[:-1]], lows[is_gap[:-1]]
+            lengths = highs[is_gap[1:]] - firsts
             hashes = words.hashes[ranges(firsts, lengths)].view(np.int64)
             hits = struct_from(gram=grams, at=starts - np.repeat(firsts, np.diff(hit_offsets)))
             yield pa.record_batch(
@@ -189,8 +195,7 @@ class _SeedScan:
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray, np.ndarray]]:
         """Each batch with its words, and the row, first word and hash of each hit."""
-        bloom = np.zeros(_FILTER_WORDS, np.int64)
-        bloom[self.slots] = self.bits
+        bloom = self._by_slot(self.bits)
         for batch in text_batches(batches):
             words = split_plain_words(batch["text"])
             rows, starts = words.windows(self.seed_words)
@@ -200,3 +205,8 @@ class _SeedScan:
             for shift in (32, 40, 48):
                 passes = passes[stored[passes] >> (grams[passes] >> shift & 63) & 1 == 1]
             yield batch, words, rows[passes], starts[passes], grams[passes]
+
+    def _by_slot(self, values: np.ndarray) -> np.ndarray:
+        table = np.zeros(_FILTER_WORDS, values.dtype)
+        table[self.slots] = values
+        return table

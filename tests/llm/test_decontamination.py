@@ -6,6 +6,7 @@ import pytest
 from starloom.llm.alignment import GAP, MATCH, MISMATCH, align
 from starloom.llm.decontamination import drop_contaminated, find_contamination
 from starloom.llm.queries import decontamination
+from starloom.storage import stage
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, words_of
 
@@ -76,6 +77,30 @@ def test_a_much_leaked_item_is_found_and_its_stock_phrase_is_harmless(spark):
     assert tuples(found) == [(n, 0, 1.0, 9, 35) for n in range(0, 300, 3)]
 
 
+def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark, monkeypatch):
+    staged = []
+
+    def recording_stage(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr("starloom.llm.decontamination.stage", recording_stage)
+    rng = random.Random(5)
+    short, long = prose(rng, 20), prose(rng, 1000)
+    texts = [
+        prose(rng, 5000) + short + prose(rng, 5000),
+        short + prose(rng, 500) + short + prose(rng, 500) + long,
+    ]
+    found = find_contamination(
+        documents(spark, map(" ".join, texts)),
+        documents(spark, map(" ".join, [short, long]), _ITEMS),
+    )
+    assert tuples(found) == [(0, 0, 1.0, 5000, 5020), (1, 0, 1.0, 0, 20), (1, 1, 1.0, 1040, 2040)]
+    (passages,) = (rows for rows in staged if "hits" in rows.columns)
+    ((n_words,),) = tuples(passages.where("doc_id = 0").selectExpr("size(words)"))
+    assert n_words <= 7 * len(short)
+
+
 def test_odd_rows_case_and_punctuation(spark):
     item = "où est la plume de ma chère tante Léa"
     far = " ".join(prose(random.Random(4), 80_000)) + " «OÙ est la plume, de ma CHÈRE tante Léa?»"
