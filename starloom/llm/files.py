@@ -1,5 +1,7 @@
 """Files in formats that Spark has no writer for, written and read by tasks on shared storage."""
 
+import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,3 +43,23 @@ def committed_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     with file_system.open_output_stream(temporary, compression=None, buffer_size=2**20) as stream:
         yield stream
     file_system.move(temporary, f"{path}/{name}")
+
+
+class DigestingReader(io.RawIOBase):
+    """A stream that hashes what is read through it, so that checking a file costs no extra pass."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source = source
+        self.sha256 = hashlib.sha256()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        size = self._source.readinto(buffer)
+        self.sha256.update(buffer[:size])
+        return size
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.llm.files import committed_file, qualified, resolve
+from starloom.llm.files import DigestingReader, committed_file, qualified, resolve
 from starloom.llm.warc_format import decode_records, encode_record
 from starloom.operators.execution import for_skewed_join
 from starloom.storage import Folder, stage
@@ -107,7 +107,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files in the manifest, with their sizes, counts and digests verified.
+    """The records of the files in the manifest, with the digests of both verified.
 
     ``payload_bytes`` and ``payload_digest`` (hexadecimal SHA-1) describe the full payload even for
     a revisit, whose ``payload`` is null and whose ``refers_to`` is the page id of its response.
@@ -219,13 +219,10 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _read_file(folder: str, listed: dict) -> Iterator[dict]:
     file_system, path = resolve(f"{folder}/{listed['file']}")
+    stored = DigestingReader(file_system.open_input_stream(path, compression=None))
     n_records = 0
-    with io.BufferedReader(
-        file_system.open_input_stream(path, compression="gzip"), 2**20
-    ) as stream:
+    with stored, io.BufferedReader(pa.CompressedInputStream(stored, "gzip"), 2**20) as stream:
         for n_records, record in enumerate(decode_records(stream), start=1):
             yield record | {"file": listed["file"]}
-    if (n_records, file_system.get_file_info(path).size) != (
-        listed["n_records"], listed["n_bytes"]
-    ):
+    if (n_records, stored.sha256.hexdigest()) != (listed["n_records"], listed["sha256"]):
         raise ValueError(f"{path} is not the file that the manifest lists")

@@ -103,6 +103,17 @@ def test_damage_is_reported(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_file_that_differs_from_the_listed_one_is_refused_though_its_records_are_sound(
+    spark, tmp_path
+):
+    write_warc(documents(spark, [(1, "u", "intact")], _PAGES), str(tmp_path))
+    (file,) = tmp_path.glob("*.warc.gz")
+    # The time in the gzip header, which no record's digest covers, is altered on purpose.
+    file.write_bytes(file.read_bytes()[:4] + b"time" + file.read_bytes()[8:])
+    with pytest.raises(Exception, match="not the file that the manifest lists"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, root):
     assert write_warc(documents(spark, [], _PAGES), root).count() == 0
     assert read_warc(spark, root).count() == 0
