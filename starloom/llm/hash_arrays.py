@@ -72,6 +72,12 @@ class HashArrays:
         if not is_mounted(self.folder):
             spark.sparkContext.addFile(self.folder, recursive=True)
 
+    def mappable_path(self) -> str:
+        """Where a task finds the published shards."""
+        if is_mounted(self.folder):
+            return resolve(self.folder)[1]
+        return SparkFiles.get(self.folder.rpartition("/")[2])
+
     def split(self, keys: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         """The bucket of each key within its shard, and the bits that are stored of it."""
         within = keys << self.shard_bits
@@ -86,10 +92,7 @@ class MappedArrays:
     def __init__(self, stored: HashArrays):
         self._stored = stored
         self._shards: dict[int, list[np.ndarray]] = {}
-        name = stored.folder.rpartition("/")[2]
-        self._path = resolve(
-            stored.folder
-        )[1] if is_mounted(stored.folder) else SparkFiles.get(name)
+        self._path = stored.mappable_path()
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The rows as (column, key); zeros for an absent key. Shards are probed one by one."""

@@ -23,7 +23,6 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _WINDOW_BYTES = 48
 _WINDOWS_AT_ONCE = 768
-_EXCERPT_CHARACTERS = 400
 _TRAINING_WINDOWS = 96
 _BYTE_FEATURES = 16
 _LEARNING_RATE = 0.03
@@ -84,6 +83,7 @@ class LanguageIdentifier:
 def fit_language_identifier(
     examples: DataFrame,
     examples_per_language: int = 1000,
+    excerpt_characters: int = 400,
     max_languages: int = 256,
     units: int = 16,
     steps: int = 400,
@@ -91,12 +91,13 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Train on ``(text, lang)``.
 
-    The sample has one excerpt from each of at most ``examples_per_language`` rows per language. It
-    is chosen by a hash of the text, so the model depends neither on row order nor on partitioning.
-    Rows without a language or without a letter teach nothing. More than ``max_languages`` labels
-    are an error, which bounds the sample as a whole.
+    The sample has up to ``excerpt_characters`` from anywhere in each of at most
+    ``examples_per_language`` rows per language. Rows and places are chosen by a hash of the text,
+    so the model depends neither on row order nor on partitioning. Rows without a language or
+    without a letter teach nothing. More than ``max_languages`` labels are an error, which bounds
+    the sample as a whole.
     """
-    sample = stage(_sample(examples, examples_per_language))
+    sample = stage(_sample(examples, examples_per_language, excerpt_characters))
     if sample.select("lang").distinct().count() > max_languages:
         raise ValueError(f"the examples name more than {max_languages} languages")
     rows = sample.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
@@ -110,14 +111,14 @@ def fit_language_identifier(
     return LanguageIdentifier(tuple(languages), tagger)
 
 
-def _sample(examples: DataFrame, per_language: int) -> DataFrame:
+def _sample(examples: DataFrame, per_language: int, characters: int) -> DataFrame:
     usable = examples.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     lottery = F.xxhash64("text")
-    start = F.pmod(lottery, F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
+    start = F.pmod(lottery, F.greatest(F.length("text") - characters + 1, F.lit(1))) + 1
     excerpts = usable.select(
         F.col("lang").cast("string"),
         lottery.alias("lottery"),
-        F.substr("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS)).alias("text"),
+        F.substr("text", start.cast("int"), F.lit(characters)).alias("text"),
     )
     # The least ticket wins each of a language's slots, so no task gets a whole language.
     slots = excerpts.groupBy("lang", F.pmod(F.hash("lottery"), F.lit(per_language)))
