@@ -18,7 +18,7 @@ from starloom.storage import stage
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern whose ``group`` is the secret value and ends the match."""
+    """A pattern whose ``group`` is the secret value, which is ASCII and ends the match."""
 
     kind: str
     pattern: str
@@ -57,8 +57,8 @@ class SecretScan:
     """The outcome of :func:`scan_secrets`.
 
     ``findings`` has a row per span: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``value_start``
-    and ``end`` (code points from 0, end exclusive), ``value_sha256``, ``n_repositories``,
-    ``n_owners`` and a ``verdict``, which is one of
+    and ``end`` (code points from 0, end exclusive), ``end_byte`` (the same end in UTF-8),
+    ``value_sha256``, ``n_repositories``, ``n_owners`` and a ``verdict``, which is one of
 
     - ``example``: widely copied;
     - ``placeholder``: says itself that it is no secret;
@@ -84,20 +84,18 @@ class SecretScan:
 
     def redacted(self, mask: str = "[REDACTED]") -> DataFrame:
         """The documents with ``mask`` in place of each live or shared value."""
-        earlier = Window.partitionBy(*_ROW).orderBy("value_start", "end")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        secret = self.findings.where(F.col("verdict").isin("live", "shared"))
-        secret = secret.withColumn("clear_from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-        gap = F.when(F.expr("value_start >= clear_from"), F.struct("clear_from", "value_start"))
-        plans = secret.groupBy(*_ROW).agg(
-            F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail")
-        )
+        plans = _clear_stretches(self.findings.where(F.col("verdict").isin("live", "shared")))
+
+        def masked(content: Column) -> Column:
+            gaps = F.transform("plans.gaps", lambda gap: F.substr(content, gap.start + 1, gap.size))
+            clear = F.array_append(gaps, F.substr(content, F.col("plans.tail") + 1))
+            return F.array_join(clear.cast("array<string>"), mask)
+
+        # A cut by characters would walk the text from its start, so cuts are by bytes. As the
+        # argument of a lambda, these are made once per text instead of once per cut.
         text = F.col("docs.text")
-        clear = F.transform(
-            "plans.gaps", lambda g: F.substr(text, g.clear_from + 1, g.value_start - g.clear_from)
-        )
-        masked = F.concat_ws(mask, clear, F.substr(text, F.col("plans.tail") + 1))
-        new_text = F.when(F.isnull("plans.tail"), text).otherwise(masked)
+        cut = F.transform(F.array(F.encode(text, "UTF-8")), masked)[0]
+        new_text = F.when(F.isnull("plans.tail"), text).otherwise(cut)
         same_row = F.expr("docs.doc_id <=> plans.doc_id AND xxhash64(docs.text) = plans.text_hash")
         joined = self.docs.alias("docs").join(plans.alias("plans"), same_row, "left")
         row = F.struct("docs.*").withField("text", new_text)
@@ -164,6 +162,7 @@ def _describe_matches(detector: Detector) -> Column:
             kind=F.lit(detector.kind),
             gap=F.length(before),
             length=F.length(match),
+            n_bytes=F.octet_length(before) + F.octet_length(match),
             value_length=F.length(value),
             value_sha256=F.sha2(value, 256),
             is_candidate=is_long & (runs >= detector.min_alternation * F.length(value)),
@@ -181,8 +180,9 @@ def _locate(scanned: DataFrame) -> DataFrame:
     matches = distinct.select(*_ROW, F.posexplode("matches")).select(*_ROW, "pos", "col.*")
     # One partitioning serves both windows: a running sum for each kind, then the kinds together.
     in_order = Window.partitionBy(*_ROW, "kind").orderBy("pos")
+    steps = {"end": F.col("gap") + F.col("length"), "end_byte": F.col("n_bytes")}
     spans = (
-        matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order))
+        matches.withColumns({name: F.sum(step).over(in_order) for name, step in steps.items()})
         .where("is_candidate")
         .withColumn("start", F.col("end") - F.col("length"))
     )
@@ -194,12 +194,26 @@ def _locate(scanned: DataFrame) -> DataFrame:
         "start",
         (F.col("end") - F.col("value_length")).alias("value_start"),
         "end",
+        "end_byte",
         "value_sha256",
         "is_placeholder",
         (reach >= F.col("end")).alias("is_covered"),
     )
 
 
+def _clear_stretches(secrets: DataFrame) -> DataFrame:
+    """Per text, in bytes: the ``gaps`` before its secret values, and where the ``tail`` starts."""
+    values = secrets.withColumn("start_byte", F.expr("end_byte - (end - value_start)"))
+    earlier = Window.partitionBy(*_ROW).orderBy("start_byte", "end_byte")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    values = values.withColumn("covered", F.coalesce(F.max("end_byte").over(earlier), F.lit(0)))
+    size = F.col("start_byte") - F.col("covered")
+    gap = F.when(size >= 0, record(start="covered", size=size))
+    return values.groupBy(*_ROW).agg(
+        F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end_byte").alias("tail")
+    )
+
+
 def _ownership(scanned: DataFrame) -> DataFrame:
     """Distinct repositories and owners per value, in steps that each combine before shuffling."""
     held = scanned.select("owner", "repository", F.inline("matches")).where("is_candidate")

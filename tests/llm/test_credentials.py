@@ -118,6 +118,20 @@ def test_redaction_masks_overlapping_values_once_and_leaves_the_rest(spark):
     assert redacted.dtypes == docs.dtypes and tuples(redacted) == tuples(expected)
 
 
+def test_a_long_text_full_of_secrets_is_masked_whole(spark):
+    lines = [f"{'é 😀 some words ' * 4} password=k{n:07}q" for n in range(40_000)]
+    docs = documents(spark, [(1, "\n".join(lines), "a/x")], _SCHEMA)
+    ((text,),) = tuples(scan_secrets(docs).redacted("#"), "text")
+    assert text.split("\n") == [line.partition("=")[0] + "=#" for line in lines]
+
+
+def test_bytes_that_are_not_utf8_do_not_shift_the_mask(spark):
+    # The text is corrupted on purpose.
+    rows = documents(spark, [b"\xff\xfe token=k3yk3yk3y \xc3\xa9"], "doc_id long, raw binary")
+    docs = rows.selectExpr("doc_id", "string(raw) AS text", "'a/x' AS source")
+    assert tuples(scan_secrets(docs).redacted("#"), "text") == [("\ufffd\ufffd token=# é",)]
+
+
 def test_an_empty_table_has_no_findings(spark):
     scan = scan_secrets(documents(spark, [], _SCHEMA))
     assert scan.findings.count() == scan.per_document().count() == scan.redacted().count() == 0
