@@ -20,6 +20,7 @@ from starloom.llm.alignment import GAP, MATCH, align
 from starloom.llm.arrays import lists_from, offsets_of, ranges, struct_from, text_batches
 from starloom.llm.tables import id_and_text
 from starloom.llm.words import Words, hash_sequences, split_plain_words
+from starloom.operators.execution import with_pinned
 from starloom.storage import stage
 
 _FILTER_WORDS = 2**20
@@ -88,7 +89,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, for whose id :func:`find_contamination` finds nothing."""
     contaminated = stage(find_contamination(docs, benchmark, **options).select("doc_id"))
-    return docs.join(contaminated, "doc_id", "left_anti")
+    return docs.join(contaminated, docs["doc_id"] == contaminated["doc_id"], "left_anti")
 
 
 def _rare_seeds(
@@ -106,17 +107,22 @@ def _rare_seeds(
 
 
 def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Align each distinct passage with each item that seeds it, around that item's seeds."""
+    """Align each distinct passage with each item that seeds it, around that item's seeds.
+
+    Seeds that lie far apart are aligned separately, so the work of a pair is bounded by its item
+    even in a passage that quotes the whole benchmark.
+    """
     hits = passages.select("passage", F.inline("hits")).join(seeds, "gram")
-    pairs = hits.groupBy("passage", "item").agg(
+    pairs = hits.groupBy("passage", "item", F.expr("at DIV (4 * reach) AS region")).agg(
         F.expr("int(greatest(min(at - reach), 0)) AS low"), F.expr("int(max(at + reach)) AS high")
     )
     pairs = pairs.join(items.select("item", F.col("words").alias("wording")), "item")
     pairs = pairs.join(passages.select("passage", "words").distinct(), "passage")
 
     skipped = F.col("low")
-    nearby = F.slice("words", skipped + 1, F.col("high") - skipped)
-    found = F.arrow_udf(align, "points long, start long, end long")("wording", nearby)
+    # Spark buffers the rows that wait for Python, so they must not carry their whole passage.
+    pairs = with_pinned(pairs, nearby=F.slice("words", skipped + 1, F.col("high") - skipped))
+    found = F.arrow_udf(align, "points long, start long, end long")("wording", "nearby")
     return pairs.select(
         "passage",
         "item",

@@ -101,6 +101,24 @@ def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark, monkeypat
     assert n_words <= 7 * len(short)
 
 
+def test_a_dump_of_the_benchmark_is_aligned_in_short_stretches(spark, monkeypatch):
+    def align_short(items: pa.Array, passages: pa.Array) -> pa.Array:
+        if passages.value_lengths().to_numpy().max() > 20 * 20:
+            raise ValueError("a stretch is over twenty times as long as its item")
+        return align(items, passages)
+
+    monkeypatch.setattr("starloom.llm.decontamination.align", align_short)
+    rng = random.Random(6)
+    items = [prose(rng, 20) for _ in range(400)]
+    for number, item in enumerate(items):
+        item[:3] = items[number - 200][10:13]
+    found = find_contamination(
+        documents(spark, [" ".join(map(" ".join, items))]),
+        documents(spark, map(" ".join, items), _ITEMS),
+    )
+    assert tuples(found) == [(0, n, 1.0, 20 * n, 20 * n + 20) for n in range(400)]
+
+
 def test_odd_rows_case_and_punctuation(spark):
     item = "où est la plume de ma chère tante Léa"
     far = " ".join(prose(random.Random(4), 80_000)) + " «OÙ est la plume, de ma CHÈRE tante Léa?»"
