@@ -20,7 +20,8 @@ from starloom.storage import stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those in which no learned language has a majority.
 
-    The languages are learned from ``docs`` themselves, so if none has a ``lang``, none stays.
+    The languages are learned from ``docs`` themselves. If none has a ``lang``, every text with a
+    letter stays.
     """
     return fit_language_identifier(docs.where(~held_out(4))).keep_identified(docs)
 

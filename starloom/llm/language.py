@@ -47,8 +47,11 @@ class LanguageIdentifier:
     ) -> DataFrame:
         """The rows, unchanged, whose ``text`` reaches ``min_score`` in a ``wanted`` language.
 
-        By default every learned language is wanted. ``und`` never is.
+        By default every learned language is wanted. ``und`` never is. If none was learned and none
+        is named, there is nothing to judge by, and only the texts without a letter go.
         """
+        if wanted is None and not self.languages:
+            return docs.where(F.col("text").rlike(_LETTER))
         found = self.identify()
         languages = sorted(set(self.languages if wanted is None else wanted) - {UNDETERMINED})
         return docs.where(found["lang"].isin(languages) & (found["score"] >= min_score))

@@ -97,6 +97,13 @@ def test_fewer_than_two_languages(spark, rows, expected):
     assert identifier.keep_identified(documents(spark, [])).count() == 0
 
 
+def test_a_corpus_without_labels_keeps_its_texts_with_letters(spark):
+    docs = documents(spark, [(1, "a word", None), (2, "12 34", None), (3, None, None)], _SCHEMA)
+    identifier = fit_language_identifier(docs)
+    assert tuples(identifier.keep_identified(docs), "doc_id") == [(1,)]
+    assert identifier.keep_identified(docs, wanted=["en"]).isEmpty()
+
+
 def test_too_many_languages_are_refused(examples):
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_language_identifier(examples, max_languages=1)
