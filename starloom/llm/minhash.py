@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import quoted
 from starloom.llm.arrays import lists_from, offsets_of, ranges, run_sums, text_batches
 from starloom.llm.sketching import MinHasher
 from starloom.llm.stars import star_components
@@ -81,15 +82,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One unchanged row of ``docs`` for each group of :func:`near_duplicate_groups`.
 
-    Of rows that repeat a kept ``doc_id``, that with the least text stays. Rows without an id stay.
+    Of rows that repeat a kept ``doc_id``, that with the least text stays, and of equal texts the
+    least row as JSON, so a task that is run again keeps the same one. Rows without an id stay.
     """
     groups = near_duplicate_groups(docs, **options)
     surplus = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
     surplus = stage(surplus.where("doc_id IS NOT NULL"))
     repeated = docs.join(surplus.where("kept"), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    firsts = repeated.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1")
-    return docs.join(surplus, "doc_id", "left_anti").unionByName(firsts.select("row.*"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.to_json("row")))
+    rows = repeated.select("doc_id", "text", F.struct("*").alias("row"))
+    firsts = rows.withColumn("place", place).where("place = 1")
+    kept = docs.join(surplus, "doc_id", "left_anti").unionByName(firsts.select("row.*"))
+    return kept.select(*map(quoted, docs.columns))
 
 
 def _sketch_rows(hasher: MinHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,6 +96,14 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     ]
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_the_survivor_of_a_repeated_row_does_not_depend_on_row_order(spark, sources):
+    rows = [(source, 1, "a b") for source in sources]
+    docs = documents(spark, rows, "source string, doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and tuples(kept, "source") == [("a",)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
