@@ -4,7 +4,7 @@ import hashlib
 import io
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -35,13 +35,20 @@ def committed_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream under a temporary name, which becomes ``name`` once it is complete.
 
     Each attempt of a task has a name of its own. Attempts write equal bytes, so it does not matter
-    which of them renames last, and one that fails leaves no file under the final name.
+    which of them renames last. One that fails leaves no file under the final name, and unless its
+    process is killed, it takes its temporary file away.
     """
     file_system, path = resolve(folder)
     file_system.create_dir(path)
     temporary = f"{path}/.{name}.{uuid.uuid4().hex}.open"
-    with file_system.open_output_stream(temporary, compression=None, buffer_size=2**20) as stream:
-        yield stream
+    stream = file_system.open_output_stream(temporary, compression=None, buffer_size=2**20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(temporary)
+        raise
     file_system.move(temporary, f"{path}/{name}")
 
 
