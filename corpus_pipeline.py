@@ -14,7 +14,8 @@ from starloom.llm.language import fit_language_identifier
 from starloom.llm.minhash import drop_near_duplicates
 from starloom.llm.pieces import PieceTokenizer
 from starloom.llm.tables import held_out, read_corpus_table, read_documents
-from starloom.storage import stage
+from starloom.storage import Folder, job_root, staging_scope
+from starloom.storage.parquet import write_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    A stage's working data go as soon as its result is written. With a ``root``, the results stay
+    there, and a run that was stopped continues after its last finished stage; so each version of a
+    corpus needs a root of its own.
+    """
+    results = Folder(spark, job_root(spark, "corpus", root))
     docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        marker = f"{name}.done"
+        if not results.has(marker):
+            attempt = results.new_child(f"{name}-")
+            with staging_scope():
+                write_parquet(apply(spark, docs, sf_dir), f"{results.path}/{attempt}")
+            results.create_text(marker, attempt)
+        docs = spark.read.parquet(f"{results.path}/{results.read_text(marker)}")
     return docs

@@ -1,8 +1,12 @@
 import random
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
 from starloom.llm.pieces import PieceTokenizer
 from starloom.storage import stage
+from starloom.storage.scratch import shared_folder
 from tests.helpers import tuples
 from tests.llm.corpus import documents, edited, prose
 
@@ -49,3 +53,24 @@ def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path)
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     _write(spark, tmp_path, {}, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_continues_and_leaves_no_working_data(spark, tmp_path, root, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return stage(docs.where("doc_id > 1"))
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return stage(docs).where(f"assert_true({len(calls)} > doc_id, 'stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    _write(spark, tmp_path, {1: "one", 2: "two"}, [])
+    staged_before = set(Path(shared_folder(spark)).glob("stage-*"))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), root)
+    assert tuples(corpus_pipeline.run(spark, str(tmp_path), root), "doc_id") == [(2,)]
+    assert calls == ["first", "second", "second"]
+    assert set(Path(shared_folder(spark)).glob("stage-*")) == staged_before
