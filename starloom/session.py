@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A load runs the same plans for batch after batch; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code of its own to a session, and a class loader per session slows compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
