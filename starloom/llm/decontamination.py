@@ -1,10 +1,9 @@
 """Finding copies of benchmark items, edited ones included, in training documents.
 
-One pass counts in how many documents each n-gram of the benchmark occurs, which says which are rare
-enough to be seeds. A second pass cuts the passages around seeds out of the documents. Passages are
-joined to the items that own their seeds, and each such pair is aligned. A passage is only as wide
-as those items need, and the rest of a text is never shuffled. The benchmark reaches the scans only
-as a Bloom filter of fixed size.
+Every n-gram of the benchmark is a seed. One pass cuts the passages around seeds out of the
+documents. Distinct passages are joined to the items that own their seeds, and each such pair is
+aligned. A passage is only as wide as those items need, and the rest of a text is never shuffled.
+The benchmark reaches the scan only as a Bloom filter of fixed size.
 """
 
 from collections.abc import Iterator
@@ -13,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.alignment import GAP, MATCH, align
@@ -38,7 +37,6 @@ def find_contamination(
     min_score: float = 0.5,
     long_excerpt: int = 13,
     seed_words: int = 3,
-    common_share: float = 0.001,
     min_item_words: int = 8,
 ) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` whose best alignment amounts to a copy.
@@ -49,10 +47,9 @@ def find_contamination(
     of those of a perfect copy: 0.5 is half of the item verbatim, or all of it with a third of its
     words replaced. ``start_word`` and ``end_word`` locate the copy (from 0, end exclusive).
 
-    A copy must keep one seed, a run of ``seed_words`` words. A run is no seed if it is in more than
-    ``common_share`` of the documents and also in the commonest quarter of its item's runs, so an
-    item keeps its seeds however often it has leaked. Items of fewer than ``min_item_words`` words
-    would occur by chance and match nothing.
+    A copy must keep one seed, a run of ``seed_words`` words. Any run of the item will do, however
+    many documents hold it, so a document's result does not depend on the others. Items of fewer
+    than ``min_item_words`` words would occur by chance and match nothing.
 
     Null texts and rows without an id match nothing. Rows that share an id count as one, with their
     best alignment, and a tie goes to the earliest. Texts of any length are read whole, other
@@ -65,7 +62,7 @@ def find_contamination(
     items = stage(items)
     # Items with equal words are seeded and aligned once.
     wordings = items.dropDuplicates(["item"]).select("item", "words", "grams")
-    seeds = _rare_seeds(texts, wordings, seed_words, common_share)
+    seeds = _seeds(wordings)
 
     passages = texts.mapInArrow(_SeedScan.of(seeds, seed_words).passages, _PASSAGES)
     passages = stage(passages.withColumn("passage", F.xxhash64("words")))
@@ -92,18 +89,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return docs.join(contaminated, docs["doc_id"] == contaminated["doc_id"], "left_anti")
 
 
-def _rare_seeds(
-    texts: DataFrame, items: DataFrame, seed_words: int, common_share: float
-) -> DataFrame:
+def _seeds(items: DataFrame) -> DataFrame:
     """``item``, ``gram``, and the ``reach`` in words of a copy of the item around that seed."""
     reach = (_STRETCH * F.size("words")).alias("reach")
-    grams = items.select("item", reach, F.explode(F.array_distinct("grams")).alias("gram"))
-    sightings = texts.mapInArrow(_SeedScan.of(grams, seed_words).counts, "gram long, n_docs long")
-    frequencies = sightings.groupBy("gram").agg(F.sum("n_docs").alias("n_docs"))
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("n_docs"))
-    ranked = grams.join(frequencies, "gram", "left").withColumn("rank", rank)
-    is_rare = (F.col("n_docs") <= common_share * texts.count()) | (F.col("rank") <= 0.75)
-    return stage(ranked.where(F.isnotnull("n_docs") & is_rare).select("item", "gram", "reach"))
+    return stage(items.select("item", reach, F.explode(F.array_distinct("grams")).alias("gram")))
 
 
 def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
@@ -116,12 +105,12 @@ def _alignments(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
     pairs = hits.groupBy("passage", "item", F.expr("at DIV (4 * reach) AS region")).agg(
         F.expr("int(greatest(min(at - reach), 0)) AS low"), F.expr("int(max(at + reach)) AS high")
     )
-    pairs = pairs.join(items.select("item", F.col("words").alias("wording")), "item")
-    pairs = pairs.join(passages.select("passage", "words").distinct(), "passage")
+    pairs = pairs.join(passages.select("passage", "words").dropDuplicates(["passage"]), "passage")
 
     skipped = F.col("low")
     # Spark buffers the rows that wait for Python, so they must not carry their whole passage.
     pairs = with_pinned(pairs, nearby=F.slice("words", skipped + 1, F.col("high") - skipped))
+    pairs = pairs.join(items.select("item", F.col("words").alias("wording")), "item")
     found = F.arrow_udf(align, "points long, start long, end long")("wording", "nearby")
     return pairs.select(
         "passage",
@@ -164,14 +153,6 @@ class _SeedScan:
         table = grams.groupBy(slot).agg(F.bit_or(F.expr(bits)), F.max("reach")).toArrow()
         return cls(seed_words, *(column.to_numpy() for column in table.columns))
 
-    def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per batch, the number of rows that hold each n-gram."""
-        for _, _, rows, _, grams in self._hits(batches):
-            once_per_row = np.unique(np.column_stack([grams, rows]), axis=0)[:, 0]
-            yield pa.record_batch(
-                list(np.unique(once_per_row, return_counts=True)), ["gram", "n_docs"]
-            )
-
     def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words within the reach of each hit. Passages that would overlap are one."""
         reaches = self._by_slot(self.reaches)

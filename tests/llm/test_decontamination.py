@@ -77,6 +77,25 @@ def test_a_much_leaked_item_is_found_and_its_stock_phrase_is_harmless(spark):
     assert tuples(found) == [(n, 0, 1.0, 9, 35) for n in range(0, 300, 3)]
 
 
+@pytest.mark.parametrize("holders", [range(0, 200, 3), [7]], ids=["a third", "one row"])
+def test_a_partial_copy_is_found_however_many_rows_hold_it(spark, holders):
+    rng = random.Random(7)
+    quoted, reworded = prose(rng, 59), prose(rng, 40)
+    # Eleven of the forty words are replaced, which leaves five of the item's trigrams.
+    edit = ["other" if n % 3 == 2 and n < 33 else word for n, word in enumerate(reworded)]
+    texts = [
+        prose(rng, 9) + (quoted[20:33] + edit if n in holders else []) + prose(rng, 9)
+        for n in range(200)
+    ]
+    docs = documents(spark, map(" ".join, texts))
+    benchmark = documents(spark, map(" ".join, [quoted, reworded]), _ITEMS)
+    copies = [(0, 13 / 59, 9, 22), (1, best_points(reworded, edit) / (MATCH * 40), 22, 62)]
+    expected = [(n, *copy) for n in holders for copy in copies]
+    assert tuples(find_contamination(docs, benchmark)) == expected
+    kept = [(n,) for n in range(200) if n not in holders]
+    assert tuples(drop_contaminated(docs, benchmark), "doc_id") == kept
+
+
 def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark, monkeypatch):
     staged = []
 
