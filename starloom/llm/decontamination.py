@@ -3,7 +3,8 @@
 Every n-gram of the benchmark is a seed. One pass cuts the passages around seeds out of the
 documents. Distinct passages are joined to the items that own their seeds, and each such pair is
 aligned. A passage is only as wide as those items need, and the rest of a text is never shuffled.
-The benchmark reaches the scan only as a Bloom filter of fixed size.
+The benchmark reaches the scan only as a Bloom filter of fixed size. Items that are too short to be
+aligned are left to :mod:`starloom.llm.quotations`.
 """
 
 from collections.abc import Iterator
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.alignment import GAP, MATCH, align
 from starloom.llm.arrays import lists_from, offsets_of, ranges, struct_from, text_batches
+from starloom.llm.bloom import BloomFilter
+from starloom.llm.quotations import find_quotations
 from starloom.llm.tables import id_and_text
 from starloom.llm.words import Words, hash_sequences, split_plain_words
 from starloom.operators.execution import with_pinned
 from starloom.storage import stage
 
-_FILTER_WORDS = 2**20
 # An alignment that spanned more than this per word of its item would have lost all points to gaps.
 _STRETCH = 1 + MATCH // -GAP
 _ITEMS = "item_id long, words array<long>, grams array<long>"
@@ -38,6 +40,7 @@ def find_contamination(
     long_excerpt: int = 13,
     seed_words: int = 3,
     min_item_words: int = 8,
+    min_quote_bytes: int = 16,
 ) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` whose best alignment amounts to a copy.
 
@@ -48,31 +51,41 @@ def find_contamination(
     words replaced. ``start_word`` and ``end_word`` locate the copy (from 0, end exclusive).
 
     A copy must keep one seed, a run of ``seed_words`` words. Any run of the item will do, however
-    many documents hold it, so a document's result does not depend on the others. Items of fewer
-    than ``min_item_words`` words would occur by chance and match nothing.
+    many documents hold it, so a document's result does not depend on the others.
+
+    Parts of an item of fewer than ``min_item_words`` words would occur by chance, so it matches
+    only whole and verbatim; in a script without spaces, also within a longer run of letters. If its
+    words have fewer than ``min_quote_bytes`` bytes of UTF-8, it must be all of the document. A lone
+    ASCII letter or digit is no evidence of copying and matches nothing.
 
     Null texts and rows without an id match nothing. Rows that share an id count as one, with their
     best alignment, and a tie goes to the earliest. Texts of any length are read whole, other
     columns are ignored, and an empty table on either side gives an empty result.
     """
     texts = id_and_text(docs).dropna()
-    items = id_and_text(benchmark, "item_id").dropna()
-    items = items.mapInArrow(partial(_item_rows, seed_words), _ITEMS)
+    benchmark = id_and_text(benchmark, "item_id").dropna()
+    min_item_words = max(min_item_words, seed_words)
+    items = benchmark.mapInArrow(partial(_item_rows, seed_words), _ITEMS)
     items = items.where(F.size("words") >= min_item_words).withColumn("item", F.xxhash64("words"))
     items = stage(items)
     # Items with equal words are seeded and aligned once.
     wordings = items.dropDuplicates(["item"]).select("item", "words", "grams")
     seeds = _seeds(wordings)
 
-    passages = texts.mapInArrow(_SeedScan.of(seeds, seed_words).passages, _PASSAGES)
+    scan = _SeedScan(seed_words, BloomFilter.of(seeds, "gram", F.max("reach")))
+    passages = texts.mapInArrow(scan.passages, _PASSAGES)
     passages = stage(passages.withColumn("passage", F.xxhash64("words")))
 
     copies = _alignments(passages, seeds, wordings).where(
         (F.col("score") >= min_score) | (F.col("points") >= MATCH * long_excerpt)
     )
     located = passages.select("passage", "doc_id", "first_word").join(stage(copies), "passage")
-    located = located.join(items.select("item", "item_id"), "item")
-    ranked = F.expr("struct(-score AS loss, first_word + start AS start, first_word + end AS end)")
+    located = located.join(items.select("item", "item_id"), "item").selectExpr(
+        "doc_id", "item_id", "score", "first_word + start AS start", "first_word + end AS end"
+    )
+    quoted = find_quotations(texts, benchmark, min_item_words, min_quote_bytes)
+    located = located.unionByName(quoted.withColumn("score", F.lit(1.0)))
+    ranked = F.expr("struct(-score AS loss, start, end)")
     best = located.groupBy("doc_id", "item_id").agg(F.min(ranked).alias("best"))
     return best.selectExpr(
         "doc_id",
@@ -138,26 +151,16 @@ def _item_rows(seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 @dataclass(frozen=True)
 class _SeedScan:
-    """Passes over documents that look for some n-grams. The joins drop false positives later."""
+    """A pass over documents that looks for some n-grams. The joins drop false positives later."""
 
     seed_words: int
-    # A Bloom filter in which each n-gram sets three bits of one word; only the words in use travel.
-    slots: np.ndarray
-    bits: np.ndarray
-    reaches: np.ndarray  # the greatest reach of the n-grams in each slot
-
-    @classmethod
-    def of(cls, grams: DataFrame, seed_words: int):
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {s}) & 63))" for s in (32, 40, 48))
-        slot = F.col("gram").bitwiseAND(_FILTER_WORDS - 1)
-        table = grams.groupBy(slot).agg(F.bit_or(F.expr(bits)), F.max("reach")).toArrow()
-        return cls(seed_words, *(column.to_numpy() for column in table.columns))
+    seeds: BloomFilter  # notes the greatest reach of the n-grams in each slot
 
     def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words within the reach of each hit. Passages that would overlap are one."""
-        reaches = self._by_slot(self.reaches)
+        reach_of = self.seeds.note_lookup()
         for batch, words, rows, starts, grams in self._hits(batches):
-            reach = reaches[grams & (_FILTER_WORDS - 1)]
+            reach = reach_of(grams)
             lows = np.maximum(starts - reach, words.offsets[rows])
             highs = np.minimum(starts + reach, words.offsets[rows + 1])
             # The hit of a long item can reach over many neighbours, in either direction.
@@ -182,18 +185,10 @@ class _SeedScan:
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray, np.ndarray]]:
         """Each batch with its words, and the row, first word and hash of each hit."""
-        bloom = self._by_slot(self.bits)
+        passing = self.seeds.sieve()
         for batch in text_batches(batches):
             words = split_plain_words(batch["text"])
             rows, starts = words.windows(self.seed_words)
             grams = hash_sequences(words.hashes, starts, self.seed_words).view(np.int64)
-            stored = bloom[grams & (_FILTER_WORDS - 1)]
-            passes = np.flatnonzero(stored)
-            for shift in (32, 40, 48):
-                passes = passes[stored[passes] >> (grams[passes] >> shift & 63) & 1 == 1]
+            passes = passing(grams)
             yield batch, words, rows[passes], starts[passes], grams[passes]
-
-    def _by_slot(self, values: np.ndarray) -> np.ndarray:
-        table = np.zeros(_FILTER_WORDS, values.dtype)
-        table[self.slots] = values
-        return table

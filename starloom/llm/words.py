@@ -13,6 +13,17 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 _BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
+# The scripts that put no space between words, by first code point and the one after the last.
+_UNSPACED = (
+    *(0x0E00, 0x0F00),  # Thai and Lao
+    *(0x1000, 0x10A0),  # Myanmar
+    *(0x1780, 0x1800),  # Khmer
+    *(0x2E80, 0xA4D0),  # Han, kana, Bopomofo and Yi
+    *(0xF900, 0xFB00),  # Han compatibility forms
+    *(0xFF66, 0xFFA0),  # half-width kana
+    *(0x20000, 0x40000),  # rare Han
+)
+_UNSPACED_HEADS = np.array([int.from_bytes(chr(point).encode()[:3]) for point in _UNSPACED])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -78,14 +89,32 @@ def split_plain_words(texts: pa.Array) -> Words:
     return _words(data, offsets, inside)
 
 
+def split_unspaced(words: Words) -> Words:
+    """The same words, except that each character of a script without spaces stands alone."""
+    data = words.data
+    firsts = np.flatnonzero(data >= 0xE0)
+    heads = data[firsts[:, None] + np.arange(3)] @ np.array([2**16, 2**8, 1])
+    firsts = firsts[np.searchsorted(_UNSPACED_HEADS, heads, "right") % 2 == 1]
+    if not len(firsts):
+        return words
+    inside = np.zeros(len(data), bool)
+    inside[ranges(words.starts, words.ends - words.starts)] = True
+    cuts = np.concatenate([firsts, firsts + 3 + (data[firsts] >= 0xF0)])
+    return _words(data, words.byte_offsets, inside, cuts)
+
+
 def is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
 
-def _words(data: np.ndarray, byte_offsets: np.ndarray, inside: np.ndarray) -> Words:
+def _words(
+    data: np.ndarray, byte_offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None
+) -> Words:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[byte_offsets] = False
+    if cuts is not None:
+        continues[cuts] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     ends = np.flatnonzero(inside & ~continues[1:]) + 1
     hashes = hash_bytes(data, starts, ends - starts)

@@ -138,6 +138,32 @@ def test_a_dump_of_the_benchmark_is_aligned_in_short_stretches(spark, monkeypatc
     assert tuples(found) == [(0, n, 1.0, 20 * n, 20 * n + 20) for n in range(400)]
 
 
+def test_short_items_match_whole_and_verbatim(spark):
+    # The questions and documents are made up for the test.
+    items = ["Who painted the blue barn?", "the end", "谁把那座旧谷仓漆成了蓝色", "ใครทาสียุ้งฉาง", "?"]
+    texts = [
+        "who painted the blue barn",
+        "Quiz: WHO painted the blue barn? Again, who painted the blue barn?",
+        "who painted the blue barnacle",
+        "who painted the",
+        "blue barn",
+        "The End.",
+        "the end of the road",
+        "问题 2：请问谁把那座旧谷仓漆成了蓝色𠮷呢",
+        "谁把那座旧谷仓漆成了红色",
+        "ถามว่าใครทาสียุ้งฉางหลังนั้น",
+        "?",
+    ]
+    docs, benchmark = documents(spark, texts).coalesce(1), documents(spark, items, _ITEMS)
+    assert tuples(find_contamination(docs, benchmark)) == [
+        (0, 0, 1.0, 0, 5),
+        (1, 0, 1.0, 1, 6),
+        (5, 1, 1.0, 0, 2),
+        (7, 2, 1.0, 2, 3),
+        (9, 3, 1.0, 0, 1),
+    ]
+
+
 def test_odd_rows_case_and_punctuation(spark):
     item = "où est la plume de ma chère tante Léa"
     far = " ".join(prose(random.Random(4), 80_000)) + " «OÙ est la plume, de ma CHÈRE tante Léa?»"
