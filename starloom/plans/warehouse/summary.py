@@ -2,6 +2,7 @@
 
 A batch adds its own facts. It also moves the earlier facts of every member whose summarised
 attribute it overwrites: those are taken out under the old value and put in under the new one.
+Dimensions keep no history, so the values that each batch sets are logged beside the summary.
 """
 
 from collections.abc import Mapping
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import any_of
 from starloom.functions.numbers import TOTAL
-from starloom.operators.dimensions import Dimension, star_join
+from starloom.operators.dimensions import Dimension
 from starloom.operators.execution import concurrently
 from starloom.operators.matching import changed_members
+from starloom.operators.reshape import union_all
 from starloom.plans.inputs import read_bronze, text_columns
 from starloom.plans.warehouse.batches import after_batch, report_rejections
 from starloom.plans.warehouse.dimensions import check_dimensions, upsert_members
@@ -32,6 +34,7 @@ _SCHEMA = f"""
     order_month date, {text_columns(*_ATTRIBUTES.values())}, line_count bigint,
     sales {TOTAL}, quantity {TOTAL}, profit {TOTAL}, changed_batch_id bigint
 """
+_LOG_SCHEMA = "attribute string, key bigint, value string, batch_id bigint"
 
 
 def summary_table(spark: SparkSession, root: str) -> Table:
@@ -43,12 +46,21 @@ def refresh_summary(summary: Table, gold: Gold, batch_id: int) -> None:
     if summary.has_applied(batch_id):
         return
     since, members = summary.version.load_id, gold.members()
-    changes = _signed(after_batch(gold.facts.read(), since), members, 1)
-    if since is not None:
+    log = _log_attributes(summary, members, batch_id)
+    if since is None or (logged := log.where(F.col("batch_id") <= since)).isEmpty():
+        # With no earlier values to go by, all that is summed is taken out and every fact put in.
+        undone = summary.read().selectExpr(*_GROUP, *[f"-{name} AS {name}" for name in _FIGURES])
+        changes = _signed(gold.facts.read(), members, 1).union(undone)
+    else:
+        values = stage(_latest_values(logged))
         before = {
-            dimension: table.read_as_of(since) for dimension, table in gold.dimensions.items()
+            dimension: values.where(F.col("attribute") == attribute).selectExpr(
+                f"key AS {dimension.key}", f"value AS {attribute}"
+            )
+            for dimension, attribute in _ATTRIBUTES.items()
         }
         moved = _moved_facts(gold.facts.read().where(F.col("batch_id") <= since), before, members)
+        changes = _signed(after_batch(gold.facts.read(), since), members, 1)
         changes = changes.union(_signed(moved, before, -1)).union(_signed(moved, members, 1))
 
     is_change = F.isnull("changed_batch_id")
@@ -85,6 +97,27 @@ def sales_summary_refresh(spark: SparkSession, data_dir: str, root: str | None =
     return summary.read()
 
 
+def _log_attributes(
+    summary: Table, members: Mapping[Dimension, DataFrame], batch_id: int
+) -> DataFrame:
+    """Add the summarised attributes that are new or overwritten to their log, and return it."""
+    log = Table(summary.spark, f"{summary.path}_attributes", _LOG_SCHEMA)
+    if not log.has_applied(batch_id):
+        values = [
+            members[dimension].selectExpr(
+                f"'{attribute}' AS attribute", f"{dimension.key} AS key", f"{attribute} AS value"
+            )
+            for dimension, attribute in _ATTRIBUTES.items()
+        ]
+        changed = union_all(values).subtract(_latest_values(log.read()))
+        log.append(changed.withColumn("batch_id", F.lit(batch_id)), load_id=batch_id)
+    return log.read()
+
+
+def _latest_values(log: DataFrame) -> DataFrame:
+    return log.groupBy("attribute", "key").agg(F.max_by("value", "batch_id").alias("value"))
+
+
 def _moved_facts(
     facts: DataFrame, before: Mapping[Dimension, DataFrame], now: Mapping[Dimension, DataFrame]
 ) -> DataFrame:
@@ -98,7 +131,10 @@ def _moved_facts(
 
 
 def _signed(facts: DataFrame, members: Mapping[Dimension, DataFrame], sign: int) -> DataFrame:
-    return star_join(facts, members).selectExpr(
+    for dimension, attribute in _ATTRIBUTES.items():
+        values = members[dimension].select(dimension.key, attribute)
+        facts = facts.join(values, dimension.key, "left")
+    return facts.selectExpr(
         "make_date(order_date_key DIV 10000, order_date_key DIV 100 % 100, 1) AS order_month",
         *_ATTRIBUTES.values(),
         f"{sign}L AS line_count",

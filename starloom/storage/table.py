@@ -128,13 +128,6 @@ class Table:
                 break
         return self.read_folders(set().union(*folders.values()), self.schema)
 
-    def read_as_of(self, load_id: int) -> DataFrame:
-        """The rows as they were before any load after this one."""
-        for version in self._versions.newest_first():
-            if version["load_id"] is None or version["load_id"] <= load_id:
-                return self.read_folders(version["folders"], self.schema)
-        return self.read_folders([], self.schema)
-
     def read_folders(self, folders: Iterable[str], schema: T.StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         if not paths:

@@ -1,5 +1,6 @@
 """A load costs in proportion to its batch, and leaves nothing behind. All rows are made up."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,12 @@ from starloom.plans.inputs import read_stream
 from starloom.plans.warehouse.batches import Checked, one_by_one
 from starloom.plans.warehouse.bronze import decode_by_kind
 from starloom.plans.warehouse.dimensions import upsert_members
-from starloom.plans.warehouse.gold import dimension_table
+from starloom.plans.warehouse.gold import Gold, dimension_table
 from starloom.plans.warehouse.maintenance import maintain, warehouse_maintenance
 from starloom.plans.warehouse.model import CUSTOMER
 from starloom.plans.warehouse.progress import BatchOrderError
 from starloom.plans.warehouse.runner import Warehouse
+from starloom.plans.warehouse.summary import refresh_summary, summary_table
 from starloom.storage import Folder, Table, merging, stage, staging_scope
 from starloom.storage.scratch import shared_folder
 from starloom.streaming.products import product_sightings, products_table, upsert_products
@@ -156,3 +158,17 @@ def test_maintenance_survives_a_stop_and_waits_for_open_batches(spark, root, mon
     warehouse.load(files)
     assert tuples(warehouse.run_log(), "batch_id", "outcome")[-1] == (3, "fact")
     assert tuples(warehouse.gold.facts.read()) == facts
+
+
+def test_the_summary_moves_facts_after_old_dimension_files_are_released(spark, root):
+    gold, summary = Gold(spark, root), summary_table(spark, root)
+    customers = gold.dimensions[CUSTOMER]
+    fact = {"batch_id": 1, "customer_key": 1, "order_date_key": 20200105, "quantity": Decimal(3)}
+    gold.facts.append(spark.createDataFrame([fact], gold.facts.schema).coalesce(1))
+    for batch_id, segment in enumerate(["Consumer", None, "Corporate"], 1):
+        member = spark.createDataFrame([{"customer_key": 1, "segment": segment}], customers.schema)
+        customers.replace(member.coalesce(1), load_id=batch_id)
+        customers.release_unused()
+        refresh_summary(summary, gold, batch_id)
+        found = tuples(summary.read(), "segment", "line_count", "quantity", "changed_batch_id")
+        assert found == [(segment, 1, 3, batch_id)]
