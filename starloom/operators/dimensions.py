@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import any_of
 from starloom.operators.constraints import Constraints
+from starloom.operators.execution import for_repeated_join
 from starloom.operators.numbering import Keyed, assign_keys
 from starloom.operators.ranking import survive_max
 from starloom.storage import stage
@@ -113,7 +114,7 @@ def scd1_upsert(
     incoming = latest_members(members, dimension)
     carried = [f"old.{name}" for name in stored.columns if name not in incoming.columns]
     changes = stage(
-        incoming.join(old, natural_key, "left")
+        incoming.join(for_repeated_join(old, last_key), natural_key, "left")
         .where(is_change)
         .withColumn("first_batch_id", F.coalesce("old.first_batch_id", "first_batch_id"))
         .select(*incoming.columns, *carried)
@@ -139,7 +140,7 @@ def scd2_history(members: DataFrame, dimension: Dimension) -> DataFrame:
 def lookup_keys(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """Add the surrogate key of each row's member, or null if its batch did not have one yet.
 
-    There is no join hint: Spark broadcasts the dimension while its measured size allows, and
+    Unless ``members`` carries a join hint, Spark broadcasts it while its measured size allows, and
     otherwise shuffles and splits the partitions of dominant members.
     """
     keys = members.selectExpr(dimension.key, "first_batch_id", *dimension.natural_key)

@@ -14,6 +14,8 @@ from starloom.functions.columns import record
 Result = TypeVar("Result")
 
 _SPREAD_TASKS = 8
+# Under a megabyte of keys, which the driver can afford to pass on again for every batch.
+_FEW_ROWS = 2**15
 
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -34,6 +36,15 @@ def for_skewed_join(lookup: DataFrame) -> DataFrame:
     return lookup.selectExpr("inline(array(struct(*)))")
 
 
+def for_repeated_join(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Prepare a table of about ``row_count`` rows for a join that is made batch after batch.
+
+    Spark judges each broadcast alone and by compressed size, so it would collect even a million
+    rows on the driver every time. Unless they are few, both sides are shuffled instead.
+    """
+    return lookup if row_count <= _FEW_ROWS else lookup.hint("merge")
+
+
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Use more cores for costly per-row work on a table that has only a few splits.
 

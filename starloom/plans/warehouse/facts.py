@@ -67,12 +67,14 @@ def load_fact(
         stored = within_key_ranges(earlier, lines, "order_id")
         if on_existing == "skip":
             lines = stage(new_members(lines, stored, LINE_KEY), by="batch_id")
-        look_up = partial(_failed_lookups, gold, lines)
+        # A backlog shares one broadcast of each dimension; single batches would each repeat it.
+        members = gold.members() if len(group) > 1 else gold.for_batch_joins(gold.members())
+        look_up = partial(_failed_lookups, gold, lines, members)
         compare = partial(_shared_lines, lines, stored, group)
         failed, shared = concurrently(gold.spark, [look_up, compare])
         rejections += failed
         rejections += _replays(not_rejected(group, rejections), shared)
-        _append(gold, lines, not_rejected(group, rejections))
+        _append(gold, lines, members, not_rejected(group, rejections))
     return sorted(rejections)
 
 
@@ -114,10 +116,12 @@ def sales_with_customer(
     return sales.limit(10) if preview else sales
 
 
-def _failed_lookups(gold: Gold, lines: DataFrame) -> list[Rejection]:
+def _failed_lookups(
+    gold: Gold, lines: DataFrame, members: Mapping[Dimension, DataFrame]
+) -> list[Rejection]:
     """Only the key columns are read, and nothing is written."""
     rules = {f"unknown {key.removesuffix('_key')}": F.isnull(key) for key in FOREIGN_KEYS}
-    keys = resolve_keys(lines, gold.members(), gold.calendar.read())
+    keys = resolve_keys(lines, members, gold.calendar.read())
     return rejections_from(count_rule(keys, first_label(rules), ["batch_id"]), "fact")
 
 
@@ -126,7 +130,7 @@ def _shared_lines(lines: DataFrame, stored: DataFrame, batch_ids: Sequence[int])
     holders = [_STORED, *batch_ids]
     place = F.array_position(F.lit(list(batch_ids)), F.col("batch_id")).cast("int")
     incoming = lines.select(*LINE_KEY, place.alias("place"))
-    already = stored.join(lines, list(LINE_KEY), "left_semi").selectExpr(*LINE_KEY, "0 AS place")
+    already = stored.selectExpr(*LINE_KEY, "0 AS place").dropna()
     held_by = F.expr("bit_or(shiftleft(1L, place)) AS bits")
     shared = incoming.union(already).groupBy(*LINE_KEY).agg(held_by).where("bit_count(bits) > 1")
     return {
@@ -150,12 +154,14 @@ def _replays(batch_ids: Sequence[int], shared: SharedLines) -> list[Rejection]:
     return rejections
 
 
-def _append(gold: Gold, lines: DataFrame, accepted: Sequence[int]) -> None:
+def _append(
+    gold: Gold, lines: DataFrame, members: Mapping[Dimension, DataFrame], accepted: Sequence[int]
+) -> None:
     """Append the accepted batches that are not stored yet, each as a part of the table."""
     table = gold.facts
     if pending := [batch_id for batch_id in accepted if not table.has_applied(batch_id)]:
         new = of_batches(lines, pending)
         keyed = number_staged_rows(new, "sales_key", table.version.last_key, "batch_id")
-        facts = resolve_keys(keyed.rows, gold.members(), gold.calendar.read())
+        facts = resolve_keys(keyed.rows, members, gold.calendar.read())
         draft = table.draft(facts, by="batch_id")
         table.append(draft, load_id=pending[-1], last_key=keyed.last_key)

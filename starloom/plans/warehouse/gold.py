@@ -1,12 +1,13 @@
 """The stored star schema: three dimensions, the calendar and the sales fact."""
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.calendar import CALENDAR_SCHEMA, dim_date
 from starloom.operators.dimensions import Dimension, star_join
+from starloom.operators.execution import for_repeated_join
 from starloom.operators.reshape import union_all
 from starloom.plans.warehouse.batches import of_batches
 from starloom.plans.warehouse.model import CALENDAR_END, CALENDAR_START, DIMENSIONS, FACT_SCHEMA
@@ -41,6 +42,13 @@ class Gold:
         """The current rows of the given dimensions, or of all three."""
         return {each: self.dimensions[each].read() for each in dimensions or DIMENSIONS}
 
+    def for_batch_joins(self, members: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
+        """Prepare tables with a row per member for one batch's joins. Keys count the members."""
+        return {
+            each: for_repeated_join(rows, self.dimensions[each].version.last_key)
+            for each, rows in members.items()
+        }
+
     def growth(self, batch_ids: Collection[int]) -> Counter[tuple[int, str]]:
         """How many rows some batches added, by batch and by ``fact`` or the dimension's name."""
         added = [self.facts.read_parts(batch_ids).selectExpr("batch_id", "'fact' AS name")]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import any_of
 from starloom.functions.numbers import TOTAL
 from starloom.operators.dimensions import Dimension
-from starloom.operators.execution import concurrently
+from starloom.operators.execution import concurrently, for_repeated_join
 from starloom.operators.matching import changed_members
 from starloom.operators.reshape import union_all
 from starloom.plans.inputs import read_bronze, text_columns
@@ -45,8 +45,8 @@ def refresh_summary(summary: Table, gold: Gold, batch_id: int) -> None:
     """Bring the summary level with a star that has taken ``batch_id``. A repeat changes nothing."""
     if summary.has_applied(batch_id):
         return
-    since, members = summary.version.load_id, gold.members()
-    log = _log_attributes(summary, members, batch_id)
+    since, members = summary.version.load_id, gold.for_batch_joins(gold.members())
+    log = _log_attributes(summary, gold.members(), batch_id)
     if since is None or (logged := log.where(F.col("batch_id") <= since)).isEmpty():
         # With no earlier values to go by, all that is summed is taken out and every fact put in.
         undone = summary.read().selectExpr(*_GROUP, *[f"-{name} AS {name}" for name in _FIGURES])
@@ -59,9 +59,10 @@ def refresh_summary(summary: Table, gold: Gold, batch_id: int) -> None:
             )
             for dimension, attribute in _ATTRIBUTES.items()
         }
+        before = gold.for_batch_joins(before)
         moved = _moved_facts(gold.facts.read().where(F.col("batch_id") <= since), before, members)
-        changes = _signed(after_batch(gold.facts.read(), since), members, 1)
-        changes = changes.union(_signed(moved, before, -1)).union(_signed(moved, members, 1))
+        added = after_batch(gold.facts.read(), since).union(moved)
+        changes = _signed(added, members, 1).union(_signed(moved, before, -1))
 
     is_change = F.isnull("changed_batch_id")
     differs = any_of(F.sum(F.when(is_change, F.col(name))) != 0 for name in _FIGURES)
@@ -109,7 +110,7 @@ def _log_attributes(
             )
             for dimension, attribute in _ATTRIBUTES.items()
         ]
-        changed = union_all(values).subtract(_latest_values(log.read()))
+        changed = union_all(values).exceptAll(_latest_values(log.read()))
         log.append(changed.withColumn("batch_id", F.lit(batch_id)), load_id=batch_id)
     return log.read()
 
@@ -122,10 +123,18 @@ def _moved_facts(
     facts: DataFrame, before: Mapping[Dimension, DataFrame], now: Mapping[Dimension, DataFrame]
 ) -> DataFrame:
     """The facts of the members whose summarised attribute differs between two states."""
-    columns = facts.columns
+    keys = []
     for dimension, attribute in _ATTRIBUTES.items():
         changed = changed_members(before[dimension], now[dimension], [dimension.key], [attribute])
-        marks = changed.select(dimension.key, F.lit(True).alias(attribute))
+        keys.append(changed.selectExpr(f"'{attribute}' AS attribute", f"{dimension.key} AS key"))
+    # While the overwritten members are few, the facts are only scanned and not shuffled.
+    overwritten = stage(union_all(keys))
+    columns, counts = facts.columns, dict(overwritten.groupBy("attribute").count().collect())
+    for dimension, attribute in _ATTRIBUTES.items():
+        marks = overwritten.where(F.col("attribute") == attribute).selectExpr(
+            f"key AS {dimension.key}", f"true AS {attribute}"
+        )
+        marks = for_repeated_join(marks, counts.get(attribute, 0))
         facts = facts.join(marks, dimension.key, "left")
     return stage(facts.where(F.coalesce(*_ATTRIBUTES.values())).select(columns))
 

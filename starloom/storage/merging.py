@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.execution import for_repeated_join
 from starloom.storage.table import Draft, Table
 
 # New rows are dealt into parts of about this many, which is what one changed row costs to rewrite.
@@ -38,6 +39,7 @@ def merge_changes(
     if touched:
         stored = read_with_parts(table, touched)
         overwritten = changes.where("stored_part IS NOT NULL")
+        overwritten = for_repeated_join(overwritten, sum(counts.values()))
         changes = changes.unionByName(stored.join(overwritten, list(key), "left_anti"))
     draft = table.draft(changes, by=F.coalesce("stored_part", new_part), notes=["stored_part"])
     table.replace_parts(touched, draft, **progress)

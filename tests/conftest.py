@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.session import build_session
 
@@ -54,3 +55,22 @@ def tiny_splits(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "64")
     return session
+
+
+@pytest.fixture
+def computed(spark, monkeypatch) -> list:
+    """The DataFrames that are written as Parquet or collected during the test, in that order."""
+    frames, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def noted_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        return write(writer, *arguments, **options)
+
+    def noted_collect(rows):
+        frames.append(rows)
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(frame_type, "collect", noted_collect)
+    return frames

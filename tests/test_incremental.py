@@ -1,5 +1,6 @@
 """A load costs in proportion to its batch, and leaves nothing behind. All rows are made up."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from starloom.plans.warehouse.maintenance import maintain, warehouse_maintenance
 from starloom.plans.warehouse.model import CUSTOMER
 from starloom.plans.warehouse.progress import BatchOrderError
 from starloom.plans.warehouse.runner import Warehouse
-from starloom.plans.warehouse.summary import refresh_summary, summary_table
+from starloom.plans.warehouse.summary import refresh_summary, sales_summary_refresh, summary_table
 from starloom.storage import Folder, Table, merging, stage, staging_scope
 from starloom.storage.scratch import shared_folder
 from starloom.streaming.products import product_sightings, products_table, upsert_products
@@ -172,3 +173,21 @@ def test_the_summary_moves_facts_after_old_dimension_files_are_released(spark, r
         refresh_summary(summary, gold, batch_id)
         found = tuples(summary.read(), "segment", "line_count", "quantity", "changed_batch_id")
         assert found == [(segment, 1, 3, batch_id)]
+
+
+def test_no_batch_broadcasts_a_large_dimension_or_its_own_lines(spark, tmp_path, root, computed):
+    customers, segments = 33_000, {1: "Consumer", 2: "Corporate"}
+    orders = [
+        order_row(batch_id, n, f"O{n}-{batch_id}") | {"customer_id": f"C{n}", "segment": segment}
+        for batch_id, segment in segments.items()
+        for n in range(1, customers + 1)
+    ]
+    made_up.write_rows(tmp_path / "order_rows.parquet", "order_rows", orders)
+    made_up.write_rows(tmp_path / "return_rows.parquet", "return_rows", [])
+    summary = sales_summary_refresh(spark, str(tmp_path), root)
+    found = tuples(summary, "segment", "line_count", "changed_batch_id")
+    assert found == [("Corporate", 2 * customers, 2)]
+
+    joins = re.findall(r"BroadcastHashJoin .*", "\n".join(map(physical_plan, computed)))
+    assert any("city_key" in join for join in joins)
+    assert [join for join in joins if re.search("customer|attribute|order_id.*product", join)] == []
