@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 from starloom.storage import stage
 
+# What names a block of consecutive pieces, and orders the blocks of a file.
+BLOCK = ["file_name", "split", "block"]
+# As many rows as a window keeps in a plain array, without a sorter of its own.
+_PIECES_PER_BLOCK = 4096
+# Rows that wait to be sorted take about twice the room of their text.
+_TASKS_PER_READ = 2
+
 
 def read_folder(
     spark: SparkSession,
@@ -48,19 +55,38 @@ def read_splits(spark: SparkSession, path: str | list[str], separator: str | Non
     )
 
 
-def within_split() -> WindowSpec:
-    """The pieces of one split in order. A split is of bounded size, however large its file."""
-    return Window.partitionBy("file_name", "split").orderBy("serial")
+def in_blocks(pieces: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Add each piece's ``block``, a short run within its split, and deal the blocks to tasks.
+
+    Whole splits would meet in one task by chance, whereas many small blocks spread evenly. The
+    number of tasks follows the size of the files, so that a task's share does not grow with them.
+    ``scan`` is the result of :func:`read_splits`, if ``pieces`` has been shuffled since.
+    """
+    reads = (pieces if scan is None else scan).select().rdd.getNumPartitions()
+    blocks = pieces.withColumn("block", F.expr(f"serial DIV {_PIECES_PER_BLOCK}"))
+    return blocks.repartition(max(reads * _TASKS_PER_READ, 1), *BLOCK)
+
+
+def within_block() -> WindowSpec:
+    """The pieces of one block in order."""
+    return Window.partitionBy(*BLOCK).orderBy("serial")
+
 
+def blocks_of_file() -> WindowSpec:
+    """For a table with one row per block, the blocks of one file in order."""
+    return Window.partitionBy("file_name").orderBy("split", "block")
 
-def with_count_before(pieces: DataFrame, name: str, counted: Column) -> DataFrame:
-    """Add how many earlier pieces of the same file are ``counted``."""
-    earlier = within_split().rowsBetween(Window.unboundedPreceding, -1)
-    pieces = stage(pieces.withColumn(name, F.count_if(counted).over(earlier)))
-    splits = pieces.groupBy("file_name", "split").agg(F.count_if(counted).alias("_own"))
-    shift = F.sum("_own").over(Window.partitionBy("file_name").orderBy("split")) - F.col("_own")
-    shifted = pieces.join(stage(splits.withColumn("_shift", shift)), ["file_name", "split"])
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_own", "_shift")
+
+def with_count_before(
+    pieces: DataFrame, name: str, counted: Column, scan: DataFrame | None = None
+) -> DataFrame:
+    """Add how many earlier pieces of the same file are ``counted``, by :func:`in_blocks`."""
+    earlier = within_block().rowsBetween(Window.unboundedPreceding, -1)
+    pieces = stage(in_blocks(pieces, scan).withColumn(name, F.count_if(counted).over(earlier)))
+    blocks = pieces.groupBy(*BLOCK).agg(F.count_if(counted).alias("_own"))
+    shift = F.sum("_own").over(blocks_of_file()) - F.col("_own")
+    shifted = pieces.join(stage(blocks.withColumn("_shift", shift)), BLOCK)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("block", "_own", "_shift")
 
 
 def read_pieces(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """CSV records from files of any size, under exactly the rules of :mod:`starloom.sources.delimited`.
 
 A task that gets the middle of a file cannot know whether it starts within a quoted field. So it
-follows both possibilities through its lines. One row per split then settles which was true, and how
-many records came before. Only the lines of a record that spans several are brought together.
+follows both possibilities through each short block of lines. One row per block then settles which
+was true, and how many records came before. Only the lines of a record that spans several are
+brought together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import first_label, record
 from starloom.operators.execution import with_pinned
 from starloom.sources.delimited import ends_within_quotes, is_whole_line, split_csv, split_plain
-from starloom.sources.folders import read_splits, within_split
+from starloom.sources.folders import BLOCK, blocks_of_file, in_blocks, read_splits, within_block
 from starloom.storage import stage
 
 _BYTE_ORDER_MARK_BYTES = 3
-# How a split may start, and whether that is within quotes.
+# How a block may start, and whether that is within quotes.
 _STARTS = {"if_outside": False, "if_inside": True}
 _TRUE_CASE = "if(starts_inside, if_inside, if_outside)"
 _WITH_LINE_FEED = r"if(serial <=> unended_serial, content, content || '\n')"
@@ -29,9 +30,9 @@ def read_records(
     A file that is ``malformed`` or ``not UTF-8`` has at least one row that says so in ``fault``.
     Unless ``quoted``, quotes are ordinary characters.
     """
-    lines = stage(_follow_both_starts(read_splits(spark, path, "\n"), separator, quoted))
-    splits = stage(_settle_splits(lines))
-    lines = lines.join(splits.where("fault IS NULL"), ["file_name", "split"])
+    lines = stage(_follow_both_starts(in_blocks(read_splits(spark, path, "\n")), separator, quoted))
+    blocks = stage(_settle_blocks(lines))
+    lines = lines.join(blocks.where("fault IS NULL"), BLOCK)
     lines = lines.withColumn("state", F.expr(_TRUE_CASE)).selectExpr(
         "file_name",
         "records_before + state.records_before + int(NOT state.was_inside) AS record_no",
@@ -48,12 +49,12 @@ def read_records(
     parsed = parsed.where("records IS NULL OR size(records) > 0").selectExpr(
         *key, "get(records, 0) AS fields", "if(records IS NULL, 'malformed', NULL) AS fault"
     )
-    faults = splits.where("fault IS NOT NULL").select("file_name", "fault")
+    faults = blocks.where("fault IS NOT NULL").select("file_name", "fault")
     return parsed.unionByName(faults, allowMissingColumns=True)
 
 
 def _follow_both_starts(lines: DataFrame, separator: str, quoted: bool) -> DataFrame:
-    """Add, for either start of its split, the state around each line and the records before it."""
+    """Add, for either start of its block, the state around each line and the records before it."""
     lines = with_pinned(lines, is_text=F.is_valid_utf8("content"))
     lines = lines.withColumn("content", F.expr("if(is_text, content, '')"))
     has_quote = F.lit(quoted) & F.contains("content", F.lit('"'))
@@ -65,11 +66,11 @@ def _follow_both_starts(lines: DataFrame, separator: str, quoted: bool) -> DataF
         stays_open=~has_quote | ends_within_quotes(continued, separator),
     )
     columns = lines.drop("opens", "closes", "stays_open").columns
-    lines = lines.withColumns({n: _was_inside(within_split(), s) for n, s in _STARTS.items()})
+    lines = lines.withColumns({n: _was_inside(within_block(), s) for n, s in _STARTS.items()})
 
     def state(was_inside: Column) -> Column:
         starts_record = (~was_inside & ~F.col("content").isin("", "\r")).cast("long")
-        so_far = within_split().rowsBetween(Window.unboundedPreceding, 0)
+        so_far = within_block().rowsBetween(Window.unboundedPreceding, 0)
         records = F.sum(starts_record).over(so_far)
         return record(
             was_inside=was_inside,
@@ -82,8 +83,8 @@ def _follow_both_starts(lines: DataFrame, separator: str, quoted: bool) -> DataF
     return lines.select(*columns, *[state(F.col(name)).alias(name) for name in _STARTS])
 
 
-def _settle_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its true start, the records before it, and any known ``fault`` of its file."""
+def _settle_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its true start, the records before it, and any known ``fault`` of its file."""
     outcomes = [
         record(
             is_inside=F.max_by(f"{name}.is_inside", "serial"),
@@ -92,19 +93,19 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
         ).alias(name)
         for name in _STARTS
     ]
-    splits = lines.groupBy("file_name", "file_size", "split").agg(
+    blocks = lines.groupBy(*BLOCK, "file_size").agg(
         *outcomes,
         F.min("is_text").alias("is_text"),
         F.max("serial").alias("last_serial"),
         F.sum(F.octet_length("content") + 1).alias("bytes"),
     )
     file = Window.partitionBy("file_name")
-    in_order = file.orderBy("split")
-    splits = (
-        splits.selectExpr("*", "if_outside.is_inside AS opens", "NOT if_inside.is_inside AS closes")
+    in_order = blocks_of_file()
+    blocks = (
+        blocks.selectExpr("*", "if_outside.is_inside AS opens", "NOT if_inside.is_inside AS closes")
         .withColumn("starts_inside", _was_inside(in_order, False))
         .withColumn("outcome", F.expr(_TRUE_CASE))
-        .withColumn("is_last", F.col("split") == F.max("split").over(file))
+        .withColumn("is_last", F.isnull(F.lead("block").over(in_order)))
     )
     is_malformed = F.expr("outcome.is_broken OR is_last AND outcome.is_inside")
     faults = {
@@ -116,9 +117,8 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
     surplus = F.col("file_size") - F.sum("bytes").over(file)
     is_unended = F.col("is_last") & surplus.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
     records = F.col("outcome.records")
-    return splits.select(
-        "file_name",
-        "split",
+    return blocks.select(
+        *BLOCK,
         "starts_inside",
         (F.sum(records).over(in_order) - records).alias("records_before"),
         F.when(is_unended, F.col("last_serial")).alias("unended_serial"),

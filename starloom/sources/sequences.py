@@ -73,7 +73,8 @@ def read_large_genbank(spark: SparkSession, path: str) -> DataFrame:
     Only one record, with any text before it, has to fit in memory.
     """
     is_end = _without_returns() == "//"
-    lines = with_count_before(read_splits(spark, path, "\n"), "piece_no", is_end)
+    scan = read_splits(spark, path, "\n")
+    lines = with_count_before(scan, "piece_no", is_end)
     in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "content"))).alias("lines")
     pieces = lines.groupBy("file_name", "piece_no").agg(in_order)
     pieces = pieces.selectExpr(
@@ -82,7 +83,7 @@ def read_large_genbank(spark: SparkSession, path: str) -> DataFrame:
         "lines[0].serial AS serial",
         "array_join(lines.content, '\\n') AS content",
     )
-    records = with_count_before(read_genbank(pieces), "record_no", F.lit(True))
+    records = with_count_before(read_genbank(pieces), "record_no", F.lit(True), scan)
     return records.withColumn("record_no", F.col("record_no") + 1).drop("split", "serial")
 
 

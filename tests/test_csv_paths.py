@@ -6,10 +6,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.warehouse.runner import Warehouse
 from starloom.sources import bulk
 from starloom.sources.large_csv import read_records
+from starloom.storage import stage
 from tests import made_up
 from tests.brute_force import warehouse as by_hand
 from tests.brute_force.formats import csv_records, grouped, plain_records
@@ -87,6 +89,30 @@ def test_a_long_window_is_numbered_across_splits(tiny_splits, folder):
     assert tuples(window, "line_no", "n") == [(n, str(n)) for n in range(4, 2004)]
 
 
+def test_a_task_holds_no_more_lines_of_a_larger_file(spark, folder, computed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+
+    def fullest_task(records: int) -> int:
+        computed.clear()
+        read_records(session, folder('"a";1\n' * records))
+        lines = stage(computed[0].withColumn("task", F.spark_partition_id()))
+        return max(count for _, count in lines.groupBy("task").count().collect())
+
+    assert fullest_task(800_000) < 4 * fullest_task(80_000)
+
+
+def test_quotes_and_numbers_carry_over_within_one_long_split(spark, folder):
+    records = [[str(n), 'a\n"\nb'] for n in range(5000)]
+    records.insert(2500, ["long", "x;y\n" * 10_000])
+    text = made_up.csv_text(records, "\n").removesuffix("\n")
+    found = read_records(spark, folder(text, text + '\n"' + "x\n" * 5000))
+    is_first = F.col("file_name").endswith("0.txt")
+    assert tuples(found.where(is_first), "record_no", "fields") == list(enumerate(records, 1))
+    assert set(tuples(found.where(~is_first), "record_no", "fault")) == {(None, "malformed")}
+
+
 def test_large_batches_are_judged_like_small_ones(spark, data_root, tmp_path, root):
     tables = python_tables(str(data_root / "sf0.01"))
     warehouse = Warehouse(spark, root)
