@@ -39,20 +39,23 @@ from starloom.storage.merging import merge_changes, read_with_parts
 DIMENSION_FIELDS = tuple(name for dimension in DIMENSIONS for name in dimension.columns)
 
 
-def check_members(dimension: Dimension, silver: DataFrame) -> Checked:
+def check_members(dimension: Dimension, silver: DataFrame, by: str | None = None) -> Checked:
     """Reduce silver rows to members once, and reject the batches that break a constraint.
 
-    A batch is rejected if a member lacks a required value or comes in two versions.
+    A batch is rejected if a member lacks a required value or comes in two versions. The members
+    are staged, if wanted ``by`` a column.
     """
-    members = stage(batch_members(silver, dimension))
+    members = batch_members(silver, dimension)
+    # Rebalancing gives each value a few files instead of one from every task.
+    members = stage(members.hint("rebalance", by) if by else members, by)
     labelled = members.withColumn("fault", broken_row_rule(dimension.constraints))
     accepted, rejections = judge_batches(labelled, dimension.natural_key, dimension.name)
     return Checked(of_batches(members, accepted), accepted, rejections)
 
 
-def check_dimensions(silver: DataFrame) -> dict[Dimension, Checked]:
+def check_dimensions(silver: DataFrame, by: str | None = None) -> dict[Dimension, Checked]:
     """What each of the three dimensions accepts of some silver rows, judging on its own."""
-    checks = [partial(check_members, dimension, silver) for dimension in DIMENSIONS]
+    checks = [partial(check_members, dimension, silver, by) for dimension in DIMENSIONS]
     return dict(zip(DIMENSIONS, concurrently(silver.sparkSession, checks)))
 
 

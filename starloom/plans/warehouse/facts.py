@@ -1,10 +1,10 @@
 """Appending silver batches to the sales fact, each one whole or not at all."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
@@ -21,6 +21,7 @@ from starloom.plans.warehouse.batches import (
     in_groups,
     not_rejected,
     of_batches,
+    one_by_one,
     rejections_from,
     report_rejections,
 )
@@ -51,33 +52,57 @@ def resolve_keys(
 
 
 def load_fact(
-    gold: Gold, silver: DataFrame, batch_ids: Sequence[int], on_existing: OnExisting = "reject"
+    gold: Gold,
+    silver: DataFrame,
+    batch_ids: Sequence[int],
+    on_existing: OnExisting = "reject",
+    compared: SharedLines | None = None,
 ) -> list[Rejection]:
     """Append the silver rows of some batches, in ascending order, after their dimensions.
 
     A batch is rejected if a lookup fails or, unless ``on_existing`` is ``skip``, if it repeats a
     stored line. Batches that the table already has are not appended again. ``silver`` must come
     from files that hold one batch each, as the silver table's do; their rows' places give the keys.
+    A batch from :func:`compared_batches` passes its shared lines as ``compared``.
     """
     rejections = []
     for group in in_groups(batch_ids, 1 if on_existing == "skip" else _BATCHES_PER_APPEND):
         lines = of_batches(silver, group)
-        # What an interrupted attempt stored of these batches must not make them replays.
-        earlier = gold.facts.read_parts([part for part in gold.facts.parts() if part < group[0]])
-        stored = within_key_ranges(earlier, lines, "order_id")
-        if on_existing == "skip":
-            lines = stage(new_members(lines, stored, LINE_KEY), by="batch_id")
+        earlier = _parts_before(gold, group[0])
         # A backlog shares one broadcast of each dimension; single batches would each repeat it.
         members = gold.members() if len(group) > 1 else gold.for_batch_joins(gold.members())
-        look_up = partial(_failed_lookups, gold, lines, members)
-        compare = partial(_shared_lines, lines, stored, group)
-        failed, shared = concurrently(gold.spark, [look_up, compare])
+        if compared is not None and on_existing == "reject":
+            failed, shared = _failed_lookups(gold, lines, members), compared
+        else:
+            stored = within_key_ranges(gold.facts.read_parts(earlier), lines, "order_id")
+            if on_existing == "skip":
+                lines = stage(new_members(lines, stored, LINE_KEY), by="batch_id")
+            look_up = partial(_failed_lookups, gold, lines, members)
+            compare = partial(_shared_lines, lines, stored, group)
+            failed, shared = concurrently(gold.spark, [look_up, compare])
         rejections += failed
-        rejections += _replays(not_rejected(group, rejections), shared)
+        rejections += _replays(not_rejected(group, rejections), shared, earlier)
         _append(gold, lines, members, not_rejected(group, rejections))
     return sorted(rejections)
 
 
+def compared_batches(
+    gold: Gold, silver: DataFrame, batch_ids: Sequence[int]
+) -> Iterator[tuple[int, SharedLines]]:
+    """Each batch with the counts of shared lines. Load it before asking for the next.
+
+    Which lines batches share does not depend on their verdicts, so a backlog that is appended
+    batch by batch is still compared a group at a time, instead of each with all stored facts.
+    """
+    resumed = {batch_id for batch_id in batch_ids if gold.facts.has_applied(batch_id)}
+    for group in one_by_one(resumed) + in_groups(set(batch_ids) - resumed, _BATCHES_PER_APPEND):
+        lines = of_batches(silver, group)
+        earlier = gold.facts.read_parts(_parts_before(gold, group[0]))
+        shared = _shared_lines(lines, within_key_ranges(earlier, lines, "order_id"), group)
+        for batch_id in group:
+            yield batch_id, shared
+
+
 def maintain_star(orders: DataFrame, returns: DataFrame, root: str | None = None) -> Gold:
     """Bring the gold layer up to date with a bronze history.
 
@@ -116,6 +141,11 @@ def sales_with_customer(
     return sales.limit(10) if preview else sales
 
 
+def _parts_before(gold: Gold, batch_id: int) -> list[int]:
+    """What an interrupted attempt stored of a batch must not make it a replay."""
+    return [part for part in gold.facts.parts() if part < batch_id]
+
+
 def _failed_lookups(
     gold: Gold, lines: DataFrame, members: Mapping[Dimension, DataFrame]
 ) -> list[Rejection]:
@@ -131,17 +161,26 @@ def _shared_lines(lines: DataFrame, stored: DataFrame, batch_ids: Sequence[int])
     place = F.array_position(F.lit(list(batch_ids)), F.col("batch_id")).cast("int")
     incoming = lines.select(*LINE_KEY, place.alias("place"))
     already = stored.selectExpr(*LINE_KEY, "0 AS place").dropna()
-    held_by = F.expr("bit_or(shiftleft(1L, place)) AS bits")
-    shared = incoming.union(already).groupBy(*LINE_KEY).agg(held_by).where("bit_count(bits) > 1")
+    held = incoming.union(already)
+    # However many batches there are, a task gets one split's keys, and a line one row per holder.
+    held = held.repartition(max(held.rdd.getNumPartitions(), 1), *LINE_KEY)
+    line = Window.partitionBy(*LINE_KEY).orderBy("place")
+    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = held.select(
+        F.expr("bit_or(shiftleft(1L, place))").over(whole_line).alias("bits"),
+        F.row_number().over(line).alias("copy"),
+    ).where("bit_count(bits) > 1 AND copy = 1")
     return {
         frozenset(holder for place, holder in enumerate(holders) if bits >> place & 1): count
         for bits, count in shared.groupBy("bits").count().collect()
     }
 
 
-def _replays(batch_ids: Sequence[int], shared: SharedLines) -> list[Rejection]:
+def _replays(
+    batch_ids: Sequence[int], shared: SharedLines, earlier: Sequence[int]
+) -> list[Rejection]:
     """Reject each batch that shares a line with the stored facts or an earlier accepted batch."""
-    accepted, rejections = {_STORED}, []
+    accepted, rejections = {_STORED, *earlier}, []
     for batch_id in batch_ids:
         replayed = sum(
             count for holders, count in shared.items() if batch_id in holders and holders & accepted

@@ -20,7 +20,7 @@ from starloom.operators.reshape import union_all
 from starloom.plans.inputs import read_bronze, text_columns
 from starloom.plans.warehouse.batches import after_batch, report_rejections
 from starloom.plans.warehouse.dimensions import check_dimensions, upsert_members
-from starloom.plans.warehouse.facts import load_fact
+from starloom.plans.warehouse.facts import compared_batches, load_fact
 from starloom.plans.warehouse.gold import Gold
 from starloom.plans.warehouse.model import CITY, CUSTOMER, PRODUCT
 from starloom.plans.warehouse.silver import clean_history
@@ -45,24 +45,18 @@ def refresh_summary(summary: Table, gold: Gold, batch_id: int) -> None:
     """Bring the summary level with a star that has taken ``batch_id``. A repeat changes nothing."""
     if summary.has_applied(batch_id):
         return
-    since, members = summary.version.load_id, gold.for_batch_joins(gold.members())
-    log = _log_attributes(summary, gold.members(), batch_id)
-    if since is None or (logged := log.where(F.col("batch_id") <= since)).isEmpty():
+    since, facts, members = summary.version.load_id, gold.facts.read(), gold.members()
+    log = _log_attributes(summary, members, batch_id)
+    members = gold.for_batch_joins(members)
+    if since is None or (logged := log.where(F.col("batch_id") <= since)).first() is None:
         # With no earlier values to go by, all that is summed is taken out and every fact put in.
         undone = summary.read().selectExpr(*_GROUP, *[f"-{name} AS {name}" for name in _FIGURES])
-        changes = _signed(gold.facts.read(), members, 1).union(undone)
+        changes = _signed(facts.withColumn("sign", F.lit(1)), members).union(undone)
     else:
-        values = stage(_latest_values(logged))
-        before = {
-            dimension: values.where(F.col("attribute") == attribute).selectExpr(
-                f"key AS {dimension.key}", f"value AS {attribute}"
-            )
-            for dimension, attribute in _ATTRIBUTES.items()
-        }
-        before = gold.for_batch_joins(before)
-        moved = _moved_facts(gold.facts.read().where(F.col("batch_id") <= since), before, members)
-        added = after_batch(gold.facts.read(), since).union(moved)
-        changes = _signed(added, members, 1).union(_signed(moved, before, -1))
+        before, now = _latest_values(logged), _latest_values(after_batch(log, since))
+        moved = _moved_facts(facts.where(F.col("batch_id") <= since), before, now)
+        added = after_batch(facts, since).withColumn("sign", F.lit(1))
+        changes = _signed(added.unionByName(moved, allowMissingColumns=True), members)
 
     is_change = F.isnull("changed_batch_id")
     differs = any_of(F.sum(F.when(is_change, F.col(name))) != 0 for name in _FIGURES)
@@ -81,10 +75,10 @@ def sales_summary_refresh(spark: SparkSession, data_dir: str, root: str | None =
     gold.create()
     orders, returns = read_bronze(spark, data_dir)
     silver = clean_history(after_batch(orders, summary.version.load_id), returns, by="batch_id")
-    checked = check_dimensions(silver.rows)
+    checked = check_dimensions(silver.rows, by="batch_id")
     for each in (silver, *checked.values()):
         report_rejections(spark, root, each.rejections)
-    for batch_id in silver.batch_ids:
+    for batch_id, shared in compared_batches(gold, silver.rows, silver.batch_ids):
         upserts = [
             partial(
                 upsert_members, gold.dimensions[dimension], dimension, members.within([batch_id])
@@ -93,7 +87,8 @@ def sales_summary_refresh(spark: SparkSession, data_dir: str, root: str | None =
         ]
         with staging_scope():
             concurrently(spark, upserts)
-            report_rejections(spark, root, load_fact(gold, silver.rows, [batch_id]))
+            rejections = load_fact(gold, silver.rows, [batch_id], compared=shared)
+            report_rejections(spark, root, rejections)
             refresh_summary(summary, gold, batch_id)
     return summary.read()
 
@@ -119,33 +114,38 @@ def _latest_values(log: DataFrame) -> DataFrame:
     return log.groupBy("attribute", "key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
-def _moved_facts(
-    facts: DataFrame, before: Mapping[Dimension, DataFrame], now: Mapping[Dimension, DataFrame]
-) -> DataFrame:
-    """The facts of the members whose summarised attribute differs between two states."""
-    keys = []
-    for dimension, attribute in _ATTRIBUTES.items():
-        changed = changed_members(before[dimension], now[dimension], [dimension.key], [attribute])
-        keys.append(changed.selectExpr(f"'{attribute}' AS attribute", f"{dimension.key} AS key"))
+def _moved_facts(facts: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """The facts of the members whose logged value differs between two states, with either ``sign``.
+
+    An attribute with such members gets a column ``old_<attribute>``, which is null for the others.
+    """
+    # Both states come grouped by this key, so merging them needs no shuffle and no broadcast.
+    changed = changed_members(before.hint("merge"), now, ["attribute", "key"], ["value"])
     # While the overwritten members are few, the facts are only scanned and not shuffled.
-    overwritten = stage(union_all(keys))
-    columns, counts = facts.columns, dict(overwritten.groupBy("attribute").count().collect())
+    overwritten = stage(changed.drop("incoming"))
+    counts = dict(overwritten.groupBy("attribute").count().collect())
+    is_moved = F.lit(False)
     for dimension, attribute in _ATTRIBUTES.items():
-        marks = overwritten.where(F.col("attribute") == attribute).selectExpr(
-            f"key AS {dimension.key}", f"true AS {attribute}"
-        )
-        marks = for_repeated_join(marks, counts.get(attribute, 0))
-        facts = facts.join(marks, dimension.key, "left")
-    return stage(facts.where(F.coalesce(*_ATTRIBUTES.values())).select(columns))
+        if attribute in counts:
+            old = overwritten.where(F.col("attribute") == attribute).selectExpr(
+                f"key AS {dimension.key}", f"stored AS old_{attribute}"
+            )
+            facts = facts.join(for_repeated_join(old, counts[attribute]), dimension.key, "left")
+            is_moved |= F.isnotnull(f"old_{attribute}")
+    return facts.where(is_moved).withColumn("sign", F.explode(F.lit([-1, 1])))
 
 
-def _signed(facts: DataFrame, members: Mapping[Dimension, DataFrame], sign: int) -> DataFrame:
+def _signed(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Each fact's group, and its figures times its ``sign``. It is taken out under old values."""
     for dimension, attribute in _ATTRIBUTES.items():
         values = members[dimension].select(dimension.key, attribute)
         facts = facts.join(values, dimension.key, "left")
+        if (old := f"old_{attribute}") in facts.columns:
+            value = f"if(sign < 0 AND {old} IS NOT NULL, {old}.value, {attribute})"
+            facts = facts.withColumn(attribute, F.expr(value))
     return facts.selectExpr(
         "make_date(order_date_key DIV 10000, order_date_key DIV 100 % 100, 1) AS order_month",
         *_ATTRIBUTES.values(),
-        f"{sign}L AS line_count",
-        *[f"{sign} * {name} AS {name}" for name in _SUMMED],
+        "bigint(sign) AS line_count",
+        *[f"sign * {name} AS {name}" for name in _SUMMED],
     )
