late_return_exposure: rank only returned orders

Symptom: The report shuffled about six times as much as it read.
Evidence: On 1,640,637 order rows (43 MB) it wrote and read 255 MB of shuffle. Every line was converted and shuffled twice, 100 MB each time, to settle winners and replays, and only then were the orders without a later return dropped.
Fix: The converted, narrow rows are first joined with each order's last return, and those delivered before it are staged once and ranked. The join has no broadcast hint, so large returns are shuffled and a dominant order is split. Stored sales lines stay complete.
Effect: at 1 GB of input CPU 1111 -> 535 s, shuffle 2.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.45 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 524 -> 152 MB; at 6 GB of input CPU 4396 -> 1688 s, shuffle 16.67 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 2.69 GB, longest task 53 -> 49 s, peak JVM execution memory of a task 873 -> 538 MB; with hot keys, at 1 GB of input CPU 1038 -> 496 s, shuffle 2.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.45 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 524 -> 152 MB.

@@ -27,11 +27,13 @@ def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_return_exposure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Measure the sales that stay loaded although their order was returned in a later batch."""
     amounts = [total("sales").alias("sales"), total("profit").alias("profit")]
-    lines = read_sales_lines(spark, data_dir, root, ["order_id", "sales", "profit"])
+    returns = read_returns(spark, data_dir)
+    last_returns = returns.groupBy("order_id").agg(F.max("batch_id").alias("cutoff_batch_id"))
+    lines = read_sales_lines(spark, data_dir, root, ["order_id", "sales", "profit"], last_returns)
     orders = lines.groupBy("order_id", "batch_id").agg(F.count("*").alias("lines"), *amounts)
     # A set holds a batch once, however often an order is returned in it.
     batches = F.collect_set("batch_id").alias("batches")
-    returned = read_returns(spark, data_dir).groupBy("order_id").agg(batches)
+    returned = returns.groupBy("order_id").agg(batches)
     first_later = F.expr("array_min(filter(batches, batch -> batch > batch_id))")
     return (
         orders.join(returned, "order_id")

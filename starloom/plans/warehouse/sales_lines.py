@@ -28,13 +28,20 @@ def judged_rows(orders: DataFrame) -> DataFrame:
 
 
 def clean_lines(
-    orders: DataFrame, returns: DataFrame, fields: Sequence[str] = ORDER_FIELDS
+    orders: DataFrame,
+    returns: DataFrame,
+    fields: Sequence[str] = ORDER_FIELDS,
+    cutoffs: DataFrame | None = None,
 ) -> DataFrame:
     """One typed row per order and product: ``batch_id`` and the wanted ``fields``.
 
     All fields are checked as they are scanned, but only the wanted ones are shuffled.
+
+    ``cutoffs`` has one row per ``order_id``, and limits the result to those orders' lines from
+    batches before their ``cutoff_batch_id``. Neither other orders nor later batches decide a line's
+    fate, so their rows are dropped before any ranking.
     """
-    winners = _without_returns_and_replays(_winners(orders, fields), returns)
+    winners = _without_returns_and_replays(_winners(orders, fields, cutoffs), returns)
     return winners.where("reason IS NULL").selectExpr("batch_id", *fields)
 
 
@@ -75,22 +82,41 @@ def sales_lines_load(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def read_sales_lines(
-    spark: SparkSession, data_dir: str, root: str | None, fields: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None,
+    fields: Sequence[str],
+    cutoffs: DataFrame | None = None,
 ) -> DataFrame:
     """``batch_id`` and some ``fields`` of all clean lines, for reports and models.
 
     Reports that share a ``root`` clean each batch once and then read only their own columns.
-    Without one, the whole history is cleaned on the way and nothing is stored.
+    Without one, the whole history is cleaned on the way and nothing is stored. ``cutoffs`` limits
+    the lines that are returned, as in :func:`clean_lines`, and never those that are stored.
     """
     if root is None:
-        return clean_lines(*read_bronze(spark, data_dir), fields)
-    return sales_lines_load(spark, data_dir, root).select("batch_id", *fields)
+        return clean_lines(*read_bronze(spark, data_dir), fields, cutoffs)
+    lines = sales_lines_load(spark, data_dir, root)
+    if cutoffs is not None:
+        lines = _before_cutoffs(lines, cutoffs)
+    return lines.select("batch_id", *fields)
+
 
+def _before_cutoffs(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    # Spark would move a semi join ahead of the conversion, and shuffle every raw field for it.
+    joined = rows.join(for_skewed_join(cutoffs), "order_id")
+    return joined.where("batch_id < cutoff_batch_id").select(rows.columns)
 
-def _winners(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
+
+def _winners(
+    orders: DataFrame, fields: Sequence[str], cutoffs: DataFrame | None = None
+) -> DataFrame:
     """The top row of each line of each batch, with a ``reason`` if it is no good."""
     carried = dict.fromkeys([*DELIVERED_LINE, "row_text", "fingerprint", "fault", *fields])
     rows = judged_rows(orders).selectExpr(*carried)
+    if cutoffs is not None:
+        # The winners are used twice, and each use would convert and join the whole history.
+        rows = stage(_before_cutoffs(rows, cutoffs))
     winners = keep_winner(rows, DELIVERED_LINE, "row_text", "fingerprint")
     return winners.selectExpr("*", "if(tied, 'tied with a different row', fault) AS reason")
 

@@ -51,6 +51,20 @@ def test_the_join_with_returns_splits_a_dominant_order(cluster):
     assert kept.count() == 59_999
 
 
+def test_the_join_with_cutoffs_splits_a_dominant_order_and_moves_no_raw_field(cluster, computed):
+    orders = copies_of(cluster, order_row(1, 1, "O1"), 60_000).withColumns(
+        {
+            "order_id": F.expr("if(id % 9 = 0, string(id), 'hot')"),
+            **dict.fromkeys(["product_id", "product_name"], F.expr("string(id)")),
+        }
+    )
+    returns = frame(cluster, "return_rows", [return_row(2, "hot"), return_row(2, "9")])
+    cutoffs = returns.groupBy("order_id").agg(F.max("batch_id").alias("cutoff_batch_id"))
+    assert clean_lines(orders, returns, ["order_id"], cutoffs).count() == 53_334
+    plan = final_plan(computed[0])
+    assert "skew=true" in plan and "product_name" not in plan.partition("Exchange")[0]
+
+
 def test_ties_are_cut_to_two_rows_before_the_shuffle(cluster):
     rows = cluster.range(30_000, numPartitions=6).selectExpr("id % 2 AS key", "id % 3 AS rank")
     top = keep_top_and_rival(rows, ["key"], "rank")
