lm_scores (op7): drop repeated work in the workers

Symptom: Fitting and scoring the language model spent over four fifths of its CPU in Python workers.
Evidence: Two runs on 0.51 GB took 632 and 682 CPU s a GB, of which 524 and 575 in Python. Workers started a compressor for every byte plane of every block, hashed short words as if they were long, and found the distinct words twice when scoring.
Fix: A block now has one compressor and leaves out columns of zeros, a short word is hashed in one read, unigrams are worked out once per distinct word, and arrays are no longer widened or copied without need. Scores do not change.
Effect: at 0.6 GB of input CPU 845 -> 764 s, shuffle 1.26 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 20656 -> 14150 s, shuffle 19.52 -> 16.94 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 18.26 GB, longest task 145 -> 131 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 390 -> 468 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,7 @@ file's directory. Only the bits after those are stored. Rows are stored once and
 number, since few distinct rows of counts occur (Pauls and Klein, 2011).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,7 +33,20 @@ def extend_keys(keys: np.ndarray, column: np.ndarray) -> np.ndarray:
 
 def narrowed(values: np.ndarray) -> np.ndarray:
     """Numbers from 0 in the smallest type that holds them."""
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
+def shard_slices(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each shard in an ascending array of them, and where it stands."""
+    ends = last_of_equals(shards) + 1
+    return zip(shards[ends - 1].tolist(), map(slice, [0, *ends], ends))
+
+
+def last_of_equals(ascending: np.ndarray) -> np.ndarray:
+    """The last position of each distinct value."""
+    is_last = np.ones(len(ascending), bool)
+    is_last[:-1] = ascending[:-1] != ascending[1:]
+    return np.flatnonzero(is_last)
 
 
 @dataclass(frozen=True)
@@ -45,7 +59,7 @@ class HashArrays:
     stored_bits: int = 32
 
     def shards_of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> (64 - self.shard_bits)).astype(np.int64)
+        return (keys >> (64 - self.shard_bits)).view(np.int64)
 
     def write_shard(self, shard: int, keys: np.ndarray, rows: np.ndarray) -> None:
         """Store all keys of one shard, ascending and distinct, with ``rows`` as (column, key)."""
@@ -98,21 +112,20 @@ class MappedArrays:
         """The rows as (column, key); zeros for an absent key. Shards are probed one by one."""
         shards = narrowed(self._stored.shards_of(keys))
         by_shard = shards.argsort(kind="stable")
-        shards, keys = shards[by_shard], keys[by_shard]
-        edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1)).tolist()
+        keys = keys[by_shard]
         found = [np.zeros((1, self._stored.width), np.uint8)]
         places, n_found = np.zeros(len(keys), np.int64), 1
-        for start, end in zip(edges, edges[1:]):
-            present, rows = self._probe(int(shards[start]), keys[start:end])
-            places[by_shard[start:end].take(present)] = np.arange(n_found, n_found + len(rows))
+        for shard, own in shard_slices(shards[by_shard]):
+            present, rows = self._probe(shard, keys[own])
+            places[by_shard[own][present]] = np.arange(n_found, n_found + len(rows))
             found.append(rows)
             n_found += len(rows)
         return np.concatenate(found).take(places, axis=0).T.copy()
 
-    def lookup_repeated(self, keys: np.ndarray) -> np.ndarray:
-        """As :meth:`lookup`, for keys that recur so often that each is better probed once."""
+    def lookup_repeated(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For keys that recur often: the rows of the distinct ones, and which each key has."""
         examples, numbers = distinct_of(keys)
-        return self.lookup(keys[examples]).take(numbers, axis=1)
+        return self.lookup(keys[examples]), numbers
 
     def rows_of(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows as (column, row), and how many keys have each."""
@@ -125,8 +138,8 @@ class MappedArrays:
         if not len(rests):
             return np.zeros(0, np.int64), rows
         buckets, wanted = self._stored.split(keys, (len(directory) - 1).bit_length() - 1)
-        places = directory.take(buckets).astype(np.int64)
-        sizes = directory[1:].take(buckets) - places
+        places = directory[buckets]
+        sizes = directory[1:][buckets] - places
         # A binary search within all buckets at once.
         for _ in range(int(sizes.max() - 1).bit_length()):
             halves = sizes >> 1
@@ -134,7 +147,7 @@ class MappedArrays:
             halves *= rests.take(places + halves, mode="clip") <= wanted
             places += halves
         (present,) = ((rests.take(places, mode="clip") == wanted) & (sizes > 0)).nonzero()
-        return present, rows.take(codes.take(places.take(present)), axis=0)
+        return present, rows.take(codes.take(places[present], mode="clip"), axis=0)
 
     def _shard(self, shard: int) -> tuple[np.ndarray, ...]:
         if shard not in self._shards:

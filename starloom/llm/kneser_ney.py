@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import releasing, run_sums, struct_from, text_slices
 from starloom.llm.files import qualified
-from starloom.llm.hash_arrays import MappedArrays, extend_keys
+from starloom.llm.hash_arrays import MappedArrays, extend_keys, hash_rows
 from starloom.llm.ngram_counts import NgramCounts, Tokens, count_ngrams
 from starloom.storage import job_root
 
@@ -56,20 +56,20 @@ class KneserNeyModel:
 
     def _probabilities(self, tokens: Tokens, orders: list[MappedArrays]) -> np.ndarray:
         """Interpolate upwards from the uniform distribution; an unseen context changes nothing."""
-        probabilities = np.full(len(tokens.ids), 1 / (self.counts.n_types + 1))
-        ones, twos, *larger, total = self.counts.tallies[0]
+        first_tally, *tallies = self.counts.tallies
+        ones, twos, *larger, total = first_tally
         context = np.array([total, ones, twos, sum(larger)])
-        keys = np.zeros(len(tokens.ids), np.uint64)
-        for mapped, tally in zip(orders, self.counts.tallies):
+        # A unigram does not depend on its place, so each distinct token is worked out once.
+        keys = hash_rows([tokens.type_ids])
+        rows = orders[0].lookup(keys)
+        unigrams = _interpolated(rows[0], context, first_tally, 1 / (self.counts.n_types + 1))
+        keys, rows, probabilities = (each.take(tokens.types, -1) for each in (keys, rows, unigrams))
+        for mapped, tally in zip(orders[1:], tallies):
             # The n-gram that ends one token earlier is the context, and was looked up just before.
-            keys = extend_keys(np.roll(keys, 1), tokens.ids)
-            rows = mapped.lookup_repeated(keys) if mapped is orders[0] else mapped.lookup(keys)
-            discounts = estimate_discounts(tally[:4])
-            own = rows[0] - np.append(0, discounts)[np.minimum(rows[0], 3)]
-            spared = sum(discount * n for discount, n in zip(discounts, context[1:]))
-            mixed = (own + spared * probabilities) / np.maximum(context[0], 1)
-            probabilities = np.where(context[0] > 0, mixed, probabilities)
             context = np.roll(rows[1:], 1, axis=1)
+            keys = extend_keys(np.roll(keys, 1), tokens.ids)
+            rows = mapped.lookup(keys)
+            probabilities = _interpolated(rows[0], context, tally, probabilities)
         return probabilities[tokens.positions]
 
 
@@ -98,3 +98,14 @@ def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
         if (discounts > 0).all():
             return discounts
     return np.array(_FALLBACK_DISCOUNTS)
+
+
+def _interpolated(
+    counts: np.ndarray, context: np.ndarray, tally: np.ndarray, lower: np.ndarray | float
+) -> np.ndarray:
+    """One order's probabilities: its discounted counts, and what they spare for the order below."""
+    discounts = estimate_discounts(tally[:4])
+    own = counts - np.append(0, discounts)[np.minimum(counts, 3)]
+    spared = sum(discount * n for discount, n in zip(discounts, context[1:]))
+    mixed = (own + spared * lower) / np.maximum(context[0], 1)
+    return np.where(context[0] > 0, mixed, lower)

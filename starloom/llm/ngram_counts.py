@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.arrays import offsets_of, ranges, text_batches
-from starloom.llm.hash_arrays import HashArrays, MappedArrays, hash_rows, narrowed
+from starloom.llm.hash_arrays import (
+    HashArrays,
+    MappedArrays,
+    hash_rows,
+    last_of_equals,
+    narrowed,
+    shard_slices,
+)
 from starloom.llm.words import split_words
 from starloom.storage import stage, staging_scope
 
@@ -35,7 +42,8 @@ _BLOCKS = pa.schema(
     {
         "shard": pa.int64(),
         "size": pa.int64(),
-        "columns": pa.list_(pa.list_(pa.binary())),
+        "widths": pa.list_(pa.int8()),
+        "columns": pa.binary(),
     }
 )
 _BLOCK_TYPE = from_arrow_schema(_BLOCKS)
@@ -49,16 +57,19 @@ class Tokens:
     positions: np.ndarray  # where the real tokens are in ``ids``
     offsets: np.ndarray  # the first real token of each text
     counts: np.ndarray  # the training count of each real token
+    type_ids: np.ndarray  # the id of each distinct token, and of the start symbol
+    types: np.ndarray  # where each of ``ids`` is in ``type_ids``
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: MappedArrays, order: int):
         hashes, offsets = _token_hashes(texts)
-        own_ids, counts = vocabulary.lookup_repeated(hashes)
+        (own_ids, counts), own_types = vocabulary.lookup_repeated(hashes)
         padded = offsets_of(np.diff(offsets) + order - 1)
         positions = ranges(padded[:-1] + order - 1, np.diff(offsets))
-        ids = np.full(padded[-1], START_ID)
-        ids[positions] = own_ids
-        return cls(ids, positions, offsets, counts)
+        type_ids = np.insert(own_ids, len(own_ids), START_ID)
+        types = np.full(padded[-1], len(own_ids))
+        types[positions] = own_types
+        return cls(type_ids[types], positions, offsets, counts[own_types], type_ids, types)
 
     def grams(self, size: int, ends: np.ndarray) -> list[np.ndarray]:
         """The id columns of the n-grams whose last tokens are at ``ends``."""
@@ -210,14 +221,15 @@ def _summed(size: int, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.n
     keys = hash_rows(columns[:size])
     ascending = keys.argsort()
     keys = keys[ascending]
-    lasts = np.flatnonzero(np.diff(keys, append=~keys[-1:]))
+    lasts = last_of_equals(keys)
     examples = ascending[lasts]
 
     def summed(counts: np.ndarray) -> np.ndarray:
         if not counts.any():
             return counts[: len(lasts)].astype(np.uint8)
-        running = counts.take(ascending).astype(np.int64).cumsum().take(lasts)
-        return narrowed(np.diff(running, prepend=0))
+        sums = counts[ascending].cumsum(dtype=np.min_scalar_type(counts.sum()))[lasts]
+        sums[1:] = np.diff(sums)
+        return narrowed(sums)
 
     grams = [column.take(examples) for column in columns[:size]]
     return keys[lasts], [*grams, *map(summed, columns[size:])]
@@ -226,32 +238,44 @@ def _summed(size: int, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.n
 def _blocks(stored: HashArrays, size: int, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One block per shard, ordered by the first ids, which are kept as differences."""
     keys, columns = _summed(size, columns)
-    shards = stored.shards_of(keys)
-    edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
     blocks = []
-    for start, end in zip(edges, edges[1:]):
-        rows = start + columns[0][start:end].argsort()
+    for shard, own in shard_slices(stored.shards_of(keys)):
+        rows = own.start + columns[0][own].argsort()
         first, *others = (column[rows] for column in columns)
         first[1:] = np.diff(first)
-        encoded = [_encode(column) for column in (first, *others)]
-        blocks.append({"shard": shards[start], "size": end - start, "columns": encoded})
+        blocks.append({"shard": shard, **_encode([first, *others])})
     return pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
-def _encode(column: np.ndarray) -> list[bytes]:
-    """All first bytes, all second bytes and so on, each compressed by their own statistics."""
-    planes = narrowed(column).view(np.uint8).reshape(len(column), -1).T
-    return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes.copy()]
+def _encode(columns: list[np.ndarray]) -> dict:
+    """Of each column all first bytes, all second bytes and so on. A column of zeros has none.
+
+    Starting a compressor costs more than it spends on so few bytes, so a block has only one.
+    Flushing it lets each run of bytes be compressed by its own statistics.
+    """
+    columns = list(map(narrowed, columns))
+    widths = [column.itemsize if column.any() else 0 for column in columns]
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as stream:
+        for column, width in zip(columns, widths):
+            for place in range(width):
+                stream.write(column.view(np.uint8)[place::width].copy())
+                stream.flush()
+    return {"size": len(columns[0]), "widths": widths, "columns": sink.getvalue().to_pybytes()}
 
 
 def _decode(block: dict) -> list[np.ndarray]:
-    def decode(planes: list[bytes]) -> np.ndarray:
-        data = np.empty((block["size"], len(planes)), np.uint8)
-        for place, plane in enumerate(planes):
-            data[:, place] = np.frombuffer(pa.decompress(plane, len(data), "zstd"), np.uint8)
-        return data.ravel().view(f"<u{len(planes)}")
+    size, widths = block["size"], block["widths"]
+    content = pa.decompress(block["columns"], size * sum(widths), "zstd")
+    planes = iter(np.frombuffer(content, np.uint8).reshape(-1, size))
+
+    def decode(width: int) -> np.ndarray:
+        data = np.zeros((size, max(width, 1)), np.uint8)
+        for place in range(width):
+            data[:, place] = next(planes)
+        return data.ravel().view(f"<u{data.shape[1]}")
 
-    steps, *others = map(decode, block["columns"])
+    steps, *others = map(decode, widths)
     return [narrowed(steps.cumsum()), *others]
 
 

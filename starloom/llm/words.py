@@ -39,11 +39,19 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     """A hash of each stretch of bytes, which is read eight at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    reads = (lengths + 7) >> 3
-    done = ranges(0, reads) << 3
-    left = np.repeat(lengths, reads) - done
-    chunks = eight_from[np.repeat(starts, reads) + done] & _BYTE_MASKS.take(left, mode="clip")
-    return mix(run_sums(mix(chunks + left.view(np.uint64) * GOLDEN), offsets_of(reads)))
+
+    def hash_read(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        chunks = eight_from[places] & _BYTE_MASKS.take(left, mode="clip")
+        return mix(chunks + left.astype(np.uint64) * GOLDEN)
+
+    # Most words end within their first read, so only the others have further reads to add up.
+    sums = hash_read(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    reads = (lengths[longer] - 1) >> 3
+    done = ranges(1, reads) << 3
+    further = hash_read(starts[longer].repeat(reads) + done, lengths[longer].repeat(reads) - done)
+    sums[longer] += run_sums(further, offsets_of(reads))
+    return mix(sums)
 
 
 def hash_sequences(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

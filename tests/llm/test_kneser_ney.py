@@ -1,10 +1,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starloom.llm import hash_arrays, ngram_counts
 from starloom.llm.hash_arrays import HashArrays, MappedArrays
 from starloom.llm.kneser_ney import estimate_discounts, fit_kneser_ney
 from tests.helpers import tuples
@@ -122,3 +125,24 @@ def test_hash_arrays_return_what_was_stored(tmp_path):
     mapped = MappedArrays(stored)
     assert np.array_equal(mapped.lookup(keys[::-1]), rows[:, ::-1])
     assert not mapped.lookup(rng.integers(2**64, size=5000, dtype=np.uint64)).any()
+
+
+@pytest.mark.parametrize("size", [1, 200_000])
+def test_a_block_is_one_compressed_frame_without_its_columns_of_zeros(size):
+    rng = np.random.default_rng(3)
+    steps, *others = (rng.integers(n // 2, n, size) for n in (4, 1, 2**16, 2**20, 2**40))
+    block = ngram_counts._encode([steps, *others])
+    zstd_frame_start = bytes.fromhex("28b52ffd")
+    assert block["widths"] == [1, 0, 2, 4, 8] and block["columns"].count(zstd_frame_start) == 1
+    assert np.array_equal(ngram_counts._decode(block), [steps.cumsum(), *others])
+
+
+def test_scoring_finds_the_distinct_words_once(spark, monkeypatch):
+    training = ["a b a", "a b a", None, "", " \t", "Extraordinarily long"]
+    model, by_hand = fit_kneser_ney(documents(spark, training)), DictionaryModel(training, 3)
+    vocabulary, *orders = map(MappedArrays, (model.counts.vocabulary, *model.counts.orders))
+    monkeypatch.setattr(hash_arrays, "distinct_of", Mock(wraps=hash_arrays.distinct_of))
+    scored = [*training, "unseen a unheard b"]
+    found = model._score(ngram_counts.Tokens.of(pa.array(scored), vocabulary, 3), orders)
+    assert found.field("score").to_pylist() == pytest.approx(list(map(by_hand.score, scored)))
+    assert hash_arrays.distinct_of.call_count == 1

@@ -5,7 +5,14 @@ from hypothesis import strategies as st
 
 from starloom.llm.arrays import bounded_slices, run_sums
 from starloom.llm.chance import binomial_quantile
-from starloom.llm.words import hash_sequences, split_plain_words, split_words
+from starloom.llm.words import (
+    GOLDEN,
+    hash_bytes,
+    hash_sequences,
+    mix,
+    split_plain_words,
+    split_words,
+)
 from tests.llm.corpus import words_of
 
 _TEXTS = st.lists(st.none() | st.text("aAbé \n\x00😀", max_size=30), max_size=8)
@@ -46,3 +53,16 @@ def test_empty_runs_sum_to_zero():
 def test_binomial_quantile():
     assert [binomial_quantile(4, 0.5, tail) for tail in (0.05, 0.07, 0.32)] == [0, 1, 2]
     assert binomial_quantile(4, 1.0, 0.01) == 4
+
+
+def test_empty_short_and_long_stretches_hash_as_the_sum_of_their_reads():
+    data = bytes(range(200, 240))
+
+    def by_hand(start: int, length: int) -> int:
+        rests = [data[place : start + length] for place in range(start, start + length, 8)]
+        reads = [int.from_bytes(rest[:8], "little") + len(rest) * int(GOLDEN) for rest in rests]
+        return mix(mix(np.uint64([read % 2**64 for read in reads])).sum(keepdims=True))[0]
+
+    stretches = [(start, length) for start in range(41) for length in range(41 - start)]
+    found = hash_bytes(np.frombuffer(data, np.uint8), *np.array(stretches).T)
+    assert found.tolist() == [by_hand(*stretch) for stretch in stretches]
